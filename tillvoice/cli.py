@@ -1,0 +1,198 @@
+"""The command line: one command per job. Locations are paths or URIs of any Hadoop file system."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillvoice import schemas
+from tillvoice.functions.language import SUPPORTED_LANGUAGES
+from tillvoice.functions.sentiment import Thresholds
+from tillvoice.jobs import archive, intake, lookups, sales, warehouse
+from tillvoice.jobs.validation import DEFAULT_RUN_NAME, ValidationStore
+from tillvoice.operators.audits import daily_checks
+from tillvoice.operators.enrichment import Enricher
+from tillvoice.operators.expectations import FEEDBACK_SUITE, SALES_SUITE
+from tillvoice.operators.sentiment import Lexicon
+from tillvoice.plans.catalog import named_queries
+from tillvoice.session import build_session
+from tillvoice.sources.objects import ARCHIVE_BUCKET, read_objects
+from tillvoice.sources.topics import open_topic
+from tillvoice.sources.warehouse import feedback_table, sales_table
+from tillvoice.streaming import feedback
+from tillvoice.streaming.runner import StreamRun
+
+Arguments = argparse.Namespace
+
+# What each positional argument and option means, wherever a command takes it.
+ARGUMENTS = {
+    "source": {"help": "the input file, folder or glob"},
+    "target": {"help": "the table to write"},
+    "quarantine": {"help": "the table for input that cannot be stored"},
+    "journal": {"help": "the table of all requests and their fate"},
+    "archive": {"help": "the event archive"},
+    "topic": {"help": "kafka://host:port/name, or a folder"},
+    "checkpoint": {"help": "the lasting folder for the stream's progress"},
+    "sales": {"help": "the sales table"},
+    "feedback": {"help": "the feedback table"},
+    "profiles": {"help": "the table of language profiles"},
+    "translations": {"help": "the translation memory"},
+    "lexicon": {"help": "the sentiment lexicon, as Parquet"},
+    "batch": {"help": "a name for this input; a retry under the same name adds nothing twice"},
+    "name": {"help": "a named query, as listed by the command 'queries'"},
+    "folder": {"help": "the folder of <dataset>.parquet inputs"},
+    "--batch": {"help": "a name for this input; a retry under the same name adds nothing twice"},
+    "--multiline": {"action": "store_true", "help": "allow line breaks inside quoted cells"},
+    "--interval": {"help": "keep running with this trigger, such as '30 seconds', instead of stopping when caught up"},
+    "--start": {"default": "earliest", "help": "where a new stream starts in a Kafka topic"},
+    "--positive-from": {"type": float, "default": Thresholds.positive, "help": "the least positive score"},
+    "--negative-up-to": {"type": float, "default": Thresholds.negative, "help": "the greatest negative score"},
+    "--languages": {"nargs": "+", "default": SUPPORTED_LANGUAGES, "help": "the supported language codes"},
+    "--run-name": {"default": DEFAULT_RUN_NAME, "help": "the name under which results are kept"},
+    "--strict": {"action": "store_true", "help": "exit with status 1 if a suite fails"},
+    "--output": {"help": "write the result to this new Parquet folder instead of showing its head"},
+}
+
+
+def load_sales(spark: SparkSession, args: Arguments) -> None:
+    """Append sales CSV files to the sales table."""
+    sales.load_sales(spark, args.source, args.sales, args.quarantine, args.batch, args.multiline)
+
+
+def nightly_sales(spark: SparkSession, args: Arguments) -> None:
+    """Check the source, load the night's sales, and show the table's health before and after."""
+    sales.run_nightly(spark, args.source, args.sales, args.quarantine, args.batch).show()
+
+
+def take_in_feedback(spark: SparkSession, args: Arguments) -> None:
+    """Validate, archive and publish posted requests, and give their receipts."""
+    _deliver(intake.take_in_feedback(spark, args.source, _intake(spark, args), args.batch), args)
+
+
+def backfill_feedback(spark: SparkSession, args: Arguments) -> None:
+    """Send JSON array files of past feedback through intake."""
+    _deliver(intake.backfill_feedback(spark, args.source, _intake(spark, args), args.batch), args)
+
+
+def land_feedback(spark: SparkSession, args: Arguments) -> None:
+    """Append the topic's messages, unscored, to the feedback table."""
+    messages = open_topic(spark, args.topic).stream(args.start)
+    feedback.land_feedback(messages, args.feedback, StreamRun(args.checkpoint, args.interval))
+
+
+def enrich_feedback(spark: SparkSession, args: Arguments) -> None:
+    """Append the topic's messages, with language, translation and sentiment, to the feedback table."""
+    messages, run = open_topic(spark, args.topic).stream(args.start), StreamRun(args.checkpoint, args.interval)
+    feedback.enrich_feedback(messages, _enricher(spark, args), args.feedback, args.quarantine, run)
+
+
+def enrich_unscored(spark: SparkSession, args: Arguments) -> None:
+    """Enrich the rows of the feedback table that were landed without a score."""
+    warehouse.enrich_unscored(feedback_table(spark, args.feedback).existing(), _enricher(spark, args))
+
+
+def refresh_profiles(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the language profiles from hand-tagged samples in Parquet."""
+    lookups.refresh_profiles(spark.read.schema(schemas.LANGUAGE_SAMPLES).parquet(args.source), args.profiles)
+
+
+def merge_translations(spark: SparkSession, args: Arguments) -> None:
+    """Merge a Parquet part of the translator's call log into the translation memory."""
+    calls = spark.read.schema(schemas.TRANSLATION_CALLS).parquet(args.source)
+    lookups.merge_calls(calls, lookups.memory_table(spark, args.translations), args.batch)
+
+
+def compact_archive(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite an archive of one file per event into files of many events."""
+    archive.compact_archive(read_objects(spark, args.source, ARCHIVE_BUCKET), args.target, args.quarantine)
+
+
+def check_quality(spark: SparkSession, args: Arguments) -> None:
+    """Show the daily volume and rule counts of the two tables."""
+    daily_checks(*_curated(spark, args)).show()
+
+
+def validate(spark: SparkSession, args: Arguments) -> int:
+    """Run the standard suites on the two tables and keep the results."""
+    pairs = zip(_curated(spark, args), (SALES_SUITE, FEEDBACK_SUITE))
+    results = ValidationStore(spark, args.target).run(pairs, args.run_name)
+    results.show(truncate=False)
+    return int(args.strict and not results.where("not success").isEmpty())
+
+
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a named query on a folder of datasets."""
+    _deliver(named_queries()[args.name](spark, args.folder), args)
+
+
+_ENRICHER = "profiles translations lexicon --positive-from --negative-up-to --languages"
+COMMANDS: dict[Callable[[SparkSession, Arguments], int | None], str] = {
+    load_sales: "source sales quarantine --batch --multiline",
+    nightly_sales: "source sales quarantine batch",
+    take_in_feedback: "source journal archive topic --batch --output",
+    backfill_feedback: "source journal archive topic --batch --output",
+    land_feedback: "topic feedback checkpoint --start --interval",
+    enrich_feedback: f"topic feedback quarantine checkpoint {_ENRICHER} --start --interval",
+    enrich_unscored: f"feedback {_ENRICHER}",
+    refresh_profiles: "source profiles",
+    merge_translations: "source translations batch",
+    compact_archive: "source target quarantine",
+    check_quality: "sales feedback",
+    validate: "sales feedback target --run-name --strict",
+    query: "name folder --output",
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    parser = argparse.ArgumentParser(prog="tillvoice", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for command, arguments in COMMANDS.items():
+        name = command.__name__.replace("_", "-")
+        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        options.set_defaults(command=command)
+        for argument in arguments.split():
+            options.add_argument(argument, **ARGUMENTS[argument])
+    commands.add_parser("queries", help="List the named queries.").set_defaults(command=None)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if args.command is None:
+        for name, function in named_queries().items():
+            print(f"{name:32}{function.__doc__}")
+        return 0
+    if args.command is query and args.name not in named_queries():
+        parser.error(f"no query is named {args.name!r}")
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("tillvoice").setLevel(logging.INFO)
+    return args.command(build_session(), args) or 0
+
+
+def _intake(spark: SparkSession, args: Arguments) -> intake.Intake:
+    return intake.Intake(spark, args.journal, args.archive, open_topic(spark, args.topic))
+
+
+def _enricher(spark: SparkSession, args: Arguments) -> Enricher:
+    return Enricher(
+        lookups.profile_table(spark, args.profiles).existing().read(),
+        lookups.memory_table(spark, args.translations).read(),
+        Lexicon(spark.read.schema(schemas.LEXICON).parquet(args.lexicon)),
+        Thresholds(args.positive_from, args.negative_up_to),
+        args.languages,
+    )
+
+
+def _curated(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+    return [table.existing().read() for table in (sales_table(spark, args.sales), feedback_table(spark, args.feedback))]
+
+
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=80)

@@ -62,6 +62,9 @@ def configured_database(spark: SparkSession) -> Database:
     serves in local mode only.
     """
     url = spark.conf.get(URL_SETTING, None)
-    if url is None and not runs_locally(spark):
+    if url:
+        return Database(spark, url)
+    if not runs_locally(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
-    return Database(spark, url or EMBEDDED_URL)
+    # Derby keeps text as CLOB, which it cannot compare.
+    return Database(spark, EMBEDDED_URL, options={"pushDownPredicate": "false"})

@@ -40,6 +40,14 @@ def interleaved_number() -> Column:
     return F.when(task < (1 << TASK_BITS), F.shiftleft(place, TASK_BITS) + task).otherwise(too_many)
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the schema's columns, cast to its types. Those that the rows lack are null."""
+    present = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
+        *(f"CAST({present.get(part.name, 'NULL')} AS {part.dataType.simpleString()}) `{part.name}`" for part in schema)
+    )
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A stored table with a declared schema. Columns that a batch or an older file lacks are null.
@@ -58,12 +66,17 @@ class Table:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows stored now. ``where`` may also name partition columns, which skips their folders."""
-        rows = self._scan(self.current_location())
-        return (rows if where is None else rows.where(where)).select(*self.schema.names)
+        # Naming each batch keeps Spark from taking reads before and after an append for the same relation.
+        rows = self._scan(f"{self.current_location()}/batch=*" if self.batch_count() else None)
+        return (rows if where is None else rows.where(where)).drop("batch", *self.partitions)
+
+    def read_before(self, batch: str) -> DataFrame:
+        """The rows that the table held when a batch was appended."""
+        return self.read(F.col("batch") < self._find(batch).rpartition("=")[2])
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows of one batch, with the partition columns and file metadata still available."""
-        return self._scan(self._find(batch))
+        return self._scan(self._find(batch)).drop("batch")
 
     def holds(self, batch: str) -> bool:
         """Whether a batch of this name was written."""
@@ -78,6 +91,12 @@ class Table:
         """The folder that any Parquet or JSON reader can open as this table; None before it is created."""
         return Folder(self.spark, f"{self.location}/generation=*").last_match()
 
+    def existing(self) -> "Table":
+        """This table, for a job to which an absent one is an error rather than empty."""
+        if not self.current_location():
+            raise FileNotFoundError(f"no table at {self.location}")
+        return self
+
     def create(self) -> str:
         """Create the empty table if it is absent, and return its current location."""
         if not self.current_location():
@@ -124,16 +143,16 @@ class Table:
         if self.identity and self.identity not in rows.columns:
             # Numbered after the last shuffle, so a retried task can only replace its own ids.
             rows = rows.withColumn(self.identity, interleaved_number() + F.lit(self.last_id() + 1))
-        rows = rows.select(*_conformed(rows.columns, self.schema), *self.partitions)
+        rows = conform(rows, record(self.schema, strings(*self.partitions)))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partitions, *self.sort_by)
         rows.write.format(self.file_format).partitionBy(*self.partitions).save(folder.location)
 
-    def _scan(self, folder: str | None) -> DataFrame:
-        schema = record(self.schema, strings(*self.partitions))
-        if folder is None:
-            return self.spark.range(0).select(*_conformed([], schema)).where(F.lit(False))
-        return self.spark.read.format(self.file_format).schema(schema).load(folder)
+    def _scan(self, batches: str | None) -> DataFrame:
+        schema = record(self.schema, strings("batch", *self.partitions))
+        if batches is None:
+            return conform(self.spark.range(0), schema).where("false")
+        return self.spark.read.load(batches, self.file_format, schema, basePath=batches.rpartition("/")[0])
 
     def _find(self, batch: str) -> str | None:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch):
@@ -167,8 +186,7 @@ class MergeTable:
         if self.table.batch_count() < self.rewrite_every:
             self.table.append(self.combine(rows), batch)
         else:
-            arriving = rows.select(*_conformed(rows.columns, self.table.schema))
-            self.table.replace(self.combine(self.table.read().unionByName(arriving)), batch)
+            self.table.replace(self.combine(self.table.read().union(conform(rows, self.table.schema))), batch)
 
     def read(self, where: Column | None = None) -> DataFrame:
         """One row per key. ``where`` may only name key columns."""
@@ -178,10 +196,3 @@ class MergeTable:
 
 def _batch_folder(number: int, batch: str) -> str:
     return f"batch={number:0{_DIGITS}d}-{batch}"
-
-
-def _conformed(present: Sequence[str], schema: StructType) -> list[Column]:
-    return [
-        (F.col(column.name) if column.name in present else F.lit(None)).cast(column.dataType).alias(column.name)
-        for column in schema
-    ]
