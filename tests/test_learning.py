@@ -213,14 +213,14 @@ def test_untranslated_comments_find_their_topic_through_translated_ones(spark):
     comments = [("Le prix est bon", "The price is good", True), ("Le colis est bon", "The parcel is good", True)] * 4
     comments += [("Quel prix !", "Quel prix !", False), ("Le jour est bon", "Le jour est bon", False)]
     rows = [(number, "fr", *comment) for number, comment in enumerate(comments)]
-    english = spark.createDataFrame(rows, "id long, lang string, comment string, comment_en string, translated_ok boolean")
-    found = topics.comment_topics(english).where("not translated_ok").select("comment", "topic")
-    assert dict(found.collect()) == {"Quel prix !": "price", "Le jour est bon": topics.NO_TOPIC}
+    english = spark.createDataFrame(rows, "text_id long, lang string, source_text string, comment_en string, translated_ok boolean")
+    found = english.where("not translated_ok").join(topics.find_topics(english), "text_id", "left")
+    assert dict(found.select("source_text", "topics").collect()) == {"Quel prix !": ["price"], "Le jour est bon": None}
 
 
 def test_every_untranslated_comment_gets_english(spark, sample_folder):
     enriched = [row | plain.enricher(sample_folder)(row["comment"]) for row in read_rows(sample_folder, "feedback_curated")]
-    waiting = [(row["id"], row["lang"], row["comment_en"]) for row in enriched if row["sentiment_method"] == "vader_fallback"]
+    waiting = [(row["id"], row["comment"], row["lang"]) for row in enriched if row["sentiment_method"] == "vader_fallback"]
     translated = plans.machine_translation(spark, sample_folder).collect()
     assert sorted(row[:3] for row in translated) == sorted(waiting)
     assert all(row.comment_en and 0 <= row.sentence_coverage <= row.word_coverage <= 1 for row in translated)

@@ -14,6 +14,7 @@ from tillvoice.jobs.validation import DEFAULT_RUN_NAME, ValidationStore
 from tillvoice.operators.audits import daily_checks
 from tillvoice.operators.enrichment import Enricher
 from tillvoice.operators.expectations import FEEDBACK_SUITE, SALES_SUITE
+from tillvoice.operators.language import LanguageDetector
 from tillvoice.operators.sentiment import Lexicon
 from tillvoice.plans.catalog import named_queries
 from tillvoice.session import build_session
@@ -179,7 +180,7 @@ def _intake(spark: SparkSession, args: Arguments) -> intake.Intake:
 
 def _enricher(spark: SparkSession, args: Arguments) -> Enricher:
     return Enricher(
-        lookups.profile_table(spark, args.profiles).existing().read(),
+        LanguageDetector(lookups.profile_table(spark, args.profiles).existing().read()),
         lookups.memory_table(spark, args.translations).read(),
         Lexicon(spark.read.schema(schemas.LEXICON).parquet(args.lexicon)),
         Thresholds(args.positive_from, args.negative_up_to),

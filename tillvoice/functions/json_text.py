@@ -36,12 +36,9 @@ def serialize(fields: Sequence[str]) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def is_json(text: Column) -> Column:
-    """Whether the text is exactly one strict JSON value."""
-    return F.exists(
-        F.array(_parse_sealed(text, STRING)),
-        lambda probe: _is_intact(probe) & F.get(probe["items"], 1).eqNullSafe(_SEAL),
-    )
+def probe_value(text: Column) -> Column:
+    """Parse any value for ``is_json``."""
+    return _parse_sealed(text, STRING)
 
 
 def probe_fields(text: Column, fields: Sequence[str]) -> Column:
@@ -54,6 +51,11 @@ def probe_members(text: Column) -> Column:
     return _parse_sealed(text, MEMBERS)
 
 
+def is_json(probe: Column) -> Column:
+    """Whether the probed text is exactly one strict JSON value."""
+    return _is_intact(probe) & F.get(probe["items"], 1).eqNullSafe(_SEAL)
+
+
 def is_object(probe: Column) -> Column:
     """Whether the probed text is exactly one strict JSON object."""
     items = probe["items"]
@@ -80,7 +82,7 @@ def array_elements(text: Column) -> Column:
 
     texts = ArrayType(STRING)
     elements = F.zip_with(F.from_json(text, texts), F.from_json(_mark(text), texts), element_text)
-    return F.when(text.rlike(r"\A\s*+\[") & is_json(text), elements)
+    return F.when(text.rlike(r"\A\s*+\[") & F.exists(F.array(probe_value(text)), is_json), elements)
 
 
 def _mark(text: Column) -> Column:

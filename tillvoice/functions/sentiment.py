@@ -55,39 +55,45 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}']++"), 0)
 
 
-def lexicon_hit(place: Column, word: Column, kind: Column, strength: Column) -> Column:
-    """One word of a text that the lexicon knows, as ``compound_score`` takes it."""
-    return F.struct(place.alias("place"), word.alias("word"), kind.alias("kind"), strength.alias("strength"))
+def first_but(text: Column, its_words: Column) -> Column:
+    """The place of the first "but", in any case, among a text's words, or -1."""
+    place = F.array_position(F.transform(its_words, lambda word: F.lower(word)), "but")
+    return F.when(text.rlike("(?i)but"), place).otherwise(0) - 1
 
 
-def valence_sum(hits: Column, first_but: Column, mixed_case: Column) -> Column:
+def lexicon_hit(place: Column, word: Column, entry: Column) -> Column:
+    """One word of a text with its lexicon entry, a struct of ``kind`` and ``strength``."""
+    return F.struct(place.alias("place"), word.alias("word"), entry.alias("entry"))
+
+
+def valence_sum(hits: Column, but_place: Column, mixed_case: Column) -> Column:
     """Add up a text's valence words, in thousandths times two percentages.
 
-    ``hits`` are the text's lexicon hits in order, ``first_but`` the place of its first "but" or -1, and
+    ``hits`` are the text's lexicon hits in order, ``but_place`` the place of its first "but" or -1, and
     ``mixed_case`` tells whether capitals stand out in it.
     """
 
     def valence(hit: Column, index: Column) -> Column:
         place = hit["place"]
         previous = F.get(hits, index - 1)
-        modified = (previous["kind"] == "modifier") & (previous["place"] == place - 1)
+        modified = (previous["entry"]["kind"] == "modifier") & (previous["place"] == place - 1)
         magnitude = (
-            F.abs(hit["strength"])
+            F.abs(hit["entry"]["strength"])
             + F.when(mixed_case & ~has_lower_case(hit["word"]), CAPITALS_BOOST).otherwise(0)
-            + F.when(modified, previous["strength"]).otherwise(0)
+            + F.when(modified, previous["entry"]["strength"]).otherwise(0)
         )
         negated = F.exists(
             F.slice(hits, F.greatest(index + 1 - NEGATION_REACH, F.lit(1)), NEGATION_REACH),
-            lambda other: (other["kind"] == "negator") & (place - other["place"]).between(1, NEGATION_REACH),
+            lambda other: (other["entry"]["kind"] == "negator") & (place - other["place"]).between(1, NEGATION_REACH),
         )
         negation = F.when(negated, NEGATION_PERCENT).otherwise(100)
         contrast = (
-            F.when(place < first_but, BEFORE_BUT_PERCENT)
-            .when((first_but >= 0) & (place > first_but), AFTER_BUT_PERCENT)
+            F.when(place < but_place, BEFORE_BUT_PERCENT)
+            .when((but_place >= 0) & (place > but_place), AFTER_BUT_PERCENT)
             .otherwise(100)
         )
-        signed = magnitude * F.signum(hit["strength"]).cast("long")
-        return F.when(hit["kind"] == "valence", signed * negation * contrast).otherwise(0)
+        signed = magnitude * F.signum(hit["entry"]["strength"]).cast("long")
+        return F.when(hit["entry"]["kind"] == "valence", signed * negation * contrast).otherwise(0)
 
     return F.aggregate(F.transform(hits, valence), F.lit(0).cast("long"), lambda total, value: total + value)
 

@@ -4,23 +4,25 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.functions.language import tagged_language
 from tillvoice.functions.sentiment import LABELS
 from tillvoice.functions.text import neighbour_pairs, tokens
+from tillvoice.operators.texts import TEXT_ID, distinct_texts, with_text_results
 from tillvoice.sources.scratch import cached, materialize
 
 log = logging.getLogger(__name__)
 
-# A model is broadcast. These two limits on the commonest terms and labels bound it at 64 MB.
-MAX_TERMS = 1 << 16
-MAX_LABELS = 128
+# A model is broadcast, so it has at most this many weights (32 MB), shared among the commonest labels.
+MAX_WEIGHTS = 1 << 22
+MAX_LABELS = 256
 HOLD_OUT_EVERY = 5
 
 
@@ -29,29 +31,31 @@ class TextClassifier:
     """A way to turn tokens into terms, a learner, and the answer to give when there was nothing to learn from."""
 
     terms: Callable[[Column], Column]
-    learner: Callable[[], Estimator]
+    learner: Callable[..., Estimator]
     fallback: str | None = None
 
     def fit(self, rows: DataFrame, text: str, label: str) -> PipelineModel | None:
         """Learn the column ``label`` from the column ``text``; None without rows."""
-        commonest = rows.groupBy(label).count().orderBy(F.desc("count"), label).take(MAX_LABELS)
-        labels = [row[label] for row in commonest]
-        if not labels:
-            return None
-        index = (F.array_position(F.lit(labels), F.col(label)) - 1).cast("double").alias("label")
-        examples = self._with_terms(rows.where(F.col(label).isin(labels)), text).select("terms", index)
-        with cached(examples):
-            encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, binary=True)
-            encoding = encoder.fit(examples)
-            model = self.learner().fit(encoding.transform(examples))
+        with cached(rows.groupBy(text, label).agg(F.count("*").alias("copies"))) as examples:
+            commonest = dict(examples.groupBy(label).count().orderBy(F.desc("count"), label).take(MAX_LABELS))
+            if not commonest:
+                return None
+            labels = list(commonest)
+            buckets = min(max(sum(commonest.values()), MAX_WEIGHTS // MAX_LABELS), MAX_WEIGHTS // len(labels))
+            hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True)
+            index = (F.array_position(F.lit(labels), F.col(label)) - 1).cast("double").alias("label")
+            known = self._with_terms(examples.where(F.col(label).isin(labels)), text)
+            with cached(hashing.transform(known).select("features", index, "copies")) as vectors:
+                model = self.learner(weightCol="copies").fit(vectors)
         naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-        return PipelineModel([encoding, model, naming])
+        return PipelineModel([hashing, model, naming])
 
     def predict(self, model: PipelineModel | None, rows: DataFrame, text: str) -> DataFrame:
         """Add ``predicted``, which depends on the text alone. A kept model is opened by ``PipelineModel.load``."""
         if model is None:
             return rows.withColumn("predicted", F.lit(self.fallback).cast("string"))
-        return model.transform(self._with_terms(rows, text)).select(*rows.columns, "predicted")
+        predictions = model.transform(self._with_terms(distinct_texts(rows, text), "source_text"))
+        return with_text_results(rows, predictions.select(TEXT_ID, "predicted"), text)
 
     def _with_terms(self, rows: DataFrame, text: str) -> DataFrame:
         # The leading mark gives even an empty text one term.
@@ -71,10 +75,8 @@ def _words_and_trigrams(words: Column) -> Column:
     return F.concat(words, F.regexp_extract_all(spaced, F.lit(r"(?=(.\S.))."), 1))
 
 
-SENTIMENT = TextClassifier(
-    _words_and_pairs, lambda: LogisticRegression(regParam=0.0005, standardization=False, maxIter=40), "neutral"
-)
-LANGUAGE = TextClassifier(_words_and_trigrams, lambda: NaiveBayes(smoothing=1.0))
+SENTIMENT = TextClassifier(_words_and_pairs, partial(LogisticRegression, regParam=0.1, maxIter=12), "neutral")
+LANGUAGE = TextClassifier(_words_and_trigrams, partial(NaiveBayes, smoothing=0.1))
 
 
 def classify_sentiment(feedback: DataFrame, test_from: date, location: str) -> DataFrame:

@@ -46,7 +46,7 @@ def _fit_as_vector(examples: DataFrame, vocabulary: DataFrame, size: int, penalt
     """
     spark = examples.sparkSession
     singles = vocabulary.select(F.array("feature").alias("features"))
-    nothing = spark.range(1).select(F.array().cast("array<string>").alias("features"))
+    nothing = spark.range(1, numPartitions=1).select(F.array().cast("array<string>").alias("features"))
     pulls_to_zero = union_all([singles, nothing]).withColumns({"target": F.lit(0.0), "copies": F.lit(penalty)})
     encoder = CountVectorizer(inputCol="features", outputCol="vector", vocabSize=size).fit(singles)
     regression = LinearRegression(

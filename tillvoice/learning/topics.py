@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tillvoice.functions import measures
 from tillvoice.functions.language import ENGLISH
 from tillvoice.functions.text import tokens
-from tillvoice.operators.shaping import union_all
+from tillvoice.operators.enrichment import Enricher
+from tillvoice.operators.shaping import union_all, with_pinned
+from tillvoice.operators.texts import TEXT_ID, distinct_texts, with_text_results
 from tillvoice.sources.scratch import materialize
 
 NO_TOPIC = "(other)"
@@ -15,53 +17,54 @@ _SUBJECT = (
     r"\b(?:the|this|that|my|our|your|their) (?:\p{L}+ ){0,2}?(\p{L}+) "
     r"(?:is|are|was|were|seems|seemed|feels|felt|looks|looked|tastes|tasted)(?:n't)?\b"
 )
-# A foreign word stands for a topic if nearly all of at least a few translated comments with it have that topic.
-MIN_CUE_COMMENTS = 4
+# A foreign word stands for a topic if nearly all of at least a few translated texts with it have that topic.
+MIN_CUE_TEXTS = 4
 MIN_CUE_PRECISION = 0.9
 
 
-def comment_topics(english: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """Give the rows of ``Enricher.to_english`` one row per ``topic`` they mention, or one for ``NO_TOPIC``.
-
-    A topic is a word that makes up at least ``min_share`` of the grammatical subjects in the English texts. Comments
-    without a translation are placed through the foreign words that go with a topic in translated ones.
-    """
-    comments = materialize(english)
-    topics = F.lit(_frequent_subjects(comments, min_share)).cast("array<string>")
-    readable = comments.where("translated_ok").withColumn("topics", F.array_intersect(tokens("comment_en"), topics))
+def topic_sentiment(feedback: DataFrame, enricher: Enricher) -> DataFrame:
+    """Volume, mean stored score and label mix by topic and campaign. A comment counts under each of its topics."""
+    placed = with_text_results(feedback, find_topics(enricher.to_english(distinct_texts(feedback))))
+    mentions = placed.withColumn("topic", F.explode_outer("topics")).fillna(NO_TOPIC, "topic")
+    return mentions.groupBy("topic", "campaign_id").agg(
+        F.count("*").alias("feedback_count"), F.avg("sentiment_score").alias("mean_score"), *measures.label_counts()
+    )
 
-    untranslated = comments.where("not translated_ok")
-    cues = _foreign_cues(readable.where(F.col("lang") != ENGLISH))
-    cued = _foreign_words(untranslated).join(cues, ["lang", "token"]).groupBy("id")
-    guessed = untranslated.join(cued.agg(F.collect_set("topic").alias("topics")), "id", "left")
 
-    placed = union_all([readable, guessed]).select(*comments.columns, F.explode_outer("topics").alias("topic"))
-    return placed.fillna(NO_TOPIC, "topic")
+def find_topics(english: DataFrame, min_share: float = 0.005) -> DataFrame:
+    """The ``topics`` of each text of ``Enricher.to_english``, by its id.
 
+    A topic is a word that makes up at least ``min_share`` of the grammatical subjects in the English texts, where a
+    pasted text counts once. Texts without a translation are placed through the foreign words that go with a topic in
+    translated ones.
+    """
+    texts = materialize(english)
+    readable, untranslated = texts.where("translated_ok"), texts.where("not translated_ok")
+    topics = F.lit(_frequent_subjects(readable, min_share)).cast("array<string>")
+    named = with_pinned(readable, {"topics": F.array_intersect(tokens("comment_en"), topics)})
 
-def topic_sentiment(mentions: DataFrame) -> DataFrame:
-    """Volume, mean stored score and label mix of ``comment_topics``, by topic and campaign."""
-    return mentions.groupBy("topic", "campaign_id").agg(
-        F.count("*").alias("feedback_count"), F.avg("sentiment_score").alias("mean_score"), *measures.label_counts()
-    )
+    cues = materialize(_foreign_cues(named.where(F.col("lang") != ENGLISH)))
+    cued = _foreign_words(untranslated).join(cues, ["lang", "token"])
+    return union_all([named.select(TEXT_ID, "topics"), cued.groupBy(TEXT_ID).agg(F.collect_set("topic").alias("topics"))])
 
 
-def _frequent_subjects(comments: DataFrame, min_share: float) -> list[str]:
+def _frequent_subjects(texts: DataFrame, min_share: float) -> list[str]:
     """There can be at most ``1 / min_share`` of them."""
     subjects = F.regexp_extract_all(F.lower("comment_en"), F.lit(_SUBJECT), 1)
-    counts = comments.where("translated_ok").select(F.explode(subjects).alias("topic")).groupBy("topic").count()
+    counts = texts.select(F.explode(subjects).alias("topic")).groupBy("topic").count()
     frequent = counts.where(F.col("count") >= min_share * counts.agg(F.sum("count")).scalar())
     return [row.topic for row in frequent.collect()]
 
 
-def _foreign_words(comments: DataFrame) -> DataFrame:
-    return comments.withColumn("token", F.explode(F.array_distinct(tokens("comment"))))
+def _foreign_words(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("token", F.explode(F.array_distinct(tokens("source_text"))))
 
 
 def _foreign_cues(translated: DataFrame) -> DataFrame:
-    # The null topic counts all comments with the word. A window holds one row per topic.
+    cue = ["lang", "token", "topic"]
+    # The null topic counts all texts with the word. A window holds one row per topic.
     with_any = F.explode(F.array_append("topics", F.lit(None).cast("string")))
-    counts = _foreign_words(translated).select("lang", "token", with_any.alias("topic")).groupBy("lang", "token", "topic")
-    shares = counts.count().withColumn("comments", F.max("count").over(Window.partitionBy("lang", "token")))
-    reliable = (F.col("count") >= MIN_CUE_COMMENTS) & (F.col("count") >= MIN_CUE_PRECISION * F.col("comments"))
-    return materialize(shares.where(F.col("topic").isNotNull() & reliable).select("lang", "token", "topic"))
+    counts = _foreign_words(translated).withColumn("topic", with_any).groupBy(*cue).count()
+    shares = counts.withColumn("texts", F.max("count").over(Window.partitionBy("lang", "token")))
+    reliable = (F.col("count") >= MIN_CUE_TEXTS) & (F.col("count") >= MIN_CUE_PRECISION * F.col("texts"))
+    return shares.where(F.col("topic").isNotNull() & reliable).select(*cue)

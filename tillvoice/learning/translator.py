@@ -1,8 +1,8 @@
 """A translator learned from the translation memory, for comments that the memory has no answer to.
 
 Comments are new, but their sentences mostly are not. A known sentence gets its commonest earlier translation. Any
-other is put into English word by word: each word becomes the one it goes with most (by Dice's coefficient), and moves
-as far as it usually does, which brings a negation in front of its adjective. Unknown words, such as names, stay.
+other is put into English word by word: each word becomes the words it usually gives, moved as far as they usually move,
+which brings a negation in front of its adjective. Unknown words, such as names, stay.
 """
 
 from dataclasses import dataclass
@@ -10,23 +10,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.functions.language import answer_quality
-from tillvoice.functions.measures import best_by
+from tillvoice.functions.language import ENGLISH, answer_quality
 from tillvoice.functions.text import TOKEN, strip
+from tillvoice.learning.word_alignment import align_words
+from tillvoice.operators.enrichment import Enricher
 from tillvoice.operators.shaping import last_per_key, union_all, with_pinned
 from tillvoice.operators.skew import lookup
+from tillvoice.operators.texts import TEXT_ID, distinct_texts, with_text_results
 from tillvoice.sources.scratch import materialize
 
 # Sentence ends, and the English marks that stand for them.
 _ENDS, _ENGLISH_ENDS = ".!?。！？।؟", ".!?.!?.?"
-# A word's partner is sought this far to either side of its proportional place, so long sentences cost linear time.
-ALIGNMENT_REACH = 6
-MIN_DICE = 0.15
 
 
 @dataclass(frozen=True)
 class Translator:
-    """Stored tables of ``sentences`` (lang, wording, english) and ``words`` (lang, token, english, shift)."""
+    """Stored tables of ``sentences`` (lang, wording, english) and ``words`` (lang, token, glosses)."""
 
     sentences: DataFrame
     words: DataFrame
@@ -35,8 +34,9 @@ class Translator:
     def learn(cls, memory: DataFrame) -> "Translator":
         """Learn from the usable answers that have as many sentences as their source."""
         pairs = materialize(_sentence_pairs(usable_answers(memory)))
-        sentences = pairs.groupBy("lang", "wording").agg(best_by("english", "copies").alias("english"))
-        return cls(materialize(sentences), materialize(_word_table(pairs)))
+        sentences = last_per_key(pairs.drop("pair"), ["lang", "wording"], ["copies", "english"]).drop("copies")
+        split = pairs.withColumns({"source": F.split("wording", " "), "target": _tokens(F.lower("english"))})
+        return cls(materialize(sentences), materialize(align_words(split)))
 
     def translate(self, texts: DataFrame, key: str) -> DataFrame:
         """Add ``comment_en`` to rows of a unique key, ``lang`` and ``source_text``.
@@ -53,7 +53,8 @@ class Translator:
         recalled = looked_up.dropna(subset="english").withColumns({"recalled": F.col("size"), "known": F.col("size")})
         glossed = self._gloss(looked_up.where(F.col("english").isNull()).drop("english"), key)
 
-        in_order = F.sort_array(F.collect_list(F.struct("number", F.concat("english", "end").alias("text"))))
+        written = F.concat(F.upper(F.left("english", F.lit(1))), F.substr("english", F.lit(2)), "end")
+        in_order = F.sort_array(F.collect_list(F.struct("number", written.alias("text"))))
         parts = union_all([recalled, glossed]).groupBy(key)
         translations = parts.agg(
             F.array_join(in_order["text"], " ").alias("comment_en"),
@@ -77,18 +78,33 @@ class Translator:
         )
 
     def _gloss(self, sentences: DataFrame, key: str) -> DataFrame:
-        split = sentences.select(key, "lang", "number", "end", F.posexplode("tokens").alias("place", "written"))
-        glosses = lookup(split.withColumn("token", F.lower("written")), self.words, ["lang", "token"])
-        word = F.struct(F.col("place") + F.zeroifnull("shift"), "place", F.coalesce("english", "written").alias("word"))
-        moved = glosses.groupBy(key, "number", "end").agg(
-            F.array_remove(F.sort_array(F.collect_list(word))["word"], "").alias("words"),
+        split = sentences.select(key, "lang", "number", "end", F.posexplode_outer("tokens").alias("place", "written"))
+        token = F.col("token")
+
+        def move(gloss: Column) -> Column:
+            word = F.when(gloss["english"] == token, F.col("written")).otherwise(gloss["english"])
+            return F.struct((F.col("place") + gloss["shift"]).alias("order"), word.alias("word"))
+
+        unchanged = F.array(F.struct(token.alias("english"), F.lit(0.0).alias("shift")))
+        glosses = F.coalesce(F.when(~token.rlike(r"\d"), F.col("glosses")), unchanged)
+        known = lookup(split.withColumn("token", F.lower("written")), self.words, ["lang", "token"])
+        moved = known.groupBy(key, "number", "end").agg(
+            F.sort_array(F.flatten(F.collect_list(F.transform(glosses, move))))["word"].alias("words"),
             F.count("*").alias("size"),
-            F.count("english").alias("known"),
+            F.count("glosses").alias("known"),
         )
         # Several tokens in a row often stand for one English word.
         once = F.filter("words", lambda word, place: ~word.eqNullSafe(F.get("words", place - 1)))
-        capitalised = F.concat(F.upper(F.left("english", F.lit(1))), F.substr("english", F.lit(2)))
-        return moved.withColumn("english", F.array_join(once, " ")).withColumn("english", capitalised)
+        return moved.withColumn("english", F.array_join(once, " "))
+
+
+def translate_missing(feedback: DataFrame, enricher: Enricher) -> DataFrame:
+    """The foreign comments without a usable stored translation, translated by what the enricher's memory teaches."""
+    enricher = enricher.for_reuse()
+    english = enricher.to_english(distinct_texts(feedback))
+    missing = english.where((F.col("lang") != ENGLISH) & ~F.col("translated_ok")).select(TEXT_ID, "lang", "source_text")
+    translations = Translator.learn(enricher.memory).translate(materialize(missing), TEXT_ID)
+    return with_text_results(feedback, translations).where(F.col("lang").isNotNull())
 
 
 def usable_answers(memory: DataFrame) -> DataFrame:
@@ -111,35 +127,5 @@ def _sentence_pairs(answers: DataFrame) -> DataFrame:
     aligned = split.where(F.size("source") == F.size("target")).select("lang", F.inline(F.arrays_zip("source", "target")))
     wording = F.lower(F.array_join(_tokens(F.col("source")), " ")).alias("wording")
     english = strip(F.btrim("target", F.lit(_ENDS))).alias("english")
-    return aligned.groupBy("lang", wording, english).agg(F.count("*").alias("copies"))
-
-
-def _word_table(pairs: DataFrame) -> DataFrame:
-    """Each token's best English word, empty if it has no clear one, and its mean ``shift`` in places."""
-    split = pairs.select("lang", F.split("wording", " ").alias("source"), _tokens(F.lower("english")).alias("target"))
-    stretch = F.size("target") / F.size("source")
-    first = F.greatest(((F.col("place") + 0.5) * stretch).cast("int") - ALIGNMENT_REACH, F.lit(0))
-    nearby = F.col("nearby")
-    partner_place = F.col("first") + F.array_position(nearby, F.col("english")) - 0.5
-    meetings = (
-        split.select("*", F.posexplode("source").alias("place", "token"))
-        .select("lang", "token", "place", stretch.alias("stretch"), first.alias("first"), "target")
-        .withColumn("nearby", F.slice("target", F.col("first") + 1, 2 * ALIGNMENT_REACH + 1))
-        .withColumn("english", F.explode(F.array_distinct(nearby)))
-        .groupBy("lang", "token", "english")
-        .agg(F.count("*").alias("meetings"), F.avg(partner_place / F.col("stretch") - 0.5 - F.col("place")).alias("shift"))
-    )
-
-    def uses(side: str, word: str) -> DataFrame:
-        return split.select("lang", F.explode(side).alias(word)).groupBy("lang", word).agg(F.count("*").alias(side))
-
-    counted = lookup(lookup(meetings, uses("source", "token"), ["lang", "token"]), uses("target", "english"), ["lang", "english"])
-    scored = counted.withColumns(
-        {
-            "dice": 2 * F.col("meetings") / (F.col("source") + F.col("target")),
-            "copied": F.col("token") == F.col("english"),
-        }
-    )
-    best = last_per_key(scored, ["lang", "token"], ["dice", "copied", "english"])
-    english = F.when(F.col("dice") >= MIN_DICE, F.col("english")).otherwise("")
-    return best.select("lang", "token", english.alias("english"), F.round("shift", 3).alias("shift"))
+    pairs = aligned.groupBy("lang", wording, english).agg(F.count("*").alias("copies"))
+    return pairs.withColumn("pair", F.monotonically_increasing_id())

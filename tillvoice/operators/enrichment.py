@@ -1,38 +1,51 @@
 """Feedback enrichment: detect the language, translate, score and label."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.functions.language import SUPPORTED_LANGUAGES
 from tillvoice.functions.sentiment import METHOD_PREFIX, Thresholds, sentiment_method
-from tillvoice.operators.language import detect_language
+from tillvoice.operators.language import LanguageDetector
 from tillvoice.operators.sentiment import Lexicon
+from tillvoice.operators.texts import TEXT_ID, distinct_texts, with_text_results
 from tillvoice.operators.translation import translate
+from tillvoice.sources.scratch import materialize
 
 DERIVED_COLUMNS = ("sentiment_score", "sentiment_label", "lang", "comment_en", "sentiment_method")
 
 
 @dataclass(frozen=True)
 class Enricher:
-    """The three tables that enrichment looks things up in, and its settings."""
+    """The three tables that enrichment looks things up in, and its settings.
 
-    profiles: DataFrame
+    The different comments are shuffled once, and all three steps keep to that partitioning.
+    """
+
+    detector: LanguageDetector
     memory: DataFrame
     lexicon: Lexicon
     thresholds: Thresholds = Thresholds()
     supported: Collection[str] = SUPPORTED_LANGUAGES
     method_prefix: str = METHOD_PREFIX
 
-    def to_english(self, rows: DataFrame, key: str = "id") -> DataFrame:
-        """Add ``lang``, ``comment_en``, ``translated_ok`` and ``sentiment_method`` to rows with a unique key."""
-        detected = detect_language(rows, self.profiles, key, self.supported).drop("detected")
+    def for_reuse(self) -> "Enricher":
+        """This enricher with its memory computed once and stored, for a stream or any other repeated use."""
+        return replace(self, memory=materialize(self.memory))
+
+    def to_english(self, texts: DataFrame) -> DataFrame:
+        """Add ``lang``, ``comment_en``, ``translated_ok`` and ``sentiment_method`` to ``distinct_texts``."""
+        detected = self.detector.detect(texts, self.supported).drop("detected")
         method = sentiment_method(F.col("lang"), F.col("translated_ok"), self.method_prefix)
         return translate(detected, self.memory, self.supported).withColumn("sentiment_method", method)
 
-    def enrich(self, rows: DataFrame, key: str = "id") -> DataFrame:
-        """Set the five derived columns from ``comment``. A comment without a translation is scored as written."""
-        english = self.to_english(rows.drop(*DERIVED_COLUMNS), key).drop("translated_ok")
-        return self.lexicon.score(english, "comment_en", key, self.thresholds)
+    def enrich(self, rows: DataFrame) -> DataFrame:
+        """Set the five derived columns from ``comment``. A comment without a translation is scored as written.
+
+        The rows are read twice, so cache or store them first if they are costly to compute.
+        """
+        english = self.to_english(distinct_texts(rows)).drop("translated_ok")
+        scored = self.lexicon.score(english, "comment_en", TEXT_ID, self.thresholds)
+        return with_text_results(rows.drop(*DERIVED_COLUMNS), scored)

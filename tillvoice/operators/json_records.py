@@ -25,8 +25,11 @@ def read_strictly(rows: DataFrame, text: str, fields: Sequence[str]) -> DataFram
     ``json_fault`` is ``not_json``, ``not_object`` or null. Where it is null, the struct ``json_types`` tells each
     field's JSON type, and the fields are as in ``read_leniently``.
     """
-    probe = F.col("probe")
+    probe, is_object = F.col("probe"), F.col("is_object")
     probed = with_pinned(read_leniently(rows, text, fields), {"probe": json_text.probe_fields(F.col(text), fields)})
-    fault = F.when(json_text.is_object(probe), None).when(json_text.is_json(F.col(text)), "not_object")
     types = F.struct(*(json_text.field_type(probe, name).alias(name) for name in fields))
-    return with_pinned(probed, {"json_fault": fault.otherwise("not_json"), "json_types": types}).drop("probe")
+    typed = probed.withColumns({"is_object": json_text.is_object(probe), "json_types": types})
+    # Only the few texts that are no object are parsed a third time.
+    retried = typed.withColumn("probe", F.when(~is_object, json_text.probe_value(F.col(text))))
+    fault = F.when(is_object, None).when(json_text.is_json(probe), "not_object").otherwise("not_json")
+    return with_pinned(retried, {"json_fault": fault}).drop("probe", "is_object")

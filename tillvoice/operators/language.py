@@ -1,16 +1,20 @@
 """Language detection from token profiles of hand-tagged comments."""
 
 from collections.abc import Collection
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillvoice.functions.language import SUPPORTED_LANGUAGES, effective_language, normalize_language, tagged_language
-from tillvoice.functions.measures import best_by
+from tillvoice.functions.measures import best_by, count_sum
 from tillvoice.functions.text import tokens
+from tillvoice.operators.texts import TEXT_ID
 from tillvoice.schemas import LONG, STRING, record
 
 PROFILES = record(lang=STRING, token=STRING, occurrences=LONG, weight=LONG)
+# Up to this many languages, a token votes for all of them in one row. Beyond, it takes a row for each.
+MAX_LANGUAGE_COLUMNS = 64
 
 
 def normalize_tags(samples: DataFrame, supported: Collection[str] = SUPPORTED_LANGUAGES) -> DataFrame:
@@ -38,20 +42,39 @@ def build_profiles(samples: DataFrame) -> DataFrame:
     return totals.withColumn("weight", F.expr("1000 * occurrences div everywhere")).select(*PROFILES.names)
 
 
-def detect_language(
-    rows: DataFrame, profiles: DataFrame, key: str = "id", supported: Collection[str] = SUPPORTED_LANGUAGES
-) -> DataFrame:
-    """Add ``detected``, the language whose weights over the tokens of ``comment`` add up highest, and ``lang``.
+class LanguageDetector:
+    """Picks the language whose weights over a text's tokens add up highest; of several, the least code.
 
-    ``lang`` is English where nothing or an unsupported language is detected. ``key`` must be unique and not null.
-    Pass stored profiles, so that Spark knows whether they are small enough to broadcast. If they are, the one shuffle
-    by key serves both aggregates and the join back, and tokens never cross the network.
+    Pass stored profiles, so that Spark knows whether they are small enough to broadcast. If they are, tokens never
+    cross the network.
     """
-    by_key = rows.repartition(key)
-    votes = by_key.select(key, F.explode(tokens("comment")).alias("token")).join(
-        profiles.where(F.col("weight") > 0), "token"
-    )
-    totals = votes.groupBy(key, "lang").agg(F.sum("weight").alias("total"))
-    winners = totals.groupBy(key).agg(best_by("lang", "total").alias("detected"))
-    lang = effective_language(F.col("detected"), F.col("comment"), supported)
-    return by_key.join(winners, key, "left").withColumn("lang", lang)
+
+    def __init__(self, profiles: DataFrame, max_language_columns: int = MAX_LANGUAGE_COLUMNS):
+        self._profiles = profiles.where(F.col("weight") > 0)
+        self._max_language_columns = max_language_columns
+
+    def detect(self, texts: DataFrame, supported: Collection[str] = SUPPORTED_LANGUAGES) -> DataFrame:
+        """Add ``detected`` to ``distinct_texts``, and ``lang``, which is English unless a supported language is."""
+        split = texts.select(TEXT_ID, F.explode(tokens("source_text")).alias("token"))
+        few_languages = 0 < len(self._languages) <= self._max_language_columns
+        winners = self._vote_in_columns(split) if few_languages else self._vote_in_rows(split)
+        lang = effective_language(F.col("detected"), F.col("source_text"), supported)
+        return texts.join(winners, TEXT_ID, "left").withColumn("lang", lang)
+
+    @cached_property
+    def _languages(self) -> list[str]:
+        in_order = self._profiles.select("lang").distinct().orderBy("lang")
+        return [row.lang for row in in_order.take(self._max_language_columns + 1)]
+
+    def _vote_in_columns(self, split: DataFrame) -> DataFrame:
+        columns = {f"weight_{place}": F.col("lang") == lang for place, lang in enumerate(self._languages)}
+        weights = self._profiles.groupBy("token").agg(
+            *(count_sum(F.when(is_own, F.col("weight"))).alias(name) for name, is_own in columns.items())
+        )
+        totals = split.join(weights, "token").groupBy(TEXT_ID).agg(F.array(*map(F.sum, columns)).alias("totals"))
+        best_place = F.array_position("totals", F.array_max("totals")).cast("int")
+        return totals.select(TEXT_ID, F.element_at(F.lit(self._languages), best_place).alias("detected"))
+
+    def _vote_in_rows(self, split: DataFrame) -> DataFrame:
+        totals = split.join(self._profiles, "token").groupBy(TEXT_ID, "lang").agg(F.sum("weight").alias("total"))
+        return totals.groupBy(TEXT_ID).agg(best_by("lang", "total").alias("detected"))

@@ -26,12 +26,10 @@ class Lexicon:
 
     def score(self, rows: DataFrame, text: str, key: str = "id", thresholds: Thresholds = Thresholds()) -> DataFrame:
         """Set ``sentiment_score`` and ``sentiment_label`` from the column ``text``. ``key`` must be unique."""
-        split = rows.withColumn("words", sentiment.words(F.col(text))).withColumn(
-            "lowered", F.transform("words", lambda word: F.lower(word))
-        )
+        split = rows.withColumn("words", sentiment.words(F.col(text)))
         with_hits = self._join_hits(split, key) if self._inline_entries is None else self._inline_hits(split)
         context = {
-            "first_but": F.array_position("lowered", "but") - 1,
+            "first_but": sentiment.first_but(F.col(text), F.col("words")),
             "mixed_case": sentiment.has_lower_case(F.col(text)),
         }
         return (
@@ -39,7 +37,7 @@ class Lexicon:
             .withColumn("valence", sentiment.valence_sum(F.col("hits"), F.col("first_but"), F.col("mixed_case")))
             .withColumn("sentiment_score", sentiment.compound_score(F.col("valence"), F.col(text)))
             .withColumn("sentiment_label", sentiment.sentiment_label(F.col("sentiment_score"), thresholds))
-            .drop("words", "lowered", "hits", "valence", *context)
+            .drop("words", "hits", "valence", *context)
         )
 
     @cached_property
@@ -53,24 +51,21 @@ class Lexicon:
         known = self._inline_entries
         table = F.from_json(F.lit(json.dumps(known)), "map<string, struct<kind: string, strength: long>>")
 
-        def hit(token: Column, place: Column) -> Column:
-            entry = table[token]
-            found = sentiment.lexicon_hit(place, F.col("words")[place], entry["kind"], entry["strength"])
-            return F.when(token.isin(*known), found)
+        def hit(word: Column, place: Column) -> Column:
+            return F.when(F.lower(word).isin(*known), sentiment.lexicon_hit(place, word, table[F.lower(word)]))
 
-        return split.withColumn("hits", F.array_compact(F.transform("lowered", hit)))
+        return split.withColumn("hits", F.array_compact(F.transform("words", hit)))
 
     def _join_hits(self, split: DataFrame, key: str) -> DataFrame:
-        by_key = split.repartition(key)
-        placed = by_key.select(key, F.posexplode("words").alias("place", "word"))
-        hit = sentiment.lexicon_hit(F.col("place"), F.col("word"), F.col("kind"), F.col("strength"))
+        placed = split.select(key, F.posexplode_outer("words").alias("place", "word"))
+        hit = sentiment.lexicon_hit(F.col("place"), F.col("word"), F.struct("kind", "strength"))
         # A list holds the hits of one text.
         hits = (
             placed.join(self._entries, F.lower("word") == F.col("token"))
             .groupBy(key)
             .agg(F.sort_array(F.collect_list(hit)).alias("hits"))
         )
-        return by_key.join(hits, key, "left")
+        return split.join(hits, key, "left")
 
 
 def relabel(feedback: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:

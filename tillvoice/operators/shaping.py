@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def with_pinned(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for costly values that will be filtered on.
+    """Like ``withColumns``, for costly values that will be filtered on or exploded, which implies a filter.
 
     The optimizer moves a filter below a projection by copying the expressions into it, which would repeat a parse
     for every use of its result. It does not move a filter below the generator that produces its columns.

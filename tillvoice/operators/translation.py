@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillvoice.functions.language import ENGLISH, SUPPORTED_LANGUAGES, answer_quality, translation_outcome
 from tillvoice.functions.measures import count_sums
-from tillvoice.functions.text import clean_text, strip
+from tillvoice.functions.text import strip
 from tillvoice.functions.times import period_start, utc_date
-from tillvoice.operators.skew import lookup
+from tillvoice.operators.shaping import with_pinned
+from tillvoice.operators.texts import TEXT_ID, text_id
 from tillvoice.schemas import LONG, STRING, TIMESTAMP, record
 
 PAIR = ("lang", "source_text")
@@ -50,25 +51,18 @@ def build_memory(calls: DataFrame) -> DataFrame:
     return combine_entries(memory_entries(calls))
 
 
-def translate(rows: DataFrame, memory: DataFrame, supported: Collection[str] = SUPPORTED_LANGUAGES) -> DataFrame:
-    """Add ``comment_en`` and ``translated_ok`` to rows with ``comment`` and ``lang``."""
-    answers = memory.where(F.col("translated").isNotNull()).select(*PAIR, "translated")
-    asked = lookup(rows.withColumn("source_text", clean_text("comment")), answers, PAIR)
+def translate(texts: DataFrame, memory: DataFrame, supported: Collection[str] = SUPPORTED_LANGUAGES) -> DataFrame:
+    """Add ``comment_en`` and ``translated_ok`` to ``distinct_texts`` that have a ``lang``."""
+    asked = _with_memory(texts, memory.where(F.col("translated").isNotNull()))
     outcome = translation_outcome(F.col("source_text"), F.col("lang"), F.col("translated"), supported)
-    return asked.withColumn("translation", outcome).select(*rows.columns, "translation.*")
+    return with_pinned(asked, {"outcome": outcome}).select(*texts.columns, "outcome.*")
 
 
-def foreign_texts(rows: DataFrame) -> DataFrame:
-    """Each different pair among rows that are not English, with its number of ``waiting_rows``."""
-    foreign = rows.where(F.col("lang") != ENGLISH).withColumn("source_text", strip("comment"))
-    return foreign.groupBy(*PAIR).agg(F.count("*").alias("waiting_rows"))
-
-
-def pending_texts(rows: DataFrame, memory: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """The translator's next work list: foreign texts without an answer that have tries left."""
-    known = foreign_texts(rows).join(memory, list(PAIR), "left").withColumn("attempts", F.zeroifnull("attempts"))
+def pending_texts(texts: DataFrame, memory: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """The translator's next work list: the foreign ``distinct_texts`` without an answer that have tries left."""
+    known = _with_memory(texts.where(F.col("lang") != ENGLISH), memory).fillna(0, "attempts")
     still_open = F.col("translated").isNull() & (F.col("attempts") < max_attempts)
-    return known.where(still_open).select(*PAIR, "attempts", "waiting_rows")
+    return known.where(still_open).select(*PAIR, "attempts", F.col("copies").alias("waiting_rows"))
 
 
 def translator_reliability(calls: DataFrame) -> DataFrame:
@@ -84,3 +78,11 @@ def translator_reliability(calls: DataFrame) -> DataFrame:
         *(F.count_if(F.col("quality") == quality).alias(f"{quality}_calls") for quality in qualities),
         F.count_distinct("source_text").alias("distinct_texts"),
     )
+
+
+def _with_memory(texts: DataFrame, memory: DataFrame) -> DataFrame:
+    known_id, known_lang = F.col("known_id"), F.col("known_lang")
+    known = memory.select(text_id("source_text"), "lang", "translated", "attempts")
+    # Stated as a range, the language stays out of the join key, so the texts need no second shuffle.
+    same_pair = (F.col(TEXT_ID) == known_id) & F.col("lang").between(known_lang, known_lang)
+    return texts.join(known.toDF("known_id", "known_lang", "translated", "attempts"), same_pair, "left")

@@ -12,6 +12,7 @@ from tillvoice.operators.enrichment import Enricher
 from tillvoice.operators.messages import kept_messages, screen_messages
 from tillvoice.operators.sentiment import Lexicon, relabel
 from tillvoice.operators.shaping import split_in_time
+from tillvoice.operators.texts import distinct_texts, with_text_results
 from tillvoice.reports import feedback
 from tillvoice.schemas import FEEDBACK
 from tillvoice.sources.datasets import Datasets
@@ -22,10 +23,9 @@ WIDE_NEUTRAL_BAND = Thresholds(positive=0.25, negative=-0.25)
 
 
 def build_enricher(data: Datasets, **settings) -> Enricher:
-    """An enricher from a folder's samples, call log and lexicon. Its tables are stored once, not built per batch."""
-    profiles = materialize(language.build_profiles(data["language_samples"]))
-    memory = materialize(translation.build_memory(data["translation_calls"]))
-    return Enricher(profiles, memory, Lexicon(data["sentiment_lexicon"]), **settings)
+    """An enricher from a folder's language samples, call log and lexicon."""
+    memory = translation.build_memory(data["translation_calls"])
+    return Enricher(_detector(data), memory, Lexicon(data["sentiment_lexicon"]), **settings)
 
 
 def language_code_normalization(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +40,9 @@ def language_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_language(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored comment's language, with English as the fallback."""
-    return _with_language(Datasets(spark, folder)).select("id", "detected", "lang")
+    data = Datasets(spark, folder)
+    stored = data["feedback_curated"]
+    return with_text_results(stored, _detector(data).detect(distinct_texts(stored))).select("id", "detected", "lang")
 
 
 def translation_memory_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,14 +56,15 @@ def translation_memory_merge(spark: SparkSession, folder: str) -> DataFrame:
 def translate_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored comment's English text from known translations, and whether translation worked."""
     data = Datasets(spark, folder)
-    english = build_enricher(data).to_english(data["feedback_curated"].select("id", "comment"))
-    return english.drop("comment")
+    comments = data["feedback_curated"].select("id", "comment")
+    return with_text_results(comments, build_enricher(data).to_english(distinct_texts(comments))).drop("comment")
 
 
 def pending_translations(spark: SparkSession, folder: str) -> DataFrame:
     """The texts still to be sent to the translator, giving up after three failed tries."""
     data = Datasets(spark, folder)
-    return translation.pending_texts(_with_language(data), translation.build_memory(data["translation_calls"]))
+    texts = _detector(data).detect(distinct_texts(data["feedback_curated"]))
+    return translation.pending_texts(texts, translation.build_memory(data["translation_calls"]))
 
 
 def translator_reliability(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,10 +108,9 @@ def scorer_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def language_sentiment_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The topic's sentiment by language and scoring method, which shows how failed translations skew it."""
     data = Datasets(spark, folder)
-    comments = kept_messages(screen_messages(data["feedback_topic"])).select("message_id", "comment")
-    return feedback.language_mix(build_enricher(data).enrich(comments, "message_id"))
+    comments = materialize(kept_messages(screen_messages(data["feedback_topic"])).select("comment"))
+    return feedback.language_mix(build_enricher(data).enrich(comments))
 
 
-def _with_language(data: Datasets) -> DataFrame:
-    profiles = materialize(language.build_profiles(data["language_samples"]))
-    return language.detect_language(data["feedback_curated"], profiles)
+def _detector(data: Datasets) -> language.LanguageDetector:
+    return language.LanguageDetector(materialize(language.build_profiles(data["language_samples"])))

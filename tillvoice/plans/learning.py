@@ -3,12 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillvoice.functions.language import ENGLISH
 from tillvoice.functions.times import utc_date
 from tillvoice.learning import churn, classifiers, forecast, recommendations, scores, segments, topics
-from tillvoice.learning.translator import Translator
+from tillvoice.learning.translator import Translator, translate_missing
 from tillvoice.operators.translation import build_memory
 from tillvoice.plans.enrichment import build_enricher
 from tillvoice.sources.datasets import Datasets
@@ -66,18 +64,13 @@ def product_recommendations(spark: SparkSession, folder: str, as_of: date = LAST
 def comment_topics(spark: SparkSession, folder: str) -> DataFrame:
     """What comments are about, such as price, staff or packaging, with sentiment per topic and campaign."""
     data = Datasets(spark, folder)
-    feedback = data["feedback_curated"].drop("username", "feedback_date")
-    return topics.topic_sentiment(topics.comment_topics(build_enricher(data).to_english(feedback)))
+    return topics.topic_sentiment(data["feedback_curated"], build_enricher(data))
 
 
 def machine_translation(spark: SparkSession, folder: str) -> DataFrame:
     """English for each foreign comment without a usable stored translation, learned from earlier answers."""
     data = Datasets(spark, folder)
-    enricher = build_enricher(data)
-    english = enricher.to_english(data["feedback_curated"].select("id", "comment"))
-    untranslated = english.where((F.col("lang") != ENGLISH) & ~F.col("translated_ok"))
-    texts = materialize(untranslated.select("id", "lang", F.col("comment_en").alias("source_text")))
-    return Translator.learn(enricher.memory).translate(texts, "id")
+    return translate_missing(data["feedback_curated"].select("id", "comment"), build_enricher(data))
 
 
 def machine_translation_quality(spark: SparkSession, folder: str, test_from: date = LAST_QUARTER) -> DataFrame:

@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     # Joins and writes count on adaptive execution to split hot keys and to broadcast by measured size.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Text analysis costs much per byte, so even a small shuffle is worth spreading over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

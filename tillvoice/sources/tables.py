@@ -54,6 +54,8 @@ class Table:
 
     ``partitions`` gives the text expressions that name sub-folders, and ``sort_by`` the order inside files.
     ``identity`` names a column that is numbered on append, continuing after the ids already stored.
+    Writing does not shuffle, unless ``gather`` asks to bring each sub-folder's rows together. That suits tables whose
+    batches touch many sub-folders; one that holds many rows is still split over several tasks.
     """
 
     spark: SparkSession
@@ -63,6 +65,7 @@ class Table:
     sort_by: Sequence[str] = ()
     identity: str | None = None
     file_format: str = "parquet"
+    gather: bool = False
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows stored now. ``where`` may also name partition columns, which skips their folders."""
@@ -138,8 +141,9 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         if self.partitions:
-            # Rebalancing gathers each folder's rows into few files, but splits a folder that holds many.
-            rows = rows.withColumns(self.partitions).hint("rebalance", *self.partitions)
+            rows = rows.withColumns(self.partitions)
+        if self.gather:
+            rows = rows.hint("rebalance", *self.partitions)
         if self.identity and self.identity not in rows.columns:
             # Numbered after the last shuffle, so a retried task can only replace its own ids.
             rows = rows.withColumn(self.identity, interleaved_number() + F.lit(self.last_id() + 1))

@@ -56,4 +56,4 @@ def archive_table(spark: SparkSession, location: str, extra: StructType = record
     day = F.col("feedback_date")
     nameable = (F.octet_length(day) <= MAX_DATE_FOLDER_BYTES) & ~day.contains("\0")
     folders = {"dt": F.when(nameable, day).otherwise(UNNAMEABLE_DATE)}
-    return Table(spark, location, record(schemas.EVENTS, extra), folders, file_format="json")
+    return Table(spark, location, record(schemas.EVENTS, extra), folders, file_format="json", gather=True)

@@ -42,6 +42,7 @@ def watch_negative_feedback(
 ) -> None:
     """Keep ``alert_table`` up to date. Each batch judges anew the windows it spans, so late messages can undo an alert."""
     spark = messages.sparkSession
+    enricher = enricher.for_reuse()
     alerts = alert_table(spark, location)
     windows = MergeTable(
         Table(spark, f"{location}/windows", WINDOW_COUNTS, sort_by=["window_start"]),
@@ -51,7 +52,7 @@ def watch_negative_feedback(
     def write(kept: DataFrame, batch: str) -> None:
         with cached(kept):
             counts = (
-                enricher.enrich(kept, "message_id")
+                enricher.enrich(kept)
                 .groupBy("campaign_id", F.window("published_at", rule.length, rule.slide))
                 .agg(F.count("*").alias("feedback_count"), label_count("negative"))
                 .withColumn("window_start", F.col("window.start"))
@@ -62,4 +63,4 @@ def watch_negative_feedback(
         alerts.replace(union_all([alerts.read(~touched), windows.read(touched).where(rule.is_met())]), batch)
 
     kept = kept_messages(screen_messages(messages)).where(F.col("campaign_id").isNotNull())
-    run.for_each_batch(kept.select("message_id", "published_at", "campaign_id", "comment"), write)
+    run.for_each_batch(kept.select("published_at", "campaign_id", "comment"), write)

@@ -73,11 +73,12 @@ def enrich_feedback(messages: DataFrame, enricher: Enricher, location: str, quar
     """Append each usable message, enriched, to the feedback table, and the others to the quarantine."""
     table = streamed_feedback_table(messages.sparkSession, location)
     rejects = quarantine_table(messages.sparkSession, quarantine)
+    enricher = enricher.for_reuse()
 
     def write(screened: DataFrame, batch: str) -> None:
         with cached(screened):
             rejects.append(rejected_messages(screened), batch)
-            table.append(enricher.enrich(kept_messages(screened), "message_id"), batch)
+            table.append(enricher.enrich(kept_messages(screened)), batch)
 
     run.for_each_batch(screen_messages(messages), write)
 

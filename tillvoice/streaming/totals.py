@@ -93,6 +93,7 @@ def track_product_sentiment(
 ) -> None:
     """Start ``product_sentiment_table`` from ``stored`` feedback, once, and add each batch of messages to it."""
     table = product_sentiment_table(messages.sparkSession, location)
+    enricher = enricher.for_reuse()
 
     def add(feedback: DataFrame, batch: str, is_new: bool) -> None:
         totals = feedback.groupBy("campaign_id").agg(
@@ -102,7 +103,7 @@ def track_product_sentiment(
 
     def write(kept: DataFrame, batch: str) -> None:
         with cached(kept):
-            add(enricher.enrich(kept, "message_id"), batch, is_new=True)
+            add(enricher.enrich(kept), batch, is_new=True)
 
     add(stored, "stored-feedback", is_new=False)
-    run.for_each_batch(kept_messages(screen_messages(messages)).select("message_id", "campaign_id", "comment"), write)
+    run.for_each_batch(kept_messages(screen_messages(messages)).select("campaign_id", "comment"), write)
