@@ -7,6 +7,9 @@ from tests import odd_data
 from tests.support import write_datasets
 from tillvoice.session import build_session
 
+# Tests are too short to gain from the JVM's optimizing compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"{QUICK_COMPILER} -Dderby.system.home={home}",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             # An awkward zone shows up any result that depends on the session's.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -8,6 +8,8 @@ import random
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
+from tillvoice.sources.datasets import DATASET_SCHEMAS
+
 START = datetime(2025, 7, 1, tzinfo=UTC)
 USERS = ["guest", "ana", "Ana", " ana", "bo", "cy", "dee", "éa", "𝒵", "ｚ", "", None]
 PRODUCTS = ["Soup", "soup", "Pie, Large", 'Wrap 12"', "Dip \\ promo", "Tea", "Bun", "", None]
@@ -16,7 +18,9 @@ CAMPAIGNS = ["CAMP1", "CAMP2", "CAMP3", "camp1", "CAMP4", "CAMP5", "", None]
 LABELS = ["negative", "positive", "positive", "neutral", "Positive", "", None]
 DAYS = [date(2025, 3, 3) + timedelta(days) for days in (0, 1, 6, 7, 13, 14, 21, 28, 29, 30, 31, 60, 90, 95, -100)]
 DAYS += [date(1970, 1, 1), date(2052, 2, 29), None]
-AMOUNTS = [Decimal(text) for text in ("5.00", "1.00", "0.99", "25.00", "25.01", "-5.00", "0.00", "10.01", "99999999.99")]
+AMOUNTS = [*map(Decimal, "5.00 1.00 0.99 25.00 25.01 -5.00 0.00 10.01 99999999.99".split()), None]
+QUANTITIES = [1, 2, 5, 0, -1, 2**31 - 1, None]
+SCORES = [None, 0.25, -0.25, 0.05, 0.0, -0.0, 0.1, 1]
 LONG_TEXTS = [f"{word} is what I say " * 8 for word in ("good", "bad", "fine", "odd", "new", "old")]
 COMMENTS = [
     "The soup is good",
@@ -83,117 +87,144 @@ CSV_FILES = [
     "\ufeff",
     "username,sale_date\n",
     "username,sale_date,country,product,quantity,unit_price,total_amount\nana,2025-07-01,X,Soup,1,2.5,2.5\n" * 2,
-    '\ufeff\r\n  \r\n"product",quantity,till,product,,Country\r\n"Pie, ""Large""",+7,9999999999,no,x,y\r\n\r\n"",-1\r\n',
+    '\ufeff\r\n  \r\n"product",quantity,till,product,,Country\r\n'
+    '"Pie, ""Large""",+7,9999999999,no,x,y\r\n\r\n"",-1\r\n',
     'sale_date,total_amount, country\n2025-07-01 10:00:00, 1e3 ,a\\,b,c,d\n2025-07-02,.5\n\t\n,\n"2025-07-03"',
     "sale_date,quantity,unit_price\n2025-02-28,99999999999999999999,2025-07-01 24:00:00\n2024-02-29, 1,2025-07-01",
     "sale_date,username\n2025-07-01 23:59:59,a\rb\n2025-07-01, b \n",
 ]
 
 
-def datasets(seed: int = 1) -> dict[str, list[tuple]]:
-    chance = random.Random(seed)
+class Maker(random.Random):
+    """Draws the rows. The first value of each list is the hot one."""
+
+    def draw(self, values: list):
+        return values[0] if self.random() < 0.3 else self.choice(values)
 
-    def draw(values: list):
-        return values[0] if chance.random() < 0.3 else chance.choice(values)
+    def row(self, *columns: list) -> tuple:
+        return tuple(map(self.draw, columns))
 
-    def moment(steps: int = 200) -> datetime:
-        return START + timedelta(minutes=15 * chance.randrange(steps), microseconds=chance.choice([0, 0, 1, 120]))
+    def moment(self, steps: int = 200) -> datetime:
+        return START + timedelta(minutes=15 * self.randrange(steps), microseconds=self.choice([0, 0, 1, 120]))
 
-    def request() -> dict:
-        values = (draw(USERS), draw(DATE_TEXTS[:3] * 20 + DATE_TEXTS), draw(CAMPAIGNS), draw(COMMENTS[1:]))
+    def numbered(self, rows: list[tuple]) -> list[tuple]:
+        """The rows, a quarter of them again, shuffled and given ids with gaps."""
+        rows = rows + self.choices(rows, k=len(rows) // 4)
+        self.shuffle(rows)
+        return [(3 * number + 1, *row) for number, row in enumerate(rows)]
+
+    def request(self) -> dict:
+        values = self.row(USERS, DATE_TEXTS[:3] * 20 + DATE_TEXTS, CAMPAIGNS, COMMENTS[1:])
         return dict(zip(("username", "feedback_date", "campaign_id", "comment"), values))
 
-    def event() -> str:
-        stamp = {"feedback_id": draw([f"event-{number}" for number in range(150)]), "ingested_at": "just now"}
-        return json.dumps({**request(), **stamp}, ensure_ascii=chance.random() < 0.5)
+    def bodies(self, count: int) -> list[str]:
+        """Ordinary events, one event for each way to write a date, and the broken ones."""
+        stamps = [{"feedback_id": f"event-{self.draw(list(range(150)))}"} for _ in range(count)]
+        stamps += [{"feedback_id": text, "username": "bo", "feedback_date": text} for text in DATE_TEXTS]
+        events = [{**self.request(), **stamp, "ingested_at": "just now"} for stamp in stamps]
+        return [json.dumps(event, ensure_ascii=self.random() < 0.5) for event in events] + BROKEN_JSON
 
-    def numbered(rows: list[tuple]) -> list[tuple]:
-        rows = rows + chance.choices(rows, k=len(rows) // 4)
-        chance.shuffle(rows)
-        return [(3 * number + 1, *row) for number, row in enumerate(rows)]
+    def sales_curated(self) -> list[tuple]:
+        columns = (USERS, DAYS, COUNTRIES, PRODUCTS, QUANTITIES, AMOUNTS, AMOUNTS)
+        return self.numbered([self.row(*columns) for _ in range(600)])
 
-    money, counts, scores = [*AMOUNTS, None], [1, 2, 5, 0, -1, 2**31 - 1, None], [None, 0.25, -0.25, 0.05, 0.0, -0.0, 0.1, 1]
-    sales = [
-        (draw(USERS), draw(DAYS), draw(COUNTRIES), draw(PRODUCTS), draw(counts), draw(money), draw(money))
-        for _ in range(600)
-    ]
-    feedback = [(draw(USERS), draw(DAYS), draw(CAMPAIGNS), draw(COMMENTS), draw(scores), draw(LABELS)) for _ in range(500)]
-    feedback += [(None, None, None, None, draw(scores[:2]), None) for _ in range(40)]
-    feedback += [
-        (name, DAYS[0], "CAMP2", f" {text}", 0.5, "positive")
-        for place, text in enumerate(LONG_TEXTS)
-        for name in ("guest", f"ring{place * 5 % 7}", f"ring{(place + 1) * 5 % 7}")
-    ]
-    texts = ["ana", "bo", " padded ", 'a "b", c\\', "two\nlines", "u" * 100, "𝒵" * 255, "u" * 256, "", None]
-    lines = [
-        (
-            *(draw(["a.csv", "b.csv", "A.csv", "c/d.csv"]), START + timedelta(days=chance.randrange(3))),
-            *(draw(texts), draw([*DATE_TEXTS, None]), draw(texts[:2] * 5 + texts), draw(texts)),
-            *(draw(NUMERALS), chance.choice(NUMERALS), chance.choice(NUMERALS)),
-        )
-        for _ in range(500)
-    ]
-    lines += [("e.csv", START + timedelta(days), "ana", "2025-07-01", "X", "Tea", "10"[days], "1", "1") for days in (0, 1)]
-
-    dated = [json.dumps({**request(), "username": "bo", "feedback_date": text}) for text in DATE_TEXTS]
-    values = [text.encode() for text in [event() for _ in range(300)] + BROKEN_JSON + dated]
-    values += [None, b"\xff\xfe", b'\xff{"comment": "good"}', b'{"comment": "caf\xe9 \xef\xbf\xbd %FD good"}']
-    arrays = ["", "[]", " [ ] ", "[1,]", "[{}] x", '{"export": []}', json.dumps([request() for _ in range(40)], indent=1)]
-    arrays += [json.dumps([None, 5, json.dumps(request()), [request()], ""]), *(f"[{text}]" for text in BROKEN_JSON)]
-    events = [json.dumps({**json.loads(text), "feedback_id": text, "ingested_at": ""}) for text in dated]
-    buckets = {"raw-feedback": [event() for _ in range(200)] + events + BROKEN_JSON, "raw-sales": CSV_FILES, "backfill": arrays}
-
-    answers = {
-        ("fr", "La soupe est bonne"): [None, " The soup is good ", "The soup is bad"],
-        ("fr", "la soupe est froide"): [None, None],
-        ("de", "Die Suppe ist gut"): [" ", "The soup is good"],
-        ("de", "Die Suppe ist SUPER"): ["die suppe ist super"],
-        ("de", "Die Suppe"): [None, None, None],
-        ("zh", "汤很好。"): [None, None, None, "The soup is very good!"],
-        ("ZH", " 汤很好。"): [""],
-        ("nl", "de soep is goed"): ["the soup is good"],
-    }
-    calls = [(START - timedelta(hours=place // 2), *pair, answer) for pair in answers for place, answer in enumerate(answers[pair])]
-    tags = ["en", "EN ", "fr", "de", "zh-CN", "ja", "hi", "nl", "pt-BR", " ", "", None, "es", "en"]
-    tagged = [*COMMENTS[:2], COMMENTS[7], COMMENTS[10], *COMMENTS[13:17], "la sopa", "la", "la", "la", "die", " \n"]
-    strengths = {"good": "1.9", "bad": "-2.5", "super": "0.2", "soup": "0"}
-    lexicon = [(word, "valence", Decimal(weight)) for word, weight in strengths.items()]
-    lexicon += [("very", "modifier", Decimal("0.293")), ("slightly", "modifier", Decimal("-0.293"))]
-    lexicon += [(word, "negator", Decimal(0)) for word in ("not", "never", "isn't")]
-    rules = [
-        (
-            *(draw(["one", "two", "three", "four"]), table, kind),
-            (column, draw([None, 0.99, 1.0]), draw([None, 0.1, 25.0]), draw([None, [], ["Soup", None, "neutral"]])),
-            None,
-        )
-        for table, columns in {
+    def sales_raw(self) -> list[tuple]:
+        texts = ["ana", "bo", " padded ", 'a "b", c\\', "two\nlines", "u" * 100, "𝒵" * 255, "u" * 256, "", None]
+        delivery = (["a.csv", "b.csv", "A.csv", "c/d.csv"], [START + timedelta(days) for days in range(3)])
+        cells = (texts, [*DATE_TEXTS, None], texts[:2] * 5 + texts, texts, NUMERALS, NUMERALS, NUMERALS)
+        withdrawn = [
+            ("e.csv", START + timedelta(days), "ana", "2025-07-01", "X", "Tea", quantity, "1", "1")
+            for days, quantity in enumerate(["1", "0"])
+        ]
+        return self.numbered([self.row(*delivery, *cells) for _ in range(600)] + withdrawn)
+
+    def feedback_curated(self) -> list[tuple]:
+        rows = [self.row(USERS, DAYS, CAMPAIGNS, COMMENTS, SCORES, LABELS) for _ in range(500)]
+        blanks = [(None, None, None, None, self.draw(SCORES[:2]), None) for _ in range(40)]
+        chain = [
+            (name, DAYS[0], "CAMP2", f" {text}", 0.5, "positive")
+            for place, text in enumerate(LONG_TEXTS)
+            for name in ("guest", f"ring{place * 5 % 7}", f"ring{(place + 1) * 5 % 7}")
+        ]
+        return self.numbered(rows + blanks + chain)
+
+    def feedback_requests(self) -> list[tuple]:
+        return self.numbered([(self.moment(), body) for body in [None, *self.bodies(80)]])
+
+    def feedback_topic(self) -> list[tuple]:
+        values = [text.encode() for text in self.bodies(300)]
+        values += [None, b"\xff\xfe", b'\xff{"comment": "good"}', b'{"comment": "caf\xe9 \xef\xbf\xbd %FD good"}']
+        rows = [(self.draw([0, 1, 2]), 65_400 + self.randrange(300), self.moment(), value) for value in values]
+        return self.numbered(rows)
+
+    def raw_objects(self) -> list[tuple]:
+        arrays = ["", "[]", " [ ] ", "[1,]", "[{}] x", '{"export": []}', *(f"[{text}]" for text in BROKEN_JSON)]
+        arrays.append(json.dumps([self.request() for _ in range(40)], indent=1))
+        arrays.append(json.dumps([None, 5, f'{{{_VALID}, "comment": "in a string"}}', [self.request()], ""]))
+        buckets = {"raw-feedback": self.bodies(200), "raw-sales": CSV_FILES, "backfill": arrays}
+        return [
+            (f"{bucket}/{number}", bucket, self.moment(8) - timedelta(seconds=5), body)
+            for bucket, bodies in buckets.items()
+            for number, body in enumerate(bodies)
+        ]
+
+    def translation_calls(self) -> list[tuple]:
+        answers = {
+            ("fr", "La soupe est bonne"): [None, " The soup is good ", "The soup is bad"],
+            ("fr", "la soupe est froide"): [None, None],
+            ("es", "la soupe est froide"): ["asked in the wrong language"],
+            ("de", "Die Suppe ist gut"): [" ", "The soup is good"],
+            ("de", "Die Suppe ist SUPER"): ["die suppe ist super"],
+            ("de", "Die Suppe"): [None, None, None],
+            ("zh", "汤很好。"): [None, None, None, "The soup is very good!"],
+            ("ZH", " 汤很好。"): [""],
+            ("nl", "de soep is goed"): ["the soup is good"],
+        }
+        calls = [
+            (START - timedelta(hours=place // 2), *pair, answer)
+            for pair in answers
+            for place, answer in enumerate(answers[pair])
+        ]
+        return [(number, *call) for number, call in enumerate(calls)]
+
+    def language_samples(self) -> list[tuple]:
+        tags = ["en", "EN ", "fr", "de", "zh-CN", "ja", "hi", "nl", "pt-BR", " ", "", None, "es", "en", "fr"]
+        texts = [*COMMENTS[:2], COMMENTS[7], COMMENTS[10], *COMMENTS[13:17]]
+        texts += ["la sopa", "la", "la", "la", "die", " \n", None]
+        return self.numbered(list(zip(tags, texts, strict=True)))
+
+    def mapping_submissions(self) -> list[tuple]:
+        columns = ([*CAMPAIGNS, "NEW", "c" * 51], ["Soup", "Tea", None, "p" * 256])
+        return self.numbered([(self.moment(40), *self.row(*columns)) for _ in range(250)])
+
+    def campaign_product_mapping(self) -> list[tuple]:
+        return [("CAMP1", "Soup"), ("CAMP2", "Soup"), ("CAMP3", None), ("", "Tea"), ("IDLE", "Unsold")]
+
+    def sentiment_lexicon(self) -> list[tuple]:
+        kinds = {
+            "valence": {"good": "1.9", "bad": "-2.5", "super": "0.2", "soup": "0"},
+            "modifier": {"very": "0.293", "slightly": "-0.293"},
+            "negator": {"not": "0", "never": "0", "isn't": "0"},
+        }
+        return [(word, kind, Decimal(weight)) for kind in kinds for word, weight in kinds[kind].items()]
+
+    def quality_rules(self) -> list[tuple]:
+        targets = {
             "sales_curated": ["product", "unit_price", "quantity", "sale_date", "Product", None],
             "feedback_curated": ["sentiment_score", "sentiment_label"],
             "nowhere": ["product"],
-        }.items()
-        for column in columns
-        for kind in ("exists", "not_null", "between", "in_set", "unique") * 2
-    ]
-    rules += [("alone", "campaign_product_mapping", "not_null", ("campaign_id", None, None, None), "info")]
-    rules += [("bare", "sales_curated", "exists", None, None)]
-
-    return {
-        "sales_curated": numbered(sales),
-        "sales_raw": numbered(lines),
-        "feedback_curated": numbered(feedback),
-        "feedback_requests": numbered([(moment(), body) for body in [None, *BROKEN_JSON, *dated, *(event() for _ in range(80))]]),
-        "feedback_topic": numbered([(draw([0, 1, 2]), 65_400 + chance.randrange(300), moment(), value) for value in values]),
-        "raw_objects": [
-            (f"{bucket}/{number}", bucket, moment(8) - timedelta(seconds=5), body)
-            for bucket, bodies in buckets.items()
-            for number, body in enumerate(bodies)
-        ],
-        "translation_calls": [(number, *call) for number, call in enumerate(calls)],
-        "language_samples": numbered([*zip(tags, tagged, strict=True), ("fr", None)]),
-        "mapping_submissions": numbered(
-            [(moment(40), draw([*CAMPAIGNS, "NEW", "c" * 51]), draw(["Soup", "Tea", None, "p" * 256])) for _ in range(250)]
-        ),
-        "campaign_product_mapping": [("CAMP1", "Soup"), ("CAMP2", "Soup"), ("CAMP3", None), ("", "Tea"), ("IDLE", "Unsold")],
-        "sentiment_lexicon": lexicon,
-        "quality_rules": numbered(rules),
-    }
+        }
+        settings = ([None, 0.99, 1.0], [None, 0.1, 25.0], [None, [], ["Soup", None, "neutral"]])
+        rules = [
+            (self.draw(["one", "two", "three", "four"]), table, kind, (column, *self.row(*settings)), None)
+            for table, columns in targets.items()
+            for column in columns
+            for kind in ("exists", "not_null", "between", "in_set", "unique") * 2
+        ]
+        rules.append(("alone", "campaign_product_mapping", "not_null", ("campaign_id", None, None, None), "info"))
+        rules.append(("bare", "sales_curated", "exists", None, None))
+        return self.numbered(rules)
+
+
+def datasets(seed: int = 1) -> dict[str, list[tuple]]:
+    return {name: getattr(Maker(f"{name} {seed}"), name)() for name in DATASET_SCHEMAS}

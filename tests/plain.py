@@ -126,6 +126,20 @@ def landed(folder: str) -> list[dict]:
     return [message | _typed(leading_object(message["value"])) for message in read_rows(folder, "feedback_topic")]
 
 
+def landing_coverage(folder: str) -> list[dict]:
+    return [
+        {
+            "topic_partition": partition,
+            "landed_rows": len(rows),
+            "distinct_offsets": len({row["topic_offset"] for row in rows}),
+            "first_offset": min(row["topic_offset"] for row in rows),
+            "last_offset": max(row["topic_offset"] for row in rows),
+            "empty_rows": sum(all(row[name] is None for name in FIELDS) for row in rows),
+        }
+        for partition, rows in grouped(landed(folder), lambda row: row["topic_partition"]).items()
+    ]
+
+
 def screened(folder: str) -> list[dict]:
     def screen(message: dict) -> dict:
         text = (message["value"] or b"").decode(errors="ignore").strip()

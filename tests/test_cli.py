@@ -12,6 +12,7 @@ def test_a_day_of_operations(spark, odd_folder, tmp_path, capsys):
 
     lookups = "{work}/profiles {work}/translations {data}/sentiment_lexicon.parquet"
     for line in (
+        "create-tables {work} operations",
         "load-sales {work}/sales.csv {work}/sales {work}/refused --batch monday",
         "nightly-sales {work}/sales.csv {work}/sales {work}/refused monday",
         "take-in-feedback {data}/feedback_requests.parquet {work}/journal {work}/archive {work}/topic",

@@ -11,7 +11,9 @@ from tillvoice.functions.language import translation_outcome
 from tillvoice.functions.sentiment import Thresholds, sentiment_label
 from tillvoice.jobs import lookups
 from tillvoice.jobs.warehouse import enrich_unscored
+from tillvoice.operators.language import LanguageDetector, build_profiles
 from tillvoice.operators.sentiment import Lexicon
+from tillvoice.operators.texts import distinct_texts, with_text_results
 from tillvoice.plans import enrichment as plans
 from tillvoice.plans.sql import equivalent_sql
 from tillvoice.sources.datasets import Datasets
@@ -39,12 +41,12 @@ def test_a_failed_enrichment_in_place_loses_nothing(spark, odd_folder, tmp_path)
     failing = enricher.memory.withColumn("translated", F.raise_error("lost the disk").cast("string"))
 
     with pytest.raises(Exception, match="lost the disk"):
-        enrich_unscored(table, replace(enricher, memory=failing))
+        enrich_unscored(spark, table.location, replace(enricher, memory=failing))
     assert_same_rows(table.read(), before)
 
-    enrich_unscored(table, enricher)
+    enrich_unscored(spark, table.location, enricher)
     finished = table.current_location()
-    enrich_unscored(table, enricher)
+    enrich_unscored(spark, table.location, enricher)
     assert table.current_location() == finished
 
 
@@ -55,15 +57,26 @@ def test_a_large_lexicon_scores_like_a_small_one(spark, folder):
     assert_same_rows(scores, run_sql(folder, equivalent_sql("lexicon_sentiment")))
 
 
+def test_many_languages_are_detected_like_few(spark, folder):
+    data = Datasets(spark, folder)
+    stored, detector = data["feedback_curated"], LanguageDetector(build_profiles(data["language_samples"]), 2)
+    detected = with_text_results(stored, detector.detect(distinct_texts(stored))).select("id", "detected", "lang")
+    assert_same_rows(detected, run_sql(folder, equivalent_sql("detect_language")))
+
+
 def test_scorer_agreement(spark, folder):
     scored = [row for row in read_rows(folder, "feedback_curated") if row["sentiment_score"] is not None]
     compared = [{"stored": row, **plain.enricher(folder)(row["comment"])} for row in scored]
-    groups = plain.grouped(compared, lambda row: (row["lang"], row["stored"]["sentiment_label"], row["sentiment_label"]))
+    groups = plain.grouped(
+        compared, lambda row: (row["lang"], row["stored"]["sentiment_label"], row["sentiment_label"])
+    )
     expected = [
         {
             **dict(zip(("lang", "stored_label", "new_label"), key)),
             "feedback_count": len(rows),
-            "mean_abs_difference": fmean(abs(row["sentiment_score"] - row["stored"]["sentiment_score"]) for row in rows),
+            "mean_abs_difference": fmean(
+                abs(row["sentiment_score"] - row["stored"]["sentiment_score"]) for row in rows
+            ),
         }
         for key, rows in groups.items()
     ]

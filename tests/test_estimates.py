@@ -53,13 +53,19 @@ def test_amount_quantiles(spark, folder):
 def test_audience_overlap(spark, folder):
     def people(dataset, product_of):
         named = [row for row in read_rows(folder, dataset) if row["username"] is not None]
-        return {product: {row["username"] for row in rows} for product, rows in plain.grouped(named, product_of).items()}
+        return {
+            product: {row["username"] for row in rows} for product, rows in plain.grouped(named, product_of).items()
+        }
 
     products = plain.products(folder)
     buyers = people("sales_curated", lambda row: row["product"])
     authors = people("feedback_curated", lambda row: products.get(row["campaign_id"]))
     expected = {
-        name: (near(len(buyers[name])), near(len(writers)), near(len(buyers[name] & writers), len(buyers[name] | writers)))
+        name: (
+            near(len(buyers[name])),
+            near(len(writers)),
+            near(len(buyers[name] & writers), len(buyers[name] | writers)),
+        )
         for name, writers in authors.items()
         if name is not None and name in buyers
     }
@@ -68,7 +74,9 @@ def test_audience_overlap(spark, folder):
 
 def test_estimates_hold_far_beyond_the_size_of_a_sketch(spark):
     def crowd(first, last, **columns):
-        return spark.range(first, last).withColumns({"username": F.col("id").cast("string")} | {name: F.lit(value) for name, value in columns.items()})
+        return spark.range(first, last).withColumns(
+            {"username": F.col("id").cast("string")} | {name: F.lit(value) for name, value in columns.items()}
+        )
 
     sales = crowd(0, 200_000, product="Soup", country="Norland", sale_date=date(2025, 1, 1))
     feedback = crowd(150_000, 250_000, campaign_id="CAMP1", feedback_date=date(2025, 1, 1))

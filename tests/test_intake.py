@@ -16,7 +16,7 @@ from tillvoice.sources.datasets import Datasets
 from tillvoice.sources.objects import ARCHIVE_BUCKET, read_objects
 from tillvoice.sources.tables import Table
 from tillvoice.sources.topics import FolderTopic
-from tillvoice.streaming.feedback import streamed_feedback_table
+from tillvoice.sources.warehouse import streamed_feedback_table
 
 # Made up for the tests.
 REQUEST = {"username": "ana", "feedback_date": "2025-04-04", "campaign_id": "CAMP1", "comment": "Très bon"}
@@ -89,7 +89,9 @@ def test_archive_topic_and_receipts_agree_after_a_failed_publish(spark, odd_fold
     receipts = rows_of(take_in_feedback(spark, source, intake, "monday"))
 
     events = pick(receipts, *plain.EVENT_FIELDS)
-    archived = {path: [json.loads(line) for line in path.read_bytes().splitlines()] for path in tmp_path.rglob("*.json")}
+    archived = {
+        path: [json.loads(line) for line in path.read_bytes().splitlines()] for path in tmp_path.rglob("*.json")
+    }
     assert_same_rows([json.loads(row["value"]) for row in rows_of(intake.topic.read())], events)
     assert_same_rows([event for lines in archived.values() for event in lines], events)
     for receipt, event in zip(receipts, events):
@@ -114,7 +116,11 @@ def test_backfill_counts_each_file(spark, folder):
 def test_backfill_reads_real_files(spark, intake, tmp_path):
     source = tmp_path / "past exports"
     source.mkdir()
-    bodies = {"a+b 1%.json": json.dumps([REQUEST, REQUEST, {}], indent=2, ensure_ascii=False), "ü.json": "", "c.json": "[]"}
+    bodies = {
+        "a+b 1%.json": json.dumps([REQUEST, REQUEST, {}], indent=2, ensure_ascii=False),
+        "ü.json": "",
+        "c.json": "[]",
+    }
     for name, body in bodies.items():
         (source / name).write_text(body, encoding="utf-8")
 

@@ -50,7 +50,9 @@ def test_learned_lexicon_is_near_the_least_loss(spark, folder):
 
     learned = plans.learned_lexicon(spark, folder).collect()
 
-    assert {row[:3] for row in learned} == {(word, count, word in known) for word, count in counts.items() if count >= 5}
+    assert {row[:3] for row in learned} == {
+        (word, count, word in known) for word, count in counts.items() if count >= 5
+    }
     matrix, scores = design_matrix(words, [row.token for row in learned]), [row["sentiment_score"] for row in scored]
     ours, least = (
         np.sum((scores - matrix @ weights) ** 2) + 10 * np.sum(weights**2)
@@ -60,9 +62,15 @@ def test_learned_lexicon_is_near_the_least_loss(spark, folder):
 
 
 def test_rater_adjusted_scores_are_at_the_minimum(spark, folder):
-    rows = [row for row in read_rows(folder, "feedback_curated") if None not in (row["username"], row["campaign_id"], row["sentiment_score"])]
+    rows = [
+        row
+        for row in read_rows(folder, "feedback_curated")
+        if None not in (row["username"], row["campaign_id"], row["sentiment_score"])
+    ]
     parties = [[("author", row["username"]), ("campaign", row["campaign_id"])] for row in rows]
-    features, scores = list({party for pair in parties for party in pair}), np.array([row["sentiment_score"] for row in rows])
+    features, scores = list({party for pair in parties for party in pair}), np.array(
+        [row["sentiment_score"] for row in rows]
+    )
     effects = dict(zip(features, exact_ridge(design_matrix(parties, features), scores - scores.mean(), 5)))
     expected = {
         campaign: (
@@ -87,7 +95,9 @@ def test_the_sentiment_classifier_beats_the_commonest_label(spark, sample_folder
     assert predictions.dropna().count() == feedback.count()
     reported = spark.read.parquet(f"{tmp_path}/accuracy").where("sentiment_label is null").first()
     assert reported.accuracy == pytest.approx(accuracy)
-    again = classifiers.SENTIMENT.predict(PipelineModel.load(f"{tmp_path}/model"), feedback.select("id", "comment"), "comment")
+    again = classifiers.SENTIMENT.predict(
+        PipelineModel.load(f"{tmp_path}/model"), feedback.select("id", "comment"), "comment"
+    )
     assert_same_rows(again.select("id", F.col("predicted").alias("predicted_label")), predictions.drop("role"))
 
 
@@ -98,7 +108,9 @@ def test_the_language_classifier_places_held_out_samples(spark, sample_folder):
     assert len(predictions) == len(texts)
     assert all(row.sample_id % 5 == 0 for row in tested)
     assert fmean(row.predicted_lang == row.tagged_lang for row in tested) >= 0.9
-    assert {row.predicted_lang for row in predictions} <= {row.tagged_lang for row in predictions if row.role == "train"}
+    assert {row.predicted_lang for row in predictions} <= {
+        row.tagged_lang for row in predictions if row.role == "train"
+    }
 
 
 @pytest.mark.parametrize("classifier", [classifiers.SENTIMENT, classifiers.LANGUAGE], ids=["sentiment", "language"])
@@ -116,7 +128,9 @@ def test_segments_are_tight_and_settled(spark, sample_folder):
         FROM sales_curated WHERE sale_date < DATE '2025-07-01' AND username <> 'guest' GROUP BY ALL
     """
     customers = rows_of(plans.customer_segments(spark, sample_folder))
-    assert_same_rows(pick(customers, "username", "recency_days", "active_days", "spend"), run_sql(sample_folder, measures))
+    assert_same_rows(
+        pick(customers, "username", "recency_days", "active_days", "spend"), run_sql(sample_folder, measures)
+    )
 
     points = np.log1p([[row["recency_days"], row["active_days"], float(row["spend"])] for row in customers])
     points, segments = (points - points.mean(0)) / points.std(0), np.array([row["segment"] for row in customers])
@@ -139,7 +153,10 @@ def test_the_forecast_beats_repeating_last_week(spark, sample_folder):
     }
     days = plans.demand_forecast(spark, sample_folder).collect()
     assert {row[:4] for row in days} == expected
-    ours, naive = (math.dist([row[name] for row in days], [row.actual_units for row in days]) for name in ("forecast_units", "naive_units"))
+    ours, naive = (
+        math.dist([row[name] for row in days], [row.actual_units for row in days])
+        for name in ("forecast_units", "naive_units")
+    )
     assert ours <= 0.9 * naive
 
 
@@ -157,7 +174,9 @@ def test_churned_customers_rank_above_the_others(spark, sample_folder):
     """
     customers = rows_of(plans.churn_prediction(spark, sample_folder))
     assert_same_rows(pick(customers, "username", "churned"), run_sql(sample_folder, outcomes))
-    gone, kept = (np.array([row["churn_probability"] for row in customers if row["churned"] is side]) for side in (True, False))
+    gone, kept = (
+        np.array([row["churn_probability"] for row in customers if row["churned"] is side]) for side in (True, False)
+    )
     assert (1 + np.sign(gone[:, None] - kept).mean()) / 2 >= 0.75
     assert all(0 <= row["churn_probability"] <= 1 for row in customers)
 
@@ -167,7 +186,9 @@ def purchases(folder):
     before, after = {}, {}
     for row in read_rows(folder, "sales_curated"):
         if row["username"] not in (None, "guest") and row["product"] is not None and row["sale_date"]:
-            (before if row["sale_date"] < LAST_QUARTER else after).setdefault(row["username"], set()).add(row["product"])
+            (
+                before if row["sale_date"] < LAST_QUARTER else after
+            ).setdefault(row["username"], set()).add(row["product"])
     return before, after
 
 
@@ -175,7 +196,10 @@ def test_recommendations_beat_the_best_sellers(spark, sample_folder):
     before, after = purchases(sample_folder)
     buyers = Counter(product for products in before.values() for product in products)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
-    baseline = sum(len(set([name for name in popular if name not in own][:10]) & after.get(user, set())) for user, own in before.items())
+    baseline = sum(
+        len(set([name for name in popular if name not in own][:10]) & after.get(user, set()))
+        for user, own in before.items()
+    )
     picks = plans.product_recommendations(spark, sample_folder).collect()
     assert len({(row.username, row.product) for row in picks}) == len(picks) == 10 * len(before)
     assert not any(row.product in before[row.username] for row in picks)
@@ -193,7 +217,9 @@ def test_a_short_menu_gives_all_unbought_products(spark):
 def test_later_rows_influence_no_prediction(spark, sample_folder):
     data = Datasets(spark, sample_folder)
     sales, feedback = data["sales_curated"], data["feedback_curated"]
-    past = sales.where(F.col("sale_date") < LAST_QUARTER).repartition(3), feedback.where(F.col("feedback_date") < LAST_QUARTER)
+    past = sales.where(F.col("sale_date") < LAST_QUARTER).repartition(3), feedback.where(
+        F.col("feedback_date") < LAST_QUARTER
+    )
     for predict in (
         lambda sales, feedback: churn.predict_churn(sales, feedback, LAST_QUARTER).drop("churned"),
         lambda sales, feedback: forecast.forecast_demand(sales, LAST_QUARTER).drop("actual_units"),
@@ -213,14 +239,20 @@ def test_untranslated_comments_find_their_topic_through_translated_ones(spark):
     comments = [("Le prix est bon", "The price is good", True), ("Le colis est bon", "The parcel is good", True)] * 4
     comments += [("Quel prix !", "Quel prix !", False), ("Le jour est bon", "Le jour est bon", False)]
     rows = [(number, "fr", *comment) for number, comment in enumerate(comments)]
-    english = spark.createDataFrame(rows, "text_id long, lang string, source_text string, comment_en string, translated_ok boolean")
+    english = spark.createDataFrame(
+        rows, "text_id long, lang string, source_text string, comment_en string, translated_ok boolean"
+    )
     found = english.where("not translated_ok").join(topics.find_topics(english), "text_id", "left")
     assert dict(found.select("source_text", "topics").collect()) == {"Quel prix !": ["price"], "Le jour est bon": None}
 
 
 def test_every_untranslated_comment_gets_english(spark, sample_folder):
-    enriched = [row | plain.enricher(sample_folder)(row["comment"]) for row in read_rows(sample_folder, "feedback_curated")]
-    waiting = [(row["id"], row["comment"], row["lang"]) for row in enriched if row["sentiment_method"] == "vader_fallback"]
+    enriched = [
+        row | plain.enricher(sample_folder)(row["comment"]) for row in read_rows(sample_folder, "feedback_curated")
+    ]
+    waiting = [
+        (row["id"], row["comment"], row["lang"]) for row in enriched if row["sentiment_method"] == "vader_fallback"
+    ]
     translated = plans.machine_translation(spark, sample_folder).collect()
     assert sorted(row[:3] for row in translated) == sorted(waiting)
     assert all(row.comment_en and 0 <= row.sentence_coverage <= row.word_coverage <= 1 for row in translated)
@@ -234,7 +266,11 @@ def test_the_translator_reproduces_later_answers(spark, sample_folder):
 
 def test_the_translator_recalls_sentences_and_reorders_new_ones(spark):
     # A made-up language that puts the verb last.
-    subjects, qualities = {"supa": "soup", "tea": "tea", "pano": "bread"}, {"bona": "good", "mala": "bad", "nova": "new"}
+    subjects, qualities = {"supa": "soup", "tea": "tea", "pano": "bread"}, {
+        "bona": "good",
+        "mala": "bad",
+        "nova": "new",
+    }
     answers = [
         ("xx", f"{subject} {quality} esta.", f"{subjects[subject].title()} is {qualities[quality]}.")
         for subject in subjects
@@ -242,5 +278,7 @@ def test_the_translator_recalls_sentences_and_reorders_new_ones(spark):
         if (subject, quality) != ("supa", "mala")
     ]
     translator = Translator.learn(spark.createDataFrame(answers, "lang string, source_text string, translated string"))
-    texts = spark.createDataFrame([(1, "xx", "PANO bona esta!! Supa mala esta。 Zorba 7")], "id long, lang string, source_text string")
+    texts = spark.createDataFrame(
+        [(1, "xx", "PANO bona esta!! Supa mala esta。 Zorba 7")], "id long, lang string, source_text string"
+    )
     assert translator.translate(texts, "id").first()[3:] == ("Bread is good!! Soup is bad. Zorba 7", 3 / 8, 6 / 8)

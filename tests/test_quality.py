@@ -21,12 +21,21 @@ def test_suite_results_count_the_failed_rows(spark, folder):
         for check in suite.checks:
             judged = sum(check.rule == "not_null" or row[check.column] is not None for row in rows)
             unexpected = failures[check.column]
-            counts = {"element_count": len(rows), "unexpected_count": unexpected, "unexpected_percent": 100 * unexpected / judged}
+            counts = {
+                "element_count": len(rows),
+                "unexpected_count": unexpected,
+                "unexpected_percent": 100 * unexpected / judged,
+            }
             exists = check.rule == "exists"
             expected.append(
                 {"suite": suite.name, "rule": check.rule, "column_name": check.column, "severity": "critical"}
                 | (dict.fromkeys(counts) if exists else counts)
-                | {"success": exists or not unexpected, "suite_success": False, "run_name": "manual_run", "batch_id": "batch"}
+                | {
+                    "success": exists or not unexpected,
+                    "suite_success": False,
+                    "run_name": "manual_run",
+                    "batch_id": "batch",
+                }
             )
 
     results = rows_of(plans.suite_validation_run(spark, folder))
@@ -43,13 +52,17 @@ def test_an_empty_table_passes(spark, empty_folder):
 def test_a_missing_column_fails_its_checks_and_earlier_runs_are_kept(spark, tmp_path):
     store = ValidationStore(spark, str(tmp_path))
     undated = spark.createDataFrame([(1, 5)], "quantity int, total_amount int")
-    feedback = spark.createDataFrame([("CAMP1", None), ("CAMP1", "Positive")], "campaign_id string, sentiment_label string")
+    feedback = spark.createDataFrame(
+        [("CAMP1", None), ("CAMP1", "Positive")], "campaign_id string, sentiment_label string"
+    )
 
     first = store.run([(undated, SALES_SUITE), (feedback, FEEDBACK_SUITE)])
     store.run([(feedback.where("sentiment_label is null"), FEEDBACK_SUITE)], "repaired")
 
     assert [row.success for row in first.collect()] == [False, False, True, True, True, True, False]
-    assert set(store.summary.read().select("suite", "run_name", "passed", "unexpected_change", "is_latest").collect()) == {
+    assert set(
+        store.summary.read().select("suite", "run_name", "passed", "unexpected_change", "is_latest").collect()
+    ) == {
         ("sales_suite", "manual_run", 2, None, True),
         ("feedback_suite", "manual_run", 2, None, False),
         ("feedback_suite", "repaired", 3, -1, True),
@@ -74,19 +87,34 @@ def test_rules_kept_as_data(spark, folder):
         values = [row[column] for row in tables[table] if row[column] is not None]
         low, high = settings["min_value"], settings["max_value"]
         if rule["rule_type"] == "between" and kind not in ("string", "date"):
-            return sum((low is not None and value < low) or (high is not None and value > high) for value in map(float, values))
+            return sum(
+                (low is not None and value < low) or (high is not None and value > high) for value in map(float, values)
+            )
         if rule["rule_type"] == "in_set" and kind == "string":
             return sum(value not in (settings["value_set"] or []) for value in values)
         return {"exists": 0, "not_null": len(tables[table]) - len(values)}.get(rule["rule_type"])
 
-    counted = [pick([rule], "rule_id", "suite")[0] | {"unexpected_count": violations(rule)} for rule in read_rows(folder, "quality_rules")]
+    counted = [
+        pick([rule], "rule_id", "suite")[0] | {"unexpected_count": violations(rule)}
+        for rule in read_rows(folder, "quality_rules")
+    ]
     failed = {row["suite"] for row in counted if row["unexpected_count"] != 0}
-    expected = [row | {"success": row["unexpected_count"] == 0, "suite_success": row["suite"] not in failed} for row in counted]
+    expected = [
+        row | {"success": row["unexpected_count"] == 0, "suite_success": row["suite"] not in failed} for row in counted
+    ]
     assert_same_rows(plans.rule_table_validation(spark, folder), expected)
 
 
 def test_schema_drift(spark, folder):
-    names = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+    names = {
+        str: "string",
+        int: "number",
+        float: "number",
+        bool: "boolean",
+        type(None): "null",
+        list: "array",
+        dict: "object",
+    }
     members = [
         {"key": (field, names[type(value)]), "at": message["published_at"]}
         for message in read_rows(folder, "feedback_topic")
@@ -108,7 +136,10 @@ def test_schema_drift(spark, folder):
 
 
 def test_arrival_delays(spark, folder):
-    delays = Counter(row["feedback_date"] and (row["published_at"].date() - row["feedback_date"]).days for row in plain.landed(folder))
+    delays = Counter(
+        row["feedback_date"] and (row["published_at"].date() - row["feedback_date"]).days
+        for row in plain.landed(folder)
+    )
     expected = [{"delay_days": None, "messages": delays.pop(None), "cumulative_share": None}]
     for delay, so_far in zip(sorted(delays), accumulate(delays[delay] for delay in sorted(delays))):
         expected.append({"delay_days": delay, "messages": delays[delay], "cumulative_share": so_far / delays.total()})

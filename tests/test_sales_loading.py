@@ -69,12 +69,22 @@ def test_each_file_is_bound_by_its_own_header(spark, source, settings):
 
 def test_types_can_be_inferred(spark, source):
     (source / "sales.csv").write_text(f"{HEADER}\n{LINE}\n")
-    assert read_csv_inferring_types(spark, str(source)).first() == ("ana", date(2025, 7, 1), "Norland", "Soup", 2, 1.5, 3.0)
+    assert read_csv_inferring_types(spark, str(source)).first() == (
+        "ana",
+        date(2025, 7, 1),
+        "Norland",
+        "Soup",
+        2,
+        1.5,
+        3.0,
+    )
 
 
 def test_extreme_numerals_neither_stall_nor_stop_the_load(spark):
     numerals = ["1e-999999999", "1e999999999", "1e99999999999999999999", "0." + "0" * 60 + "1", "1." + "4" * 60]
-    lines = spark.createDataFrame([("ana", None, None, None, text, text, text) for text in numerals], strings(*SALE_COLUMNS))
+    lines = spark.createDataFrame(
+        [("ana", None, None, None, text, text, text) for text in numerals], strings(*SALE_COLUMNS)
+    )
     assert clean_sales(lines).select("quantity", "unit_price").collect() == [(0, 0), (0, 0), (1, Decimal("1.44"))]
 
 
@@ -129,7 +139,9 @@ def test_deliveries_may_come_in_any_order_and_again(spark, odd_folder, tmp_path)
 
 def test_streamed_csv_files_must_have_the_declared_header(spark, source, tmp_path):
     def catch_up():
-        return track_sales_totals(stream_sales_lines(spark, str(source)), f"{tmp_path}/totals", StreamRun(f"{tmp_path}/run"))
+        return track_sales_totals(
+            stream_sales_lines(spark, str(source)), f"{tmp_path}/totals", StreamRun(f"{tmp_path}/run")
+        )
 
     (source / "a.csv").write_text(f"{HEADER}\n{LINE}\n")
     assert catch_up().collect() == [(date(2025, 7, 1), "Norland", 1, 2, 3)]
@@ -176,5 +188,7 @@ def test_column_types_are_inferred_per_file(spark, folder):
         for name, cells in columns.items():
             filled = [cell for cell in cells if cell]
             kind = next((kind for kind in fits if filled and all(map(fits[kind], filled))), "string")
-            expected.append({"object_path": path, "column_name": name, "inferred_type": kind, "filled_count": len(filled)})
+            expected.append(
+                {"object_path": path, "column_name": name, "inferred_type": kind, "filled_count": len(filled)}
+            )
     assert_same_rows(plans.sales_csv_type_inference(spark, folder), expected)

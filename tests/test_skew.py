@@ -59,7 +59,9 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 
 def test_an_outsized_basket_is_counted_without_listing_its_pairs(spark):
     whole_menu = spark.range(30_000).select(F.lit("caterer"), F.format_string("p%05d", "id"))
-    others = spark.createDataFrame([("ana", "p00001"), ("ana", "p29999"), ("bo", "p00001")], "username string, product string")
+    others = spark.createDataFrame(
+        [("ana", "p00001"), ("ana", "p29999"), ("bo", "p00001")], "username string, product string"
+    )
     pairs = product_affinity(others.union(whole_menu).withColumn("sale_date", F.lit(date(2025, 1, 1))))
     assert pairs.collect() == [("p00001", "p29999", 2, 3, 2, 1.0)]
 

@@ -21,6 +21,7 @@ from tillvoice.sources.datasets import Datasets
 from tillvoice.sources.objects import ARCHIVE_BUCKET, stream_objects
 from tillvoice.sources.sales_files import stream_sales_lines
 from tillvoice.sources.topics import FolderTopic
+from tillvoice.sources.warehouse import streamed_feedback_table
 from tillvoice.streaming import alerts, feedback, reconciliation, totals
 from tillvoice.streaming.runner import StreamRun
 from tillvoice.streaming.sessions import UserSessions
@@ -52,14 +53,21 @@ def expected_quarantine(folder):
 
 def expected_events(folder):
     messages = sorted(plain.landed(folder), key=lambda row: row["message_id"])
-    events = plain.grouped(messages, lambda row: row["message_id"] if row["feedback_id"] is None else row["feedback_id"])
-    return [pick(rows, "message_id", "feedback_id", *plain.FIELDS)[0] | {"deliveries": len(rows)} for rows in events.values()]
+    events = plain.grouped(
+        messages, lambda row: row["message_id"] if row["feedback_id"] is None else row["feedback_id"]
+    )
+    return [
+        pick(rows, "message_id", "feedback_id", *plain.FIELDS)[0] | {"deliveries": len(rows)}
+        for rows in events.values()
+    ]
 
 
 def expected_hourly(folder):
     return [
         {"campaign_id": campaign, "hour_start": start, "messages": len(rows), "authors": different(rows, "username")}
-        for (campaign, start), rows in plain.grouped(plain.landed(folder), lambda row: (row["campaign_id"], hour(row))).items()
+        for (campaign, start), rows in plain.grouped(
+            plain.landed(folder), lambda row: (row["campaign_id"], hour(row))
+        ).items()
     ]
 
 
@@ -106,7 +114,9 @@ def expected_sessions(folder):
     sessions = []
     for row in sorted(authored, key=lambda row: (row["username"], row["published_at"])):
         last = sessions[-1][-1] if sessions else None
-        if not last or last["username"] != row["username"] or row["published_at"] - last["published_at"] > timedelta(minutes=30):
+        if not last or last["username"] != row["username"] or row[
+            "published_at"
+        ] - last["published_at"] > timedelta(minutes=30):
             sessions.append([])
         sessions[-1].append(row)
     for rows in sessions:
@@ -194,25 +204,16 @@ def rough_ride(spark, odd_folder, tmp_path):
 
 def test_landing_stores_each_message_once(spark, odd_folder, tmp_path, rough_ride, capsys):
     rough_ride(feedback.land_feedback)
-    table = feedback.streamed_feedback_table(spark, f"{tmp_path}/table")
-    feedback.land_feedback(FolderTopic(spark, f"{tmp_path}/topic").stream(), table.location, StreamRun(f"{tmp_path}/progress"))
+    table = streamed_feedback_table(spark, f"{tmp_path}/table")
+    feedback.land_feedback(
+        FolderTopic(spark, f"{tmp_path}/topic").stream(), table.location, StreamRun(f"{tmp_path}/progress")
+    )
 
     assert_same_rows(table.read().select("message_id", *plain.FIELDS), expected_landing(odd_folder))
     assert table.batch_count() == 3
     assert capsys.readouterr().out.count("Batch ") == 4
     verify_ids(table)
-    coverage = [
-        {
-            "topic_partition": partition,
-            "landed_rows": len(rows),
-            "distinct_offsets": different(rows, "topic_offset"),
-            "first_offset": min(row["topic_offset"] for row in rows),
-            "last_offset": max(row["topic_offset"] for row in rows),
-            "empty_rows": sum(all(row[name] is None for name in plain.FIELDS) for row in rows),
-        }
-        for partition, rows in plain.grouped(plain.landed(odd_folder), lambda row: row["topic_partition"]).items()
-    ]
-    assert_same_rows(landing_coverage(table.read()), coverage)
+    assert_same_rows(landing_coverage(table.read()), plain.landing_coverage(odd_folder))
 
 
 def test_a_fresh_checkpoint_is_not_taken_for_a_replay(spark, odd_folder, tmp_path):
@@ -234,8 +235,10 @@ def test_enrichment_splits_the_topic_exactly(spark, odd_folder, tmp_path, rough_
     enricher, quarantine = build_enricher(Datasets(spark, odd_folder)), f"{tmp_path}/quarantine"
     rough_ride(lambda messages, location, run: feedback.enrich_feedback(messages, enricher, location, quarantine, run))
 
-    table = feedback.streamed_feedback_table(spark, f"{tmp_path}/table")
-    assert_same_rows(table.read().select("message_id", *plain.FIELDS, *DERIVED_COLUMNS), expected_enrichment(odd_folder))
+    table = streamed_feedback_table(spark, f"{tmp_path}/table")
+    assert_same_rows(
+        table.read().select("message_id", *plain.FIELDS, *DERIVED_COLUMNS), expected_enrichment(odd_folder)
+    )
     rejects = feedback.quarantine_table(spark, quarantine).read()
     assert_same_rows(rejects.select("message_id", "reason", "excerpt"), expected_quarantine(odd_folder))
     verify_ids(table)

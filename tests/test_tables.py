@@ -1,3 +1,5 @@
+import shutil
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -9,7 +11,7 @@ from tillvoice.jobs.sales import verify_ids
 from tillvoice.plans import loading, steps
 from tillvoice.plans.sql import equivalent_sql
 from tillvoice.schemas import FEEDBACK, LONG, MESSAGES, STRING, record
-from tillvoice.sources.database import EMBEDDED_URL, PASSWORD_VARIABLE, Database
+from tillvoice.sources.database import PASSWORD_VARIABLE, Database
 from tillvoice.sources.datasets import Datasets
 from tillvoice.sources.scratch import scratch_location
 from tillvoice.sources.tables import MergeTable, Table
@@ -34,6 +36,21 @@ def test_ids_rise_across_batches_even_after_an_empty_one(spark, table):
     assert table.read().where("note is null").count() == 20
 
 
+def test_ids_and_batch_names_outlive_their_generation(spark, table, tmp_path_factory):
+    table.append(amounts(spark, 10), "a")
+    last_id = table.last_id()
+    table.replace(table.read().where("amount = 0"), "b")
+    pruned = tmp_path_factory.mktemp("pruned") / "table"
+    shutil.copytree(table.location, pruned, ignore=shutil.ignore_patterns("generation=000000000"))
+    copy = replace(table, location=str(pruned))
+
+    copy.append(amounts(spark, 10), "a")
+    copy.append(amounts(spark, 3), "c")
+
+    assert copy.read().count() == 4
+    assert copy.read_batch("c").agg(F.min("id")).first()[0] > last_id
+
+
 def test_repeated_ids_are_detected_and_foreign_ones_refused(spark, table):
     table.adopt(spark.range(3).union(spark.range(1)))
     with pytest.raises(ValueError, match="2 rows .* have the id 0"):
@@ -80,14 +97,31 @@ def test_merging_gives_the_same_before_and_after_a_rewrite(spark, tmp_path):
 
 
 def test_curated_tables_hold_their_sources(spark, folder):
-    described = {(row.table_name, row.column_name): row for row in loading.create_curated_tables(spark, folder).collect()}
+    described = {
+        (row.table_name, row.column_name): row for row in loading.create_curated_tables(spark, folder).collect()
+    }
     sales = read_rows(folder, "sales_curated")
     assert len(described) == 20
     filled = sum(row["unit_price"] is not None for row in sales)
     assert described["sales", "unit_price"][2:] == ("decimal(10,2)", len(sales), filled)
     assert described["campaign_feedback_enriched", "lang"].filled_count == 0
-    assert_same_rows(spark.sql("SELECT * FROM sales"), sales)
-    assert_same_rows(spark.table("campaign_feedback_enriched").select(*FEEDBACK.names), read_rows(folder, "feedback_curated"))
+
+
+def test_the_catalog_follows_appends_and_rewrites(spark, odd_folder, tmp_path):
+    def stored_sales():
+        warehouse.create_curated_tables(spark, str(tmp_path), "shop")
+        return spark.sql("SELECT * FROM shop.sales").drop("batch", "month")
+
+    sales, table = Datasets(spark, odd_folder)["sales_curated"], sales_table(spark, f"{tmp_path}/sales")
+    assert stored_sales().dtypes == sales.dtypes
+    table.adopt(sales)
+    assert_same_rows(stored_sales(), sales)
+    first_generation = table.read()
+    table.replace(sales.where("quantity > 0"), "repair")
+    assert_same_rows(stored_sales(), sales.where("quantity > 0"))
+    assert_same_rows(first_generation, sales)
+    with pytest.raises(ValueError, match="another table"):
+        warehouse.create_curated_tables(spark, f"{tmp_path}/elsewhere", "shop")
 
 
 def test_a_lookup_by_date_opens_only_its_months(spark, odd_folder, tmp_path):
@@ -102,8 +136,8 @@ def test_merging_double_writes_again_removes_nothing_more(spark, odd_folder, tmp
     original = Datasets(spark, odd_folder)["feedback_curated"]
     table, cancelled = feedback_table(spark, f"{tmp_path}/feedback"), Table(spark, f"{tmp_path}/cancelled", FEEDBACK)
     table.adopt(original)
-    warehouse.merge_double_writes(table, cancelled)
-    warehouse.merge_double_writes(table, cancelled)
+    warehouse.merge_double_writes(spark, table.location, cancelled.location)
+    warehouse.merge_double_writes(spark, table.location, cancelled.location)
     kept = table.read().select(*FEEDBACK.names)
     assert_same_rows(kept, run_sql(odd_folder, equivalent_sql("feedback_double_write_merge")))
     assert_same_rows(kept.union(cancelled.read()), original)
@@ -135,7 +169,7 @@ def test_the_database_returns_rows_unchanged(spark, folder):
 def test_credentials_come_from_the_environment_and_stay_out_of_logs(spark, monkeypatch):
     # Made up for the test.
     monkeypatch.setenv(PASSWORD_VARIABLE, "not-a-real-password")
-    database = Database(spark, EMBEDDED_URL)
+    database = Database(spark, "jdbc:postgresql://db.invalid/shop")
     assert database.options["password"] == "not-a-real-password"
     assert "not-a-real-password" not in repr(database)
 
@@ -148,7 +182,9 @@ def test_kafka_settings_and_records(spark):
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
     }.items()
-    records = spark.range(12).selectExpr("int(id % 3) partition", "id div 3 offset", "now() timestamp", "binary('{}') value")
+    records = spark.range(12).selectExpr(
+        "int(id % 3) partition", "id div 3 offset", "now() timestamp", "binary('{}') value"
+    )
     messages = KafkaTopic.as_messages(records)
     assert messages.schema.simpleString() == MESSAGES.simpleString()
     assert messages.select("message_id").distinct().count() == 12

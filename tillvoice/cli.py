@@ -28,6 +28,8 @@ Arguments = argparse.Namespace
 
 # What each positional argument and option means, wherever a command takes it.
 ARGUMENTS = {
+    "root": {"help": "the folder of the curated tables"},
+    "database": {"help": "the database of Spark's catalog that lists the tables"},
     "source": {"help": "the input file, folder or glob"},
     "target": {"help": "the table to write"},
     "quarantine": {"help": "the table for input that cannot be stored"},
@@ -56,6 +58,11 @@ ARGUMENTS = {
 }
 
 
+def create_tables(spark: SparkSession, args: Arguments) -> None:
+    """Create the curated tables that are absent, and bring their catalog entries up to date."""
+    warehouse.create_curated_tables(spark, args.root, args.database)
+
+
 def load_sales(spark: SparkSession, args: Arguments) -> None:
     """Append sales CSV files to the sales table."""
     sales.load_sales(spark, args.source, args.sales, args.quarantine, args.batch, args.multiline)
@@ -90,7 +97,7 @@ def enrich_feedback(spark: SparkSession, args: Arguments) -> None:
 
 def enrich_unscored(spark: SparkSession, args: Arguments) -> None:
     """Enrich the rows of the feedback table that were landed without a score."""
-    warehouse.enrich_unscored(feedback_table(spark, args.feedback).existing(), _enricher(spark, args))
+    warehouse.enrich_unscored(spark, args.feedback, _enricher(spark, args))
 
 
 def refresh_profiles(spark: SparkSession, args: Arguments) -> None:
@@ -129,6 +136,7 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 _ENRICHER = "profiles translations lexicon --positive-from --negative-up-to --languages"
 COMMANDS: dict[Callable[[SparkSession, Arguments], int | None], str] = {
+    create_tables: "root database",
     load_sales: "source sales quarantine --batch --multiline",
     nightly_sales: "source sales quarantine batch",
     take_in_feedback: "source journal archive topic --batch --output",

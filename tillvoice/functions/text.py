@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tillvoice.schemas import MAX_LENGTHS
 
-# Every character that str.strip removes; none lies above U+3000.
-WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
-
+# Unicode white space and the four ASCII separator controls: the characters that str.strip removes.
+_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 _UNSPACED_SCRIPTS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
 # Script lookups are slow, so plain ASCII is settled before them.
 TOKEN = rf"(?![\x00-@])(?:(?:[a-zA-Z]++|(?![\x00-@])[\p{{L}}\p{{M}}&&[^{_UNSPACED_SCRIPTS}]])++|[{_UNSPACED_SCRIPTS}])"
@@ -18,7 +17,7 @@ _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends. Null stays null."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, rf"(?s)\A[{_SPACE}]*+(.*[^{_SPACE}])?", 1)
 
 
 def clean_text(text: Column | str) -> Column:

@@ -7,7 +7,8 @@ from tillvoice.jobs.intake import Intake
 from tillvoice.operators.enrichment import Enricher
 from tillvoice.operators.mapping import with_product
 from tillvoice.operators.shaping import union_all
-from tillvoice.streaming.feedback import enrich_feedback, quarantine_table, streamed_feedback_table
+from tillvoice.sources.warehouse import streamed_feedback_table
+from tillvoice.streaming.feedback import enrich_feedback, quarantine_table
 from tillvoice.streaming.runner import StreamRun
 
 

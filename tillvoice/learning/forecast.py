@@ -9,7 +9,7 @@ from tillvoice.functions.measures import count_sum
 from tillvoice.sources.scratch import materialize
 
 WEEK = 7
-# A single product's days are noisy, so its share is averaged over long; the chain's volume can follow its trend closely.
+# One product's days are noisy, so its share needs a long memory. The chain's volume can follow its trend closely.
 SHARE_HALF_LIFE_WEEKS = 20
 VOLUME_HALF_LIFE_WEEKS = 6
 

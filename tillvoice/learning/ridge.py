@@ -38,7 +38,9 @@ def fit_ridge(
     return _fit_as_table(examples, vocabulary, penalty, tolerance)
 
 
-def _fit_as_vector(examples: DataFrame, vocabulary: DataFrame, size: int, penalty: float, tolerance: float) -> DataFrame:
+def _fit_as_vector(
+    examples: DataFrame, vocabulary: DataFrame, size: int, penalty: float, tolerance: float
+) -> DataFrame:
     """L-BFGS in MLlib.
 
     MLlib rescales its own penalty by the spread of the targets, and ignores a feature that all examples have. So the
@@ -70,7 +72,7 @@ def _fit_as_table(examples: DataFrame, vocabulary: DataFrame, penalty: float, to
     sums = entries.groupBy("feature").agg(
         F.sum("copies").alias("diagonal"), F.sum(F.col("copies") * F.col("target")).alias("residual")
     )
-    weight, residual, direction = F.col("weight"), F.col("residual"), F.col("direction")
+    weight, residual, direction, curvature = map(F.col, ("weight", "residual", "direction", "curvature"))
     scaled_residual = residual / (F.col("diagonal") + penalty)
     state = materialize(
         vocabulary.join(sums, "feature", "left")
@@ -84,9 +86,9 @@ def _fit_as_table(examples: DataFrame, vocabulary: DataFrame, penalty: float, to
         if remaining <= tolerance * loss:
             return state.select(*WEIGHTS.names)
         state = materialize(_with_curvature(state, entries, penalty))
-        step = remaining / _total(state, direction * F.col("curvature"))
+        step = remaining / _total(state, direction * curvature)
         loss -= step * remaining
-        state = state.withColumns({"weight": weight + step * direction, "residual": residual - step * F.col("curvature")})
+        state = state.withColumns({"weight": weight + step * direction, "residual": residual - step * curvature})
         before, remaining = remaining, _total(state, residual * scaled_residual)
         state = state.withColumn("direction", scaled_residual + remaining / before * direction)
     raise RuntimeError(f"the regression did not settle in {MAX_PASSES} passes")

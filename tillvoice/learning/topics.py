@@ -45,7 +45,8 @@ def find_topics(english: DataFrame, min_share: float = 0.005) -> DataFrame:
 
     cues = materialize(_foreign_cues(named.where(F.col("lang") != ENGLISH)))
     cued = _foreign_words(untranslated).join(cues, ["lang", "token"])
-    return union_all([named.select(TEXT_ID, "topics"), cued.groupBy(TEXT_ID).agg(F.collect_set("topic").alias("topics"))])
+    guessed = cued.groupBy(TEXT_ID).agg(F.collect_set("topic").alias("topics"))
+    return union_all([named.select(TEXT_ID, "topics"), guessed])
 
 
 def _frequent_subjects(texts: DataFrame, min_share: float) -> list[str]:

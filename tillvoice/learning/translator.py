@@ -122,9 +122,10 @@ def _tokens(text: Column) -> Column:
 
 
 def _sentence_pairs(answers: DataFrame) -> DataFrame:
-    """Each source sentence's lower-cased ``wording`` and an ``english`` sentence given for it, with their ``copies``."""
-    split = with_pinned(answers, {"source": _sentences(F.col("source_text")), "target": _sentences(F.col("translated"))})
-    aligned = split.where(F.size("source") == F.size("target")).select("lang", F.inline(F.arrays_zip("source", "target")))
+    """Each source sentence's lower-cased ``wording``, an ``english`` sentence given for it, and their ``copies``."""
+    sides = {"source": _sentences(F.col("source_text")), "target": _sentences(F.col("translated"))}
+    matching = with_pinned(answers, sides).where(F.size("source") == F.size("target"))
+    aligned = matching.select("lang", F.inline(F.arrays_zip(*sides)))
     wording = F.lower(F.array_join(_tokens(F.col("source")), " ")).alias("wording")
     english = strip(F.btrim("target", F.lit(_ENDS))).alias("english")
     pairs = aligned.groupBy("lang", wording, english).agg(F.count("*").alias("copies"))

@@ -27,7 +27,7 @@ _LINK = [*_TOKEN, "english"]
 def align_words(sentences: DataFrame) -> DataFrame:
     """From rows of a unique ``pair``, ``lang`` and the word arrays ``source`` and ``target``, one row per token.
 
-    Its ``glosses`` are the ``english`` words that it gives, if any, each with its mean ``shift`` from the token's place.
+    Its ``glosses`` are the ``english`` words that it gives, if any, each with its mean ``shift`` in places.
     """
     uses = sentences.select("lang", F.explode_outer("source").alias("token")).groupBy(*_TOKEN).count()
     with cached(_candidates(sentences.repartition("pair"))) as candidates:
@@ -63,4 +63,5 @@ def _share_out(candidates: DataFrame) -> DataFrame:
     shares = candidates.withColumn("share", claim / F.sum(claim).over(Window.partitionBy("pair", "spot")))
     shift = F.round(F.try_divide(F.sum(F.col("share") * F.col("shift")), F.sum("share")), 3)
     credits = shares.groupBy(*_LINK).agg(F.sum("share").alias("credit"), shift.alias("shift"))
-    return materialize(credits.withColumn("chance", F.col("credit") / F.sum("credit").over(Window.partitionBy(*_TOKEN))))
+    chance = F.col("credit") / F.sum("credit").over(Window.partitionBy(*_TOKEN))
+    return materialize(credits.withColumn("chance", chance))

@@ -1,7 +1,6 @@
 """Language detection from token profiles of hand-tagged comments."""
 
 from collections.abc import Collection
-from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,8 +8,10 @@ from pyspark.sql import functions as F
 from tillvoice.functions.language import SUPPORTED_LANGUAGES, effective_language, normalize_language, tagged_language
 from tillvoice.functions.measures import best_by, count_sum
 from tillvoice.functions.text import tokens
+from tillvoice.operators.shaping import with_pinned
 from tillvoice.operators.texts import TEXT_ID
 from tillvoice.schemas import LONG, STRING, record
+from tillvoice.sources.scratch import cached, materialize
 
 PROFILES = record(lang=STRING, token=STRING, occurrences=LONG, weight=LONG)
 # Up to this many languages, a token votes for all of them in one row. Beyond, it takes a row for each.
@@ -31,7 +32,7 @@ def normalize_tags(samples: DataFrame, supported: Collection[str] = SUPPORTED_LA
 def build_profiles(samples: DataFrame) -> DataFrame:
     """Count each token by language. Its ``weight`` is the language's share of the token, in thousandths."""
     counts = (
-        samples.withColumn("lang", tagged_language(F.col("lang")))
+        with_pinned(samples, {"lang": tagged_language(F.col("lang"))})
         .where(F.col("lang").isNotNull())
         .select("lang", F.explode(tokens("sample_text")).alias("token"))
         .groupBy("lang", "token")
@@ -45,36 +46,37 @@ def build_profiles(samples: DataFrame) -> DataFrame:
 class LanguageDetector:
     """Picks the language whose weights over a text's tokens add up highest; of several, the least code.
 
-    Pass stored profiles, so that Spark knows whether they are small enough to broadcast. If they are, tokens never
-    cross the network.
+    The weights are stored once, so Spark knows whether they are small enough to broadcast. If they are, the texts'
+    tokens never cross the network.
     """
 
     def __init__(self, profiles: DataFrame, max_language_columns: int = MAX_LANGUAGE_COLUMNS):
-        self._profiles = profiles.where(F.col("weight") > 0)
-        self._max_language_columns = max_language_columns
+        with cached(profiles.where(F.col("weight") > 0).select("lang", "token", "weight")) as weights:
+            in_order = weights.select("lang").distinct().orderBy("lang")
+            self._languages = [row.lang for row in in_order.take(max_language_columns + 1)]
+            self._in_columns = 0 < len(self._languages) <= max_language_columns
+            self._weights = materialize(self._pivot(weights) if self._in_columns else weights)
 
     def detect(self, texts: DataFrame, supported: Collection[str] = SUPPORTED_LANGUAGES) -> DataFrame:
         """Add ``detected`` to ``distinct_texts``, and ``lang``, which is English unless a supported language is."""
-        split = texts.select(TEXT_ID, F.explode(tokens("source_text")).alias("token"))
-        few_languages = 0 < len(self._languages) <= self._max_language_columns
-        winners = self._vote_in_columns(split) if few_languages else self._vote_in_rows(split)
+        votes = texts.select(TEXT_ID, F.explode(tokens("source_text")).alias("token")).join(self._weights, "token")
+        winners = self._winners_of_columns(votes) if self._in_columns else self._winners_of_rows(votes)
         lang = effective_language(F.col("detected"), F.col("source_text"), supported)
         return texts.join(winners, TEXT_ID, "left").withColumn("lang", lang)
 
-    @cached_property
-    def _languages(self) -> list[str]:
-        in_order = self._profiles.select("lang").distinct().orderBy("lang")
-        return [row.lang for row in in_order.take(self._max_language_columns + 1)]
-
-    def _vote_in_columns(self, split: DataFrame) -> DataFrame:
-        columns = {f"weight_{place}": F.col("lang") == lang for place, lang in enumerate(self._languages)}
-        weights = self._profiles.groupBy("token").agg(
-            *(count_sum(F.when(is_own, F.col("weight"))).alias(name) for name, is_own in columns.items())
-        )
-        totals = split.join(weights, "token").groupBy(TEXT_ID).agg(F.array(*map(F.sum, columns)).alias("totals"))
+    def _columns(self) -> list[str]:
+        return [f"weight_{place}" for place in range(len(self._languages))]
+
+    def _pivot(self, weights: DataFrame) -> DataFrame:
+        own_weights = [count_sum(F.when(F.col("lang") == lang, F.col("weight"))) for lang in self._languages]
+        return weights.groupBy("token").agg(*own_weights).toDF("token", *self._columns())
+
+    def _winners_of_columns(self, votes: DataFrame) -> DataFrame:
+        totals = votes.groupBy(TEXT_ID).agg(F.array(*map(F.sum, self._columns())).alias("totals"))
         best_place = F.array_position("totals", F.array_max("totals")).cast("int")
         return totals.select(TEXT_ID, F.element_at(F.lit(self._languages), best_place).alias("detected"))
 
-    def _vote_in_rows(self, split: DataFrame) -> DataFrame:
-        totals = split.join(self._profiles, "token").groupBy(TEXT_ID, "lang").agg(F.sum("weight").alias("total"))
+    @staticmethod
+    def _winners_of_rows(votes: DataFrame) -> DataFrame:
+        totals = votes.groupBy(TEXT_ID, "lang").agg(F.sum("weight").alias("total"))
         return totals.groupBy(TEXT_ID).agg(best_by("lang", "total").alias("detected"))

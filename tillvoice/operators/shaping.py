@@ -1,6 +1,6 @@
 """Small reshaping steps that many operators share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +32,7 @@ def split_in_time(rows: DataFrame, instant: str) -> dict[str, DataFrame]:
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *measures: Column) -> DataFrame:
-    """Each key's first row in ``order``, with further aggregates. It is an aggregate, so tasks reduce before shuffling."""
+    """Each key's first row in ``order``, with further aggregates. Unlike a window, it reduces before shuffling."""
     return _pick(rows, keys, order, F.min, measures)
 
 
@@ -41,7 +41,13 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *me
     return _pick(rows, keys, order, F.max, measures)
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme, measures: Sequence[Column]) -> DataFrame:
+def _pick(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    extreme: Callable[[Column], Column],
+    measures: Sequence[Column],
+) -> DataFrame:
     measured = rows.agg(*measures).columns if measures else []
     others = [name for name in rows.columns if name not in (*keys, *order, *measured)]
     picked = rows.groupBy(*keys).agg(extreme(F.struct(*order, *others)).alias("picked"), *measures)

@@ -58,12 +58,9 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Column | str, val
     ).where((F.col("in_earlier_slices") != 0) | (F.col("in_other_slices") != 0))
 
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(order)
-    local = sliced.withColumns(
-        {
-            "running_total": F.sum(value).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "group_total": F.sum(value).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = sliced.withColumns({"running_total": F.sum(value).over(so_far), "group_total": F.sum(value).over(whole)})
     return lookup(local, corrections, [*keys, SLICE]).select(
         *rows.columns,
         (F.col("running_total") + F.zeroifnull("in_earlier_slices")).alias("running_total"),

@@ -95,7 +95,7 @@ def enrich_unscored_feedback(spark: SparkSession, folder: str) -> DataFrame:
     data = Datasets(spark, folder)
     table = feedback_table(spark, scratch_location(spark, "feedback"))
     replace(table, schema=FEEDBACK).adopt(data["feedback_curated"])
-    enrich_unscored(table, build_enricher(data))
+    enrich_unscored(spark, table.location, build_enricher(data))
     return table.read()
 
 
@@ -113,4 +113,4 @@ def language_sentiment_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _detector(data: Datasets) -> language.LanguageDetector:
-    return language.LanguageDetector(materialize(language.build_profiles(data["language_samples"])))
+    return language.LanguageDetector(language.build_profiles(data["language_samples"]))

@@ -54,7 +54,8 @@ def archive_republish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the events that were archived but never reached the topic."""
     data = Datasets(spark, folder)
     files = read_objects(spark, data.location("raw_objects"), ARCHIVE_BUCKET)
-    return archive.republish_missing(files, data["feedback_topic"], FolderTopic(spark, scratch_location(spark, "topic")))
+    topic = FolderTopic(spark, scratch_location(spark, "topic"))
+    return archive.republish_missing(files, data["feedback_topic"], topic)
 
 
 def _new_intake(spark: SparkSession) -> Intake:

@@ -22,8 +22,10 @@ def create_curated_tables(spark: SparkSession, folder: str) -> DataFrame:
         "campaign_feedback_enriched": data["feedback_curated"],
         "campaign_product_mapping": data["campaign_product_mapping"],
     }
-    warehouse.create_curated_tables(spark, root, existing)
-    return warehouse.describe_tables(warehouse.create_curated_tables(spark, root, existing))
+    database = f"curated_{new_batch_name()}"
+    for _ in range(2):
+        warehouse.create_curated_tables(spark, root, database, existing)
+    return warehouse.describe_curated_tables(spark, database)
 
 
 def nightly_sales_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,6 @@ from tillvoice.operators.shaping import union_all
 from tillvoice.schemas import FEEDBACK
 from tillvoice.sources.datasets import Datasets
 from tillvoice.sources.scratch import scratch_location
-from tillvoice.sources.tables import Table
 from tillvoice.sources.warehouse import feedback_table
 
 STANDARD_SUITES = {"sales_curated": SALES_SUITE, "feedback_curated": FEEDBACK_SUITE}
@@ -97,7 +96,7 @@ def feedback_double_write_merge(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_location(spark, "double-writes")
     table = feedback_table(spark, f"{root}/feedback")
     table.adopt(Datasets(spark, folder)["feedback_curated"])
-    merge_double_writes(table, Table(spark, f"{root}/cancelled", FEEDBACK))
+    merge_double_writes(spark, table.location, f"{root}/cancelled")
     return table.read().select(*FEEDBACK.names)
 
 

@@ -40,8 +40,8 @@ def campaign_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 def feedback_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Each feedback row with the product that its campaign promotes."""
     data = Datasets(spark, folder)
-    placed = with_product(data["feedback_curated"], data["campaign_product_mapping"])
-    return placed.select("id", "campaign_id", "feedback_date", "sentiment_score", "sentiment_label", "product", "mapped")
+    rows = with_product(data["feedback_curated"], data["campaign_product_mapping"])
+    return rows.select("id", "campaign_id", "feedback_date", "sentiment_score", "sentiment_label", "product", "mapped")
 
 
 def product_scorecard(spark: SparkSession, folder: str) -> DataFrame:

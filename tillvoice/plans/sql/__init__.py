@@ -16,13 +16,17 @@ def stated_queries() -> list[str]:
 
 def equivalent_sql(query: str) -> str | None:
     """One self-contained statement for a query, or None if it has none."""
-    return _expand(f"{query}.sql") if query in stated_queries() else None
+    return with_shared(_read(query)) if query in stated_queries() else None
 
 
-def _expand(path: str) -> str:
-    text = files(__name__).joinpath(path).read_text(encoding="utf-8")
+def with_shared(text: str) -> str:
+    """A statement with the shared statements that its first line names written out."""
     if not text.startswith(_USES):
         return text
     names, _, statement = text.removeprefix(_USES).partition("\n")
-    shared = ",\n".join(f"{name} AS ({_expand(f'shared/{name}.sql')})" for name in map(str.strip, names.split(",")))
-    return f"WITH {shared}\nSELECT * FROM ({statement})"
+    shared = (f"{name} AS ({with_shared(_read(f'shared/{name}'))})" for name in map(str.strip, names.split(",")))
+    return f"WITH {', '.join(shared)}\nSELECT * FROM ({statement})"
+
+
+def _read(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -4,7 +4,8 @@ WITH cells AS (
     UNION ALL
     SELECT 'feedback_curated', *
     FROM (SELECT COLUMNS(*)::VARCHAR
-          FROM (SELECT * REPLACE (if(sentiment_score = 0, 0, sentiment_score) AS sentiment_score) FROM feedback_curated))
+          FROM (SELECT * REPLACE (if(sentiment_score = 0, 0, sentiment_score) AS sentiment_score)
+                FROM feedback_curated))
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), counts AS (
     SELECT *, count(*) AS copies,

@@ -5,7 +5,7 @@ SELECT lang, date_trunc('month', make_timestamp(epoch_us(called_at)))::DATE AS m
        count(*) FILTER (answer <> '' AND answer <> asked) AS usable_calls,
        count(DISTINCT source_text) AS distinct_texts
 FROM (SELECT *,
-          lower(regexp_replace(translated, '^[\s\x0b\x1c-\x1f\x{85}\pZ]+|[\s\x0b\x1c-\x1f\x{85}\pZ]+$', '', 'g')) AS answer,
-          lower(regexp_replace(source_text, '^[\s\x0b\x1c-\x1f\x{85}\pZ]+|[\s\x0b\x1c-\x1f\x{85}\pZ]+$', '', 'g')) AS asked
+          lower(regexp_replace(translated, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g')) AS answer,
+          lower(regexp_replace(source_text, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g')) AS asked
       FROM translation_calls)
 GROUP BY ALL

@@ -44,9 +44,10 @@ def positive_quantity(spark: SparkSession, folder: str) -> DataFrame:
 def column_limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
     """The sales lines, messages and mapping submissions that the curated tables' column types cannot hold."""
     data = Datasets(spark, folder)
+    lines, screened = sales_typing.judge_lines(data["sales_raw"]), _screened(spark, folder)
     breaches = {
-        "sales_raw": sales_typing.refused_lines(sales_typing.judge_lines(data["sales_raw"])).select("line_id", "reason"),
-        "feedback_topic": _screened(spark, folder).where("reason in ('bad_date', 'too_long')").select("message_id", "reason"),
+        "sales_raw": sales_typing.refused_lines(lines).select("line_id", "reason"),
+        "feedback_topic": screened.where("reason in ('bad_date', 'too_long')").select("message_id", "reason"),
         "mapping_submissions": data["mapping_submissions"].select("submission_id", submission_fault()),
     }
     named = (rows.toDF("row_id", "reason").select(F.lit(name).alias("dataset"), "*") for name, rows in breaches.items())
@@ -128,7 +129,8 @@ def decode_message(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_feedback_json(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's four fields as text."""
-    return read_leniently(decode_message(spark, folder), "replaced", REQUEST_FIELDS).select("message_id", *REQUEST_FIELDS)
+    parsed = read_leniently(decode_message(spark, folder), "replaced", REQUEST_FIELDS)
+    return parsed.select("message_id", *REQUEST_FIELDS)
 
 
 def parse_feedback_date(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tillvoice.sources.sales_files import stream_sales_lines
 from tillvoice.sources.scratch import scratch_location
 from tillvoice.sources.tables import Table
 from tillvoice.sources.topics import FolderTopic
+from tillvoice.sources.warehouse import streamed_feedback_table
 from tillvoice.streaming import alerts, feedback, reconciliation, totals
 from tillvoice.streaming.runner import StreamRun
 from tillvoice.streaming.sessions import UserSessions
@@ -21,7 +22,7 @@ def feedback_landing_stream(spark: SparkSession, folder: str) -> DataFrame:
     location = scratch_location(spark, "landed")
     copy = Table(spark, scratch_location(spark, "landed-copy"), record(MESSAGE_POSITION, OPINION), file_format="json")
     feedback.land_feedback(_messages(spark, folder), location, _new_run(spark), copy.append)
-    return feedback.streamed_feedback_table(spark, location).read().select("message_id", *OPINION.names)
+    return streamed_feedback_table(spark, location).read().select("message_id", *OPINION.names)
 
 
 def feedback_enrichment_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +30,7 @@ def feedback_enrichment_stream(spark: SparkSession, folder: str) -> DataFrame:
     location, quarantine = scratch_location(spark, "enriched"), scratch_location(spark, "quarantine")
     enricher = build_enricher(Datasets(spark, folder))
     feedback.enrich_feedback(_messages(spark, folder), enricher, location, quarantine, _new_run(spark))
-    stored = feedback.streamed_feedback_table(spark, location).read()
+    stored = streamed_feedback_table(spark, location).read()
     return stored.select("message_id", *OPINION.names, *DERIVED_COLUMNS)
 
 

@@ -20,7 +20,7 @@ def product_affinity(sales: DataFrame) -> DataFrame:
     looked up in the skipped basket. So an outsized basket costs work in proportion to its size, not to its square.
     """
     baskets = materialize(_distinct_baskets(sales))
-    members = baskets.select("basket", "copies", F.size("products").alias("size"), F.explode("products").alias("product"))
+    members = baskets.withColumn("size", F.size("products")).withColumn("product", F.explode("products"))
     skippable = F.when(F.col("copies") == 1, F.struct("size", "basket"))
     products = materialize(
         members.groupBy("product").agg(F.sum("copies").alias("baskets"), F.max(skippable)["basket"].alias("basket"))

@@ -1,9 +1,11 @@
 """Sales by period, country and product. Text is compared exactly, and repeated rows count."""
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillvoice.functions.measures import as_money_sum, money_sum, sales_totals
+from tillvoice.functions.measures import as_money_sum, count_sums, money_sum, sales_totals
 from tillvoice.functions.times import period_start
 from tillvoice.operators.skew import lookup, top_per_group
 
@@ -17,17 +19,32 @@ def rollup(sales: DataFrame) -> DataFrame:
     """Sales, revenue and exact buyers for every subset of quarter, country and product.
 
     ``level`` names the subset by its initials, which tells a subtotal from a null in the data.
+
+    A cube with a distinct count would shuffle every sale eight times. Here sales are first summed per customer and
+    cell, which bounds even the shared account. With each customer in one task, the eight levels are then formed and
+    reduced before the last shuffle.
     """
     dimensions = ("quarter", "country", "product")
-    initials = F.concat_ws("", *(F.when(F.grouping(name) == 0, name[0]) for name in dimensions))
-    cube = sales.withColumn("quarter", period_start("sale_date", "quarter")).cube(*dimensions)
-    totals = cube.agg(
-        F.when(initials == "", "all").otherwise(initials).alias("level"),
-        F.count("*").alias("sale_count"),
-        money_sum("total_amount").alias("revenue"),
-        F.count_distinct("username").alias("buyers"),
+
+    def cell(subset: tuple[str, ...]) -> Column:
+        level = F.lit("".join(name[0] for name in subset) or "all").alias("level")
+        return F.struct(level, *(F.when(F.lit(name in subset), F.col(name)).alias(name) for name in dimensions))
+
+    subsets = [subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
+    # Whole cents add up several times faster than wide decimals.
+    cents = (F.sum("total_amount") * 100).cast("long")
+    revenue = as_money_sum(F.sum("cents").cast("decimal(20,0)") / 100)
+    return (
+        sales.withColumn("quarter", period_start("sale_date", "quarter"))
+        .groupBy("username", *dimensions)
+        .agg(F.count("*").alias("sale_count"), cents.alias("cents"))
+        .repartition("username")
+        .select("username", "sale_count", "cents", F.inline(F.array(*map(cell, subsets))))
+        .groupBy("username", "level", *dimensions)
+        .agg(*count_sums("sale_count", "cents"))
+        .groupBy("level", *dimensions)
+        .agg(*count_sums("sale_count"), revenue.alias("revenue"), F.count("username").alias("buyers"))
     )
-    return totals.select("level", *dimensions, "sale_count", "revenue", "buyers")
 
 
 def top_products(sales: DataFrame, count: int = 5) -> DataFrame:

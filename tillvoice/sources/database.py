@@ -3,13 +3,14 @@
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillvoice.session import runs_locally
+from tillvoice.sources.scratch import scratch_location
 
 URL_SETTING = "spark.tillvoice.database.url"
-EMBEDDED_URL = "jdbc:derby:memory:tillvoice;create=true"
 USER_VARIABLE = "TILLVOICE_DB_USER"
 PASSWORD_VARIABLE = "TILLVOICE_DB_PASSWORD"
 ROWS_PER_TRIP = 10_000
@@ -46,7 +47,8 @@ class Database:
             bounds = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM ({sql}) bounded'
             low, high = self.query(bounds).first()
             if low is not None:
-                reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections)
+                ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+                reader = reader.options(partitionColumn=split_by, **ranges)
         return reader.option("dbtable", f"({sql}) queried").load()
 
     def register_query(self, name: str, sql: str, split_by: str | None = None) -> DataFrame:
@@ -58,13 +60,14 @@ class Database:
 def configured_database(spark: SparkSession) -> Database:
     """The database at the JDBC URL in the session's ``URL_SETTING``.
 
-    Without the setting it is an in-memory Derby database. That needs no server, but only this process sees it, so it
-    serves in local mode only.
+    Without the setting it is a new embedded Derby database in the scratch folder. That needs no server, but only this
+    process can open it, so it serves in local mode only.
     """
     url = spark.conf.get(URL_SETTING, None)
     if url:
         return Database(spark, url)
-    if not runs_locally(spark):
+    home = urlparse(scratch_location(spark, "database"))
+    if not runs_locally(spark) or home.scheme not in ("", "file"):
         raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
     # Derby keeps text as CLOB, which it cannot compare.
-    return Database(spark, EMBEDDED_URL, options={"pushDownPredicate": "false"})
+    return Database(spark, f"jdbc:derby:{home.path};create=true", options={"pushDownPredicate": "false"})

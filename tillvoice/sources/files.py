@@ -10,7 +10,7 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -24,6 +24,10 @@ class Folder:
         """The number of paths that the location matches as a glob."""
         return len(self._matches())
 
+    def matching_names(self) -> list[str]:
+        """The last part of each path that the location matches as a glob."""
+        return [match.getPath().getName() for match in self._matches()]
+
     def last_match(self) -> str | None:
         """The last path in name order that the location matches as a glob."""
         matches = self._matches()

@@ -2,7 +2,7 @@
 
 A batch is written aside and then renamed to ``<location>/generation=G/batch=N-<name>``, so readers see all of it
 or none, and a retry finds it by name. The table is its newest generation; replacing the contents starts a new one.
-Older generations stay for running readers until the bucket's retention policy removes them.
+Older generations stay for running readers. Nothing else depends on them, so operators may delete them later.
 
 Like Spark's own checkpoints, this needs a file system that renames folders atomically, and one writer per table.
 """
@@ -22,6 +22,8 @@ from tillvoice.sources.files import Folder
 # Numbers that tasks hand out without talking to each other keep their low bits for the task.
 TASK_BITS = 20
 _DIGITS = 9
+# Marks the ids that earlier generations used, so that those of removed rows are not given out again.
+_LAST_ID = "_last_id."
 
 
 def new_batch_name() -> str:
@@ -70,7 +72,8 @@ class Table:
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows stored now. ``where`` may also name partition columns, which skips their folders."""
         # Naming each batch keeps Spark from taking reads before and after an append for the same relation.
-        rows = self._scan(f"{self.current_location()}/batch=*" if self.batch_count() else None)
+        batches = self._in_current("batch=*")
+        rows = self._scan(batches.location if batches.count_matches() else None)
         return (rows if where is None else rows.where(where)).drop("batch", *self.partitions)
 
     def read_before(self, batch: str) -> DataFrame:
@@ -78,21 +81,20 @@ class Table:
         return self.read(F.col("batch") < self._find(batch).rpartition("=")[2])
 
     def read_batch(self, batch: str) -> DataFrame:
-        """The rows of one batch, with the partition columns and file metadata still available."""
+        """The rows of one of the current batches, with the partition columns and file metadata still available."""
         return self._scan(self._find(batch)).drop("batch")
 
     def holds(self, batch: str) -> bool:
-        """Whether a batch of this name was written."""
-        return self._find(batch) is not None
+        """Whether a batch of this name was ever written, even to an earlier generation."""
+        return bool(self._find(batch) or self._folder(f"_superseded/batch-{batch}").count_matches())
 
     def batch_count(self) -> int:
         """The number of batches that make up the table."""
-        current = self.current_location()
-        return Folder(self.spark, f"{current}/batch=*").count_matches() if current else 0
+        return self._in_current("batch=*").count_matches()
 
     def current_location(self) -> str | None:
         """The folder that any Parquet or JSON reader can open as this table; None before it is created."""
-        return Folder(self.spark, f"{self.location}/generation=*").last_match()
+        return self._folder("generation=*").last_match()
 
     def existing(self) -> "Table":
         """This table, for a job to which an absent one is an error rather than empty."""
@@ -119,7 +121,7 @@ class Table:
             raise ValueError(f"{self.location} numbers new rows itself; drop the column {self.identity}")
         staged = self._staging()
         self._write(rows, staged)
-        staged.rename(Folder(self.spark, f"{self.create()}/{_batch_folder(self.batch_count(), batch)}"))
+        staged.rename(self._in_current(_batch_folder(self.batch_count(), batch)))
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make rows, which may be read from this table, its whole contents, unless this batch was written before."""
@@ -127,17 +129,20 @@ class Table:
             return
         staged = self._staging()
         self._write(rows, staged / _batch_folder(0, batch))
+        if self.identity:
+            (staged / f"{_LAST_ID}{self.last_id()}").create()
+        for outgoing in self._in_current("batch=*").matching_names():
+            self._folder(f"_superseded/batch-{outgoing.partition('-')[2]}").create()
         staged.rename(self._next_generation())
 
     def last_id(self) -> int:
-        """The greatest identity, or 0 in an empty table. Ids rise with each batch, so one batch is scanned."""
-        current = self.current_location()
+        """The greatest identity ever stored, or 0. Ids rise with each batch, so only one batch is scanned."""
+        ids = [int(name.removeprefix(_LAST_ID)) for name in self._in_current(f"{_LAST_ID}*").matching_names()]
         for number in reversed(range(self.batch_count())):
-            folder = Folder(self.spark, f"{current}/{_batch_folder(number, '*')}").last_match()
-            greatest = self._scan(folder).agg(F.max(self.identity)).first()[0]
-            if greatest is not None:
-                return greatest
-        return 0
+            greatest = self._scan(self._in_current(_batch_folder(number, "*")).location).agg(F.max(self.identity))
+            if (found := greatest.first()[0]) is not None:
+                return max([found, *ids])
+        return max(ids, default=0)
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         if self.partitions:
@@ -161,15 +166,22 @@ class Table:
     def _find(self, batch: str) -> str | None:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch):
             raise ValueError(f"a batch name takes only letters, digits, '_', '.' and '-': {batch!r}")
-        return Folder(self.spark, f"{self.location}/generation=*/batch={'?' * _DIGITS}-{batch}").last_match()
+        return self._in_current(f"batch={'?' * _DIGITS}-{batch}").last_match()
+
+    def _folder(self, path: str) -> Folder:
+        return Folder(self.spark, f"{self.location}/{path}")
+
+    def _in_current(self, name: str) -> Folder:
+        current = self.current_location()
+        return Folder(self.spark, f"{current}/{name}") if current else self._next_generation() / name
 
     def _staging(self) -> Folder:
-        return Folder(self.spark, f"{self.location}/_staging/{new_batch_name()}")
+        return self._folder(f"_staging/{new_batch_name()}")
 
     def _next_generation(self) -> Folder:
         current = self.current_location()
         number = int(current.rpartition("=")[2]) + 1 if current else 0
-        return Folder(self.spark, f"{self.location}/generation={number:0{_DIGITS}d}")
+        return self._folder(f"generation={number:0{_DIGITS}d}")
 
 
 @dataclass(frozen=True)

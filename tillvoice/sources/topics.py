@@ -35,7 +35,9 @@ class KafkaTopic:
     def read_options(self, start: str) -> dict[str, str]:
         """The connector options for reading from ``earliest``, ``latest`` or a JSON map of offsets."""
         position = {"subscribe": self.name, "startingOffsets": start, "failOnDataLoss": "false"}
-        return {"kafka.bootstrap.servers": self.servers, **position, **self.options}
+        # Without this, one task would read each Kafka partition, however much of the topic it holds.
+        spread = {"minPartitions": str(self.spark.sparkContext.defaultParallelism)}
+        return {"kafka.bootstrap.servers": self.servers, **position, **spread, **self.options}
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:

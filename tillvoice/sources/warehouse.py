@@ -43,6 +43,11 @@ def feedback_table(spark: SparkSession, location: str, origin: StructType = reco
     return Table(spark, location, schema, months, ["campaign_id", "feedback_date"], identity="id")
 
 
+def streamed_feedback_table(spark: SparkSession, location: str) -> Table:
+    """The feedback table, with the message that each row came from where it is known."""
+    return feedback_table(spark, location, MESSAGE_ORIGIN)
+
+
 def mapping_table(spark: SparkSession, location: str) -> Table:
     """The product that each campaign promotes."""
     return Table(spark, location, schemas.MAPPING, sort_by=["campaign_id"])

@@ -40,7 +40,7 @@ def alert_table(spark: SparkSession, location: str) -> Table:
 def watch_negative_feedback(
     messages: DataFrame, enricher: Enricher, location: str, run: StreamRun, rule: AlertRule = AlertRule()
 ) -> None:
-    """Keep ``alert_table`` up to date. Each batch judges anew the windows it spans, so late messages can undo an alert."""
+    """Keep ``alert_table`` up to date. A batch judges its windows anew, so late messages can undo an alert."""
     spark = messages.sparkSession
     enricher = enricher.for_reuse()
     alerts = alert_table(spark, location)

@@ -21,18 +21,13 @@ from tillvoice.operators.shaping import first_per_key
 from tillvoice.schemas import LONG, OPINION, STRING, record
 from tillvoice.sources.scratch import cached
 from tillvoice.sources.tables import MergeTable, Table
-from tillvoice.sources.warehouse import MESSAGE_ORIGIN, feedback_table
+from tillvoice.sources.warehouse import MESSAGE_ORIGIN, streamed_feedback_table
 from tillvoice.streaming.runner import StreamRun
 
 REJECTED_MESSAGES = record(MESSAGE_ORIGIN, reason=STRING, excerpt=STRING)
 UNIQUE_EVENTS = record(record(message_id=LONG, feedback_id=STRING), OPINION, deliveries=LONG)
 
 
-def streamed_feedback_table(spark: SparkSession, location: str) -> Table:
-    """The feedback table, with the message that each row came from."""
-    return feedback_table(spark, location, MESSAGE_ORIGIN)
-
-
 def quarantine_table(spark: SparkSession, location: str) -> Table:
     """The messages that enrichment skipped, with their reasons."""
     return Table(spark, location, REJECTED_MESSAGES)

@@ -6,9 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.operators.shaping import last_per_key
-from tillvoice.schemas import LONG, record
-from tillvoice.sources.tables import MergeTable, Table
+from tillvoice.operators.shaping import last_per_key, union_all
+from tillvoice.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -37,22 +36,19 @@ class StreamRun:
         writer.option("checkpointLocation", self.checkpoint).start().awaitTermination()
 
     def keep_aggregate(self, totals: DataFrame, keys: Sequence[str], location: str) -> DataFrame:
-        """Upsert the changed rows of a streaming aggregate into a table, and return the table when the stream ends."""
-        table = MergeTable(
-            Table(totals.sparkSession, location, record(totals.schema, revision=LONG)),
-            lambda rows: last_per_key(rows, keys, ["revision"]),
-            rewrite_every=1,
-        )
+        """Upsert the changed rows of a streaming aggregate into a small table, and return it when the stream ends."""
+        table = Table(totals.sparkSession, location, totals.schema)
 
         def upsert(changed: DataFrame, batch: str) -> None:
-            if table.table.holds(batch):
+            if table.holds(batch):
                 # Spark saves a batch's state only when all its rows are consumed, in a replay too.
                 changed.write.format("noop").mode("append").save()
             else:
-                table.merge(changed.withColumn("revision", F.lit(int(batch.rpartition(".")[2]))), batch)
+                versions = union_all([table.read(), changed.withColumn("changed", F.lit(True))])
+                table.replace(last_per_key(versions, keys, ["changed"]), batch)
 
         self.for_each_batch(totals, upsert, "update")
-        return table.read().drop("revision")
+        return table.read()
 
 
 def spanned_by(rows: DataFrame, instant: str) -> Column:
