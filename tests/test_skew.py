@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan
 from tillvoice.operators.components import connected_components
+from tillvoice.operators.language import LanguageDetector, build_profiles
 from tillvoice.operators.skew import SLICE, lookup, running_total, slice_in_order
+from tillvoice.operators.texts import distinct_texts
 from tillvoice.plans import enrichment, intake, loading, quality, reports
 from tillvoice.reports.baskets import product_affinity
+from tillvoice.sources.datasets import Datasets
 
 
 @pytest.fixture
@@ -81,9 +84,12 @@ def test_row_by_row_queries_do_not_shuffle(spark, odd_folder, query):
     assert "ShuffleQueryStage" not in final_plan(query(spark, odd_folder))
 
 
-def test_detection_shuffles_rows_but_not_tokens(spark, odd_folder):
-    plan = final_plan(enrichment.detect_language(spark, odd_folder))
+def test_detection_shuffles_the_texts_once_and_their_tokens_never(spark, odd_folder):
+    data = Datasets(spark, odd_folder)
+    detector = LanguageDetector(build_profiles(data["language_samples"]))
+    plan = final_plan(detector.detect(distinct_texts(data["feedback_curated"])).drop("copies"))
     assert plan.count("Exchange hashpartitioning") - plan.count("ReusedExchange") == 1
+    assert "hashpartitioning(token" not in final_plan(enrichment.detect_language(spark, odd_folder))
 
 
 def test_a_sample_is_cut_down_before_the_shuffle(spark, odd_folder):
