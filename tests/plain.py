@@ -57,7 +57,7 @@ def number(text: str | None) -> Decimal | None:
 
 def money(text: str | None) -> Decimal | None:
     amount = number(text)
-    if amount is None or abs(amount) >= Decimal("99999999.995"):
+    if amount is None or amount.copy_abs() >= Decimal("99999999.995"):
         return None
     return amount.quantize(Decimal("0.01"), ROUND_HALF_UP)
 

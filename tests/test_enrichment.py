@@ -13,7 +13,7 @@ from tillvoice.jobs import lookups
 from tillvoice.jobs.warehouse import enrich_unscored
 from tillvoice.operators.language import LanguageDetector, build_profiles
 from tillvoice.operators.sentiment import Lexicon
-from tillvoice.operators.texts import distinct_texts, with_text_results
+from tillvoice.operators.texts import once_per_text
 from tillvoice.plans import enrichment as plans
 from tillvoice.plans.sql import equivalent_sql
 from tillvoice.sources.datasets import Datasets
@@ -60,7 +60,7 @@ def test_a_large_lexicon_scores_like_a_small_one(spark, folder):
 def test_many_languages_are_detected_like_few(spark, folder):
     data = Datasets(spark, folder)
     stored, detector = data["feedback_curated"], LanguageDetector(build_profiles(data["language_samples"]), 2)
-    detected = with_text_results(stored, detector.detect(distinct_texts(stored))).select("id", "detected", "lang")
+    detected = once_per_text(stored, detector.detect).select("id", "detected", "lang")
     assert_same_rows(detected, run_sql(folder, equivalent_sql("detect_language")))
 
 

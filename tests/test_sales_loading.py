@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import plain
 from tests.support import assert_same_rows, pick, read_rows, rows_of, run_sql
-from tillvoice.jobs.sales import REFUSED_LINES, IncrementalSales, load_sales, run_nightly, verify_ids
+from tillvoice.jobs.sales import DROPPED_LINES, IncrementalSales, load_sales, run_nightly, verify_ids
 from tillvoice.operators.sales_typing import clean_sales
 from tillvoice.plans import loading as plans
 from tillvoice.plans.sql import equivalent_sql
@@ -45,7 +45,7 @@ def test_csv_files_load_like_their_lines(spark, folder, source, tmp_path):
     assert_same_rows(report.new_rows.drop("id"), expected)
     assert report.stored == report.table_rows == len(expected)
     assert report.stored + report.filtered + report.refused == len(lines)
-    reasons = Table(spark, f"{tmp_path}/refused", REFUSED_LINES).read().select("reason").collect()
+    reasons = Table(spark, f"{tmp_path}/refused", DROPPED_LINES).read().where("outcome = 'refused'").collect()
     assert len(reasons) == report.refused > 0
     assert all(re.search("too_long|quantity: out_of_range", row.reason) for row in reasons)
 

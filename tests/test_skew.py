@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, final_plan
 from tillvoice.operators.components import connected_components
 from tillvoice.operators.language import LanguageDetector, build_profiles
-from tillvoice.operators.skew import SLICE, lookup, running_total, slice_in_order
+from tillvoice.operators.skew import SLICE, lookup, running_total, salted_lookup, slice_in_order
 from tillvoice.operators.texts import distinct_texts
 from tillvoice.plans import enrichment, intake, loading, quality, reports
 from tillvoice.reports.baskets import product_affinity
@@ -37,6 +37,14 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(lopsided, settings):
     assert joined.where("key is null and count = 20000").count() == 20_000
 
 
+def test_a_salted_lookup_spreads_the_hot_key_and_changes_no_row(lopsided, like_a_cluster):
+    sizes = lopsided.groupBy("key").agg(F.count("*").alias("copies"))
+    table = sizes.where("key is null or key > 10")
+    joined = salted_lookup(lopsided, table, ["key"], sizes)
+    assert_same_rows(joined, lookup(lopsided, table, ["key"]))
+    assert max(joined.rdd.glom().map(len).collect()) < 10_000
+
+
 def test_slices_cut_through_a_hot_key(lopsided, like_a_cluster):
     sizes = slice_in_order(lopsided, ["key"], "id").groupBy(SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 10_000
@@ -87,7 +95,7 @@ def test_row_by_row_queries_do_not_shuffle(spark, odd_folder, query):
 def test_detection_shuffles_the_texts_once_and_their_tokens_never(spark, odd_folder):
     data = Datasets(spark, odd_folder)
     detector = LanguageDetector(build_profiles(data["language_samples"]))
-    plan = final_plan(detector.detect(distinct_texts(data["feedback_curated"])).drop("copies"))
+    plan = final_plan(detector.detect(distinct_texts(data["feedback_curated"])))
     assert plan.count("Exchange hashpartitioning") - plan.count("ReusedExchange") == 1
     assert "hashpartitioning(token" not in final_plan(enrichment.detect_language(spark, odd_folder))
 

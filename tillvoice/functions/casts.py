@@ -24,10 +24,11 @@ def is_above_zero(numeral: Column) -> Column:
 
 def to_decimal(text: Column, precision: int, scale: int) -> Column:
     """A numeral rounded half away from zero; null if it is no numeral or does not fit."""
-    # The magnitude is screened first: rescaling a numeral such as 1e-999999999 would exhaust the task.
+    # With an exponent, the magnitude is screened first: rescaling 1e-999999999 would exhaust the task.
     magnitude = F.abs(text.try_cast("double"))
     screened = F.when(magnitude < 10.0 ** -(scale + 1), "0").when(magnitude < 10.0**precision, text)
-    return F.when(is_number(text), screened).try_cast(f"decimal({precision},{scale})")
+    numeral = F.when(text.rlike(r"\A-?\d++\.?\d*+\z"), text).when(is_number(text), screened)
+    return numeral.try_cast(f"decimal({precision},{scale})")
 
 
 def to_money(text: Column) -> Column:

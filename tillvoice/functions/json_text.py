@@ -1,10 +1,10 @@
 """Strict, type-aware JSON reading on top of ``from_json``.
 
 ``from_json`` ignores text after the first value and returns both ``5`` and ``"5"`` as the string 5, while
-``try_parse_json`` refuses repeated keys. Two rewrites of the input close these gaps:
+``try_parse_json`` refuses repeated keys. A probe closes these gaps in a single parse, by rewriting its input twice:
 
 * Marking puts a space after every double quote. The document stays exactly as valid as it was, and every
-  string in it, but no other value, now begins with a space.
+  string in it, but no other value, now begins with a space. The spaces are taken out of the values again.
 * Sealing makes the marked text the first of two array elements. Trailing text displaces the second element,
   and marked text cannot imitate it, because its key does not begin with a space.
 """
@@ -15,15 +15,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType
 
+from tillvoice.functions.text import replace_in_turn
 from tillvoice.schemas import STRING, record, strings
 
 BROKEN = "broken_text"
-MEMBERS = MapType(STRING, STRING)
 
 _MARK = " "
 _SEAL = '{"seal":"end"}'
 _LENIENT = {"columnNameOfCorruptRecord": BROKEN}
 _STRICT = {**_LENIENT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A marked value's first character tells its type; any other starts a number.
+_TYPES_BY_START = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "": "null"}
 
 
 def parse_fields(text: Column, fields: Sequence[str]) -> Column:
@@ -42,13 +44,13 @@ def probe_value(text: Column) -> Column:
 
 
 def probe_fields(text: Column, fields: Sequence[str]) -> Column:
-    """Parse an object for ``is_object`` and ``field_type``."""
+    """Parse an object for ``is_object`` and ``marked_field``."""
     return _parse_sealed(text, strings("seal", *(_MARK + name for name in fields)))
 
 
 def probe_members(text: Column) -> Column:
-    """Parse an object with unknown keys for ``is_object`` and ``member_types``."""
-    return _parse_sealed(text, MEMBERS)
+    """Parse an object with unknown keys for ``is_object`` and ``marked_members``."""
+    return _parse_sealed(text, MapType(STRING, STRING))
 
 
 def is_json(probe: Column) -> Column:
@@ -62,31 +64,48 @@ def is_object(probe: Column) -> Column:
     return _is_intact(probe) & F.get(items, 0).isNotNull() & F.get(items, 1)["seal"].isNotNull()
 
 
-def field_type(probe: Column, name: str) -> Column:
-    """The JSON type of a probed field. An absent key counts as ``null``."""
-    return _json_type(F.get(probe["items"], 0)[_MARK + name])
+def marked_field(probe: Column, name: str) -> Column:
+    """A probed field's marked value; null if it is null or absent."""
+    return F.get(probe["items"], 0)[_MARK + name]
 
 
-def member_types(probe: Column) -> Column:
-    """The JSON types of a probed object's values in written order, those of repeated keys included."""
-    return F.transform(F.map_values(F.get(probe["items"], 0)), _json_type)
+def marked_members(probe: Column) -> Column:
+    """A probed object's marked ``key`` and ``value`` pairs in written order, repeated keys included."""
+    return F.map_entries(F.get(probe["items"], 0))
+
+
+def is_string(marked: Column) -> Column:
+    """Whether a marked value is a string; null for null."""
+    return marked.startswith(_MARK)
+
+
+def type_of(marked: Column) -> Column:
+    """The name of a marked value's JSON type."""
+    start = F.substring(F.coalesce(marked, F.lit("")), 1, 1)
+    return F.coalesce(*(F.when(start == first, name) for first, name in _TYPES_BY_START.items()), F.lit("number"))
+
+
+def unmark(marked: Column) -> Column:
+    """A marked value as it was sent: a string's contents, or the JSON text of anything else."""
+    contents = F.when(is_string(marked), F.substr(marked, F.lit(2))).otherwise(marked)
+    return F.replace(contents, F.lit('"' + _MARK), F.lit('"'))
 
 
 def array_elements(text: Column) -> Column:
     """The JSON text of each element if the text is exactly one strict JSON array, else null."""
 
-    def element_text(value: Column, marked: Column) -> Column:
-        in_brackets = F.to_json(F.array(value))
+    def element_text(marked: Column) -> Column:
+        in_brackets = F.to_json(F.array(unmark(marked)))
         quoted = F.substring(in_brackets, F.lit(2), F.length(in_brackets) - 2)
-        return F.when(marked.startswith(_MARK), quoted).otherwise(F.coalesce(value, F.lit("null")))
+        return F.when(is_string(marked), quoted).otherwise(F.coalesce(unmark(marked), F.lit("null")))
 
-    texts = ArrayType(STRING)
-    elements = F.zip_with(F.from_json(text, texts), F.from_json(_mark(text), texts), element_text)
+    elements = F.transform(F.from_json(_mark(text), ArrayType(STRING)), element_text)
     return F.when(text.rlike(r"\A\s*+\[") & F.exists(F.array(probe_value(text)), is_json), elements)
 
 
 def _mark(text: Column) -> Column:
-    return F.replace(text, F.lit('"'), F.lit('"' + _MARK))
+    # A quote that is written by its code would escape marking, and a backslash pair could be mistaken for its start.
+    return replace_in_turn(text, [(r"\\", r"\u005c"), (r"\u0022", r'\"'), ('"', '"' + _MARK)])
 
 
 def _parse_sealed(text: Column, item: DataType) -> Column:
@@ -96,14 +115,3 @@ def _parse_sealed(text: Column, item: DataType) -> Column:
 
 def _is_intact(probe: Column) -> Column:
     return probe[BROKEN].isNull() & F.array_size(probe["items"]).eqNullSafe(2)
-
-
-def _json_type(marked: Column) -> Column:
-    return (
-        F.when(marked.startswith(_MARK), "string")
-        .when(marked.isNull(), "null")
-        .when(marked.startswith("{"), "object")
-        .when(marked.startswith("["), "array")
-        .when(marked.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )

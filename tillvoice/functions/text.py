@@ -47,8 +47,8 @@ def decode_dropping(value: Column) -> Column:
     A U+FFFD that the sender really wrote is percent-escaped during the repair, so that it survives.
     """
     text = value.cast("string")
-    escaped = _replace_in_turn(text, [("%", "%25"), (_REPLACEMENT, "%FD")])
-    repaired = _replace_in_turn(F.make_valid_utf8(escaped), [(_REPLACEMENT, ""), ("%FD", _REPLACEMENT), ("%25", "%")])
+    escaped = replace_in_turn(text, [("%", "%25"), (_REPLACEMENT, "%FD")])
+    repaired = replace_in_turn(F.make_valid_utf8(escaped), [(_REPLACEMENT, ""), ("%FD", _REPLACEMENT), ("%25", "%")])
     return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
 
 
@@ -58,7 +58,8 @@ def too_long(*columns: str) -> Column:
     return F.greatest(F.lit(0), *excesses) > 0
 
 
-def _replace_in_turn(text: Column, replacements: Iterable[tuple[str, str]]) -> Column:
+def replace_in_turn(text: Column, replacements: Iterable[tuple[str, str]]) -> Column:
+    """Apply each pair of old and new text to the result of the one before."""
     for old, new in replacements:
         text = F.replace(text, F.lit(old), F.lit(new))
     return text

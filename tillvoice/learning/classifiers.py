@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillvoice.functions.language import tagged_language
 from tillvoice.functions.sentiment import LABELS
 from tillvoice.functions.text import neighbour_pairs, tokens
-from tillvoice.operators.texts import TEXT_ID, distinct_texts, with_text_results
+from tillvoice.operators.texts import TEXT_ID, once_per_text
 from tillvoice.sources.scratch import cached, materialize
 
 log = logging.getLogger(__name__)
@@ -54,8 +54,11 @@ class TextClassifier:
         """Add ``predicted``, which depends on the text alone. A kept model is opened by ``PipelineModel.load``."""
         if model is None:
             return rows.withColumn("predicted", F.lit(self.fallback).cast("string"))
-        predictions = model.transform(self._with_terms(distinct_texts(rows, text), "source_text"))
-        return with_text_results(rows, predictions.select(TEXT_ID, "predicted"), text)
+
+        def classify(texts: DataFrame) -> DataFrame:
+            return model.transform(self._with_terms(texts, "source_text")).select(TEXT_ID, "predicted")
+
+        return once_per_text(rows, classify, text)
 
     def _with_terms(self, rows: DataFrame, text: str) -> DataFrame:
         # The leading mark gives even an empty text one term.

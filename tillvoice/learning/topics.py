@@ -8,7 +8,7 @@ from tillvoice.functions.language import ENGLISH
 from tillvoice.functions.text import tokens
 from tillvoice.operators.enrichment import Enricher
 from tillvoice.operators.shaping import union_all, with_pinned
-from tillvoice.operators.texts import TEXT_ID, distinct_texts, with_text_results
+from tillvoice.operators.texts import TEXT_ID, once_per_text
 from tillvoice.sources.scratch import materialize
 
 NO_TOPIC = "(other)"
@@ -24,7 +24,8 @@ MIN_CUE_PRECISION = 0.9
 
 def topic_sentiment(feedback: DataFrame, enricher: Enricher) -> DataFrame:
     """Volume, mean stored score and label mix by topic and campaign. A comment counts under each of its topics."""
-    placed = with_text_results(feedback, find_topics(enricher.to_english(distinct_texts(feedback))))
+    opinions = feedback.select("id", "campaign_id", "comment", "sentiment_score", "sentiment_label")
+    placed = once_per_text(opinions, lambda texts: find_topics(enricher.to_english(texts)))
     mentions = placed.withColumn("topic", F.explode_outer("topics")).fillna(NO_TOPIC, "topic")
     return mentions.groupBy("topic", "campaign_id").agg(
         F.count("*").alias("feedback_count"), F.avg("sentiment_score").alias("mean_score"), *measures.label_counts()
@@ -44,7 +45,7 @@ def find_topics(english: DataFrame, min_share: float = 0.005) -> DataFrame:
     named = with_pinned(readable, {"topics": F.array_intersect(tokens("comment_en"), topics)})
 
     cues = materialize(_foreign_cues(named.where(F.col("lang") != ENGLISH)))
-    cued = _foreign_words(untranslated).join(cues, ["lang", "token"])
+    cued = _foreign_words(untranslated).join(cues, ["lang", "token"], "left")
     guessed = cued.groupBy(TEXT_ID).agg(F.collect_set("topic").alias("topics"))
     return union_all([named.select(TEXT_ID, "topics"), guessed])
 

@@ -16,7 +16,7 @@ from tillvoice.learning.word_alignment import align_words
 from tillvoice.operators.enrichment import Enricher
 from tillvoice.operators.shaping import last_per_key, union_all, with_pinned
 from tillvoice.operators.skew import lookup
-from tillvoice.operators.texts import TEXT_ID, distinct_texts, with_text_results
+from tillvoice.operators.texts import TEXT_ID, once_per_text
 from tillvoice.sources.scratch import materialize
 
 # Sentence ends, and the English marks that stand for them.
@@ -101,10 +101,13 @@ class Translator:
 def translate_missing(feedback: DataFrame, enricher: Enricher) -> DataFrame:
     """The foreign comments without a usable stored translation, translated by what the enricher's memory teaches."""
     enricher = enricher.for_reuse()
-    english = enricher.to_english(distinct_texts(feedback))
-    missing = english.where((F.col("lang") != ENGLISH) & ~F.col("translated_ok")).select(TEXT_ID, "lang", "source_text")
-    translations = Translator.learn(enricher.memory).translate(materialize(missing), TEXT_ID)
-    return with_text_results(feedback, translations).where(F.col("lang").isNotNull())
+    translator = Translator.learn(enricher.memory)
+
+    def translate(texts: DataFrame) -> DataFrame:
+        missing = enricher.to_english(texts).where((F.col("lang") != ENGLISH) & ~F.col("translated_ok"))
+        return translator.translate(materialize(missing.select(TEXT_ID, "lang", "source_text")), TEXT_ID)
+
+    return once_per_text(feedback, translate).where(F.col("lang").isNotNull())
 
 
 def usable_answers(memory: DataFrame) -> DataFrame:

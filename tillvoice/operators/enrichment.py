@@ -10,7 +10,7 @@ from tillvoice.functions.language import SUPPORTED_LANGUAGES
 from tillvoice.functions.sentiment import METHOD_PREFIX, Thresholds, sentiment_method
 from tillvoice.operators.language import LanguageDetector
 from tillvoice.operators.sentiment import Lexicon
-from tillvoice.operators.texts import TEXT_ID, distinct_texts, with_text_results
+from tillvoice.operators.texts import TEXT_ID, once_per_text
 from tillvoice.operators.translation import translate
 from tillvoice.sources.scratch import materialize
 
@@ -42,10 +42,8 @@ class Enricher:
         return translate(detected, self.memory, self.supported).withColumn("sentiment_method", method)
 
     def enrich(self, rows: DataFrame) -> DataFrame:
-        """Set the five derived columns from ``comment``. A comment without a translation is scored as written.
+        """Set the five derived columns from ``comment``. A comment without a translation is scored as written."""
+        return once_per_text(rows.drop(*DERIVED_COLUMNS), self._analyse)
 
-        The rows are read twice, so cache or store them first if they are costly to compute.
-        """
-        english = self.to_english(distinct_texts(rows)).drop("translated_ok")
-        scored = self.lexicon.score(english, "comment_en", TEXT_ID, self.thresholds)
-        return with_text_results(rows.drop(*DERIVED_COLUMNS), scored)
+    def _analyse(self, texts: DataFrame) -> DataFrame:
+        return self.lexicon.score(self.to_english(texts).drop("translated_ok"), "comment_en", TEXT_ID, self.thresholds)

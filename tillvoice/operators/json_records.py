@@ -22,14 +22,18 @@ def read_leniently(rows: DataFrame, text: str, fields: Sequence[str]) -> DataFra
 def read_strictly(rows: DataFrame, text: str, fields: Sequence[str]) -> DataFrame:
     """Add the fields of text that must be exactly one strict JSON object.
 
-    ``json_fault`` is ``not_json``, ``not_object`` or null. Where it is null, the struct ``json_types`` tells each
-    field's JSON type, and the fields are as in ``read_leniently``.
+    ``json_fault`` is ``not_json``, ``not_object`` or null. Where it is null, the fields are as in ``read_leniently``,
+    and the struct ``is_string`` tells for each whether it was a string; null if it was null or absent.
     """
     probe, is_object = F.col("probe"), F.col("is_object")
-    probed = with_pinned(read_leniently(rows, text, fields), {"probe": json_text.probe_fields(F.col(text), fields)})
-    types = F.struct(*(json_text.field_type(probe, name).alias(name) for name in fields))
-    typed = probed.withColumns({"is_object": json_text.is_object(probe), "json_types": types})
-    # Only the few texts that are no object are parsed a third time.
-    retried = typed.withColumn("probe", F.when(~is_object, json_text.probe_value(F.col(text))))
+    marked = {name: json_text.marked_field(probe, name) for name in fields}
     fault = F.when(is_object, None).when(json_text.is_json(probe), "not_object").otherwise("not_json")
-    return with_pinned(retried, {"json_fault": fault}).drop("probe", "is_object")
+    kinds = F.struct(*(json_text.is_string(F.col(name)).alias(name) for name in fields))
+    probed = (
+        with_pinned(rows, {"probe": json_text.probe_fields(F.col(text), fields)})
+        .withColumns({**marked, "is_object": json_text.is_object(probe)})
+        # Only the few texts that are no object are parsed again, to tell why.
+        .withColumn("probe", F.when(~is_object, json_text.probe_value(F.col(text))))
+    )
+    values = {name: json_text.unmark(F.col(name)) for name in fields}
+    return with_pinned(probed, {**values, "is_string": kinds, "json_fault": fault}).drop("probe", "is_object")

@@ -59,7 +59,9 @@ class LanguageDetector:
 
     def detect(self, texts: DataFrame, supported: Collection[str] = SUPPORTED_LANGUAGES) -> DataFrame:
         """Add ``detected`` to ``distinct_texts``, and ``lang``, which is English unless a supported language is."""
-        votes = texts.select(TEXT_ID, F.explode(tokens("source_text")).alias("token")).join(self._weights, "token")
+        split = texts.select(TEXT_ID, F.explode(tokens("source_text")).alias("token"))
+        # In an inner join Spark might broadcast the tokens, whose number it underestimates.
+        votes = split.join(self._weights, "token", "left")
         winners = self._winners_of_columns(votes) if self._in_columns else self._winners_of_rows(votes)
         lang = effective_language(F.col("detected"), F.col("source_text"), supported)
         return texts.join(winners, TEXT_ID, "left").withColumn("lang", lang)
@@ -73,10 +75,11 @@ class LanguageDetector:
 
     def _winners_of_columns(self, votes: DataFrame) -> DataFrame:
         totals = votes.groupBy(TEXT_ID).agg(F.array(*map(F.sum, self._columns())).alias("totals"))
-        best_place = F.array_position("totals", F.array_max("totals")).cast("int")
-        return totals.select(TEXT_ID, F.element_at(F.lit(self._languages), best_place).alias("detected"))
+        highest = F.array_max("totals")
+        winner = F.element_at(F.lit(self._languages), F.array_position("totals", highest).cast("int"))
+        return totals.select(TEXT_ID, F.when(highest > 0, winner).alias("detected"))
 
     @staticmethod
     def _winners_of_rows(votes: DataFrame) -> DataFrame:
-        totals = votes.groupBy(TEXT_ID, "lang").agg(F.sum("weight").alias("total"))
+        totals = votes.groupBy(TEXT_ID, "lang").agg(count_sum("weight").alias("total"))
         return totals.groupBy(TEXT_ID).agg(best_by("lang", "total").alias("detected"))

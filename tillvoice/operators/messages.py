@@ -36,7 +36,7 @@ def screen_messages(messages: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("text") == "", "blank")
         .when(F.col("json_fault").isNotNull(), F.col("json_fault"))
-        .when(~F.col("json_types.comment").isin("string", "null"), "bad_comment")
+        .when(~F.col("is_string.comment"), "bad_comment")
         .when(F.col("feedback_date").isNotNull() & F.col("day").isNull(), "bad_date")
         .when(too_long("username", "campaign_id"), "too_long")
     )
@@ -44,7 +44,7 @@ def screen_messages(messages: DataFrame) -> DataFrame:
     return (
         with_pinned(dated, {"reason": reason})
         .withColumns({"feedback_date": F.col("day"), "excerpt": excerpt})
-        .drop("text", "day", "json_fault", "json_types")
+        .drop("text", "day", "json_fault", "is_string")
     )
 
 
@@ -61,9 +61,9 @@ def rejected_messages(screened: DataFrame) -> DataFrame:
 def parse_archive(files: DataFrame) -> DataFrame:
     """Replace each file's ``body`` by its event, and add ``readable``: whether it is an object of all six strings."""
     parsed = read_strictly(files, "body", EVENT_FIELDS)
-    all_strings = F.least(*(F.col("json_types")[name] == "string" for name in EVENT_FIELDS))
+    all_strings = F.least(*(F.col("is_string")[name].eqNullSafe(True) for name in EVENT_FIELDS))
     readable = F.col("json_fault").isNull() & all_strings
-    return parsed.withColumn("readable", readable).drop("body", "json_fault", "json_types")
+    return parsed.withColumn("readable", readable).drop("body", "json_fault", "is_string")
 
 
 def archived_events(parsed: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     faults = F.when(
         F.col("json_fault").isNull(), F.filter(field_faults, lambda fault: fault["reason"].isNotNull())
     ).otherwise(F.array(_fault("body", F.col("json_fault"))))
-    judged = with_pinned(parsed, {"faults": faults}).drop("json_fault", "json_types")
+    judged = with_pinned(parsed, {"faults": faults}).drop("json_fault", "is_string")
     return judged.withColumn("accepted", F.size("faults") == 0)
 
 
@@ -57,7 +57,7 @@ def _fault(field: str, reason: Column) -> Column:
 
 def _field_reason(name: str) -> Column:
     return (
-        F.when(F.col("json_types")[name] == "string", F.when(F.length(name) < MIN_LENGTHS[name], "too_short"))
+        F.when(F.col("is_string")[name], F.when(F.length(name) < MIN_LENGTHS[name], "too_short"))
         .when(F.array_contains(F.json_object_keys("body"), name), "not_string")
         .otherwise("missing")
     )

@@ -64,10 +64,10 @@ def line_faults() -> Column:
     return F.filter(F.array(*cells), lambda cell: cell["fault"].isNotNull())
 
 
-def refused_lines(judged: DataFrame) -> DataFrame:
-    """The refused lines among ``judge_lines``, as they were written, with their faults as a ``reason``."""
+def dropped_lines(judged: DataFrame) -> DataFrame:
+    """The filtered and refused lines among ``judge_lines``, as they were written, with their faults as a ``reason``."""
     faults = F.transform(line_faults(), lambda cell: F.concat_ws(": ", cell["column_name"], cell["fault"]))
-    return judged.where(F.col("outcome") == REFUSED).withColumn("reason", F.array_join(faults, "; "))
+    return judged.where(F.col("outcome") != STORED).withColumn("reason", F.array_join(faults, "; "))
 
 
 def faulty_cells(lines: DataFrame) -> DataFrame:

@@ -61,9 +61,9 @@ class Lexicon:
         hit = sentiment.lexicon_hit(F.col("place"), F.col("word"), F.struct("kind", "strength"))
         # A list holds the hits of one text.
         hits = (
-            placed.join(self._entries, F.lower("word") == F.col("token"))
+            placed.join(self._entries, F.lower("word") == F.col("token"), "left")
             .groupBy(key)
-            .agg(F.sort_array(F.collect_list(hit)).alias("hits"))
+            .agg(F.sort_array(F.collect_list(F.when(F.col("token").isNotNull(), hit))).alias("hits"))
         )
         return split.join(hits, key, "left")
 

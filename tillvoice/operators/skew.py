@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tillvoice.sources.scratch import materialize
 
 SLICE = "slice"
+# A salted lookup splits up to MAX_HOT_KEYS of the commonest keys into parts of ROWS_PER_SALT rows or more.
+MAX_HOT_KEYS = 1000
+MAX_SALTS = 4096
+ROWS_PER_SALT = 1000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -22,6 +26,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], sizes: DataFrame) -> DataFrame:
+    """A left ``lookup`` that splits the commonest keys itself, given each key's number of ``copies`` in ``sizes``.
+
+    Spark finds hot keys by their compressed bytes, and so underrates copies of one text. The rows of a hot key are
+    spread by the hash of all their columns, which should therefore include an id and nothing needless.
+    """
+    parts = F.least(F.ceil(F.col("copies") / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int").alias("salts")
+    commonest = sizes.where(F.col("copies") > ROWS_PER_SALT).orderBy(F.desc("copies"), *keys).limit(MAX_HOT_KEYS)
+    hot = F.broadcast(commonest.select(*keys, parts))
+    salts = F.coalesce("salts", F.lit(1))
+    spread = lookup(rows, hot, keys).withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+    repeated = lookup(table, hot, keys).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(spread.drop("salts"), repeated.drop("salts"), [*keys, "salt"]).drop("salt")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
 

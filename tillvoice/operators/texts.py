@@ -4,11 +4,13 @@ Text analysis costs far more than a join, and feedback repeats itself, at worst
 of all rows. So the costly steps run on the different texts, which spread evenly, and the results are looked up after.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.functions.text import clean_text
-from tillvoice.operators.skew import lookup
+from tillvoice.operators.skew import salted_lookup
 
 TEXT_ID = "text_id"
 
@@ -23,10 +25,16 @@ def distinct_texts(rows: DataFrame, column: str = "comment") -> DataFrame:
     """Each different stripped value of a column as ``source_text``, with its ``TEXT_ID`` and number of ``copies``."""
     stripped = rows.select(clean_text(column).alias("source_text"))
     by_id = stripped.withColumn(TEXT_ID, text_id("source_text")).groupBy(TEXT_ID)
-    return by_id.agg(F.min("source_text").alias("source_text"), F.count("*").alias("copies"))
+    texts = by_id.agg(F.min("source_text").alias("source_text"), F.count("*").alias("copies"))
+    # Always true. It keeps both columns in every use of the result, so that all uses share one scan and shuffle.
+    return texts.where(F.col("source_text").isNotNull() & (F.col("copies") > 0))
+
 
+def once_per_text(rows: DataFrame, analyse: Callable[[DataFrame], DataFrame], column: str = "comment") -> DataFrame:
+    """Give each row the columns that ``analyse`` adds to its text's row of ``distinct_texts``.
 
-def with_text_results(rows: DataFrame, results: DataFrame, column: str = "comment") -> DataFrame:
-    """Give each row the columns that were added to its text's row of ``distinct_texts``."""
+    The rows are read twice, so cache or store them first if they are costly to compute.
+    """
+    texts = distinct_texts(rows, column)
     keyed = rows.withColumn(TEXT_ID, text_id(clean_text(column)))
-    return lookup(keyed, results.drop("source_text", "copies"), [TEXT_ID]).drop(TEXT_ID)
+    return salted_lookup(keyed, analyse(texts).drop("source_text", "copies"), [TEXT_ID], texts).drop(TEXT_ID)

@@ -14,17 +14,16 @@ OFFSET_BLOCK_BITS = 16
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Each top-level key and JSON type that producers send, how often and when, and whether it is ``expected``."""
-    text, keys = F.col("text"), F.col("keys")
-    probed = with_pinned(with_message_text(messages), {"probe": json_text.probe_members(text)})
+    probe, key = F.col("probe"), F.col("key")
+    probed = with_pinned(with_message_text(messages), {"probe": json_text.probe_members(F.col("text"))})
     # Reversed, so that the first match of a repeated key is the one written last.
-    members = {
-        "keys": F.reverse(F.json_object_keys(text)),
-        "types": F.reverse(json_text.member_types(F.col("probe"))),
-    }
+    members = {"members": F.reverse(json_text.marked_members(probe))}
+    last_value = F.element_at("members", F.array_position("members.key", key).cast("int"))["value"]
     fields = (
-        with_pinned(probed.where(json_text.is_object(F.col("probe"))), members)
-        .withColumn("field", F.explode(F.array_distinct(keys)))
-        .withColumn("json_type", F.element_at("types", F.array_position(keys, F.col("field")).cast("int")))
+        with_pinned(probed.where(json_text.is_object(probe)), members)
+        .withColumn("key", F.explode(F.array_distinct("members.key")))
+        .withColumn("value", last_value)
+        .withColumns({"field": json_text.unmark(key), "json_type": json_text.type_of(F.col("value"))})
     )
     seen = fields.groupBy("field", "json_type").agg(
         F.count("*").alias("messages"),

@@ -12,7 +12,7 @@ from tillvoice.operators.enrichment import Enricher
 from tillvoice.operators.messages import kept_messages, screen_messages
 from tillvoice.operators.sentiment import Lexicon, relabel
 from tillvoice.operators.shaping import split_in_time
-from tillvoice.operators.texts import distinct_texts, with_text_results
+from tillvoice.operators.texts import distinct_texts, once_per_text
 from tillvoice.reports import feedback
 from tillvoice.schemas import FEEDBACK
 from tillvoice.sources.datasets import Datasets
@@ -41,8 +41,7 @@ def language_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def detect_language(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored comment's language, with English as the fallback."""
     data = Datasets(spark, folder)
-    stored = data["feedback_curated"]
-    return with_text_results(stored, _detector(data).detect(distinct_texts(stored))).select("id", "detected", "lang")
+    return once_per_text(data["feedback_curated"].select("id", "comment"), _detector(data).detect).drop("comment")
 
 
 def translation_memory_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +56,7 @@ def translate_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored comment's English text from known translations, and whether translation worked."""
     data = Datasets(spark, folder)
     comments = data["feedback_curated"].select("id", "comment")
-    return with_text_results(comments, build_enricher(data).to_english(distinct_texts(comments))).drop("comment")
+    return once_per_text(comments, build_enricher(data).to_english).drop("comment")
 
 
 def pending_translations(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +107,7 @@ def scorer_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def language_sentiment_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The topic's sentiment by language and scoring method, which shows how failed translations skew it."""
     data = Datasets(spark, folder)
-    comments = materialize(kept_messages(screen_messages(data["feedback_topic"])).select("comment"))
+    comments = materialize(kept_messages(screen_messages(data["feedback_topic"])).select("message_id", "comment"))
     return feedback.language_mix(build_enricher(data).enrich(comments))
 
 

@@ -46,7 +46,7 @@ def column_limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
     data = Datasets(spark, folder)
     lines, screened = sales_typing.judge_lines(data["sales_raw"]), _screened(spark, folder)
     breaches = {
-        "sales_raw": sales_typing.refused_lines(lines).select("line_id", "reason"),
+        "sales_raw": sales_typing.dropped_lines(lines).where("outcome = 'refused'").select("line_id", "reason"),
         "feedback_topic": screened.where("reason in ('bad_date', 'too_long')").select("message_id", "reason"),
         "mapping_submissions": data["mapping_submissions"].select("submission_id", submission_fault()),
     }

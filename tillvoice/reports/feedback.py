@@ -11,7 +11,8 @@ from tillvoice.operators.components import connected_components
 from tillvoice.operators.enrichment import Enricher
 from tillvoice.operators.mapping import with_product
 from tillvoice.operators.shaping import union_all
-from tillvoice.operators.skew import lookup, top_per_group
+from tillvoice.operators.skew import lookup, salted_lookup, top_per_group
+from tillvoice.operators.texts import TEXT_ID, text_id
 from tillvoice.schemas import GUEST
 
 LABEL_COUNTS = tuple(f"{label}_count" for label in LABELS)
@@ -137,12 +138,9 @@ def copied_comment_rings(feedback: DataFrame, min_length: int = 100) -> DataFram
 
     Each author of a text is linked only to its least author, so a text with n authors gives n edges.
     """
-    authorships = (
-        feedback.where((F.col("username") != GUEST) & (F.length(strip("comment")) >= min_length))
-        .select(F.col("username").alias("node"), F.unhex(F.sha2(strip("comment"), 256)).alias("digest"))
-        .distinct()
-    )
-    least_authors = authorships.groupBy("digest").agg(F.min("node").alias("neighbour"), F.count("*").alias("authors"))
-    edges = lookup(authorships, least_authors.where(F.col("authors") > 1), ["digest"], "inner")
-    members = connected_components(edges).toDF("username", "ring")
+    long_comments = feedback.where((F.col("username") != GUEST) & (F.length(strip("comment")) >= min_length))
+    authorships = materialize(long_comments.select("username", text_id(strip("comment")).alias(TEXT_ID)).distinct())
+    texts = authorships.groupBy(TEXT_ID).agg(F.min("username").alias("neighbour"), F.count("*").alias("copies"))
+    edges = salted_lookup(authorships, texts.where(F.col("copies") > 1), [TEXT_ID], texts)
+    members = connected_components(edges.withColumnRenamed("username", "node")).toDF("username", "ring")
     return lookup(members, members.groupBy("ring").agg(F.count("*").alias("ring_size")), ["ring"])
