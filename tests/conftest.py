@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{QUICK_COMPILER} -Dderby.system.home={home}",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             # An awkward zone shows up any result that depends on the session's.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -1,48 +1,109 @@
+import os
+
 import pytest
 
+from tests.support import assert_same_rows
 from tillvoice.cli import main
-from tillvoice.sources.warehouse import feedback_table, sales_table
+from tillvoice.jobs.sales import IncrementalSales
+from tillvoice.sources.database import Database
+from tillvoice.sources.topics import FolderTopic
+from tillvoice.sources.warehouse import sales_table, streamed_feedback_table
+from tillvoice.streaming.reconciliation import status_table
+
+LOOKUPS = "{work}/profiles {work}/translations {data}/sentiment_lexicon.parquet"
+
+
+@pytest.fixture
+def run(spark, odd_folder, tmp_path):
+    def run_line(line: str, status: int = 0) -> None:
+        assert main([word.format(work=tmp_path, data=odd_folder) for word in line.split()]) == status
 
+    return run_line
 
-def test_a_day_of_operations(spark, odd_folder, tmp_path, capsys):
+
+def test_a_night_of_sales(spark, run, tmp_path, capsys):
     (tmp_path / "sales.csv").write_text("product,quantity,sale_date\nSoup,2,2025-07-01\nTea,1,yesterday\nBun,0,\n")
+    tables, url = "{work}/sales {work}/campaign_feedback_enriched", "jdbc:derby:memory:dashboards;create=true"
+
+    run("create-tables {work} operations")
+    run("load-sales {work}/sales.csv {work}/sales {work}/dropped")
+    run("copy-to-database {work} " + url)
+    run("nightly-sales {work}/sales.csv {work}/sales {work}/dropped monday")
+    run("compact-tables " + tables)
+    run("nightly-sales {work}/sales.csv {work}/sales {work}/dropped monday")
+    run("copy-to-database {work} " + url)
+    run("check-quality " + tables)
+    run("validate " + tables + " {work}/validations --strict", status=1)
 
-    def run(line: str) -> int:
-        return main([word.format(work=tmp_path, data=odd_folder) for word in line.split()])
-
-    lookups = "{work}/profiles {work}/translations {data}/sentiment_lexicon.parquet"
-    for line in (
-        "create-tables {work} operations",
-        "load-sales {work}/sales.csv {work}/sales {work}/refused --batch monday",
-        "nightly-sales {work}/sales.csv {work}/sales {work}/refused monday",
-        "take-in-feedback {data}/feedback_requests.parquet {work}/journal {work}/archive {work}/topic",
-        "backfill-feedback {data}/raw_objects.parquet {work}/journal {work}/archive {work}/topic",
-        "compact-archive {data}/raw_objects.parquet {work}/compact {work}/unreadable",
-        "refresh-profiles {data}/language_samples.parquet {work}/profiles",
-        "merge-translations {data}/translation_calls.parquet {work}/translations june",
-        "enrich-feedback {work}/topic {work}/enriched {work}/rejects {work}/progress " + lookups + " --positive-from 2",
-        "land-feedback {work}/topic {work}/landed {work}/landing-progress",
-        "enrich-unscored {work}/landed " + lookups,
-        "check-quality {work}/sales {work}/enriched",
-        "query sales_summary {data} --output {work}/summary",
-    ):
-        assert run(line) == 0
-    assert run("validate {work}/sales {work}/enriched {work}/validations --strict") == 1
-
-    assert sales_table(spark, f"{tmp_path}/sales").read().count() == 2
-    for table, labels in {"enriched": {"neutral", "negative"}, "landed": {"positive", "neutral", "negative"}}.items():
-        assert {row.sentiment_label for row in feedback_table(spark, f"{tmp_path}/{table}").read().collect()} == labels
-    assert not spark.read.parquet(f"{tmp_path}/summary").isEmpty()
+    sales = sales_table(spark, f"{tmp_path}/sales")
+    assert (sales.read().count(), sales.batch_count()) == (4, 1)
+    assert sorted(Database(spark, url).query("SELECT * FROM sales").collect()) == sorted(sales.read().collect())
     assert "null_sale_date" in capsys.readouterr().out
 
 
-def test_checking_an_absent_table_fails(spark, tmp_path):
+def test_a_corrected_file_replaces_its_earlier_copy(spark, run, tmp_path):
+    for arrival, lines in enumerate(["Soup,2\nTea,1", "Bun,3"], start=1_700_000_000):
+        (tmp_path / "sales.csv").write_text(f"product,quantity\n{lines}\n")
+        os.utime(tmp_path / "sales.csv", (arrival, arrival))
+        run("load-deliveries {work}/sales.csv {work}/sales")
+    assert IncrementalSales(spark, f"{tmp_path}/sales").read().select("product", "quantity").collect() == [("Bun", 3)]
+
+
+def test_a_day_of_feedback(spark, run, tmp_path):
+    run("take-in-feedback {data}/feedback_requests.parquet {work}/journal {work}/archive {work}/topic")
+    run("backfill-feedback {data}/raw_objects.parquet {work}/journal {work}/archive {work}/topic")
+    run("republish {data}/raw_objects.parquet {work}/topic")
+    run("compact-archive {data}/raw_objects.parquet {work}/compact {work}/unreadable")
+    run("refresh-profiles {data}/language_samples.parquet {work}/profiles")
+    run("merge-translations {data}/translation_calls.parquet {work}/translations june")
+    run("upsert-mapping {data}/mapping_submissions.parquet {work}/mapping {work}/invalid")
+    run("enrich-feedback {work}/topic {work}/enriched {work}/skipped {work}/enriching --positive-from 2 " + LOOKUPS)
+    run("land-feedback {work}/topic {work}/landed {work}/landing")
+    run("enrich-unscored {work}/landed " + LOOKUPS)
+    run("merge-double-writes {work}/landed {work}/twins")
+
+    enriched, landed = (streamed_feedback_table(spark, f"{tmp_path}/{name}").read() for name in ("enriched", "landed"))
+    assert {row.sentiment_label for row in enriched.collect()} == {"neutral", "negative"}
+    assert {row.sentiment_label for row in landed.collect()} == {"positive", "neutral", "negative"}
+    assert landed.select("message_id").distinct().count() == FolderTopic(spark, f"{tmp_path}/topic").read().count()
+
+    dashboards = {
+        "deduplicate-events {work}/topic": "",
+        "count-hourly {work}/topic": "",
+        "monitor-quality {work}/topic": "",
+        "track-sessions {work}/topic": "",
+        "track-sales-totals {data}/sales_raw.parquet": "",
+        "track-product-sentiment {work}/topic": "{work}/landed {work}/mapping " + LOOKUPS,
+        "watch-negative-feedback {work}/topic": LOOKUPS,
+        "reconcile-publishing {data}/raw_objects.parquet {work}/topic": "",
+    }
+    for number, (start, rest) in enumerate(dashboards.items()):
+        run(f"{start} {tmp_path}/table{number} {tmp_path}/progress{number} {rest}")
+        assert spark.read.parquet(f"{tmp_path}/table{number}", recursiveFileLookup=True).count() > 0
+
+
+def test_a_lost_topic_is_refilled_from_the_archive(spark, run, tmp_path):
+    run("take-in-feedback {data}/feedback_requests.parquet {work}/journal {work}/archive {work}/lost")
+    run("republish {work}/archive {work}/lost --by-line --output {work}/nothing")
+    (tmp_path / "topic").mkdir()
+    run("republish {work}/archive {work}/topic --by-line")
+    run("reconcile-publishing {work}/archive {work}/topic {work}/statuses {work}/progress --by-line")
+
+    lost, refilled = (FolderTopic(spark, f"{tmp_path}/{name}").read().select("value") for name in ("lost", "topic"))
+    assert spark.read.parquet(f"{tmp_path}/nothing").isEmpty()
+    assert_same_rows(refilled, lost)
+    assert status_table(spark, f"{tmp_path}/statuses").read().where("status in ('ok', 'late')").count() == lost.count()
+
+
+def test_checking_an_absent_table_fails(run):
     with pytest.raises(FileNotFoundError):
-        main(["check-quality", f"{tmp_path}/sales", f"{tmp_path}/feedback"])
+        run("check-quality {work}/sales {work}/feedback")
 
 
-def test_queries_are_listed_and_unknown_ones_refused(capsys):
-    assert main(["queries"]) == 0
+def test_queries_are_listed_and_run_by_name(spark, run, tmp_path, capsys):
+    run("queries")
     assert "Revenue beside sentiment" in capsys.readouterr().out
+    run("query sales_summary {data} --output {work}/summary")
+    assert "revenue" in spark.read.parquet(f"{tmp_path}/summary").columns
     with pytest.raises(SystemExit):
-        main(["query", "no_such_query", "anywhere"])
+        run("query no_such_query {data}")

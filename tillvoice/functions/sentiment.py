@@ -74,26 +74,26 @@ def valence_sum(hits: Column, but_place: Column, mixed_case: Column) -> Column:
     """
 
     def valence(hit: Column, index: Column) -> Column:
-        place = hit["place"]
-        previous = F.get(hits, index - 1)
-        modified = (previous["entry"]["kind"] == "modifier") & (previous["place"] == place - 1)
+        place, entry = hit["place"], hit["entry"]
+        earlier = [F.get(hits, index - back) for back in range(1, NEGATION_REACH + 1)]
+
+        def precedes(other: Column, kind: str, reach: int) -> Column:
+            return (other["entry"]["kind"] == kind) & (place - other["place"] <= reach)
+
         magnitude = (
-            F.abs(hit["entry"]["strength"])
+            F.abs(entry["strength"])
             + F.when(mixed_case & ~has_lower_case(hit["word"]), CAPITALS_BOOST).otherwise(0)
-            + F.when(modified, previous["entry"]["strength"]).otherwise(0)
-        )
-        negated = F.exists(
-            F.slice(hits, F.greatest(index + 1 - NEGATION_REACH, F.lit(1)), NEGATION_REACH),
-            lambda other: (other["entry"]["kind"] == "negator") & (place - other["place"]).between(1, NEGATION_REACH),
+            + F.when(precedes(earlier[0], "modifier", 1), earlier[0]["entry"]["strength"]).otherwise(0)
         )
+        negated = F.exists(F.array(*earlier), lambda other: precedes(other, "negator", NEGATION_REACH))
         negation = F.when(negated, NEGATION_PERCENT).otherwise(100)
         contrast = (
             F.when(place < but_place, BEFORE_BUT_PERCENT)
             .when((but_place >= 0) & (place > but_place), AFTER_BUT_PERCENT)
             .otherwise(100)
         )
-        signed = magnitude * F.signum(hit["entry"]["strength"]).cast("long")
-        return F.when(hit["entry"]["kind"] == "valence", signed * negation * contrast).otherwise(0)
+        signed = magnitude * F.signum(entry["strength"]).cast("long")
+        return F.when(entry["kind"] == "valence", signed * negation * contrast).otherwise(0)
 
     return F.aggregate(F.transform(hits, valence), F.lit(0).cast("long"), lambda total, value: total + value)
 

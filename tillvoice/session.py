@@ -11,6 +11,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Text analysis costs much per byte, so even a small shuffle is worth spreading over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Lets streams and repeated steps reuse their generated code instead of compiling it for every batch.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

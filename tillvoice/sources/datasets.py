@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from tillvoice import schemas
 
+BATCH_BYTES_PER_CORE = 128 << 20
 DATASET_SCHEMAS = {
     "sales_curated": schemas.SALES,
     "sales_raw": schemas.SALES_LINES,
@@ -51,9 +52,12 @@ def stream_files(
     files_per_batch: int | None = None,
     **options: str | bool,
 ) -> DataFrame:
-    """Follow a file or a folder tree, oldest file first. A file is picked up however old it is on arrival."""
+    """Follow a file or a folder tree, oldest file first, working off a backlog in batches that fit the cluster.
+
+    A file is picked up however old it is on arrival.
+    """
     reader = spark.readStream.format(file_format).schema(schema)
     reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d", **options)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(location)
+        return reader.load(location, maxFilesPerTrigger=files_per_batch)
+    return reader.load(location, maxBytesPerTrigger=BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)

@@ -28,6 +28,10 @@ class Folder:
         """The last part of each path that the location matches as a glob."""
         return [match.getPath().getName() for match in self._matches()]
 
+    def matching_bytes(self) -> int:
+        """The size of all files at or under the paths that the location matches as a glob."""
+        return sum(self._files.getContentSummary(match.getPath()).getLength() for match in self._matches())
+
     def last_match(self) -> str | None:
         """The last path in name order that the location matches as a glob."""
         matches = self._matches()

@@ -21,6 +21,7 @@ from tillvoice.sources.files import Folder
 
 # Numbers that tasks hand out without talking to each other keep their low bits for the task.
 TASK_BITS = 20
+MIN_GROWTH = 0.25
 _DIGITS = 9
 # Marks the ids that earlier generations used, so that those of removed rows are not given out again.
 _LAST_ID = "_last_id."
@@ -77,8 +78,9 @@ class Table:
         return (rows if where is None else rows.where(where)).drop("batch", *self.partitions)
 
     def read_before(self, batch: str) -> DataFrame:
-        """The rows that the table held when a batch was appended."""
-        return self.read(F.col("batch") < self._find(batch).rpartition("=")[2])
+        """The rows that the table held when a batch was appended; all rows if it is not a current batch."""
+        folder = self._find(batch)
+        return self.read(F.col("batch") < folder.rpartition("=")[2] if folder else None)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows of one of the current batches, with the partition columns and file metadata still available."""
@@ -92,6 +94,11 @@ class Table:
         """The number of batches that make up the table."""
         return self._in_current("batch=*").count_matches()
 
+    def growth(self) -> float:
+        """The bytes of all later batches as a multiple of those of the first."""
+        first = self._in_current(_batch_folder(0, "*")).matching_bytes()
+        return (self._in_current("batch=*").matching_bytes() - first) / max(first, 1)
+
     def current_location(self) -> str | None:
         """The folder that any Parquet or JSON reader can open as this table; None before it is created."""
         return self._folder("generation=*").last_match()
@@ -189,26 +196,34 @@ class MergeTable:
     """A table with one row per key, into which batches are upserted.
 
     ``combine`` reduces rows with the same key to one, and must give the same result when applied in stages.
-    Every ``rewrite_every``-th batch is merged into a new copy of the table. The batches between are only appended
-    and are combined on reading, so that a small batch does not cost a rewrite of a large table.
+
+    By default each batch is merged into a new copy of the table. A table that grows with a stream sets
+    ``rewrite_every`` instead. Batches are then only appended, and combined on reading. After that many, the table is
+    rewritten if it has grown by ``MIN_GROWTH``, so rewrites cost in proportion to the new rows, not to the old ones.
     """
 
     table: Table
     combine: Callable[[DataFrame], DataFrame]
-    rewrite_every: int = 32
+    rewrite_every: int = 1
 
     def merge(self, rows: DataFrame, batch: str) -> None:
         """Insert new keys and update known ones, unless this batch was merged before."""
-        if self.table.batch_count() < self.rewrite_every:
-            self.table.append(self.combine(rows), batch)
-        else:
+        if self._rewrite_is_due():
             self.table.replace(self.combine(self.table.read().union(conform(rows, self.table.schema))), batch)
+        else:
+            self.table.append(self.combine(rows), batch)
 
     def read(self, where: Column | None = None) -> DataFrame:
         """One row per key. ``where`` may only name key columns."""
         rows = self.table.read(where)
         return self.combine(rows).select(*rows.columns) if self.table.batch_count() > 1 else rows
 
+    def _rewrite_is_due(self) -> bool:
+        batches = self.table.batch_count()
+        if not batches or batches % self.rewrite_every:
+            return False
+        return self.rewrite_every == 1 or self.table.growth() >= MIN_GROWTH
+
 
 def _batch_folder(number: int, batch: str) -> str:
     return f"batch={number:0{_DIGITS}d}-{batch}"

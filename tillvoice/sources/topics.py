@@ -12,6 +12,7 @@ from tillvoice.sources.tables import TASK_BITS, Table
 
 FEEDBACK_TOPIC = "feedback.created"
 KAFKA_SCHEME = "kafka://"
+BATCH_MESSAGES_PER_CORE = 500_000
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,13 @@ class KafkaTopic:
 
     def stream(self, start: str = "earliest") -> DataFrame:
         """Follow the topic. Offsets that retention has removed are passed over."""
-        return self.as_messages(self.spark.readStream.format("kafka").options(**self.read_options(start)).load())
+        limit = BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", limit)
+        return self.as_messages(reader.load(**self.read_options(start)))
+
+    def read(self) -> DataFrame:
+        """All messages that the broker still holds."""
+        return self.as_messages(self.spark.read.format("kafka").load(**self.read_options("earliest")))
 
     def publish(self, messages: DataFrame, batch: str) -> None:
         """Send each ``value`` without a key. Kafka does not know batch names, so a retry can send a message again."""

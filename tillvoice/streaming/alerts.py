@@ -11,8 +11,8 @@ from tillvoice.operators.messages import kept_messages, screen_messages
 from tillvoice.operators.shaping import union_all
 from tillvoice.schemas import LONG, STRING, TIMESTAMP, record
 from tillvoice.sources.scratch import cached
-from tillvoice.sources.tables import MergeTable, Table
-from tillvoice.streaming.runner import StreamRun, spanned_by
+from tillvoice.sources.tables import Table
+from tillvoice.streaming.runner import StreamRun, growing_table, spanned_by
 
 WINDOW_COUNTS = record(campaign_id=STRING, window_start=TIMESTAMP, feedback_count=LONG, negative_count=LONG)
 
@@ -44,7 +44,7 @@ def watch_negative_feedback(
     spark = messages.sparkSession
     enricher = enricher.for_reuse()
     alerts = alert_table(spark, location)
-    windows = MergeTable(
+    windows = growing_table(
         Table(spark, f"{location}/windows", WINDOW_COUNTS, sort_by=["window_start"]),
         lambda rows: rows.groupBy("campaign_id", "window_start").agg(*count_sums("feedback_count", "negative_count")),
     )

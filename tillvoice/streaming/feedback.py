@@ -22,7 +22,7 @@ from tillvoice.schemas import LONG, OPINION, STRING, record
 from tillvoice.sources.scratch import cached
 from tillvoice.sources.tables import MergeTable, Table
 from tillvoice.sources.warehouse import MESSAGE_ORIGIN, streamed_feedback_table
-from tillvoice.streaming.runner import StreamRun
+from tillvoice.streaming.runner import StreamRun, growing_table
 
 REJECTED_MESSAGES = record(MESSAGE_ORIGIN, reason=STRING, excerpt=STRING)
 UNIQUE_EVENTS = record(record(message_id=LONG, feedback_id=STRING), OPINION, deliveries=LONG)
@@ -40,7 +40,7 @@ def event_table(spark: SparkSession, location: str) -> MergeTable:
         keyed = rows.withColumn("unnamed", F.when(F.col("feedback_id").isNull(), F.col("message_id")))
         return first_per_key(keyed, ["feedback_id", "unnamed"], ["message_id"], *count_sums("deliveries"))
 
-    return MergeTable(Table(spark, location, UNIQUE_EVENTS), combine)
+    return growing_table(Table(spark, location, UNIQUE_EVENTS), combine)
 
 
 def print_batch(rows: DataFrame, batch: str) -> None:
@@ -88,7 +88,7 @@ def deduplicate_events(messages: DataFrame, location: str, run: StreamRun) -> No
     """Keep ``event_table`` up to date.
 
     A repeat can come at any later time, which no watermark allows for. So the table, not the executors' state,
-    remembers the events, and a batch costs the same however many came before it.
+    remembers the events, and a batch need not look at those before it.
     """
     deliveries = parse_messages(messages, IDENTIFIED_FIELDS).withColumn("deliveries", F.lit(1))
     run.for_each_batch(deliveries.select(*UNIQUE_EVENTS.names), event_table(messages.sparkSession, location).merge)

@@ -11,7 +11,7 @@ from tillvoice.operators.messages import parse_archive, parse_messages
 from tillvoice.operators.shaping import union_all
 from tillvoice.schemas import LONG, STRING, TIMESTAMP, record
 from tillvoice.sources.tables import MergeTable, Table
-from tillvoice.streaming.runner import StreamRun
+from tillvoice.streaming.runner import StreamRun, growing_table
 
 STATUSES = record(feedback_id=STRING, archived_at=TIMESTAMP, published_at=TIMESTAMP, deliveries=LONG, status=STRING)
 # How long intake waits for the broker.
@@ -31,7 +31,7 @@ def status_table(spark: SparkSession, location: str, deadline: timedelta = PUBLI
         earliest = [F.min(name).alias(name) for name in ("archived_at", "published_at")]
         return sightings.groupBy("feedback_id").agg(*earliest, *count_sums("deliveries")).withColumn("status", status)
 
-    return MergeTable(Table(spark, location, STATUSES), combine)
+    return growing_table(Table(spark, location, STATUSES), combine)
 
 
 def reconcile_publishing(files: DataFrame, messages: DataFrame, statuses: MergeTable, run: StreamRun) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.operators.shaping import last_per_key, union_all
-from tillvoice.sources.tables import Table
+from tillvoice.sources.tables import MergeTable, Table
 
 
 @dataclass(frozen=True)
@@ -51,6 +51,11 @@ class StreamRun:
         return table.read()
 
 
+def growing_table(table: Table, combine: Callable[[DataFrame], DataFrame]) -> MergeTable:
+    """A table that grows with the stream, and so must not be rewritten for every batch."""
+    return MergeTable(table, combine, rewrite_every=32)
+
+
 def spanned_by(rows: DataFrame, instant: str) -> Column:
     """A filter for the stretch of time that a batch covers, with which a stored table skips all other files."""
     micros = F.unix_micros(instant)

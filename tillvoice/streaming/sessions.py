@@ -14,8 +14,8 @@ from tillvoice.functions.times import floor_time, microseconds
 from tillvoice.operators.messages import parse_messages
 from tillvoice.operators.skew import lookup
 from tillvoice.schemas import LONG, STRING, TIMESTAMP, record
-from tillvoice.sources.tables import MergeTable, Table
-from tillvoice.streaming.runner import StreamRun
+from tillvoice.sources.tables import Table
+from tillvoice.streaming.runner import StreamRun, growing_table
 
 ACTIVITY = record(
     username=STRING, slot=TIMESTAMP, campaign_id=STRING, first_at=TIMESTAMP, last_at=TIMESTAMP, messages=LONG
@@ -27,7 +27,7 @@ class UserSessions:
 
     def __init__(self, spark: SparkSession, location: str, gap: timedelta = timedelta(minutes=30)):
         self._gap = gap
-        self._activity = MergeTable(
+        self._activity = growing_table(
             Table(spark, location, ACTIVITY), lambda rows: _spans(rows, "username", "slot", "campaign_id")
         )
 

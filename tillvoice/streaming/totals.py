@@ -16,7 +16,7 @@ from tillvoice.operators.skew import lookup
 from tillvoice.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from tillvoice.sources.scratch import cached
 from tillvoice.sources.tables import MergeTable, Table
-from tillvoice.streaming.runner import StreamRun, spanned_by
+from tillvoice.streaming.runner import StreamRun, growing_table, spanned_by
 
 CAMPAIGN_HOUR = record(campaign_id=STRING, hour_start=TIMESTAMP)
 HOURLY_COUNTS = record(CAMPAIGN_HOUR, messages=LONG, authors=LONG)
@@ -53,7 +53,7 @@ def monitor_quality(messages: DataFrame, location: str, run: StreamRun) -> DataF
 
 def hourly_counts_table(spark: SparkSession, location: str) -> MergeTable:
     """Messages and different authors by campaign and UTC hour."""
-    return MergeTable(
+    return growing_table(
         Table(spark, f"{location}/counts", HOURLY_COUNTS, sort_by=["hour_start"]),
         lambda rows: rows.groupBy(*CAMPAIGN_HOUR.names).agg(*measures.count_sums("messages", "authors")),
     )
@@ -63,7 +63,8 @@ def count_campaigns_hourly(messages: DataFrame, location: str, run: StreamRun) -
     """Keep ``hourly_counts_table`` up to date. A side table of each hour's authors keeps their number exact."""
     spark = messages.sparkSession
     counts = hourly_counts_table(spark, location)
-    authors = MergeTable(Table(spark, f"{location}/authors", HOURLY_AUTHORS, sort_by=["hour_start"]), lambda rows: rows)
+    author_files = Table(spark, f"{location}/authors", HOURLY_AUTHORS, sort_by=["hour_start"])
+    authors = growing_table(author_files, combine=lambda already_distinct: already_distinct)
 
     def write(parsed: DataFrame, batch: str) -> None:
         with cached(parsed.groupBy(*HOURLY_AUTHORS.names).agg(F.count("*").alias("messages"))) as activity:
@@ -84,7 +85,6 @@ def product_sentiment_table(spark: SparkSession, location: str) -> MergeTable:
     return MergeTable(
         Table(spark, location, PRODUCT_SENTIMENT),
         lambda rows: rows.groupBy("product").agg(*sums, measures.pooled_mean_score()),
-        rewrite_every=1,
     )
 
 
