@@ -70,6 +70,18 @@ def test_a_failed_write_leaves_no_trace_and_can_be_retried(spark, table):
     assert table.read().count() == spark.read.parquet(table.current_location()).count() == 14
 
 
+def test_a_rewrite_does_not_bury_a_batch_that_came_meanwhile(spark, table):
+    class Overtaken(Table):
+        def _write(self, rows, folder):
+            super()._write(rows, folder)
+            table.append(amounts(spark, 3), "from-the-stream")
+
+    table.append(amounts(spark, 2), "a")
+    with pytest.raises(RuntimeError, match="at the same time"):
+        Overtaken(spark, table.location, table.schema).replace(table.read(), "compaction")
+    assert table.read().count() == 5
+
+
 def test_a_read_keeps_its_snapshot(spark, table):
     table.append(amounts(spark, 2), "a")
     first = table.read()

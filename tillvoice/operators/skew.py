@@ -62,7 +62,8 @@ def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Column | str) ->
 def running_total(rows: DataFrame, keys: Sequence[str], order: Column | str, value: str) -> DataFrame:
     """Add ``running_total``, the sum of ``value`` up to and including each row of its group, and ``group_total``.
 
-    ``order`` must be unique within a group. Without keys, the whole table is one group.
+    ``order`` must be unique within a group. Without keys, the whole table is one group; Spark then warns of a window
+    without partitions, which holds just one row per slice.
     """
     sliced = slice_in_order(rows, keys, order)
     slice_totals = sliced.groupBy(*keys, SLICE).agg(F.sum(value).alias("slice_total"))

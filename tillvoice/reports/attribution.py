@@ -11,7 +11,7 @@ from tillvoice.functions.measures import as_money_sum, best_by, count_sum, money
 from tillvoice.functions.times import period_start
 from tillvoice.operators.mapping import with_product
 from tillvoice.operators.shaping import union_all
-from tillvoice.operators.skew import lookup
+from tillvoice.operators.skew import lookup, salted_lookup
 from tillvoice.reports.sales import daily_revenue
 
 MIN_WEEKS = 3
@@ -23,7 +23,8 @@ def last_purchase(feedback: DataFrame, sales: DataFrame, mapping: DataFrame) ->
     opinions = with_product(feedback, mapping).select("id", "username", "product", F.col("feedback_date").alias("day"))
     dated_sales = sales.withColumnRenamed("sale_date", "day").dropna(subset=keys)
     purchases = dated_sales.groupBy(*keys).agg(F.max("id").alias("sale_id"))
-    timeline = union_all([purchases, opinions.select(*keys).dropna().distinct()])
+    questions = opinions.groupBy(*keys).agg(F.count("*").alias("copies"))
+    timeline = union_all([purchases, questions.drop("copies").dropna()])
 
     purchase = F.when(F.col("sale_id").isNotNull(), F.struct("day", "sale_id"))
     latest = F.max(purchase).over(Window.partitionBy("username", "product").orderBy("day"))
@@ -32,13 +33,14 @@ def last_purchase(feedback: DataFrame, sales: DataFrame, mapping: DataFrame) ->
         .where(F.col("sale_id").isNull() & F.col("latest").isNotNull())
         .select(*keys, "latest.sale_id", F.date_diff("day", "latest.day").alias("days_since"))
     )
-    return lookup(opinions, answers, keys).select("id", "product", "sale_id", "days_since")
+    return salted_lookup(opinions, answers, keys, questions).select("id", "product", "sale_id", "days_since")
 
 
 def purchases_after_feedback(feedback: DataFrame, sales: DataFrame, days: int = 30) -> DataFrame:
     """By campaign and label, how many feedback rows a sale to their author follows within ``days``, and its worth."""
     keys = ["username", "day"]
-    opinions = feedback.withColumnRenamed("feedback_date", "day").dropna(subset=keys)
+    dated_feedback = feedback.withColumnRenamed("feedback_date", "day").dropna(subset=keys)
+    opinions = dated_feedback.groupBy(*keys, "campaign_id", "sentiment_label").count()
     dated_sales = sales.withColumnRenamed("sale_date", "day").dropna(subset=keys)
     visits = dated_sales.groupBy(*keys).agg(money_sum("total_amount").alias("spent"))
     timeline = union_all([visits, opinions.select(*keys).distinct()])
@@ -51,9 +53,9 @@ def purchases_after_feedback(feedback: DataFrame, sales: DataFrame, days: int =
     )
     groups = lookup(opinions, returns, keys).groupBy("campaign_id", "sentiment_label")
     return groups.agg(
-        F.count("*").alias("feedback_count"),
-        F.count("spent_after").alias("returned_count"),
-        count_sum("spent_after").cast("decimal(30,2)").alias(f"revenue_{days}d"),
+        count_sum("count").alias("feedback_count"),
+        count_sum(F.when(F.col("spent_after").isNotNull(), F.col("count"))).alias("returned_count"),
+        count_sum(F.col("spent_after") * F.col("count")).cast("decimal(30,2)").alias(f"revenue_{days}d"),
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillvoice.functions.measures import as_money_sum, money_sum
 from tillvoice.functions.times import period_start
-from tillvoice.operators.skew import lookup, running_total
+from tillvoice.operators.skew import running_total, salted_lookup
 from tillvoice.sources.scratch import materialize
 
 
@@ -32,9 +32,11 @@ def summary(sales: DataFrame, feedback: DataFrame) -> DataFrame:
         .fillna(0, ["sale_count", "feedback_count"])
         .withColumn("revenue", as_money_sum(F.col("revenue")))
     )
-    levels = running_total(customers.groupBy("revenue").count(), [], F.desc("revenue"), "count")
-    ranks = levels.select("revenue", (F.col("running_total") - F.col("count") + 1).alias("revenue_rank"))
-    return lookup(customers, ranks, ["revenue"]).select(*buyers.columns, "revenue_rank", *authors.columns[1:])
+    ties = customers.groupBy("revenue").agg(F.count("*").alias("copies"))
+    rank = (F.col("running_total") - F.col("copies") + 1).alias("revenue_rank")
+    ranks = running_total(ties, [], F.desc("revenue"), "copies").select("revenue", rank)
+    ranked = salted_lookup(customers, ranks, ["revenue"], ties)
+    return ranked.select(*buyers.columns, "revenue_rank", *authors.columns[1:])
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:

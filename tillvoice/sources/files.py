@@ -24,9 +24,9 @@ class Folder:
         """The number of paths that the location matches as a glob."""
         return len(self._matches())
 
-    def matching_names(self) -> list[str]:
-        """The last part of each path that the location matches as a glob."""
-        return [match.getPath().getName() for match in self._matches()]
+    def matches(self) -> list[str]:
+        """The paths that the location matches as a glob."""
+        return [match.getPath().toString() for match in self._matches()]
 
     def matching_bytes(self) -> int:
         """The size of all files at or under the paths that the location matches as a glob."""

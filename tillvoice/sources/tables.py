@@ -9,8 +9,10 @@ Like Spark's own checkpoints, this needs a file system that renames folders atom
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,32 +74,42 @@ class Table:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows stored now. ``where`` may also name partition columns, which skips their folders."""
-        # Naming each batch keeps Spark from taking reads before and after an append for the same relation.
-        batches = self._in_current("batch=*")
-        rows = self._scan(batches.location if batches.count_matches() else None)
-        return (rows if where is None else rows.where(where)).drop("batch", *self.partitions)
+        rows = self._scan(self._batches().matches())
+        return (rows if where is None else rows.where(where)).drop(*self.partitions)
 
     def read_before(self, batch: str) -> DataFrame:
         """The rows that the table held when a batch was appended; all rows if it is not a current batch."""
-        folder = self._find(batch)
-        return self.read(F.col("batch") < folder.rpartition("=")[2] if folder else None)
+        own = self._batches(name=batch).matches()
+        earlier = takewhile(lambda folder: folder not in own, self._batches().matches())
+        return self._scan(list(earlier)).drop(*self.partitions)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows of one of the current batches, with the partition columns and file metadata still available."""
-        return self._scan(self._find(batch)).drop("batch")
+        return self._scan(self._batches(name=batch).matches())
 
     def holds(self, batch: str) -> bool:
         """Whether a batch of this name was ever written, even to an earlier generation."""
-        return bool(self._find(batch) or self._folder(f"_superseded/batch-{batch}").count_matches())
+        if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch):
+            raise ValueError(f"a batch name takes only letters, digits, '_', '.' and '-': {batch!r}")
+        return bool(self._batches(name=batch).count_matches() or self._superseded(batch).count_matches())
 
     def batch_count(self) -> int:
         """The number of batches that make up the table."""
-        return self._in_current("batch=*").count_matches()
+        return self._batches().count_matches()
 
     def growth(self) -> float:
         """The bytes of all later batches as a multiple of those of the first."""
-        first = self._in_current(_batch_folder(0, "*")).matching_bytes()
-        return (self._in_current("batch=*").matching_bytes() - first) / max(first, 1)
+        first = self._batches(number=0).matching_bytes()
+        return (self._batches().matching_bytes() - first) / max(first, 1)
+
+    def last_id(self) -> int:
+        """The greatest identity ever stored, or 0. Ids rise with each batch, so only one batch is scanned."""
+        ids = [int(mark.rpartition(_LAST_ID)[2]) for mark in (self._generation() / f"{_LAST_ID}*").matches()]
+        for number in reversed(range(self.batch_count())):
+            greatest = self._scan(self._batches(number).matches()).agg(F.max(self.identity)).first()[0]
+            if greatest is not None:
+                return max([greatest, *ids])
+        return max(ids, default=0)
 
     def current_location(self) -> str | None:
         """The folder that any Parquet or JSON reader can open as this table; None before it is created."""
@@ -111,8 +123,7 @@ class Table:
 
     def create(self) -> str:
         """Create the empty table if it is absent, and return its current location."""
-        if not self.current_location():
-            self._next_generation().create()
+        self._generation().create()
         return self.current_location()
 
     def adopt(self, rows: DataFrame) -> None:
@@ -124,32 +135,32 @@ class Table:
         """Add rows, unless this batch was written before."""
         if self.holds(batch):
             return
-        if self.identity in rows.columns and self.batch_count():
+        number = self.batch_count()
+        if number and self.identity in rows.columns:
             raise ValueError(f"{self.location} numbers new rows itself; drop the column {self.identity}")
-        staged = self._staging()
-        self._write(rows, staged)
-        staged.rename(self._in_current(_batch_folder(self.batch_count(), batch)))
+        with self._staged(self._batches(number, batch)) as staging:
+            self._write(rows, staging)
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make rows, which may be read from this table, its whole contents, unless this batch was written before."""
         if self.holds(batch):
             return
-        staged = self._staging()
-        self._write(rows, staged / _batch_folder(0, batch))
-        if self.identity:
-            (staged / f"{_LAST_ID}{self.last_id()}").create()
-        for outgoing in self._in_current("batch=*").matching_names():
-            self._folder(f"_superseded/batch-{outgoing.partition('-')[2]}").create()
-        staged.rename(self._next_generation())
-
-    def last_id(self) -> int:
-        """The greatest identity ever stored, or 0. Ids rise with each batch, so only one batch is scanned."""
-        ids = [int(name.removeprefix(_LAST_ID)) for name in self._in_current(f"{_LAST_ID}*").matching_names()]
-        for number in reversed(range(self.batch_count())):
-            greatest = self._scan(self._in_current(_batch_folder(number, "*")).location).agg(F.max(self.identity))
-            if (found := greatest.first()[0]) is not None:
-                return max([found, *ids])
-        return max(ids, default=0)
+        with self._staged(self._generation(ahead=1)) as staging:
+            self._write(rows, staging / _batch_folder(0, batch))
+            if self.identity:
+                (staging / f"{_LAST_ID}{self.last_id()}").create()
+            for outgoing in self._batches().matches():
+                self._superseded(outgoing.rpartition("=")[2].partition("-")[2]).create()
+
+    @contextmanager
+    def _staged(self, target: Folder) -> Iterator[Folder]:
+        """A folder to write to, which then becomes ``target`` unless the table was written to in the meantime."""
+        newest = self._batches().last_match()
+        staging = self._folder(f"_staging/{new_batch_name()}")
+        yield staging
+        if self._batches().last_match() != newest:
+            raise RuntimeError(f"another job wrote to {self.location} at the same time; run this one again")
+        staging.rename(target)
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         if self.partitions:
@@ -164,31 +175,27 @@ class Table:
             rows = rows.sortWithinPartitions(*self.partitions, *self.sort_by)
         rows.write.format(self.file_format).partitionBy(*self.partitions).save(folder.location)
 
-    def _scan(self, batches: str | None) -> DataFrame:
-        schema = record(self.schema, strings("batch", *self.partitions))
-        if batches is None:
+    def _scan(self, batches: list[str]) -> DataFrame:
+        schema = record(self.schema, strings(*self.partitions))
+        if not batches:
             return conform(self.spark.range(0), schema).where("false")
-        return self.spark.read.load(batches, self.file_format, schema, basePath=batches.rpartition("/")[0])
-
-    def _find(self, batch: str) -> str | None:
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch):
-            raise ValueError(f"a batch name takes only letters, digits, '_', '.' and '-': {batch!r}")
-        return self._in_current(f"batch={'?' * _DIGITS}-{batch}").last_match()
+        # Naming each batch keeps Spark from taking reads before and after an append for the same relation.
+        generation = batches[0].rpartition("/")[0]
+        return self.spark.read.load(batches, self.file_format, schema, basePath=generation).drop("batch")
 
     def _folder(self, path: str) -> Folder:
         return Folder(self.spark, f"{self.location}/{path}")
 
-    def _in_current(self, name: str) -> Folder:
+    def _generation(self, ahead: int = 0) -> Folder:
         current = self.current_location()
-        return Folder(self.spark, f"{current}/{name}") if current else self._next_generation() / name
+        number = int(current.rpartition("=")[2]) + ahead if current else 0
+        return self._folder(f"generation={number:0{_DIGITS}d}")
 
-    def _staging(self) -> Folder:
-        return self._folder(f"_staging/{new_batch_name()}")
+    def _batches(self, number: int | None = None, name: str = "*") -> Folder:
+        return self._generation() / _batch_folder(number, name)
 
-    def _next_generation(self) -> Folder:
-        current = self.current_location()
-        number = int(current.rpartition("=")[2]) + 1 if current else 0
-        return self._folder(f"generation={number:0{_DIGITS}d}")
+    def _superseded(self, batch: str) -> Folder:
+        return self._folder(f"_superseded/batch-{batch}")
 
 
 @dataclass(frozen=True)
@@ -225,5 +232,6 @@ class MergeTable:
         return self.rewrite_every == 1 or self.table.growth() >= MIN_GROWTH
 
 
-def _batch_folder(number: int, batch: str) -> str:
-    return f"batch={number:0{_DIGITS}d}-{batch}"
+def _batch_folder(number: int | None, name: str) -> str:
+    digits = "?" * _DIGITS if number is None else f"{number:0{_DIGITS}d}"
+    return f"batch={digits}-{name}"
