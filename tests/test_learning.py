@@ -243,7 +243,7 @@ def test_untranslated_comments_find_their_topic_through_translated_ones(spark):
         rows, "text_id long, lang string, source_text string, comment_en string, translated_ok boolean"
     )
     found = english.where("not translated_ok").join(topics.find_topics(english), "text_id", "left")
-    assert dict(found.select("source_text", "topics").collect()) == {"Quel prix !": ["price"], "Le jour est bon": None}
+    assert dict(found.select("source_text", "topics").collect()) == {"Quel prix !": ["price"], "Le jour est bon": []}
 
 
 def test_every_untranslated_comment_gets_english(spark, sample_folder):
