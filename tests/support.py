@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -57,6 +58,17 @@ def pick(rows: Iterable[dict], *names: str) -> list[dict]:
     return [{name: row[name] for name in names} for row in rows]
 
 
+def losing_each_task_once(rows: DataFrame) -> DataFrame:
+    """The same rows from tasks whose first attempt dies after it has passed on all its output."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan as it was after adaptive execution ran it."""
     frame.collect()

@@ -6,7 +6,7 @@ from urllib.parse import unquote
 import pytest
 
 from tests import plain
-from tests.support import assert_same_rows, pick, read_rows, rows_of
+from tests.support import assert_same_rows, losing_each_task_once, pick, read_rows, rows_of
 from tillvoice.jobs.archive import UNREADABLE_FILES, compact_archive, republish_missing
 from tillvoice.jobs.feedback_flow import run_feedback_flow
 from tillvoice.jobs.intake import Intake, backfill_feedback, take_in_feedback
@@ -102,6 +102,13 @@ def test_archive_topic_and_receipts_agree_after_a_failed_publish(spark, odd_fold
     assert_same_rows(intake.rejects().select("request_id", "received_at", "body"), rejected)
 
 
+def test_retried_tasks_give_archive_and_topic_the_same_ids(spark, odd_folder, intake):
+    intake.submit(losing_each_task_once(Datasets(spark, odd_folder)["feedback_requests"].repartition(3)), "monday")
+    published = [json.loads(row["value"]) for row in rows_of(intake.topic.read())]
+    assert len(published) == sum(not faults for _, _, faults in judged_requests(odd_folder))
+    assert_same_rows(intake.archive.read(), published)
+
+
 def test_backfill_counts_each_file(spark, folder):
     def tally(file):
         elements = plain.strict_json(file["body"])

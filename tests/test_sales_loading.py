@@ -166,6 +166,20 @@ def test_packed_files_are_scanned_by_header(spark, folder):
     assert_same_rows(plans.sales_csv_scan(spark, folder), expected)
 
 
+def test_each_franchise_file_is_accounted_for(spark, folder):
+    expected = {}
+    for path, columns, count in sales_files(folder):
+        cells = {name: columns.get(name, [""] * count) for name in SALE_COLUMNS}
+        lines = [{"line_id": number, **{name: cells[name][number] for name in cells}} for number in range(count)]
+        stored = plain.stored_sales(lines)
+        filtered = sum((plain.number(line["quantity"]) or 0) <= 0 for line in lines)
+        damaged = sum(any(cells[name][row["line_id"]] and row[name] is None for name in cells) for row in stored)
+        revenue = sum(row["total_amount"] or 0 for row in stored)
+        if lines:
+            expected[path] = (len(stored), filtered, count - len(stored) - filtered, damaged, revenue)
+    assert {row.object_path: row[1:] for row in plans.franchise_file_outcomes(spark, folder).collect()} == expected
+
+
 def test_column_types_are_inferred_per_file(spark, folder):
     def is_whole(text, bits):
         return re.fullmatch(r"[+-]?[0-9]+", text) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, final_plan, read_rows, run_sql
+from tests.support import assert_same_rows, final_plan, losing_each_task_once, read_rows, run_sql
 from tillvoice.jobs import lookups, warehouse
 from tillvoice.jobs.sales import verify_ids
 from tillvoice.plans import loading, steps
@@ -70,6 +70,12 @@ def test_a_failed_write_leaves_no_trace_and_can_be_retried(spark, table):
     assert table.read().count() == spark.read.parquet(table.current_location()).count() == 14
 
 
+def test_retried_tasks_neither_lose_rows_nor_share_ids(spark, table):
+    table.append(losing_each_task_once(amounts(spark, 50_000).repartition(4)), "a")
+    verify_ids(table)
+    assert table.read().select(F.count("*"), F.count_distinct("amount")).first() == (50_000, 50_000)
+
+
 def test_a_rewrite_does_not_bury_a_batch_that_came_meanwhile(spark, table):
     class Overtaken(Table):
         def _write(self, rows, folder):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillvoice.jobs import lookups, sales, warehouse
 from tillvoice.operators import csv_objects, mapping, sales_typing
 from tillvoice.operators.shaping import split_in_time
+from tillvoice.reports import deliveries
 from tillvoice.sources.database import configured_database
 from tillvoice.sources.datasets import Datasets
 from tillvoice.sources.objects import SALES_BUCKET, read_objects
@@ -69,6 +70,16 @@ def sales_csv_type_inference(spark: SparkSession, folder: str) -> DataFrame:
     return csv_objects.infer_types(read_objects(spark, Datasets(spark, folder).location("raw_objects"), SALES_BUCKET))
 
 
+def franchise_file_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each franchise file a load would store, damage, filter or refuse, and its revenue."""
+    return deliveries.file_outcomes(sales_csv_scan(spark, folder), "object_path")
+
+
+def sales_redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each redelivered sales file corrects, to tell harmless repeats from changes of revenue."""
+    return deliveries.redelivery_changes(Datasets(spark, folder)["sales_raw"])
+
+
 def database_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Append the sales to a new table of the configured database, and read them back as the view ``sales_query``."""
     database, table = configured_database(spark), f"sales_{new_batch_name()}"
