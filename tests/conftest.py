@@ -74,6 +74,7 @@ def settings(spark):
 
 
 @pytest.fixture
-def like_a_cluster(settings):
-    """Make small data take the paths of large data: many partitions, and no broadcasts."""
+def like_a_cluster(settings, monkeypatch):
+    """Make small data take the paths of large data: many partitions, salted keys, and no broadcasts by size."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("tillvoice.operators.skew.ROWS_PER_SALT", 3)

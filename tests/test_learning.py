@@ -167,6 +167,13 @@ def test_a_steady_weekly_pattern_is_forecast_exactly(spark):
     assert [row.forecast_units for row in days] == pytest.approx([row.actual_units for row in days])
 
 
+def test_a_day_loaded_a_thousand_times_hardly_moves_the_forecast(spark):
+    rows = [("Soup", date(2025, 1, 6) + timedelta(day), 10) for day in [*range(70), *[60] * 1000]]
+    sales = spark.createDataFrame(rows, "product string, sale_date date, quantity int")
+    days = forecast.forecast_demand(sales, date(2025, 3, 17), days=7).collect()
+    assert [row.forecast_units for row in days] == pytest.approx([10] * 7, rel=0.05)
+
+
 def test_churned_customers_rank_above_the_others(spark, sample_folder):
     outcomes = """
         SELECT username, NOT bool_or(sale_date BETWEEN DATE '2025-04-01' AND DATE '2025-06-29') AS churned

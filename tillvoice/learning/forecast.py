@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.functions.measures import count_sum
+from tillvoice.operators.skew import lookup
 from tillvoice.sources.scratch import materialize
 
 WEEK = 7
 # One product's days are noisy, so its share needs a long memory. The chain's volume can follow its trend closely.
 SHARE_HALF_LIFE_WEEKS = 20
 VOLUME_HALF_LIFE_WEEKS = 6
+# No past day counts for more than this multiple of a busy day, the one at this quantile of the chain's daily units.
+MAX_DAY_FACTOR = 1.25
+BUSY_DAY_QUANTILE = 0.95
 
 
 def forecast_demand(sales: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -21,7 +25,7 @@ def forecast_demand(sales: DataFrame, start: date, days: int = 28) -> DataFrame:
     exponentially weighted mean. Beside it stand the actual units and the naive forecast of repeating the last week.
     """
     offset = F.col("offset")
-    daily = (
+    daily = materialize(
         sales.where(F.col("product").isNotNull() & (F.col("quantity") > 0))
         .where(F.col("sale_date") < start + timedelta(days))
         .groupBy("product", F.date_diff("sale_date", F.lit(start)).alias("offset"))
@@ -30,7 +34,8 @@ def forecast_demand(sales: DataFrame, start: date, days: int = 28) -> DataFrame:
     by_weekday = [count_sum(F.when(F.pmod(offset, WEEK) == day, _faded(SHARE_HALF_LIFE_WEEKS))) for day in range(WEEK)]
     observed = F.collect_list(F.when(offset >= -WEEK, F.struct(offset, "units")))
     products = materialize(
-        daily.groupBy("product")
+        _with_credible_units(daily)
+        .groupBy("product")
         .agg(
             F.min(offset).alias("first_offset"),
             F.array(*by_weekday).alias("by_weekday"),
@@ -50,6 +55,14 @@ def forecast_demand(sales: DataFrame, start: date, days: int = 28) -> DataFrame:
     )
 
 
+def _with_credible_units(daily: DataFrame) -> DataFrame:
+    """Scale down the days whose volume can only come from repeated loads or mistyped quantities."""
+    totals = daily.where(F.col("offset") < 0).groupBy("offset").agg(F.sum("units").alias("day_total"))
+    limit = MAX_DAY_FACTOR * (totals.agg(F.percentile("day_total", BUSY_DAY_QUANTILE)).first()[0] or 0)
+    credible = F.col("units") * F.least(limit / F.col("day_total"), F.lit(1.0))
+    return lookup(daily, totals, ["offset"]).withColumn("credible_units", credible)
+
+
 def _fade(half_life_weeks: float) -> float:
     return 0.5 ** (1 / half_life_weeks)
 
@@ -57,7 +70,7 @@ def _fade(half_life_weeks: float) -> float:
 def _faded(half_life_weeks: float) -> Column:
     """A past day's units, weighted down by its age in whole weeks so that no weekday is favoured."""
     age = F.floor((-F.col("offset") - 1) / WEEK)
-    return F.when(age >= 0, F.col("units") * F.pow(F.lit(_fade(half_life_weeks)), age))
+    return F.when(age >= 0, F.col("credible_units") * F.pow(F.lit(_fade(half_life_weeks)), age))
 
 
 def _units_per_demand(products: DataFrame) -> list[float]:

@@ -21,7 +21,7 @@ DERIVED_COLUMNS = ("sentiment_score", "sentiment_label", "lang", "comment_en", "
 class Enricher:
     """The three tables that enrichment looks things up in, and its settings.
 
-    The different comments are shuffled once, and all three steps keep to that partitioning.
+    The different comments are partitioned by their digest, and all three steps keep to that partitioning.
     """
 
     detector: LanguageDetector

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillvoice.sources.scratch import materialize
 
 SLICE = "slice"
-# A salted lookup splits up to MAX_HOT_KEYS of the commonest keys into parts of ROWS_PER_SALT rows or more.
+# A salted lookup splits up to MAX_HOT_KEYS of the commonest keys into parts of about ROWS_PER_SALT rows.
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
 ROWS_PER_SALT = 1000

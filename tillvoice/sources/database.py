@@ -60,14 +60,15 @@ class Database:
 def configured_database(spark: SparkSession) -> Database:
     """The database at the JDBC URL in the session's ``URL_SETTING``.
 
-    Without the setting it is a new embedded Derby database in the scratch folder. That needs no server, but only this
-    process can open it, so it serves in local mode only.
+    Without the setting it is a new embedded Derby database. That needs no server, but only this process can open it,
+    so it serves in local mode only.
     """
     url = spark.conf.get(URL_SETTING, None)
     if url:
         return Database(spark, url)
-    home = urlparse(scratch_location(spark, "database"))
-    if not runs_locally(spark) or home.scheme not in ("", "file"):
+    if not runs_locally(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
+    home = urlparse(scratch_location(spark, "database"))
+    storage = "directory" if home.scheme in ("", "file") else "memory"
     # Derby keeps text as CLOB, which it cannot compare.
-    return Database(spark, f"jdbc:derby:{home.path};create=true", options={"pushDownPredicate": "false"})
+    return Database(spark, f"jdbc:derby:{storage}:{home.path};create=true", options={"pushDownPredicate": "false"})

@@ -22,7 +22,7 @@ UNNAMEABLE_DATE = "unnameable"
 
 def month_name(day: Column | str) -> Column:
     """A date's month as ``yyyy-MM``, or ``undated``."""
-    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit(UNDATED))
+    return F.coalesce(F.substring(F.to_date(day).cast("string"), 1, 7), F.lit(UNDATED))
 
 
 def dated_between(column: str, first: date, last: date) -> Column:
