@@ -13,6 +13,7 @@ from tillvoice.sources.scratch import cached, materialize
 PASSES = 4
 # A word's source is sought this far to either side of its proportional place, so long sentences cost linear time.
 REACH = 5
+MAX_TOKENS_PER_WORD = 3
 # The preference for a source falls by this factor with each place of distance.
 DISTANCE_DECAY = 0.6
 # How often a token must give an English word for it to be kept: as its first choice, and as a further one.
@@ -43,14 +44,21 @@ def align_words(sentences: DataFrame) -> DataFrame:
 
 
 def _candidates(sentences: DataFrame) -> DataFrame:
-    """For each English word, the tokens that may have given it."""
-    centre = (F.col("spot") + 0.5) * F.size("source") / F.size("target") - 0.5
-    first = F.greatest(F.round(centre).cast("int") - REACH, F.lit(0))
+    """For each English word, the tokens that may have given it.
+
+    Distances are in English words, so that a script with one token per character gets the same reach as others.
+    """
+    stretch = F.size("source") / F.size("target")
+    tokens_per_word = F.least(F.greatest(stretch, F.lit(1)), F.lit(MAX_TOKENS_PER_WORD))
+    centre, reach = (F.col("spot") + 0.5) * stretch - 0.5, (REACH * tokens_per_word).cast("int")
+    first = F.greatest((centre + 0.5).cast("int") - reach, F.lit(0))
+    shift = centre - first - F.col("step")
     return (
         sentences.select("pair", "lang", "source", "target", F.posexplode_outer("target").alias("spot", "english"))
         .where(F.col("english").isNotNull())
-        .select("*", F.posexplode(F.slice("source", first + 1, 2 * REACH + 1)).alias("step", "token"))
-        .select("pair", "spot", *_TOKEN, "english", (centre - first - F.col("step")).alias("shift"))
+        .select("*", F.posexplode(F.slice("source", first + 1, 2 * reach + 1)).alias("step", "token"))
+        .withColumns({"shift": shift, "nearness": F.pow(F.lit(DISTANCE_DECAY), F.abs(shift) / tokens_per_word)})
+        .select("pair", "spot", *_LINK, "shift", "nearness")
     )
 
 
@@ -59,7 +67,7 @@ def _share_out(candidates: DataFrame) -> DataFrame:
 
     The windows hold one word's candidates, and at most one row per English word.
     """
-    claim = F.col("chance") * F.pow(F.lit(DISTANCE_DECAY), F.abs("shift"))
+    claim = F.col("chance") * F.col("nearness")
     shares = candidates.withColumn("share", claim / F.sum(claim).over(Window.partitionBy("pair", "spot")))
     shift = F.round(F.try_divide(F.sum(F.col("share") * F.col("shift")), F.sum("share")), 3)
     credits = shares.groupBy(*_LINK).agg(F.sum("share").alias("credit"), shift.alias("shift"))
