@@ -20,6 +20,14 @@ class Folder:
         """Make the folder and its parents if they are absent."""
         self._files.mkdirs(self._path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make the location a new file. This fails if it exists."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def count_matches(self) -> int:
         """The number of paths that the location matches as a glob."""
         return len(self._matches())
