@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests import plain
 from tests.support import assert_same_rows, pick, read_rows, rows_of, run_sql
 from tillvoice.learning import churn, classifiers, forecast, recommendations, topics
+from tillvoice.learning.language_model import LanguageModel
 from tillvoice.learning.ridge import fit_ridge
 from tillvoice.learning.translator import Translator
 from tillvoice.plans import learning as plans
@@ -28,14 +29,13 @@ def exact_ridge(matrix, targets, penalty):
     return np.linalg.solve(matrix.T @ matrix + penalty * np.eye(matrix.shape[1]), matrix.T @ targets)
 
 
-@pytest.mark.parametrize("max_vector_features", [100, 0], ids=["as a vector", "as a table"])
-def test_ridge_finds_the_exact_minimum(spark, max_vector_features):
+def test_ridge_finds_the_exact_minimum(spark):
     rows = [(["all", "a"], 1.0, 3), (["all", "a", "b"], -0.5, 1), (["all", "c", "unknown"], 0.25, 2), (["all"], 0.1, 1)]
     features = ["all", "a", "b", "c", "unused"]
     examples = spark.createDataFrame(rows, "features array<string>, target double, copies long")
     vocabulary = spark.createDataFrame([(name,) for name in features], "feature string")
 
-    weights = dict(fit_ridge(examples, vocabulary, 2.0, 1e-13, max_vector_features).collect())
+    weights = dict(fit_ridge(examples, vocabulary, 2.0, 1e-13).collect())
 
     repeated = [row for row in rows for _ in range(row[2])]
     best = exact_ridge(design_matrix([row[0] for row in repeated], features), [row[1] for row in repeated], 2.0)
@@ -95,7 +95,7 @@ def test_the_sentiment_classifier_beats_the_commonest_label(spark, sample_folder
     assert predictions.dropna().count() == feedback.count()
     reported = spark.read.parquet(f"{tmp_path}/accuracy").where("sentiment_label is null").first()
     assert reported.accuracy == pytest.approx(accuracy)
-    again = classifiers.SENTIMENT.predict(
+    again = classifiers.predict_sentiment(
         PipelineModel.load(f"{tmp_path}/model"), feedback.select("id", "comment"), "comment"
     )
     assert_same_rows(again.select("id", F.col("predicted").alias("predicted_label")), predictions.drop("role"))
@@ -113,12 +113,23 @@ def test_the_language_classifier_places_held_out_samples(spark, sample_folder):
     }
 
 
-@pytest.mark.parametrize("classifier", [classifiers.SENTIMENT, classifiers.LANGUAGE], ids=["sentiment", "language"])
-def test_a_classifier_copes_with_one_label_or_none(spark, classifier):
+def test_the_classifiers_cope_with_one_label_or_none(spark, tmp_path):
     rows = spark.createDataFrame([(None, "negative"), ("", "negative")], "text string, answer string")
-    for examples, expected in [(rows, "negative"), (rows.where("false"), classifier.fallback)]:
-        predictions = classifier.predict(classifier.fit(examples, "text", "answer"), rows, "text")
-        assert [row.predicted for row in predictions.collect()] == [expected] * 2
+    for examples, sentiment, language in [(rows, "negative", "negative"), (rows.where("false"), "neutral", None)]:
+        labelled = classifiers.predict_sentiment(classifiers.fit_sentiment(examples, "text", "answer"), rows, "text")
+        model = LanguageModel(spark, f"{tmp_path}/{sentiment}").fit(examples, "text", "answer")
+        assert [row.predicted for row in labelled.collect()] == [sentiment] * 2
+        assert [row.predicted for row in model.predict(rows, "text").collect()] == [language] * 2
+
+
+def test_the_rarest_of_300_languages_is_predicted_and_reported(spark, tmp_path):
+    # Made-up languages, each with two Han characters of its own. The last has a single text to learn from.
+    texts = {f"x{number}": chr(0x4E00 + 2 * number) + chr(0x4E01 + 2 * number) for number in range(300)}
+    rows = [(5 * n + k, lang, texts[lang]) for n, lang in enumerate(texts) for k in range(2 if lang == "x299" else 5)]
+    samples = spark.createDataFrame(rows, "sample_id long, lang string, sample_text string")
+    predictions = classifiers.classify_language(samples, str(tmp_path))
+    assert predictions.where("predicted_lang = tagged_lang").count() == len(rows)
+    assert spark.read.parquet(f"{tmp_path}/accuracy").where("accuracy = 1").count() == 301
 
 
 def test_segments_are_tight_and_settled(spark, sample_folder):
@@ -167,10 +178,12 @@ def test_a_steady_weekly_pattern_is_forecast_exactly(spark):
     assert [row.forecast_units for row in days] == pytest.approx([row.actual_units for row in days])
 
 
-def test_a_day_loaded_a_thousand_times_hardly_moves_the_forecast(spark):
+def test_a_day_loaded_a_thousand_times_counts_in_full_unless_a_limit_is_asked_for(spark):
     rows = [("Soup", date(2025, 1, 6) + timedelta(day), 10) for day in [*range(70), *[60] * 1000]]
     sales = spark.createDataFrame(rows, "product string, sale_date date, quantity int")
     days = forecast.forecast_demand(sales, date(2025, 3, 17), days=7).collect()
+    assert sum(row.forecast_units for row in days) > 1000
+    days = forecast.forecast_demand(sales, date(2025, 3, 17), days=7, max_day_factor=1.25).collect()
     assert [row.forecast_units for row in days] == pytest.approx([10] * 7, rel=0.05)
 
 
@@ -268,7 +281,8 @@ def test_every_untranslated_comment_gets_english(spark, sample_folder):
 def test_the_translator_reproduces_later_answers(spark, sample_folder):
     quality = plans.machine_translation_quality(spark, sample_folder).collect()
     assert len(quality) == 9
-    assert all(row.word_f1 >= 0.8 for row in quality)
+    assert all(row.word_f1 >= 0.8 and row.pair_f1 >= 0.6 and row.exact_share > 0 for row in quality)
+    assert fmean(row.pair_f1 for row in quality) >= 0.85
 
 
 def test_the_translator_recalls_sentences_and_reorders_new_ones(spark):
@@ -288,4 +302,31 @@ def test_the_translator_recalls_sentences_and_reorders_new_ones(spark):
     texts = spark.createDataFrame(
         [(1, "xx", "PANO bona esta!! Supa mala esta。 Zorba 7")], "id long, lang string, source_text string"
     )
-    assert translator.translate(texts, "id").first()[3:] == ("Bread is good!! Soup is bad. Zorba 7", 3 / 8, 6 / 8)
+    assert translator.translate(texts, "id").first()[3:] == ("BREAD is good!! Soup is bad. Zorba 7", 3 / 8, 6 / 8)
+
+
+def test_capitals_numbers_and_emoji_follow_the_comment_and_not_earlier_authors(spark):
+    # Made up for the test.
+    answers = [
+        ("fr", "LE DESSERT EST ORDINAIRE.", "THE DESSERT IS ORDINARY."),
+        ("fr", "L'emballage est AGRÉABLE.", "The packaging is PLEASANT."),
+        ("fr", "Le dessert est agréable.", "The dessert is pleasant."),
+        ("fr", "L'emballage est ordinaire.", "The packaging is ordinary."),
+        ("es", "Esperamos 12 minutos.", "We waited 12 minutes."),
+        ("de", "Gut, danke.", "Good. Thanks."),
+    ]
+    expected = {
+        ("fr", "Le dessert est ordinaire."): "The dessert is ordinary.",
+        ("fr", "l'emballage est agréable."): "the packaging is pleasant.",
+        ("fr", "👍 Le dessert est AGRÉABLE !! ❤️"): "👍 The dessert is PLEASANT !! ❤️",
+        ("fr", "L'EMBALLAGE EST ORDINAIRE 😐 Dessert agréable"): "THE PACKAGING IS ORDINARY 😐 Dessert pleasant",
+        ("es", "¡Esperamos 47 minutos!"): "We waited 47 minutes!",
+        ("de", "Danke"): "Thanks",
+    }
+    translator = Translator.learn(spark.createDataFrame(answers, "lang string, source_text string, translated string"))
+    rows = [(number, *comment) for number, comment in enumerate(expected)]
+    texts = spark.createDataFrame(rows, "id long, lang string, source_text string")
+    assert {row[1:3]: row.comment_en for row in translator.translate(texts, "id").collect()} == expected
+
+    scrambled = texts.where("lang = 'es'").selectExpr("*", "id AS answer_id", "'Minutes 47 waited we' AS translated")
+    assert translator.evaluate(scrambled).first()[2:] == (1.0, 0.0, 0.0)

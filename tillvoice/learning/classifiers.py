@@ -1,85 +1,48 @@
-"""Classifiers for the sentiment and the language of a text, trained with MLlib and kept for reuse."""
+"""Classifiers for the sentiment and the language of a text, kept for reuse and measured on held-out rows."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.functions.language import tagged_language
 from tillvoice.functions.sentiment import LABELS
 from tillvoice.functions.text import neighbour_pairs, tokens
+from tillvoice.learning.language_model import LanguageModel
 from tillvoice.operators.texts import TEXT_ID, once_per_text
 from tillvoice.sources.scratch import cached, materialize
 
 log = logging.getLogger(__name__)
 
-# A model is broadcast, so it has at most this many weights (32 MB), shared among the commonest labels.
-MAX_WEIGHTS = 1 << 22
-MAX_LABELS = 256
 HOLD_OUT_EVERY = 5
 
 
-@dataclass(frozen=True)
-class TextClassifier:
-    """A way to turn tokens into terms, a learner, and the answer to give when there was nothing to learn from."""
-
-    terms: Callable[[Column], Column]
-    learner: Callable[..., Estimator]
-    fallback: str | None = None
-
-    def fit(self, rows: DataFrame, text: str, label: str) -> PipelineModel | None:
-        """Learn the column ``label`` from the column ``text``; None without rows."""
-        with cached(rows.groupBy(text, label).agg(F.count("*").alias("copies"))) as examples:
-            commonest = dict(examples.groupBy(label).count().orderBy(F.desc("count"), label).take(MAX_LABELS))
-            if not commonest:
-                return None
-            labels = list(commonest)
-            buckets = min(max(sum(commonest.values()), MAX_WEIGHTS // MAX_LABELS), MAX_WEIGHTS // len(labels))
-            hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True)
-            index = (F.array_position(F.lit(labels), F.col(label)) - 1).cast("double").alias("label")
-            known = self._with_terms(examples.where(F.col(label).isin(labels)), text)
-            with cached(hashing.transform(known).select("features", index, "copies")) as vectors:
-                model = self.learner(weightCol="copies").fit(vectors)
-        naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-        return PipelineModel([hashing, model, naming])
-
-    def predict(self, model: PipelineModel | None, rows: DataFrame, text: str) -> DataFrame:
-        """Add ``predicted``, which depends on the text alone. A kept model is opened by ``PipelineModel.load``."""
-        if model is None:
-            return rows.withColumn("predicted", F.lit(self.fallback).cast("string"))
-
-        def classify(texts: DataFrame) -> DataFrame:
-            return model.transform(self._with_terms(texts, "source_text")).select(TEXT_ID, "predicted")
-
-        return once_per_text(rows, classify, text)
-
-    def _with_terms(self, rows: DataFrame, text: str) -> DataFrame:
-        # The leading mark gives even an empty text one term.
-        marked = F.concat(F.array(F.lit("^")), tokens(F.coalesce(text, F.lit(""))))
-        return rows.withColumn("tokens", marked).withColumn("terms", self.terms(F.col("tokens")))
-
-
-def _words_and_pairs(words: Column) -> Column:
-    """Pairs catch "not good", and pairs that skip a word catch "not very good"."""
-    skipping = F.transform(F.slice(words, 3, F.size(words)), lambda word, place: F.concat_ws(" ", words[place], word))
-    return F.concat(words, neighbour_pairs(words), skipping)
+def fit_sentiment(rows: DataFrame, text: str, label: str, num_features: int = 1 << 16) -> PipelineModel | None:
+    """Learn one of the three ``LABELS`` from a text whose terms are hashed to ``num_features``; None without rows."""
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=num_features, binary=True)
+    examples = _with_terms(rows.groupBy(text, label).agg(F.count("*").alias("copies")), text)
+    index = (F.array_position(F.lit(list(LABELS)), F.col(label)) - 1).cast("double").alias("label")
+    with cached(hashing.transform(examples).select("features", index, "copies")) as vectors:
+        if vectors.isEmpty():
+            return None
+        model = LogisticRegression(regParam=0.1, maxIter=12, weightCol="copies").fit(vectors)
+    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(LABELS))
+    return PipelineModel([hashing, model, naming])
 
 
-def _words_and_trigrams(words: Column) -> Column:
-    """Letter trigrams place words that training never saw."""
-    spaced = F.concat(F.array_join(words, " "), F.lit(" "))
-    return F.concat(words, F.regexp_extract_all(spaced, F.lit(r"(?=(.\S.))."), 1))
+def predict_sentiment(model: PipelineModel | None, rows: DataFrame, text: str) -> DataFrame:
+    """Add ``predicted``, which depends on the text alone. A kept model is opened by ``PipelineModel.load``."""
+    if model is None:
+        return rows.withColumn("predicted", F.lit("neutral"))
 
+    def classify(texts: DataFrame) -> DataFrame:
+        return model.transform(_with_terms(texts, "source_text")).select(TEXT_ID, "predicted")
 
-SENTIMENT = TextClassifier(_words_and_pairs, partial(LogisticRegression, regParam=0.1, maxIter=12), "neutral")
-LANGUAGE = TextClassifier(_words_and_trigrams, partial(NaiveBayes, smoothing=0.1))
+    return once_per_text(rows, classify, text)
 
 
 def classify_sentiment(feedback: DataFrame, test_from: date, location: str) -> DataFrame:
@@ -88,7 +51,10 @@ def classify_sentiment(feedback: DataFrame, test_from: date, location: str) -> D
     day = F.col("feedback_date")
     role = F.when(labelled & (day < test_from), "train").when(labelled & (day >= test_from), "test").otherwise("apply")
     rows = feedback.select("id", role.alias("role"), "comment", "sentiment_label")
-    predictions = _train_and_test(SENTIMENT, rows, "comment", "sentiment_label", location)
+    model = fit_sentiment(rows.where("role = 'train'"), "comment", "sentiment_label")
+    if model is not None:
+        model.save(f"{location}/model")
+    predictions = _tested(predict_sentiment(model, rows, "comment").drop("comment"), "sentiment_label", location)
     return predictions.select("id", "role", F.col("predicted").alias("predicted_label"))
 
 
@@ -97,20 +63,27 @@ def classify_language(samples: DataFrame, location: str) -> DataFrame:
     tag = tagged_language(F.col("lang"))
     role = F.when(tag.isNull(), "apply").when(F.col("sample_id") % HOLD_OUT_EVERY == 0, "test").otherwise("train")
     rows = samples.select("sample_id", role.alias("role"), tag.alias("tagged_lang"), "sample_text")
-    predictions = _train_and_test(LANGUAGE, rows, "sample_text", "tagged_lang", location)
+    model = LanguageModel(samples.sparkSession, f"{location}/model")
+    model.fit(rows.where("role = 'train'"), "sample_text", "tagged_lang")
+    predictions = _tested(model.predict(rows, "sample_text").drop("sample_text"), "tagged_lang", location)
     return predictions.withColumnRenamed("predicted", "predicted_lang")
 
 
-def _train_and_test(classifier: TextClassifier, rows: DataFrame, text: str, label: str, location: str) -> DataFrame:
-    """Keep the ``model`` and its test ``accuracy`` per label under a new location, and return all predictions."""
-    model = classifier.fit(rows.where(F.col("role") == "train"), text, label)
-    if model is not None:
-        model.save(f"{location}/model")
-    predictions = materialize(classifier.predict(model, rows, text).drop(text))
+def _with_terms(rows: DataFrame, text: str) -> DataFrame:
+    """Words and their pairs. Pairs catch "not good", and pairs that skip a word catch "not very good"."""
+    words = F.col("tokens")
+    skipping = F.transform(F.slice(words, 3, F.size(words)), lambda word, place: F.concat_ws(" ", words[place], word))
+    # The leading mark gives even an empty text one term.
+    marked = F.concat(F.array(F.lit("^")), tokens(F.coalesce(text, F.lit(""))))
+    return rows.withColumn("tokens", marked).withColumn("terms", F.concat(words, neighbour_pairs(words), skipping))
+
 
+def _tested(predictions: DataFrame, label: str, location: str) -> DataFrame:
+    """Keep and log the test ``accuracy`` of every label, and return the predictions as stored."""
+    predictions = materialize(predictions)
     tested = predictions.where(F.col("role") == "test").rollup(label)
     accuracy = F.avg(F.col("predicted").eqNullSafe(F.col(label)).cast("double"))
     tested.agg(F.count("*").alias("test_rows"), accuracy.alias("accuracy")).write.parquet(f"{location}/accuracy")
-    for name, count, share in rows.sparkSession.read.parquet(f"{location}/accuracy").take(MAX_LABELS + 1):
+    for name, count, share in predictions.sparkSession.read.parquet(f"{location}/accuracy").toLocalIterator():
         log.info("accuracy on %d test rows of %s: %.3f", count, name or "all labels", share)
     return predictions

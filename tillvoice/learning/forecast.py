@@ -13,16 +13,18 @@ WEEK = 7
 # One product's days are noisy, so its share needs a long memory. The chain's volume can follow its trend closely.
 SHARE_HALF_LIFE_WEEKS = 20
 VOLUME_HALF_LIFE_WEEKS = 6
-# No past day counts for more than this multiple of a busy day, the one at this quantile of the chain's daily units.
-MAX_DAY_FACTOR = 1.25
+# A busy day is the one at this quantile of the chain's daily units.
 BUSY_DAY_QUANTILE = 0.95
 
 
-def forecast_demand(sales: DataFrame, start: date, days: int = 28) -> DataFrame:
+def forecast_demand(sales: DataFrame, start: date, days: int = 28, max_day_factor: float | None = None) -> DataFrame:
     """Forecast each product's units on ``days`` days from ``start``, from earlier sales only.
 
     The forecast is the chain's weekly volume, times the weekday's share of it, times the product's share, each an
     exponentially weighted mean. Beside it stand the actual units and the naive forecast of repeating the last week.
+
+    Every sale counts in full. For tables with days that were loaded many times, ``max_day_factor`` lets no past day
+    count for more than that multiple of a busy one.
     """
     offset = F.col("offset")
     daily = materialize(
@@ -34,7 +36,7 @@ def forecast_demand(sales: DataFrame, start: date, days: int = 28) -> DataFrame:
     by_weekday = [count_sum(F.when(F.pmod(offset, WEEK) == day, _faded(SHARE_HALF_LIFE_WEEKS))) for day in range(WEEK)]
     observed = F.collect_list(F.when(offset >= -WEEK, F.struct(offset, "units")))
     products = materialize(
-        _with_credible_units(daily)
+        _with_credible_units(daily, max_day_factor)
         .groupBy("product")
         .agg(
             F.min(offset).alias("first_offset"),
@@ -55,10 +57,11 @@ def forecast_demand(sales: DataFrame, start: date, days: int = 28) -> DataFrame:
     )
 
 
-def _with_credible_units(daily: DataFrame) -> DataFrame:
-    """Scale down the days whose volume can only come from repeated loads or mistyped quantities."""
+def _with_credible_units(daily: DataFrame, max_day_factor: float | None) -> DataFrame:
+    if max_day_factor is None:
+        return daily.withColumn("credible_units", F.col("units"))
     totals = daily.where(F.col("offset") < 0).groupBy("offset").agg(F.sum("units").alias("day_total"))
-    limit = MAX_DAY_FACTOR * (totals.agg(F.percentile("day_total", BUSY_DAY_QUANTILE)).first()[0] or 0)
+    limit = max_day_factor * (totals.agg(F.percentile("day_total", BUSY_DAY_QUANTILE)).first()[0] or 0)
     credible = F.col("units") * F.least(limit / F.col("day_total"), F.lit(1.0))
     return lookup(daily, totals, ["offset"]).withColumn("credible_units", credible)
 

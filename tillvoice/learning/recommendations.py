@@ -6,7 +6,7 @@ first ranks they have not bought, so the work grows with purchases, not with cus
 
 from datetime import date
 
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,23 +15,18 @@ from tillvoice.operators.skew import lookup
 from tillvoice.schemas import GUEST
 from tillvoice.sources.scratch import materialize
 
-TASTE_DIMENSIONS = 4096
-MIN_SEGMENT_SIZE = 30
 # A segment's counts are blended with this many average customers, which orders the products it never bought.
 PRIOR_CUSTOMERS = 10
 
 
-def recommend_products(sales: DataFrame, as_of: date, count: int = 10, max_segments: int = 28) -> DataFrame:
+def recommend_products(sales: DataFrame, as_of: date, count: int = 10, segments: int = 28) -> DataFrame:
     """For each customer with sales before ``as_of``, the ``count`` best products they have not bought by then."""
     tastes = materialize(_tastes(sales, as_of))
     customer_count = tastes.count()
-    segment_count = max(1, min(max_segments, customer_count // MIN_SEGMENT_SIZE))
-    counted = HashingTF(inputCol="taste", outputCol="counts", numFeatures=TASTE_DIMENSIONS).transform(tastes)
-    points = Normalizer(inputCol="counts", outputCol="features").transform(counted)
-    members = assign_segments(points, "username", segment_count, max_passes=12, tolerance=0.01)
+    members = _segmented(tastes, segments) if customer_count else tastes.withColumn("segment", F.lit(0))
     bought = materialize(members.select("username", "segment", F.explode(F.array_distinct("taste")).alias("product")))
 
-    rankings = materialize(_rankings(bought, segment_count, customer_count))
+    rankings = materialize(_rankings(bought, segments, customer_count))
     owned = lookup(bought, rankings, ["segment", "product"]).groupBy("username", "segment")
     free_ranks = F.array_except(F.sequence(F.lit(1), F.size("ranks") + count), "ranks")
     picks = owned.agg(F.collect_list("rank").alias("ranks")).select(
@@ -41,6 +36,14 @@ def recommend_products(sales: DataFrame, as_of: date, count: int = 10, max_segme
     return named.select("username", (F.col("index") + 1).alias("place"), "product")
 
 
+def _segmented(tastes: DataFrame, segments: int) -> DataFrame:
+    """Cluster the customers in a space that has one dimension for each product of the menu, in name order."""
+    products = sorted(row[0] for row in tastes.select(F.explode("taste")).distinct().collect())
+    menu = CountVectorizerModel.from_vocabulary(products, inputCol="taste", outputCol="counts")
+    points = Normalizer(inputCol="counts", outputCol="features").transform(menu.transform(tastes))
+    return assign_segments(points, "username", segments, max_passes=12, tolerance=0.01)
+
+
 def _tastes(sales: DataFrame, as_of: date) -> DataFrame:
     """Each customer's products, at most the whole menu, repeated once more for each doubling of their purchases."""
     history = sales.where((F.col("sale_date") < as_of) & (F.col("username") != GUEST) & F.col("product").isNotNull())

@@ -1,71 +1,25 @@
 """Ridge regression on sets of named features, such as the words of a comment."""
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.operators.shaping import union_all
 from tillvoice.operators.skew import lookup
-from tillvoice.schemas import DOUBLE, STRING, record
-from tillvoice.sources.scratch import literal_rows, materialize
+from tillvoice.sources.scratch import materialize
 
-WEIGHTS = record(feature=STRING, weight=DOUBLE)
-# MLlib broadcasts the weights as one vector. Beyond this many features they stay a table.
-MAX_VECTOR_FEATURES = 1_000_000
 MAX_PASSES = 1000
 
 
-def fit_ridge(
-    examples: DataFrame,
-    vocabulary: DataFrame,
-    penalty: float,
-    tolerance: float,
-    max_vector_features: int = MAX_VECTOR_FEATURES,
-) -> DataFrame:
+def fit_ridge(examples: DataFrame, vocabulary: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     """A ``weight`` for each different ``feature`` of ``vocabulary``.
 
     An example has an array of different ``features``, a ``target`` and a number of ``copies``. Its fitted value is the
     sum of its known features' weights. The weights minimise the squared errors plus ``penalty`` times their own
     squares; the search stops when a pass improves that by a smaller share than ``tolerance``.
-    """
-    vocabulary = vocabulary.select("feature")
-    size = vocabulary.count()
-    if size == 0:
-        return vocabulary.withColumn("weight", F.lit(0.0))
-    if size <= max_vector_features:
-        return _fit_as_vector(examples, vocabulary, size, penalty, tolerance)
-    return _fit_as_table(examples, vocabulary, penalty, tolerance)
-
-
-def _fit_as_vector(
-    examples: DataFrame, vocabulary: DataFrame, size: int, penalty: float, tolerance: float
-) -> DataFrame:
-    """L-BFGS in MLlib.
 
-    MLlib rescales its own penalty by the spread of the targets, and ignores a feature that all examples have. So the
-    penalty is stated as one extra example per feature, and an empty example keeps any feature from being constant.
+    The search is by conjugate gradients with a diagonal preconditioner. Every vector is a column keyed by feature, so
+    no weight is ever collected.
     """
-    spark = examples.sparkSession
-    singles = vocabulary.select(F.array("feature").alias("features"))
-    nothing = spark.range(1, numPartitions=1).select(F.array().cast("array<string>").alias("features"))
-    pulls_to_zero = union_all([singles, nothing]).withColumns({"target": F.lit(0.0), "copies": F.lit(penalty)})
-    encoder = CountVectorizer(inputCol="features", outputCol="vector", vocabSize=size).fit(singles)
-    regression = LinearRegression(
-        featuresCol="vector",
-        labelCol="target",
-        weightCol="copies",
-        fitIntercept=False,
-        solver="l-bfgs",
-        maxIter=MAX_PASSES,
-        tol=tolerance,
-    )
-    model = regression.fit(encoder.transform(union_all([examples, pulls_to_zero])))
-    return literal_rows(spark, list(zip(encoder.vocabulary, model.coefficients.toArray().tolist())), WEIGHTS)
-
-
-def _fit_as_table(examples: DataFrame, vocabulary: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    """Conjugate gradients with a diagonal preconditioner, in which every vector is a column keyed by feature."""
+    vocabulary = vocabulary.select("feature")
     numbered = materialize(examples.withColumn("example", F.monotonically_increasing_id()))
     exploded = numbered.select("example", "target", "copies", F.explode("features").alias("feature"))
     entries = materialize(lookup(exploded, vocabulary, ["feature"], "inner"))
@@ -79,17 +33,20 @@ def _fit_as_table(examples: DataFrame, vocabulary: DataFrame, penalty: float, to
         .fillna(0)
         .withColumns({"weight": F.lit(0.0), "direction": scaled_residual})
     )
-    loss = _total(numbered, F.col("copies") * F.col("target") ** 2)
-    remaining = _total(state, residual * scaled_residual)
+    (loss,) = _totals(numbered, F.col("copies") * F.col("target") ** 2)
+    (remaining,) = _totals(state, residual * scaled_residual)
 
     for _ in range(MAX_PASSES):
         if remaining <= tolerance * loss:
-            return state.select(*WEIGHTS.names)
+            return state.select("feature", "weight")
         state = materialize(_with_curvature(state, entries, penalty))
-        step = remaining / _total(state, direction * curvature)
-        loss -= step * remaining
+        # One scan gives the step and, by expanding the square, what will remain after it.
+        scaled_curvature = curvature / (F.col("diagonal") + penalty)
+        products = (residual * scaled_residual, curvature * scaled_residual, curvature * scaled_curvature)
+        before, mixed, squared, bend = _totals(state, *products, direction * curvature)
+        step = before / bend
+        loss, remaining = loss - step * before, before - 2 * step * mixed + step**2 * squared
         state = state.withColumns({"weight": weight + step * direction, "residual": residual - step * curvature})
-        before, remaining = remaining, _total(state, residual * scaled_residual)
         state = state.withColumn("direction", scaled_residual + remaining / before * direction)
     raise RuntimeError(f"the regression did not settle in {MAX_PASSES} passes")
 
@@ -103,5 +60,5 @@ def _with_curvature(state: DataFrame, entries: DataFrame, penalty: float) -> Dat
     return state.join(returned, "feature", "left").withColumn("curvature", curvature).drop("returned")
 
 
-def _total(rows: DataFrame, value: Column) -> float:
-    return rows.agg(F.sum(value)).first()[0] or 0.0
+def _totals(rows: DataFrame, *values: Column) -> list[float]:
+    return [total or 0.0 for total in rows.agg(*map(F.sum, values)).first()]

@@ -1,13 +1,14 @@
 """What comments are about, by mining the things that people pass judgement on (after Hu and Liu, KDD 2004)."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.functions import measures
 from tillvoice.functions.language import ENGLISH
 from tillvoice.functions.text import tokens
 from tillvoice.operators.enrichment import Enricher
-from tillvoice.operators.shaping import union_all, with_pinned
+from tillvoice.operators.shaping import union_all
+from tillvoice.operators.skew import lookup
 from tillvoice.operators.texts import TEXT_ID, once_per_text
 from tillvoice.sources.scratch import materialize
 
@@ -20,29 +21,31 @@ _SUBJECT = (
 # A foreign word stands for a topic if nearly all of at least a few translated texts with it have that topic.
 MIN_CUE_TEXTS = 4
 MIN_CUE_PRECISION = 0.9
+MIN_SUPPORT = 4
 
 
-def topic_sentiment(feedback: DataFrame, enricher: Enricher) -> DataFrame:
+def topic_sentiment(feedback: DataFrame, enricher: Enricher, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Volume, mean stored score and label mix by topic and campaign. A comment counts under each of its topics."""
     opinions = feedback.select("id", "campaign_id", "comment", "sentiment_score", "sentiment_label")
-    placed = once_per_text(opinions, lambda texts: find_topics(enricher.to_english(texts)))
+    placed = once_per_text(opinions, lambda texts: find_topics(enricher.to_english(texts), min_support))
     mentions = placed.withColumn("topic", F.explode_outer("topics")).fillna(NO_TOPIC, "topic")
     return mentions.groupBy("topic", "campaign_id").agg(
         F.count("*").alias("feedback_count"), F.avg("sentiment_score").alias("mean_score"), *measures.label_counts()
     )
 
 
-def find_topics(english: DataFrame, min_share: float = 0.005) -> DataFrame:
+def find_topics(english: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
     """The ``topics`` of each text of ``Enricher.to_english``, by its id.
 
-    A topic is a word that makes up at least ``min_share`` of the grammatical subjects in the English texts, where a
-    pasted text counts once. Texts without a translation are placed through the foreign words that go with a topic in
-    translated ones.
+    A topic is any word that is the grammatical subject in at least ``min_support`` different English texts. Texts
+    without a translation are placed through the foreign words that go with a topic in translated ones.
     """
     texts = materialize(english)
     readable, untranslated = texts.where("translated_ok"), texts.where("not translated_ok")
-    topics = F.lit(_frequent_subjects(readable, min_share)).cast("array<string>")
-    named = with_pinned(readable, {"topics": F.array_intersect(tokens("comment_en"), topics)})
+    topics = materialize(_subjects(readable).where(F.col("count") >= min_support).withColumn("token", F.col("topic")))
+    words = readable.select(TEXT_ID, F.explode_outer(F.array_distinct(tokens("comment_en"))).alias("token"))
+    mentions = lookup(words, topics, ["token"]).groupBy(TEXT_ID).agg(F.collect_set("topic").alias("topics"))
+    named = materialize(readable.join(mentions, TEXT_ID))
 
     cues = materialize(_foreign_cues(named.where(F.col("lang") != ENGLISH)))
     cued = _foreign_words(untranslated).join(cues, ["lang", "token"], "left")
@@ -50,12 +53,9 @@ def find_topics(english: DataFrame, min_share: float = 0.005) -> DataFrame:
     return union_all([named.select(TEXT_ID, "topics"), guessed])
 
 
-def _frequent_subjects(texts: DataFrame, min_share: float) -> list[str]:
-    """There can be at most ``1 / min_share`` of them."""
-    subjects = F.regexp_extract_all(F.lower("comment_en"), F.lit(_SUBJECT), 1)
-    counts = texts.select(F.explode(subjects).alias("topic")).groupBy("topic").count()
-    frequent = counts.where(F.col("count") >= min_share * counts.agg(F.sum("count")).scalar())
-    return [row.topic for row in frequent.collect()]
+def _subjects(texts: DataFrame) -> DataFrame:
+    subjects = F.array_distinct(F.regexp_extract_all(F.lower("comment_en"), F.lit(_SUBJECT), 1))
+    return texts.select(F.explode(subjects).alias("topic")).groupBy("topic").count()
 
 
 def _foreign_words(texts: DataFrame) -> DataFrame:
@@ -64,9 +64,8 @@ def _foreign_words(texts: DataFrame) -> DataFrame:
 
 def _foreign_cues(translated: DataFrame) -> DataFrame:
     cue = ["lang", "token", "topic"]
-    # The null topic counts all texts with the word. A window holds one row per topic.
-    with_any = F.explode(F.array_append("topics", F.lit(None).cast("string")))
-    counts = _foreign_words(translated).withColumn("topic", with_any).groupBy(*cue).count()
-    shares = counts.withColumn("texts", F.max("count").over(Window.partitionBy("lang", "token")))
+    words = _foreign_words(translated)
+    counts = words.withColumn("topic", F.explode("topics")).groupBy(*cue).count()
+    shares = lookup(counts, words.groupBy("lang", "token").agg(F.count("*").alias("texts")), ["lang", "token"])
     reliable = (F.col("count") >= MIN_CUE_TEXTS) & (F.col("count") >= MIN_CUE_PRECISION * F.col("texts"))
-    return shares.where(F.col("topic").isNotNull() & reliable).select(*cue)
+    return shares.where(reliable).select(*cue)

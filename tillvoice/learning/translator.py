@@ -3,6 +3,9 @@
 Comments are new, but their sentences mostly are not. A known sentence gets its commonest earlier translation. Any
 other is put into English word by word: each word becomes the words it usually gives, moved as far as they usually move,
 which brings a negation in front of its adjective. Unknown words, such as names, stay.
+
+All that is learned is in lower case and without numbers. Capitals, numbers, end marks and emoji, which the scorer
+reads too, come from the comment itself.
 """
 
 from dataclasses import dataclass
@@ -11,16 +14,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.functions.language import ENGLISH, answer_quality
-from tillvoice.functions.text import TOKEN, strip
+from tillvoice.functions.text import TOKEN, neighbour_pairs, strip
 from tillvoice.learning.word_alignment import align_words
 from tillvoice.operators.enrichment import Enricher
-from tillvoice.operators.shaping import last_per_key, union_all, with_pinned
+from tillvoice.operators.shaping import last_per_key, with_pinned
 from tillvoice.operators.skew import lookup
 from tillvoice.operators.texts import TEXT_ID, once_per_text
 from tillvoice.sources.scratch import materialize
 
-# Sentence ends, and the English marks that stand for them.
-_ENDS, _ENGLISH_ENDS = ".!?。！？।؟", ".!?.!?.?"
+# Sentence ends, and the English marks that stand for them. English has no opening marks.
+_ENDS, _ENGLISH_ENDS, _OPENINGS = ".!?。！？।؟", ".!?.!?.?", "¡¿"
+_LETTER = r"\p{L}\p{M}\d"
+# A sentence runs up to an end mark or emoji. What follows it before the next letter, or precedes the first, is its own.
+_SENTENCE = rf"(?:\A[^\p{{L}}\d]++)?[\p{{L}}\d](?:[^{_ENDS}\p{{So}}]++|(?<=\d)\.(?=\d))*+[^\p{{L}}\d]*+"
+_BODY = rf"(?s)[\p{{L}}\d](?:.*[\p{{L}}\d])?\p{{M}}*+"
+_ENGLISH_WORD = rf"[{_LETTER}]++(?:['’][{_LETTER}]++)*+"
+# A learned sentence has a mark for each number in its source, and the mark and the number's place in its English.
+_NUMBER = "#"
 
 
 @dataclass(frozen=True)
@@ -32,70 +42,73 @@ class Translator:
 
     @classmethod
     def learn(cls, memory: DataFrame) -> "Translator":
-        """Learn from the usable answers that have as many sentences as their source."""
+        """Learn from all usable answers: sentence by sentence, or whole where the numbers of sentences differ."""
         pairs = materialize(_sentence_pairs(usable_answers(memory)))
         sentences = last_per_key(pairs.drop("pair"), ["lang", "wording"], ["copies", "english"]).drop("copies")
-        split = pairs.withColumns({"source": F.split("wording", " "), "target": _tokens(F.lower("english"))})
-        return cls(materialize(sentences), materialize(align_words(split)))
+        source = F.array_remove(F.split("wording", " "), _NUMBER)
+        target = F.regexp_extract_all(F.regexp_replace("english", rf"{_NUMBER}\d++", ""), F.lit(_ENGLISH_WORD), 0)
+        words = align_words(pairs.withColumns({"source": source, "target": target}))
+        return cls(materialize(sentences), materialize(words))
 
     def translate(self, texts: DataFrame, key: str) -> DataFrame:
         """Add ``comment_en`` to rows of a unique key, ``lang`` and ``source_text``.
 
         ``sentence_coverage`` and ``word_coverage`` are the shares of its tokens in known sentences, and known at all.
         """
-        placed = (
-            texts.select(key, "lang", F.posexplode(_sentences(F.col("source_text"))).alias("number", "sentence"))
-            .withColumn("tokens", _tokens(F.col("sentence")))
-            .withColumn("wording", F.lower(F.array_join("tokens", " ")))
-            .withColumn("end", F.translate(F.regexp_extract("sentence", f"[{_ENDS}]+", 0), _ENDS, _ENGLISH_ENDS))
-        )
-        looked_up = lookup(placed, self.sentences, ["lang", "wording"]).withColumn("size", F.size("tokens"))
-        recalled = looked_up.dropna(subset="english").withColumns({"recalled": F.col("size"), "known": F.col("size")})
-        glossed = self._gloss(looked_up.where(F.col("english").isNull()).drop("english"), key)
-
-        written = F.concat(F.upper(F.left("english", F.lit(1))), F.substr("english", F.lit(2)), "end")
-        in_order = F.sort_array(F.collect_list(F.struct("number", written.alias("text"))))
-        parts = union_all([recalled, glossed]).groupBy(key)
-        translations = parts.agg(
+        placed = texts.select(key, "lang", F.posexplode(_sentences(F.col("source_text"))).alias("number", "sentence"))
+        split = materialize(placed.withColumns({"tokens": _tokens(F.col("sentence")), "wording": _wording("sentence")}))
+        both = lookup(split, self.sentences, ["lang", "wording"]).join(self._gloss(split, key), [key, "number"])
+
+        size, is_recalled = F.size("tokens"), F.col("english").isNotNull()
+        known = F.when(is_recalled, size).otherwise(F.col("known"))
+        in_order = F.sort_array(F.collect_list(F.struct("number", _as_written().alias("text"))))
+        translations = both.groupBy(key).agg(
             F.array_join(in_order["text"], " ").alias("comment_en"),
-            F.zeroifnull(F.try_divide(F.sum("recalled"), F.sum("size"))).alias("sentence_coverage"),
-            F.zeroifnull(F.try_divide(F.sum("known"), F.sum("size"))).alias("word_coverage"),
+            F.zeroifnull(F.try_divide(F.sum(F.when(is_recalled, size)), F.sum(size))).alias("sentence_coverage"),
+            F.zeroifnull(F.try_divide(F.sum(known), F.sum(size))).alias("word_coverage"),
         )
         return texts.join(translations, key, "left")
 
     def evaluate(self, memory: DataFrame) -> DataFrame:
         """Per language, how close the translator comes to answers it has not learned from.
 
-        ``word_f1`` is the mean overlap of the two texts' sets of words, ``exact_share`` how often all words agree.
+        ``word_f1`` is the mean overlap of the two texts' sets of words. ``pair_f1`` is that of their pairs of
+        neighbouring words, which dropped, doubled and misplaced words all lower. ``exact_share`` is how often all
+        words agree in order.
         """
         attempts = self.translate(usable_answers(memory), "answer_id")
         ours, theirs = _tokens(F.lower(F.coalesce("comment_en", F.lit("")))), _tokens(F.lower("translated"))
-        sizes = F.size(F.array_distinct(ours)) + F.size(F.array_distinct(theirs))
-        return attempts.groupBy("lang").agg(
+        edge = F.array(F.lit(""))
+        pairs = [neighbour_pairs(F.concat(edge, name, edge)) for name in ("ours", "theirs")]
+        return with_pinned(attempts, {"ours": ours, "theirs": theirs}).groupBy("lang").agg(
             F.count("*").alias("texts"),
-            F.avg(F.try_divide(2 * F.size(F.array_intersect(ours, theirs)), sizes)).alias("word_f1"),
-            F.avg((ours == theirs).cast("double")).alias("exact_share"),
+            F.avg(_overlap(F.col("ours"), F.col("theirs"))).alias("word_f1"),
+            F.avg(_overlap(*pairs)).alias("pair_f1"),
+            F.avg((F.col("ours") == F.col("theirs")).cast("double")).alias("exact_share"),
         )
 
     def _gloss(self, sentences: DataFrame, key: str) -> DataFrame:
-        split = sentences.select(key, "lang", "number", "end", F.posexplode_outer("tokens").alias("place", "written"))
-        token = F.col("token")
+        """Each sentence ``glossed`` word by word, its ``known`` tokens, and the English of those ``shouted`` in it."""
+        split = sentences.select(key, "lang", "number", F.posexplode_outer("tokens").alias("place", "written"))
+        unchanged = F.array(F.struct(F.col("token").alias("english"), F.lit(0.0).alias("shift")))
+        glosses = F.coalesce("glosses", unchanged)
 
         def move(gloss: Column) -> Column:
-            word = F.when(gloss["english"] == token, F.col("written")).otherwise(gloss["english"])
-            return F.struct((F.col("place") + gloss["shift"]).alias("order"), word.alias("word"))
+            return F.struct((F.col("place") + gloss["shift"]).alias("order"), gloss["english"].alias("word"), "token")
+
+        def is_new(entry: Column, place: Column) -> Column:
+            """Neighbouring tokens often bring the same English word. Only the author's own repeats stay."""
+            earlier = F.array(F.get("moved", place - 1), F.get("moved", place - 2))
+            echoed = F.exists(earlier, lambda other: (other.word == entry.word) & (other.token != entry.token))
+            return ~echoed.eqNullSafe(True)
 
-        unchanged = F.array(F.struct(token.alias("english"), F.lit(0.0).alias("shift")))
-        glosses = F.coalesce(F.when(~token.rlike(r"\d"), F.col("glosses")), unchanged)
         known = lookup(split.withColumn("token", F.lower("written")), self.words, ["lang", "token"])
-        moved = known.groupBy(key, "number", "end").agg(
-            F.sort_array(F.flatten(F.collect_list(F.transform(glosses, move))))["word"].alias("words"),
-            F.count("*").alias("size"),
+        moved = known.groupBy(key, "number").agg(
+            F.sort_array(F.flatten(F.collect_list(F.transform(glosses, move)))).alias("moved"),
+            F.collect_list(F.when(_is_shouted(F.col("written")), F.get(glosses["english"], 0))).alias("shouted"),
             F.count("glosses").alias("known"),
         )
-        # Several tokens in a row often stand for one English word.
-        once = F.filter("words", lambda word, place: ~word.eqNullSafe(F.get("words", place - 1)))
-        return moved.withColumn("english", F.array_join(once, " "))
+        return moved.withColumn("glossed", F.array_join(F.filter("moved", is_new)["word"], " ")).drop("moved")
 
 
 def translate_missing(feedback: DataFrame, enricher: Enricher) -> DataFrame:
@@ -116,20 +129,66 @@ def usable_answers(memory: DataFrame) -> DataFrame:
 
 
 def _sentences(text: Column) -> Column:
-    """From each first letter or digit to the end marks after it."""
-    return F.regexp_extract_all(text, F.lit(rf"[\p{{L}}\d][^{_ENDS}]*+[{_ENDS}]*+"), 0)
+    return F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
 
 
 def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(rf"\d++|{TOKEN}"), 0)
+    return F.regexp_extract_all(text, F.lit(rf"\d++|(?!\p{{M}}){TOKEN}"), 0)
+
+
+def _numbers(sentence: str) -> Column:
+    return F.regexp_extract_all(sentence, F.lit(r"\d++"), 0)
+
+
+def _wording(sentence: str) -> Column:
+    return F.regexp_replace(F.lower(F.array_join(_tokens(F.col(sentence)), " ")), r"\d++", _NUMBER)
+
+
+def _is_shouted(text: Column) -> Column:
+    return text.rlike(r"\p{Lu}.*\p{Lu}") & ~text.rlike(r"[\p{Ll}\p{Lo}]")
+
+
+def _overlap(ours: Column, theirs: Column) -> Column:
+    sizes = F.size(F.array_distinct(ours)) + F.size(F.array_distinct(theirs))
+    return F.try_divide(2 * F.size(F.array_intersect(ours, theirs)), sizes)
+
+
+def _as_written() -> Column:
+    """A sentence's English with the numbers, capitals and surrounding marks of its source."""
+    sentence = F.col("sentence")
+
+    def restore(piece: Column) -> Column:
+        number = F.try_element_at(_numbers("sentence"), F.nullifzero(F.substr(piece, F.lit(2)).try_cast("int")))
+        # The first token has a capital in any case, so only later ones tell how a name is spelled.
+        spelled = F.get(F.filter("tokens", lambda token, place: (place > 0) & (F.lower(token) == piece)), 0)
+        in_capitals = F.array_contains("shouted", piece) | piece.rlike(r"\Ai(?!\p{L})")
+        word = F.when(in_capitals, F.upper(piece)).otherwise(F.coalesce(spelled, piece))
+        return F.coalesce(F.when(piece.startswith(_NUMBER), number), word)
+
+    pieces = F.regexp_extract_all(F.coalesce("english", "glossed"), F.lit(rf"(?s){_NUMBER}\d++|{_ENGLISH_WORD}|."), 0)
+    restored = F.array_join(F.transform(pieces, restore), "")
+    body = (
+        F.when(_is_shouted(sentence), F.upper(restored))
+        .when(sentence.rlike(r"\A[^\p{L}\d]*+\p{Ll}"), restored)
+        .otherwise(F.concat(F.upper(F.left(restored, F.lit(1))), F.substr(restored, F.lit(2))))
+    )
+    around = F.split(F.translate(sentence, _ENDS + _OPENINGS, _ENGLISH_ENDS), _BODY, 2)
+    return strip(F.concat(F.get(around, 0), body, F.get(around, 1)))
 
 
 def _sentence_pairs(answers: DataFrame) -> DataFrame:
-    """Each source sentence's lower-cased ``wording``, an ``english`` sentence given for it, and their ``copies``."""
-    sides = {"source": _sentences(F.col("source_text")), "target": _sentences(F.col("translated"))}
-    matching = with_pinned(answers, sides).where(F.size("source") == F.size("target"))
-    aligned = matching.select("lang", F.inline(F.arrays_zip(*sides)))
-    wording = F.lower(F.array_join(_tokens(F.col("source")), " ")).alias("wording")
-    english = strip(F.btrim("target", F.lit(_ENDS))).alias("english")
-    pairs = aligned.groupBy("lang", wording, english).agg(F.count("*").alias("copies"))
-    return pairs.withColumn("pair", F.monotonically_increasing_id())
+    """Each source sentence's ``wording``, an ``english`` sentence given for it, and their ``copies``."""
+    texts = {"source": F.col("source_text"), "target": F.col("translated")}
+    split = with_pinned(answers, {side: _sentences(text) for side, text in texts.items()})
+    whole = F.array(F.struct(*(text.alias(side) for side, text in texts.items())))
+    paired = F.when(F.size("source") == F.size("target"), F.arrays_zip(*texts)).otherwise(whole)
+
+    def marked(piece: Column) -> Column:
+        place = F.array_position(_numbers("source"), piece)
+        return F.when(place > 0, F.concat(F.lit(_NUMBER), place)).otherwise(piece)
+
+    pieces = F.regexp_extract_all(F.lower(F.regexp_extract("target", _BODY, 0)), F.lit(r"\d++|\D++"), 0)
+    english = F.array_join(F.transform(pieces, marked), "")
+    worded = split.select("lang", F.inline(paired)).select("lang", _wording("source").alias("wording"), english)
+    pairs = worded.toDF("lang", "wording", "english").groupBy("lang", "wording", "english").count()
+    return pairs.withColumnRenamed("count", "copies").withColumn("pair", F.monotonically_increasing_id())

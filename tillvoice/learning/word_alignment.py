@@ -1,25 +1,23 @@
 """Which English words each foreign word gives, from sentences that translate each other.
 
 This is IBM Model 1 with a preference for the diagonal (Dyer, Chahuneau and Smith, NAACL 2013), fitted by expectation
-maximisation: each English word is shared out among the foreign words near its place, by how often they gave it so far.
+maximisation: each English word is shared out among the foreign words, by their nearness and how often they gave it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillvoice.operators.skew import lookup, top_per_group
+from tillvoice.operators.skew import lookup
 from tillvoice.sources.scratch import cached, materialize
 
 PASSES = 4
-# A word's source is sought this far to either side of its proportional place, so long sentences cost linear time.
-REACH = 5
-MAX_TOKENS_PER_WORD = 3
+# A longer sentence and its translation are cut into as many matching stretches, so that the work stays linear.
+STRETCH_WORDS = 40
 # The preference for a source falls by this factor with each place of distance.
 DISTANCE_DECAY = 0.6
 # How often a token must give an English word for it to be kept: as its first choice, and as a further one.
 MIN_FIRST_RATE = 0.15
 MIN_FURTHER_RATE = 0.5
-MAX_WORDS_PER_TOKEN = 4
 
 _TOKEN = ["lang", "token"]
 _LINK = [*_TOKEN, "english"]
@@ -28,7 +26,7 @@ _LINK = [*_TOKEN, "english"]
 def align_words(sentences: DataFrame) -> DataFrame:
     """From rows of a unique ``pair``, ``lang`` and the word arrays ``source`` and ``target``, one row per token.
 
-    Its ``glosses`` are the ``english`` words that it gives, if any, each with its mean ``shift`` in places.
+    Its ``glosses`` are the ``english`` words that it gives, likeliest first, each with its mean ``shift`` in places.
     """
     uses = sentences.select("lang", F.explode_outer("source").alias("token")).groupBy(*_TOKEN).count()
     with cached(_candidates(sentences.repartition("pair"))) as candidates:
@@ -36,29 +34,33 @@ def align_words(sentences: DataFrame) -> DataFrame:
         for _ in range(PASSES - 1):
             credits = _share_out(lookup(candidates, credits.select(*_LINK, "chance"), _LINK))
 
-    rate = F.col("credit") / F.col("count")
-    leaders = top_per_group(credits, _TOKEN, [F.desc(F.round("credit", 6)), "english"], MAX_WORDS_PER_TOKEN)
-    least_rate = F.when(F.col("place") == 1, MIN_FIRST_RATE).otherwise(MIN_FURTHER_RATE)
-    gloss = F.when(F.round(rate, 6) >= least_rate, F.struct("english", "shift"))
-    return lookup(leaders, uses, _TOKEN).groupBy(*_TOKEN).agg(F.collect_list(gloss).alias("glosses"))
+    rated = lookup(credits, uses, _TOKEN).withColumn("rate", F.round(F.col("credit") / F.col("count"), 6))
+    gloss = F.when(F.col("rate") >= MIN_FIRST_RATE, F.struct((-F.col("rate")).alias("rank"), "english", "shift"))
+    ranked = rated.groupBy(*_TOKEN).agg(F.sort_array(F.collect_list(gloss)).alias("glosses"))
+    kept = F.filter("glosses", lambda each, place: (place == 0) | (-each["rank"] >= MIN_FURTHER_RATE))
+    return ranked.withColumn("glosses", F.transform(kept, lambda each: each.dropFields("rank")))
 
 
 def _candidates(sentences: DataFrame) -> DataFrame:
-    """For each English word, the tokens that may have given it.
+    """For each English word, all tokens of its stretch of the source.
 
-    Distances are in English words, so that a script with one token per character gets the same reach as others.
+    Distances are in English words, so that a script with one token per character is treated like the others.
     """
-    stretch = F.size("source") / F.size("target")
-    tokens_per_word = F.least(F.greatest(stretch, F.lit(1)), F.lit(MAX_TOKENS_PER_WORD))
-    centre, reach = (F.col("spot") + 0.5) * stretch - 0.5, (REACH * tokens_per_word).cast("int")
-    first = F.greatest((centre + 0.5).cast("int") - reach, F.lit(0))
-    shift = centre - first - F.col("step")
+    count = F.ceil(F.least(F.size("source"), F.size("target")) / STRETCH_WORDS)
+
+    def stretch(side: str) -> Column:
+        first, last = (F.floor(F.size(side) * (F.col("stretch") + end) / count).cast("int") for end in (0, 1))
+        return F.slice(side, first + 1, last - first).alias(side)
+
+    cut = sentences.where(count > 0).withColumn("stretch", F.explode(F.sequence(F.lit(0), count - 1)))
+    tokens_per_word = F.size("source") / F.size("target")
+    shift = (F.col("spot") + 0.5) * tokens_per_word - 0.5 - F.col("step")
+    nearness = F.pow(F.lit(DISTANCE_DECAY), F.abs(shift) / F.greatest(tokens_per_word, F.lit(1)))
     return (
-        sentences.select("pair", "lang", "source", "target", F.posexplode_outer("target").alias("spot", "english"))
-        .where(F.col("english").isNotNull())
-        .select("*", F.posexplode(F.slice("source", first + 1, 2 * reach + 1)).alias("step", "token"))
-        .withColumns({"shift": shift, "nearness": F.pow(F.lit(DISTANCE_DECAY), F.abs(shift) / tokens_per_word)})
-        .select("pair", "spot", *_LINK, "shift", "nearness")
+        cut.select("pair", "stretch", "lang", stretch("source"), stretch("target"))
+        .select("*", F.posexplode_outer("target").alias("spot", "english"))
+        .select("*", F.posexplode_outer("source").alias("step", "token"))
+        .select("pair", "stretch", "spot", *_LINK, shift.alias("shift"), nearness.alias("nearness"))
     )
 
 
@@ -68,7 +70,7 @@ def _share_out(candidates: DataFrame) -> DataFrame:
     The windows hold one word's candidates, and at most one row per English word.
     """
     claim = F.col("chance") * F.col("nearness")
-    shares = candidates.withColumn("share", claim / F.sum(claim).over(Window.partitionBy("pair", "spot")))
+    shares = candidates.withColumn("share", claim / F.sum(claim).over(Window.partitionBy("pair", "stretch", "spot")))
     shift = F.round(F.try_divide(F.sum(F.col("share") * F.col("shift")), F.sum("share")), 3)
     credits = shares.groupBy(*_LINK).agg(F.sum("share").alias("credit"), shift.alias("shift"))
     chance = F.col("credit") / F.sum("credit").over(Window.partitionBy(*_TOKEN))
