@@ -31,6 +31,19 @@ def to_decimal(text: Column, precision: int, scale: int) -> Column:
     return numeral.try_cast(f"decimal({precision},{scale})")
 
 
+def whole_part(numeral: Column) -> Column:
+    """A numeral's magnitude with its fraction cut off, by its digits and so without rounding; null from 10**18 on."""
+    digits, places = _significant_digits(numeral)
+    whole = F.when((places <= 0) | (digits == ""), "0").when(places <= 18, F.rpad(digits, places.cast("int"), "0"))
+    return whole.try_cast("long")
+
+
+def has_fraction(numeral: Column) -> Column:
+    """Whether a numeral other than 0 lies between two whole numbers."""
+    digits, places = _significant_digits(numeral)
+    return F.length(F.rtrim(digits, F.lit("0"))) > places
+
+
 def to_money(text: Column) -> Column:
     """An amount with two decimals, below 100,000,000 in magnitude."""
     return to_decimal(text, MONEY.precision, MONEY.scale)
@@ -57,3 +70,11 @@ def fitting_types(text: Column) -> dict[str, Column]:
         "date": to_strict_date(text).isNotNull(),
         "timestamp": day.try_cast("date").isNotNull(),
     }
+
+
+def _significant_digits(numeral: Column) -> tuple[Column, Column]:
+    """A numeral's digits from the first that is not 0, and how many places of its value lie before the point."""
+    mantissa = F.regexp_extract(numeral, r"[\d.]++", 0)
+    digits = F.ltrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
+    exponent = F.zeroifnull(F.regexp_extract(numeral, r"[eE]([+-]?\d++)", 1).try_cast("double"))
+    return digits, F.length(digits) - F.length(F.regexp_extract(mantissa, r"\.(\d*+)", 1)) + exponent

@@ -7,6 +7,9 @@
   string in it, but no other value, now begins with a space. The spaces are taken out of the values again.
 * Sealing makes the marked text the first of two array elements. Trailing text displaces the second element,
   and marked text cannot imitate it, because its key does not begin with a space.
+
+``from_json`` also writes numbers anew, through a double. So the rare text with a number that this could change has its
+numerals wrapped into strings for the parse, and unwrapped after it.
 """
 
 from collections.abc import Sequence
@@ -22,15 +25,31 @@ BROKEN = "broken_text"
 
 _MARK = " "
 _SEAL = '{"seal":"end"}'
-_LENIENT = {"columnNameOfCorruptRecord": BROKEN}
-_STRICT = {**_LENIENT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_LENIENT = {"columnNameOfCorruptRecord": BROKEN, "allowNonNumericNumbers": "false"}
+_STRICT = {**_LENIENT, "allowSingleQuotes": "false"}
+# Code points that Unicode keeps for a program's own use.
+_WRAP = "\ufdd0\ufdef\ufdd7"
+_VALUE_END = r"(?=\s*+[,\]}])"
+_FRAGILE_NUMBER = rf"(?:[.eE](?<=\d.)[+-]?\d++|-0){_VALUE_END}"
+_NEXT_NUMERAL = (
+    r"""(?s)\G((?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|[^"'\d-]++)*+)"""
+    rf"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?){_VALUE_END}"
+)
 # A marked value's first character tells its type; any other starts a number.
 _TYPES_BY_START = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "": "null"}
 
 
 def parse_fields(text: Column, fields: Sequence[str]) -> Column:
-    """The named keys of the text's leading object as strings, beside ``BROKEN``, which is set on a syntax error."""
-    return F.from_json(text, strings(*fields, BROKEN), _LENIENT)
+    """The named keys of the text's leading object as strings, beside ``BROKEN``, which is set on a syntax error.
+
+    Pass each value through ``unwrap_numerals``.
+    """
+    return F.from_json(_wrap_numerals(text, text), strings(*fields, BROKEN), _LENIENT)
+
+
+def unwrap_numerals(value: Column) -> Column:
+    """A parsed value with its numerals as they were written."""
+    return F.when(value.contains(_WRAP), F.regexp_replace(value, f'"?{_WRAP}"?', "")).otherwise(value)
 
 
 def serialize(fields: Sequence[str]) -> Column:
@@ -87,7 +106,7 @@ def type_of(marked: Column) -> Column:
 
 def unmark(marked: Column) -> Column:
     """A marked value as it was sent: a string's contents, or the JSON text of anything else."""
-    contents = F.when(is_string(marked), F.substr(marked, F.lit(2))).otherwise(marked)
+    contents = F.when(is_string(marked), F.substr(marked, F.lit(2))).otherwise(unwrap_numerals(marked))
     return F.replace(contents, F.lit('"' + _MARK), F.lit('"'))
 
 
@@ -105,7 +124,13 @@ def array_elements(text: Column) -> Column:
 
 def _mark(text: Column) -> Column:
     # A quote that is written by its code would escape marking, and a backslash pair could be mistaken for its start.
-    return replace_in_turn(text, [(r"\\", r"\u005c"), (r"\u0022", r'\"'), ('"', '"' + _MARK)])
+    marked = replace_in_turn(text, [(r"\\", r"\u005c"), (r"\u0022", r'\"'), ('"', '"' + _MARK)])
+    return _wrap_numerals(marked, text)
+
+
+def _wrap_numerals(text: Column, original: Column) -> Column:
+    wrapped = F.regexp_replace(text, _NEXT_NUMERAL, f'$1"{_WRAP}$2{_WRAP}"')
+    return F.when(original.rlike(_FRAGILE_NUMBER), wrapped).otherwise(text)
 
 
 def _parse_sealed(text: Column, item: DataType) -> Column:

@@ -19,7 +19,7 @@ def microseconds(span: timedelta) -> int:
 
 def format_utc(instant: Column, pattern: str) -> Column:
     """An instant as UTC text. Unlike ``date_format``, the CSV writer takes the zone as an option."""
-    return F.to_csv(F.struct(instant), {"timeZone": "UTC", "timestampFormat": pattern})
+    return F.when(instant.isNotNull(), F.to_csv(F.struct(instant), {"timeZone": "UTC", "timestampFormat": pattern}))
 
 
 def floor_time(instant: Column | str, span: timedelta) -> Column:

@@ -15,7 +15,8 @@ def read_leniently(rows: DataFrame, text: str, fields: Sequence[str]) -> DataFra
     Single quotes and trailing text are allowed. Anything but a whole object gives nulls.
     """
     parsed = F.col("parsed")
-    values = {name: F.when(parsed[json_text.BROKEN].isNull(), parsed[name]) for name in fields}
+    is_whole = parsed[json_text.BROKEN].isNull()
+    values = {name: F.when(is_whole, json_text.unwrap_numerals(parsed[name])) for name in fields}
     return with_pinned(rows, {"parsed": json_text.parse_fields(F.col(text), fields)}).withColumns(values).drop("parsed")
 
 

@@ -37,7 +37,7 @@ def typed_sales(judged: DataFrame) -> DataFrame:
     """The stored lines among ``judge_lines``, with typed columns. A quantity loses its fraction."""
     typed = {
         "sale_date": casts.to_strict_date(F.col("sale_date")),
-        "quantity": F.coalesce(_plain_count(F.col("quantity")), _exact(F.col("quantity")).try_cast("int")),
+        "quantity": F.coalesce(_plain_count(F.col("quantity")), casts.whole_part(F.col("quantity")).try_cast("int")),
         **{name: casts.to_money(F.col(name)) for name in _AMOUNTS},
     }
     return judged.where(F.col("outcome") == STORED).withColumns(typed).drop("outcome", "quantity_fault")
@@ -82,17 +82,13 @@ def _plain_count(quantity: Column) -> Column:
     return F.when(quantity.rlike(r"\A[1-9]\d{0,8}\z"), quantity).try_cast("int")
 
 
-def _exact(quantity: Column) -> Column:
-    return casts.to_decimal(quantity, 38, 28)
-
-
 def _quantity_fault(quantity: Column) -> Column:
     return (
         F.when(_plain_count(quantity).isNotNull(), None)
         .when(quantity.isNull(), "missing")
         .when(~casts.is_number(quantity), "unreadable")
         .when(~casts.is_above_zero(quantity), "not_positive")
-        .when(_exact(quantity) <= MAX_QUANTITY, None)
+        .when(casts.whole_part(quantity) + casts.has_fraction(quantity).cast("int") <= MAX_QUANTITY, None)
         .otherwise("out_of_range")
     )
 
