@@ -8,6 +8,7 @@ from tillvoice.jobs.sales import IncrementalSales
 from tillvoice.sources.database import Database
 from tillvoice.sources.topics import FolderTopic
 from tillvoice.sources.warehouse import sales_table, streamed_feedback_table
+from tillvoice.streaming.feedback import json_copy
 from tillvoice.streaming.reconciliation import status_table
 
 LOOKUPS = "{work}/profiles {work}/translations {data}/sentiment_lexicon.parquet"
@@ -27,17 +28,20 @@ def test_a_night_of_sales(spark, run, tmp_path, capsys):
 
     run("create-tables {work} operations")
     run("load-sales {work}/sales.csv {work}/sales {work}/dropped")
-    run("copy-to-database {work} " + url)
+    run("sync-database {work} " + url)
     run("nightly-sales {work}/sales.csv {work}/sales {work}/dropped monday")
     run("compact-tables " + tables)
     run("nightly-sales {work}/sales.csv {work}/sales {work}/dropped monday")
-    run("copy-to-database {work} " + url)
+    run("sync-database {work} " + url)
     run("check-quality " + tables)
     run("validate " + tables + " {work}/validations --strict", status=1)
 
     sales = sales_table(spark, f"{tmp_path}/sales")
     assert (sales.read().count(), sales.batch_count()) == (4, 1)
-    assert sorted(Database(spark, url).query("SELECT * FROM sales").collect()) == sorted(sales.read().collect())
+    assert_same_rows(Database(spark, url).query("SELECT * FROM sales").drop("id", "row_key"), sales.read().drop("id"))
+    assert spark.table("operations.sales").count() == 4
+    named = ["--query", "sales_curated", 'SELECT "sale_date" AS sale_date, "quantity", "total_amount" FROM sales']
+    assert main(["validate-database", url, f"{tmp_path}/validations", *named, "--strict"]) == 1
     assert "null_sale_date" in capsys.readouterr().out
 
 
@@ -58,14 +62,17 @@ def test_a_day_of_feedback(spark, run, tmp_path):
     run("merge-translations {data}/translation_calls.parquet {work}/translations june")
     run("upsert-mapping {data}/mapping_submissions.parquet {work}/mapping {work}/invalid")
     run("enrich-feedback {work}/topic {work}/enriched {work}/skipped {work}/enriching --positive-from 2 " + LOOKUPS)
-    run("land-feedback {work}/topic {work}/landed {work}/landing")
+    run("land-feedback {work}/topic {work}/landed {work}/landing --copy-to {work}/copy")
     run("enrich-unscored {work}/landed " + LOOKUPS)
     run("merge-double-writes {work}/landed {work}/twins")
 
     enriched, landed = (streamed_feedback_table(spark, f"{tmp_path}/{name}").read() for name in ("enriched", "landed"))
     assert {row.sentiment_label for row in enriched.collect()} == {"neutral", "negative"}
     assert {row.sentiment_label for row in landed.collect()} == {"positive", "neutral", "negative"}
-    assert landed.select("message_id").distinct().count() == FolderTopic(spark, f"{tmp_path}/topic").read().count()
+    published, copied = FolderTopic(spark, f"{tmp_path}/topic").read(), json_copy(spark, f"{tmp_path}/copy").read()
+    assert landed.select("message_id").distinct().count() == published.count() == copied.count()
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        run("enrich-unscored {work}/landed " + LOOKUPS.replace("translations", "mistyped"))
 
     dashboards = {
         "deduplicate-events {work}/topic": "",

@@ -137,7 +137,23 @@ def test_the_memory_ignores_batch_order_and_repeats(spark, odd_folder, tmp_path)
     calls = Datasets(spark, odd_folder)["translation_calls"]
     parts = {"last": calls.where("call_id >= 9"), "first": calls.where("call_id < 2")}
     parts["middle"] = calls.where("call_id between 2 and 8")
-    memory = replace(lookups.memory_table(spark, str(tmp_path)), rewrite_every=2)
+    memory = lookups.memory_table(spark, str(tmp_path))
     for name in ("last", "first", "last", "middle", "first"):
         lookups.merge_calls(parts[name], memory, name)
-    assert_same_rows(memory.read().drop("answer_id"), run_sql(odd_folder, equivalent_sql("translation_memory_merge")))
+    merged = memory.read().drop("answer_id", "text_id")
+    assert_same_rows(merged, run_sql(odd_folder, equivalent_sql("translation_memory_merge")))
+
+
+def test_a_stream_uses_answers_that_arrive_while_it_runs(spark, odd_folder, tmp_path):
+    memory = lookups.memory_table(spark, str(tmp_path))
+    enricher = replace(plans.build_enricher(Datasets(spark, odd_folder)), reread_memory=memory.read).for_reuse()
+    batch = spark.createDataFrame([(1, "La soupe est bonne")], "id long, comment string")
+    call = "SELECT 1L call_id, now() called_at, 'fr' lang, 'La soupe est bonne' source_text, 'Good soup' translated"
+
+    def english():
+        with enricher.enriching(batch) as enriched:
+            return enriched.first().comment_en
+
+    assert english() == "La soupe est bonne"
+    lookups.merge_calls(spark.sql(call), memory, "late")
+    assert english() == "Good soup"

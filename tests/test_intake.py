@@ -1,4 +1,5 @@
 import json
+import re
 import uuid
 from pathlib import Path
 from urllib.parse import unquote
@@ -6,7 +7,7 @@ from urllib.parse import unquote
 import pytest
 
 from tests import plain
-from tests.support import assert_same_rows, losing_each_task_once, pick, read_rows, rows_of
+from tests.support import assert_same_rows, final_plan, losing_each_task_once, pick, read_rows, rows_of
 from tillvoice.jobs.archive import UNREADABLE_FILES, compact_archive, republish_missing
 from tillvoice.jobs.feedback_flow import run_feedback_flow
 from tillvoice.jobs.intake import Intake, backfill_feedback, take_in_feedback
@@ -96,12 +97,23 @@ def test_archive_topic_and_receipts_agree_after_a_failed_publish(spark, odd_fold
     assert_same_rows([event for lines in archived.values() for event in lines], events)
     for receipt, event in zip(receipts, events):
         path, day = Path(receipt["stored"].removeprefix("file:")), event["feedback_date"]
-        assert event in archived[path]
-        assert unquote(path.parent.name) == f"dt={day if len(day) < 80 else 'unnameable'}"
+        assert any(event in archived[file] for file in path.glob("*.json"))
+        assert unquote(path.name) == f"dt={day if len(day) < 253 else 'unnameable'}"
+    assert not re.search("Join|Scan json", final_plan(intake.receipts("monday")))
     rejected = [request for request, _, faults in judged_requests(odd_folder) if faults]
     assert_same_rows(intake.rejects().select("request_id", "received_at", "body"), rejected)
 
 
+def test_only_impossible_dates_are_archived_under_another_name(spark, intake):
+    names = {"é" * 126: "é" * 126, "/" * 84: "%2F" * 84, "x" * 253: "unnameable", "/" * 85: "unnameable"}
+    awkward = "".join(map(chr, range(1, 128)))
+    rows = [(n, None, json.dumps(REQUEST | {"feedback_date": day})) for n, day in enumerate([*names, awkward])]
+    intake.submit(spark.createDataFrame(rows, "request_id long, received_at timestamp, body string"), "monday")
+    folders = {row.feedback_date: Path(row.stored.removeprefix("file:")) for row in intake.receipts("monday").collect()}
+    assert all(folder.is_dir() for folder in folders.values())
+    assert {day: folders[day].name for day in names} == {day: f"dt={name}" for day, name in names.items()}
+
+
 def test_retried_tasks_give_archive_and_topic_the_same_ids(spark, odd_folder, intake):
     intake.submit(losing_each_task_once(Datasets(spark, odd_folder)["feedback_requests"].repartition(3)), "monday")
     published = [json.loads(row["value"]) for row in rows_of(intake.topic.read())]

@@ -4,7 +4,6 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import plain
@@ -15,7 +14,7 @@ from tillvoice.plans import loading as plans
 from tillvoice.plans.sql import equivalent_sql
 from tillvoice.schemas import SALE_COLUMNS, strings
 from tillvoice.sources.datasets import Datasets
-from tillvoice.sources.sales_files import read_csv_inferring_types, read_sales_lines, stream_sales_lines
+from tillvoice.sources.sales_files import read_csv_inferring_types, read_sales_lines, stream_sales_files
 from tillvoice.sources.tables import Table
 from tillvoice.sources.warehouse import sales_table
 from tillvoice.streaming.runner import StreamRun
@@ -88,6 +87,14 @@ def test_extreme_numerals_neither_stall_nor_stop_the_load(spark):
     assert clean_sales(lines).select("quantity", "unit_price").collect() == [(0, 0), (0, 0), (1, Decimal("1.44"))]
 
 
+def test_a_quantity_loses_its_fraction_without_being_rounded_first(spark):
+    stored = {"0." + "9" * 29: 0, "2." + "9" * 40: 2, "0.0125e3": 12, "15E-1": 1, "2147483647.000": 2**31 - 1}
+    refused = ["2147483647." + "0" * 40 + "1", "2147483648", "1e19"]
+    rows = [(text, None, None, None, text, None, None) for text in [*stored, *refused]]
+    lines = spark.createDataFrame(rows, strings(*SALE_COLUMNS))
+    assert dict(clean_sales(lines).select("username", "quantity").collect()) == stored
+
+
 def test_a_second_load_appends_but_a_retry_does_not(spark, source, tmp_path):
     (source / "sales.csv").write_text(f"{HEADER}\n{LINE}\n{LINE}\n")
     places = str(source), f"{tmp_path}/sales", f"{tmp_path}/refused"
@@ -137,17 +144,18 @@ def test_deliveries_may_come_in_any_order_and_again(spark, odd_folder, tmp_path)
     assert_same_rows(table.read(), expected)
 
 
-def test_streamed_csv_files_must_have_the_declared_header(spark, source, tmp_path):
+def test_streamed_csv_files_are_bound_by_their_own_headers(spark, source, tmp_path):
     def catch_up():
         return track_sales_totals(
-            stream_sales_lines(spark, str(source)), f"{tmp_path}/totals", StreamRun(f"{tmp_path}/run")
+            stream_sales_files(spark, str(source)), f"{tmp_path}/totals", StreamRun(f"{tmp_path}/run")
         )
 
     (source / "a.csv").write_text(f"{HEADER}\n{LINE}\n")
     assert catch_up().collect() == [(date(2025, 7, 1), "Norland", 1, 2, 3)]
-    (source / "b.csv").write_text(f"{','.join(reversed(SALE_COLUMNS))}\n{LINE}\n")
-    with pytest.raises(StreamingQueryException):
-        catch_up()
+    (source / "b [1].csv").write_text("".join(",".join(reversed(line.split(","))) + "\n" for line in (HEADER, LINE)))
+    assert catch_up().collect() == [(date(2025, 7, 1), "Norland", 2, 4, 6)]
+    (source / "c.csv").write_text("")
+    assert catch_up().collect() == [(date(2025, 7, 1), "Norland", 2, 4, 6)]
 
 
 def sales_files(folder):

@@ -19,7 +19,7 @@ from tillvoice.plans.enrichment import build_enricher
 from tillvoice.plans.sql import equivalent_sql
 from tillvoice.sources.datasets import Datasets
 from tillvoice.sources.objects import ARCHIVE_BUCKET, stream_objects
-from tillvoice.sources.sales_files import stream_sales_lines
+from tillvoice.sources.sales_files import stream_sales_files
 from tillvoice.sources.topics import FolderTopic
 from tillvoice.sources.warehouse import streamed_feedback_table
 from tillvoice.streaming import alerts, feedback, reconciliation, totals
@@ -245,13 +245,15 @@ def test_enrichment_splits_the_topic_exactly(spark, odd_folder, tmp_path, rough_
 
 
 def test_repeats_are_recognised_across_batches(spark, odd_folder, tmp_path, rough_ride):
+    feedback.event_table(spark, f"{tmp_path}/table").list_as("events")
     rough_ride(feedback.deduplicate_events)
-    assert_same_rows(feedback.event_table(spark, f"{tmp_path}/table").read(), expected_events(odd_folder))
+    assert_same_rows(spark.table("events"), expected_events(odd_folder))
 
 
 def test_hourly_authors_stay_exact(spark, odd_folder, tmp_path, rough_ride):
+    totals.hourly_counts_table(spark, f"{tmp_path}/table").list_as("hourly")
     rough_ride(totals.count_campaigns_hourly)
-    assert_same_rows(totals.hourly_counts_table(spark, f"{tmp_path}/table").read(), expected_hourly(odd_folder))
+    assert_same_rows(spark.table("hourly"), expected_hourly(odd_folder))
 
 
 def test_quality_monitor_counts_late_messages(odd_folder, rough_ride):
@@ -275,8 +277,9 @@ def test_product_totals_take_each_batch_once(spark, odd_folder, tmp_path, rough_
 
 def test_late_messages_join_sessions(spark, odd_folder, tmp_path, rough_ride):
     sessions = UserSessions(spark, f"{tmp_path}/table")
+    sessions.table.list_as("sessions")
     rough_ride(lambda messages, location, run: sessions.follow(messages, run))
-    assert_same_rows(sessions.read(), expected_sessions(odd_folder))
+    assert_same_rows(spark.table("sessions"), expected_sessions(odd_folder))
 
 
 def test_both_sides_match_in_any_order(spark, odd_folder, tmp_path):
@@ -292,8 +295,11 @@ def test_both_sides_match_in_any_order(spark, odd_folder, tmp_path):
         messages = FolderTopic(spark, f"{tmp_path}/feedback_topic.parquet").stream()
         reconciliation.reconcile_publishing(files, messages, statuses, run)
 
+    statuses.list_as("statuses")
+    assert spark.table("statuses").isEmpty()
     run_with_a_crash(tmp_path, arrive, job)
-    assert_same_rows(statuses.read(), expected_statuses(odd_folder))
+    assert "status" not in statuses.facts.read().columns
+    assert_same_rows(spark.table("statuses"), expected_statuses(odd_folder))
 
 
 def test_no_sales_file_counts_twice(spark, odd_folder, tmp_path):
@@ -301,6 +307,6 @@ def test_no_sales_file_counts_twice(spark, odd_folder, tmp_path):
     stored = run_with_a_crash(
         tmp_path,
         lambda wave: deliver(source, "sales_raw", parts[wave]),
-        lambda run: totals.track_sales_totals(stream_sales_lines(spark, str(source), 1), f"{tmp_path}/table", run),
+        lambda run: totals.track_sales_totals(stream_sales_files(spark, str(source), 1), f"{tmp_path}/table", run),
     )
     assert_same_rows(stored, run_sql(odd_folder, equivalent_sql("stream_sales_totals")))

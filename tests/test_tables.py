@@ -13,8 +13,10 @@ from tillvoice.plans.sql import equivalent_sql
 from tillvoice.schemas import FEEDBACK, LONG, MESSAGES, STRING, record
 from tillvoice.sources.database import PASSWORD_VARIABLE, Database
 from tillvoice.sources.datasets import Datasets
+from tillvoice.sources.files import Folder
+from tillvoice.sources.merging import MergeTable, RunningTable
 from tillvoice.sources.scratch import scratch_location
-from tillvoice.sources.tables import MergeTable, Table
+from tillvoice.sources.tables import FOLD_COUNT, Table
 from tillvoice.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tillvoice.sources.warehouse import dated_between, feedback_table, sales_table
 
@@ -32,16 +34,17 @@ def test_ids_rise_across_batches_even_after_an_empty_one(spark, table):
     for batch, count in {"a": 10, "b": 0, "c": 10}.items():
         table.append(amounts(spark, count), batch)
     verify_ids(table)
-    assert table.read_batch("c").agg(F.min("id")).first()[0] > table.read_before("c").agg(F.max("id")).first()[0]
+    before, since = table.read_around("c")
+    assert since.agg(F.min("id")).first()[0] > before.agg(F.max("id")).first()[0]
     assert table.read().where("note is null").count() == 20
 
 
-def test_ids_and_batch_names_outlive_their_generation(spark, table, tmp_path_factory):
+def test_ids_and_batch_names_outlive_their_folders(spark, table, tmp_path_factory):
     table.append(amounts(spark, 10), "a")
-    last_id = table.last_id()
+    last_id, first_folder = table.last_id(), table.version().parts[0].path
     table.replace(table.read().where("amount = 0"), "b")
     pruned = tmp_path_factory.mktemp("pruned") / "table"
-    shutil.copytree(table.location, pruned, ignore=shutil.ignore_patterns("generation=000000000"))
+    shutil.copytree(table.location, pruned, ignore=shutil.ignore_patterns(first_folder))
     copy = replace(table, location=str(pruned))
 
     copy.append(amounts(spark, 10), "a")
@@ -76,18 +79,72 @@ def test_retried_tasks_neither_lose_rows_nor_share_ids(spark, table):
     assert table.read().select(F.count("*"), F.count_distinct("amount")).first() == (50_000, 50_000)
 
 
-def test_a_rewrite_does_not_bury_a_batch_that_came_meanwhile(spark, table):
+def overtaken(table, other_job):
+    """The table for a job during whose every write another job runs."""
+
     class Overtaken(Table):
-        def _write(self, rows, folder):
-            super()._write(rows, folder)
-            table.append(amounts(spark, 3), "from-the-stream")
+        def _write(self, *arguments):
+            super()._write(*arguments)
+            other_job()
 
-    table.append(amounts(spark, 2), "a")
+    return Overtaken(**vars(table))
+
+
+def test_a_compaction_and_a_batch_that_comes_meanwhile_both_succeed(spark, table):
+    table.list_as("compacted")
+    for batch in "ab":
+        table.append(amounts(spark, 3), batch)
+    replaced, written = overtaken(table, lambda: table.append(amounts(spark, 3), "from-the-stream")).compact()
+    table.append(amounts(spark, 3), "a")
+    assert (replaced, written, table.batch_count(), spark.table("compacted").count()) == (6, 1, 2, 9)
+    verify_ids(table)
+
+
+def test_of_two_rewrites_or_two_numbered_appends_the_slower_fails(spark, table):
+    table.append(amounts(spark, 4), "a")
+    with pytest.raises(RuntimeError, match="at the same time"):
+        overtaken(table, lambda: table.rewrite(lambda rows: rows.where("amount > 0"), "b")).replace(table.read(), "c")
     with pytest.raises(RuntimeError, match="at the same time"):
-        Overtaken(spark, table.location, table.schema).replace(table.read(), "compaction")
+        overtaken(table, lambda: table.append(amounts(spark, 2), "d")).append(amounts(spark, 9), "e")
     assert table.read().count() == 5
 
 
+def test_files_that_a_crash_left_in_their_final_place_are_not_part_of_the_table(spark, table):
+    def crash():
+        raise InterruptedError
+
+    table.list_as("crashed")
+    with pytest.raises(InterruptedError):
+        overtaken(table, crash).append(amounts(spark, 5), "a")
+    assert not table.holds("a") and table.read().isEmpty() and spark.table("crashed").isEmpty()
+    table.append(amounts(spark, 5), "a")
+    assert table.read().count() == spark.table("crashed").count() == 5
+
+
+def test_a_rewrite_of_one_month_leaves_the_other_months_files_alone(spark, odd_folder, tmp_path):
+    sales, table = Datasets(spark, odd_folder)["sales_curated"], sales_table(spark, str(tmp_path))
+    table.adopt(sales)
+    table.list_as("by_month")
+    before, version = set(table.read().inputFiles()), table.version().number
+
+    table.rewrite(lambda rows: rows.withColumn("quantity", F.lit(0)), "repair", ["2025-04"])
+
+    assert before & set(table.read().inputFiles()) == {file for file in before if "month=2025-04" not in file} != before
+    in_april = F.trunc("sale_date", "month") == date(2025, 4, 1)
+    repaired = sales.withColumn("quantity", F.when(in_april, 0).otherwise(sales.quantity))
+    assert_same_rows(spark.table("by_month"), repaired)
+    assert [rows.count() for rows in table.difference(version, version + 1)] == [sales.where(in_april).count()] * 2
+
+
+def test_the_newest_of_thousands_of_versions_is_found_by_a_few_probes(spark, table, tmp_path, monkeypatch):
+    table.append(amounts(spark, 2), "a")
+    for number in range(1, 3000):
+        shutil.copy(tmp_path / "_versions" / f"{0:09d}", tmp_path / "_versions" / f"{number:09d}")
+    probes, exists = [], Folder.exists
+    monkeypatch.setattr(Folder, "exists", lambda folder: probes.append(folder) or exists(folder))
+    assert table.version().number == 2999 and len(probes) < 30
+
+
 def test_a_read_keeps_its_snapshot(spark, table):
     table.append(amounts(spark, 2), "a")
     first = table.read()
@@ -105,13 +162,25 @@ def test_batch_names_cannot_leave_the_table(spark, table, batch):
         table.append(amounts(spark, 1), batch)
 
 
-def test_merging_gives_the_same_before_and_after_a_rewrite(spark, tmp_path):
+def test_a_running_table_folds_its_batches_and_its_view_stays_right(spark, tmp_path):
     table = Table(spark, str(tmp_path), record(amount=LONG, seen=LONG))
-    totals = MergeTable(table, lambda rows: rows.groupBy("amount").agg(F.sum("seen").alias("seen")), rewrite_every=2)
-    for number, batches in enumerate([1, 2, 1, 2], start=1):
-        totals.merge(amounts(spark, number).withColumn("seen", F.lit(1)), str(number))
-        assert dict(totals.read().collect()) == {amount: number - amount for amount in range(number)}
-        assert table.batch_count() == batches
+    totals = RunningTable(table, "SELECT amount, sum(seen) AS seen FROM {rows} GROUP BY amount")
+    totals.list_as("running")
+    for number in (*range(1, 19), 1):
+        totals.merge(amounts(spark, 3).withColumn("seen", F.lit(1)), str(number))
+        assert table.batch_count() < 2 * FOLD_COUNT
+    assert dict(spark.table("running").collect()) == dict(totals.read().collect()) == dict.fromkeys(range(3), 18)
+
+
+def test_an_upsert_rewrites_only_the_partitions_of_keys_that_come_again(spark, tmp_path):
+    buckets = {"bucket": (F.col("amount") % 4).cast("string")}
+    table = Table(spark, str(tmp_path), record(amount=LONG, seen=LONG), buckets)
+    totals = MergeTable(table, lambda rows: rows.groupBy("amount").agg(F.sum("seen").alias("seen")), ["amount"])
+    totals.merge(amounts(spark, 8).withColumn("seen", F.lit(1)), "first")
+    before = set(table.read().inputFiles())
+    totals.merge(amounts(spark, 12).where("amount > 6").withColumn("seen", F.lit(1)), "second")
+    assert before - set(table.read().inputFiles()) == {file for file in before if "bucket=3" in file}
+    assert sorted(totals.read().collect()) == [(amount, 1 + (amount == 7)) for amount in range(12)]
 
 
 def test_curated_tables_hold_their_sources(spark, folder):
@@ -127,17 +196,17 @@ def test_curated_tables_hold_their_sources(spark, folder):
 
 def test_the_catalog_follows_appends_and_rewrites(spark, odd_folder, tmp_path):
     def stored_sales():
-        warehouse.create_curated_tables(spark, str(tmp_path), "shop")
-        return spark.sql("SELECT * FROM shop.sales").drop("batch", "month")
+        return spark.sql("SELECT * FROM shop.sales")
 
+    warehouse.create_curated_tables(spark, str(tmp_path), "shop")
     sales, table = Datasets(spark, odd_folder)["sales_curated"], sales_table(spark, f"{tmp_path}/sales")
     assert stored_sales().dtypes == sales.dtypes
     table.adopt(sales)
     assert_same_rows(stored_sales(), sales)
-    first_generation = table.read()
+    first_version = table.read()
     table.replace(sales.where("quantity > 0"), "repair")
     assert_same_rows(stored_sales(), sales.where("quantity > 0"))
-    assert_same_rows(first_generation, sales)
+    assert_same_rows(first_version, sales)
     with pytest.raises(ValueError, match="another table"):
         warehouse.create_curated_tables(spark, f"{tmp_path}/elsewhere", "shop")
 
@@ -155,7 +224,9 @@ def test_merging_double_writes_again_removes_nothing_more(spark, odd_folder, tmp
     table, cancelled = feedback_table(spark, f"{tmp_path}/feedback"), Table(spark, f"{tmp_path}/cancelled", FEEDBACK)
     table.adopt(original)
     warehouse.merge_double_writes(spark, table.location, cancelled.location)
+    repaired = table.version()
     warehouse.merge_double_writes(spark, table.location, cancelled.location)
+    assert table.version() == repaired
     kept = table.read().select(*FEEDBACK.names)
     assert_same_rows(kept, run_sql(odd_folder, equivalent_sql("feedback_double_write_merge")))
     assert_same_rows(kept.union(cancelled.read()), original)

@@ -36,6 +36,10 @@ ARGUMENTS = {
     "folder": {"help": "the folder of <dataset>.parquet inputs"},
     "batch": _BATCH,
     "--batch": _BATCH,
+    "--query": {"nargs": 2, "action": "append", "required": True, "metavar": ("NAME", "SQL"), "help": "a named query"},
+    "--rules": {"help": "further suites, as rows of rules in Parquet"},
+    "--copy-to": {"help": "also keep every parsed message in this JSON table, instead of showing each batch's head"},
+    "--list-as": {"help": "the name under which Spark's catalog shows the result, always current"},
     "--multiline": {"action": "store_true", "help": "allow line breaks inside quoted cells"},
     "--by-line": {"action": "store_true", "help": "the archive has an event per line, as intake writes it"},
     "--interval": {"help": "keep running with this trigger, such as '30 seconds', instead of stopping when caught up"},
@@ -52,10 +56,12 @@ ENRICHER = "profiles translations lexicon --positive-from --negative-up-to --lan
 
 def enricher_of(spark: SparkSession, args: Namespace) -> Enricher:
     """The enricher that the arguments in ``ENRICHER`` describe."""
+    memory = lookups.memory_table(spark, args.translations).table.existing()
     return Enricher(
         LanguageDetector(lookups.profile_table(spark, args.profiles).existing().read()),
-        lookups.memory_table(spark, args.translations).read(),
+        memory.read(),
         Lexicon(spark.read.schema(LEXICON).parquet(args.lexicon)),
         Thresholds(args.positive_from, args.negative_up_to),
         args.languages,
+        reread_memory=memory.read,
     )

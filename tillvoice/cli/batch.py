@@ -6,31 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillvoice import schemas
 from tillvoice.cli.arguments import ENRICHER, enricher_of
-from tillvoice.jobs import archive, intake, lookups, sales, warehouse
+from tillvoice.jobs import archive, database, intake, lookups, sales, warehouse
 from tillvoice.jobs.validation import ValidationStore
 from tillvoice.operators.audits import daily_checks
 from tillvoice.operators.expectations import FEEDBACK_SUITE, SALES_SUITE
 from tillvoice.plans.catalog import named_queries
 from tillvoice.sources.database import Database
-from tillvoice.sources.objects import ARCHIVE_BUCKET, read_objects
+from tillvoice.sources.objects import ARCHIVE_BUCKET, SALES_BUCKET, read_objects
 from tillvoice.sources.sales_files import read_sales_lines
 from tillvoice.sources.topics import open_topic
 from tillvoice.sources.warehouse import feedback_table, sales_table
 
 
 def create_tables(spark: SparkSession, args: Namespace) -> None:
-    """Create the curated tables that are absent, and bring their catalog entries up to date."""
+    """Create the curated tables that are absent, and list them in the catalog, which then follows every write."""
     warehouse.create_curated_tables(spark, args.root, args.database)
 
 
 def compact_tables(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the many batches of the sales and feedback tables as one each."""
+    """Merge the small files of the sales and feedback tables, without stopping their writers."""
     warehouse.compact_tables(spark, args.sales, args.feedback)
 
 
-def copy_to_database(spark: SparkSession, args: Namespace) -> None:
-    """Insert the sales and feedback that an SQL database lacks into its tables of the same names."""
-    warehouse.copy_to_database(args.root, Database(spark, args.url))
+def sync_database(spark: SparkSession, args: Namespace) -> None:
+    """Send an SQL database what was added to, changed in or removed from the three curated tables."""
+    database.sync_database(args.root, Database(spark, args.url)).show()
+
+
+def load_sales_into_database(spark: SparkSession, args: Namespace) -> None:
+    """Append the sales CSV files that are not loaded yet to the sales table of an SQL database."""
+    database.load_sales_files(read_objects(spark, args.source, SALES_BUCKET), Database(spark, args.url))
+
+
+def validate_database(spark: SparkSession, args: Namespace) -> int:
+    """Check named queries of an SQL database; sales_curated and feedback_curated get the standard suites."""
+    rules = spark.read.schema(schemas.QUALITY_RULES).parquet(args.rules) if args.rules else None
+    source, store = Database(spark, args.url), ValidationStore(spark, args.target)
+    return _report(database.check_database(source, dict(args.query), store, rules, run_name=args.run_name), args)
 
 
 def load_sales(spark: SparkSession, args: Namespace) -> None:
@@ -74,6 +86,13 @@ def enrich_unscored(spark: SparkSession, args: Namespace) -> None:
     warehouse.enrich_unscored(spark, args.feedback, enricher_of(spark, args))
 
 
+def rescore_translated(spark: SparkSession, args: Namespace) -> None:
+    """Merge a Parquet part of the translator's log, and rescore the feedback that thereby gains a translation."""
+    calls = spark.read.schema(schemas.TRANSLATION_CALLS).parquet(args.source)
+    memory = lookups.memory_table(spark, args.translations)
+    _deliver(warehouse.rescore_translated(args.feedback, calls, args.batch, memory, enricher_of(spark, args)), args)
+
+
 def merge_double_writes(spark: SparkSession, args: Namespace) -> None:
     """Move the unscored twins of enriched feedback to a side table."""
     warehouse.merge_double_writes(spark, args.feedback, args.quarantine)
@@ -104,9 +123,7 @@ def check_quality(spark: SparkSession, args: Namespace) -> None:
 def validate(spark: SparkSession, args: Namespace) -> int:
     """Run the standard suites on the two tables and keep the results."""
     pairs = zip(_curated(spark, args), (SALES_SUITE, FEEDBACK_SUITE))
-    results = ValidationStore(spark, args.target).run(pairs, args.run_name)
-    results.show(truncate=False)
-    return int(args.strict and not results.where("not success").isEmpty())
+    return _report(ValidationStore(spark, args.target).run(pairs, args.run_name), args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -117,7 +134,9 @@ def query(spark: SparkSession, args: Namespace) -> None:
 COMMANDS = {
     create_tables: "root database",
     compact_tables: "sales feedback",
-    copy_to_database: "root url",
+    sync_database: "root url",
+    load_sales_into_database: "source url",
+    validate_database: "url target --query --rules --run-name --strict",
     load_sales: "source sales quarantine --batch --multiline",
     nightly_sales: "source sales quarantine batch",
     load_deliveries: "source target --multiline",
@@ -126,6 +145,7 @@ COMMANDS = {
     compact_archive: "source target quarantine",
     republish: "archive topic --by-line --output",
     enrich_unscored: f"feedback {ENRICHER}",
+    rescore_translated: f"feedback source batch {ENRICHER} --output",
     merge_double_writes: "feedback quarantine",
     refresh_profiles: "source profiles",
     merge_translations: "source translations batch",
@@ -144,6 +164,11 @@ def _curated(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     return [table.existing().read() for table in (sales_table(spark, args.sales), feedback_table(spark, args.feedback))]
 
 
+def _report(results: DataFrame, args: Namespace) -> int:
+    results.show(results.count(), truncate=False)
+    return int(args.strict and not results.where("not success").isEmpty())
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)

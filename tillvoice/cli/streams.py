@@ -5,18 +5,22 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from tillvoice.cli.arguments import ENRICHER, enricher_of
+from tillvoice.sources.database import Database
+from tillvoice.sources.merging import RunningTable
 from tillvoice.sources.objects import ARCHIVE_BUCKET, stream_objects
-from tillvoice.sources.sales_files import stream_sales_lines
+from tillvoice.sources.sales_files import stream_sales_files
+from tillvoice.sources.tables import Table
 from tillvoice.sources.topics import open_topic
 from tillvoice.sources.warehouse import feedback_table, mapping_table
-from tillvoice.streaming import alerts, feedback, reconciliation, totals
+from tillvoice.streaming import alerts, database, feedback, reconciliation, totals
 from tillvoice.streaming.runner import StreamRun
 from tillvoice.streaming.sessions import UserSessions
 
 
 def land_feedback(spark: SparkSession, args: Namespace) -> None:
     """Append the topic's messages, unscored, to the feedback table."""
-    feedback.land_feedback(_messages(spark, args), args.feedback, _run(args))
+    second_sink = feedback.json_copy(spark, args.copy_to).append_and_fold if args.copy_to else feedback.print_batch
+    feedback.land_feedback(_messages(spark, args), args.feedback, _run(args), second_sink)
 
 
 def enrich_feedback(spark: SparkSession, args: Namespace) -> None:
@@ -25,13 +29,26 @@ def enrich_feedback(spark: SparkSession, args: Namespace) -> None:
     feedback.enrich_feedback(_messages(spark, args), enricher, args.feedback, args.quarantine, _run(args))
 
 
+def land_in_database(spark: SparkSession, args: Namespace) -> None:
+    """Append the topic's messages, unscored, to the feedback table of an SQL database."""
+    database.land_in_database(_messages(spark, args), Database(spark, args.url), _run(args))
+
+
+def enrich_into_database(spark: SparkSession, args: Namespace) -> None:
+    """Append the topic's messages, enriched, to the feedback table of an SQL database."""
+    enricher = enricher_of(spark, args)
+    database.enrich_into_database(_messages(spark, args), enricher, Database(spark, args.url), _run(args))
+
+
 def deduplicate_events(spark: SparkSession, args: Namespace) -> None:
     """Keep a table that holds each event of the topic once."""
+    _list(feedback.event_table(spark, args.target), args)
     feedback.deduplicate_events(_messages(spark, args), args.target, _run(args))
 
 
 def count_hourly(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly counts of messages and authors per campaign."""
+    _list(totals.hourly_counts_table(spark, args.target), args)
     totals.count_campaigns_hourly(_messages(spark, args), args.target, _run(args))
 
 
@@ -41,13 +58,15 @@ def monitor_quality(spark: SparkSession, args: Namespace) -> None:
 
 
 def track_sessions(spark: SparkSession, args: Namespace) -> None:
-    """Keep the activity from which authors' sessions are read."""
-    UserSessions(spark, args.target).follow(_messages(spark, args), _run(args))
+    """Keep each author's sessions."""
+    sessions = UserSessions(spark, args.target)
+    _list(sessions.table, args)
+    sessions.follow(_messages(spark, args), _run(args))
 
 
 def track_sales_totals(spark: SparkSession, args: Namespace) -> None:
     """Keep daily totals per country from sales files as they arrive."""
-    totals.track_sales_totals(stream_sales_lines(spark, args.source), args.target, _run(args))
+    totals.track_sales_totals(stream_sales_files(spark, args.source), args.target, _run(args))
 
 
 def track_product_sentiment(spark: SparkSession, args: Namespace) -> None:
@@ -55,11 +74,13 @@ def track_product_sentiment(spark: SparkSession, args: Namespace) -> None:
     stored = feedback_table(spark, args.feedback).existing().read()
     mapping = mapping_table(spark, args.mapping).existing().read()
     enricher = enricher_of(spark, args)
+    _list(totals.product_sentiment_table(spark, args.target).table, args)
     totals.track_product_sentiment(_messages(spark, args), stored, mapping, enricher, args.target, _run(args))
 
 
 def watch_negative_feedback(spark: SparkSession, args: Namespace) -> None:
     """Keep the alerts for campaigns whose recent feedback is mostly negative."""
+    _list(alerts.alert_table(spark, args.target), args)
     alerts.watch_negative_feedback(_messages(spark, args), enricher_of(spark, args), args.target, _run(args))
 
 
@@ -67,24 +88,32 @@ def reconcile_publishing(spark: SparkSession, args: Namespace) -> None:
     """Keep each event's status by matching the archive against the topic."""
     files = stream_objects(spark, args.archive, ARCHIVE_BUCKET, args.by_line)
     statuses = reconciliation.status_table(spark, args.target)
+    _list(statuses, args)
     reconciliation.reconcile_publishing(files, _messages(spark, args), statuses, _run(args))
 
 
 _FROM_TOPIC = "topic target checkpoint --start --interval"
 COMMANDS = {
-    land_feedback: "topic feedback checkpoint --start --interval",
+    land_feedback: "topic feedback checkpoint --copy-to --start --interval",
     enrich_feedback: f"topic feedback quarantine checkpoint {ENRICHER} --start --interval",
-    deduplicate_events: _FROM_TOPIC,
-    count_hourly: _FROM_TOPIC,
+    land_in_database: "topic url checkpoint --start --interval",
+    enrich_into_database: f"topic url checkpoint {ENRICHER} --start --interval",
+    deduplicate_events: f"{_FROM_TOPIC} --list-as",
+    count_hourly: f"{_FROM_TOPIC} --list-as",
     monitor_quality: _FROM_TOPIC,
-    track_sessions: _FROM_TOPIC,
+    track_sessions: f"{_FROM_TOPIC} --list-as",
     track_sales_totals: "source target checkpoint --interval",
-    track_product_sentiment: f"{_FROM_TOPIC} feedback mapping {ENRICHER}",
-    watch_negative_feedback: f"{_FROM_TOPIC} {ENRICHER}",
-    reconcile_publishing: f"archive {_FROM_TOPIC} --by-line",
+    track_product_sentiment: f"{_FROM_TOPIC} feedback mapping {ENRICHER} --list-as",
+    watch_negative_feedback: f"{_FROM_TOPIC} {ENRICHER} --list-as",
+    reconcile_publishing: f"archive {_FROM_TOPIC} --by-line --list-as",
 }
 
 
+def _list(table: Table | RunningTable, args: Namespace) -> None:
+    if args.list_as:
+        table.list_as(args.list_as)
+
+
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_topic(spark, args.topic).stream(args.start)
 

@@ -34,7 +34,9 @@ def run_feedback_flow(
         ]
     )
     journal = intake.journal.read_batch(batch).select("request_id", "feedback_id", "accepted")
-    # A broker may deliver an event twice.
-    published = journal.where("accepted").join(arrivals.dropDuplicates(["feedback_id"]), "feedback_id", "left")
+    accepted = journal.where("accepted")
+    # Only this batch's events are deduplicated. A broker may have delivered some of them twice.
+    own_arrivals = arrivals.join(accepted, "feedback_id", "left_semi").dropDuplicates(["feedback_id"])
+    published = accepted.join(own_arrivals, "feedback_id", "left")
     rejected = journal.where("not accepted").withColumn("outcome", F.lit("rejected"))
     return union_all([published, rejected]).select("request_id", "outcome", *shown)

@@ -9,12 +9,11 @@ from pyspark.sql.types import ArrayType
 from tillvoice.functions.measures import count_sums
 from tillvoice.operators.requests import event_message, requests_of_files, stamp_events, validate_requests
 from tillvoice.schemas import BOOLEAN, EVENT_FIELDS, EVENTS, REQUESTS, STRING, record, strings
-from tillvoice.sources.files import path_of
 from tillvoice.sources.objects import BACKFILL_BUCKET, read_objects
 from tillvoice.sources.scratch import materialize
 from tillvoice.sources.tables import Table, new_batch_name
 from tillvoice.sources.topics import Topic
-from tillvoice.sources.warehouse import archive_table
+from tillvoice.sources.warehouse import archive_folder, archive_table
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +44,10 @@ class Intake:
         self.topic.publish(events.select(event_message().alias("value")), batch)
 
     def receipts(self, batch: str) -> DataFrame:
-        """Each accepted request of a batch with its event, the archive file it is ``stored`` in, and the topic."""
-        files = self.archive.read_batch(batch).select("feedback_id", path_of().alias("stored"))
-        events = self.journal.read_batch(batch).where("accepted").join(files, "feedback_id")
-        return events.select("request_id", *EVENT_FIELDS, "stored", F.lit(self.topic.name).alias("topic"))
+        """Each accepted request of a batch with its event, the archive folder it is ``stored`` in, and the topic."""
+        stored = F.concat(F.lit(f"{self.archive.batch_location(batch)}/"), archive_folder()).alias("stored")
+        events = self.journal.read_batch(batch).where("accepted")
+        return events.select("request_id", *EVENT_FIELDS, stored, F.lit(self.topic.name).alias("topic"))
 
     def rejects(self) -> DataFrame:
         """All rejected requests, with their bodies and faults."""

@@ -1,6 +1,7 @@
 """Feedback enrichment: detect the language, translate, score and label."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tillvoice.functions.language import SUPPORTED_LANGUAGES
 from tillvoice.functions.sentiment import METHOD_PREFIX, Thresholds, sentiment_method
+from tillvoice.functions.text import clean_text
 from tillvoice.operators.language import LanguageDetector
 from tillvoice.operators.sentiment import Lexicon
-from tillvoice.operators.texts import TEXT_ID, once_per_text
-from tillvoice.operators.translation import translate
-from tillvoice.sources.scratch import materialize
+from tillvoice.operators.texts import TEXT_ID, distinct_texts, once_per_text, text_id, with_results
+from tillvoice.operators.translation import translate, with_digest
+from tillvoice.sources.scratch import cached, materialize
 
 DERIVED_COLUMNS = ("sentiment_score", "sentiment_label", "lang", "comment_en", "sentiment_method")
+MAX_BROADCAST_DIGESTS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -22,6 +25,7 @@ class Enricher:
     """The three tables that enrichment looks things up in, and its settings.
 
     The different comments are partitioned by their digest, and all three steps keep to that partitioning.
+    ``reread_memory`` gives a stored memory as it is now, so that a running stream uses answers as they arrive.
     """
 
     detector: LanguageDetector
@@ -30,10 +34,23 @@ class Enricher:
     thresholds: Thresholds = Thresholds()
     supported: Collection[str] = SUPPORTED_LANGUAGES
     method_prefix: str = METHOD_PREFIX
+    reread_memory: Callable[[], DataFrame] | None = None
 
     def for_reuse(self) -> "Enricher":
-        """This enricher with its memory computed once and stored, for a stream or any other repeated use."""
-        return replace(self, memory=materialize(self.memory))
+        """This enricher with its memory computed once and stored with its digests, for any repeated use."""
+        return self if self.reread_memory else replace(self, memory=materialize(with_digest(self.memory)))
+
+    @contextmanager
+    def enriching(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """``enrich`` for a cached micro-batch, whose result is to be written inside the block.
+
+        The memory is cut to the batch's digests while it is scanned, so it is neither hashed nor shuffled whole.
+        """
+        memory = with_digest(self.reread_memory() if self.reread_memory else self.memory)
+        with cached(distinct_texts(batch)) as texts:
+            if texts.count() <= MAX_BROADCAST_DIGESTS:
+                memory = memory.join(F.broadcast(texts.select(TEXT_ID)), TEXT_ID, "left_semi")
+            yield with_results(batch, texts, replace(self, memory=memory)._analyse(texts))
 
     def to_english(self, texts: DataFrame) -> DataFrame:
         """Add ``lang``, ``comment_en``, ``translated_ok`` and ``sentiment_method`` to ``distinct_texts``."""
@@ -45,5 +62,18 @@ class Enricher:
         """Set the five derived columns from ``comment``. A comment without a translation is scored as written."""
         return once_per_text(rows.drop(*DERIVED_COLUMNS), self._analyse)
 
+    def rescore(self, rows: DataFrame) -> DataFrame:
+        """Of rows that were scored untranslated, those that the memory can now translate, enriched anew.
+
+        They keep their stored language, even if the profiles have changed since.
+        """
+        fallback = sentiment_method(F.lit(""), F.lit(False), self.method_prefix)
+        waiting = rows.where(F.col("sentiment_method") == fallback).drop(*set(DERIVED_COLUMNS) - {"lang"})
+        keyed = waiting.withColumn("source_text", clean_text("comment")).withColumn(TEXT_ID, text_id("source_text"))
+        gained = translate(keyed, self.memory, self.supported).where("translated_ok")
+        method = sentiment_method(F.col("lang"), F.col("translated_ok"), self.method_prefix)
+        scored = self.lexicon.score(gained.withColumn("sentiment_method", method), "comment_en", "id", self.thresholds)
+        return scored.select(*rows.columns)
+
     def _analyse(self, texts: DataFrame) -> DataFrame:
         return self.lexicon.score(self.to_english(texts).drop("translated_ok"), "comment_en", TEXT_ID, self.thresholds)

@@ -36,5 +36,10 @@ def once_per_text(rows: DataFrame, analyse: Callable[[DataFrame], DataFrame], co
     The rows are read twice, so cache or store them first if they are costly to compute.
     """
     texts = distinct_texts(rows, column)
+    return with_results(rows, texts, analyse(texts), column)
+
+
+def with_results(rows: DataFrame, texts: DataFrame, analysed: DataFrame, column: str = "comment") -> DataFrame:
+    """Give each row the columns that ``analysed`` has beyond those of the rows' ``distinct_texts``."""
     keyed = rows.withColumn(TEXT_ID, text_id(clean_text(column)))
-    return salted_lookup(keyed, analyse(texts).drop("source_text", "copies"), [TEXT_ID], texts).drop(TEXT_ID)
+    return salted_lookup(keyed, analysed.drop("source_text", "copies"), [TEXT_ID], texts).drop(TEXT_ID)

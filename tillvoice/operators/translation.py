@@ -4,6 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tillvoice.functions.language import ENGLISH, SUPPORTED_LANGUAGES, answer_quality, translation_outcome
 from tillvoice.functions.measures import count_sums
@@ -23,6 +24,7 @@ MEMORY = record(
     failures=LONG,
     answer_id=LONG,
 )
+KEYED_MEMORY = record(MEMORY, **{TEXT_ID: BinaryType()})
 MAX_ATTEMPTS = 3
 
 
@@ -51,6 +53,11 @@ def build_memory(calls: DataFrame) -> DataFrame:
     return combine_entries(memory_entries(calls))
 
 
+def with_digest(memory: DataFrame) -> DataFrame:
+    """A memory with the ``TEXT_ID`` of each text, which a stored one has already."""
+    return memory if TEXT_ID in memory.columns else memory.withColumn(TEXT_ID, text_id("source_text"))
+
+
 def translate(texts: DataFrame, memory: DataFrame, supported: Collection[str] = SUPPORTED_LANGUAGES) -> DataFrame:
     """Add ``comment_en`` and ``translated_ok`` to ``distinct_texts`` that have a ``lang``."""
     asked = _with_memory(texts, memory.where(F.col("translated").isNotNull()))
@@ -82,7 +89,7 @@ def translator_reliability(calls: DataFrame) -> DataFrame:
 
 def _with_memory(texts: DataFrame, memory: DataFrame) -> DataFrame:
     known_id, known_lang = F.col("known_id"), F.col("known_lang")
-    known = memory.select(text_id("source_text"), "lang", "translated", "attempts")
+    known = with_digest(memory).select(TEXT_ID, "lang", "translated", "attempts")
     # Stated as a range, the language stays out of the join key, so the texts need no second shuffle.
     same_pair = (F.col(TEXT_ID) == known_id) & F.col("lang").between(known_lang, known_lang)
     return texts.join(known.toDF("known_id", "known_lang", "translated", "attempts"), same_pair, "left")

@@ -12,7 +12,7 @@ from tillvoice.operators.enrichment import Enricher
 from tillvoice.operators.messages import kept_messages, screen_messages
 from tillvoice.operators.sentiment import Lexicon, relabel
 from tillvoice.operators.shaping import split_in_time
-from tillvoice.operators.texts import distinct_texts, once_per_text
+from tillvoice.operators.texts import TEXT_ID, distinct_texts, once_per_text
 from tillvoice.reports import feedback
 from tillvoice.schemas import FEEDBACK
 from tillvoice.sources.datasets import Datasets
@@ -49,7 +49,7 @@ def translation_memory_merge(spark: SparkSession, folder: str) -> DataFrame:
     memory = lookups.memory_table(spark, scratch_location(spark, "translations"))
     for batch, calls in split_in_time(Datasets(spark, folder)["translation_calls"], "called_at").items():
         lookups.merge_calls(calls, memory, batch)
-    return memory.read().drop("answer_id")
+    return memory.read().drop("answer_id", TEXT_ID)
 
 
 def translate_comments(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.jobs import lookups, sales, warehouse
+from tillvoice.jobs.database import load_sales_files
 from tillvoice.operators import csv_objects, mapping, sales_typing
 from tillvoice.operators.shaping import split_in_time
 from tillvoice.reports import deliveries
@@ -87,6 +88,14 @@ def database_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return database.register_query("sales_query", f"SELECT * FROM {table}", split_by="id")
 
 
+def database_sales_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the franchises' files into the configured database, first the earlier ones and then all, each file once."""
+    files = read_objects(spark, Datasets(spark, folder).location("raw_objects"), SALES_BUCKET)
+    database = configured_database(spark)
+    load_sales_files(split_in_time(files, "stored_at")["earlier"], database)
+    return load_sales_files(files, database).read()
+
+
 def mapping_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Which submitted rows the mapping's primary key and column limits would let in."""
     data = Datasets(spark, folder)

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from tillvoice.jobs.validation import ValidationStore
 from tillvoice.jobs.warehouse import merge_double_writes
 from tillvoice.operators import audits, duplicates, expectations, topic_audits
-from tillvoice.operators.expectations import FEEDBACK_SUITE, SALES_SUITE
+from tillvoice.operators.expectations import STANDARD_SUITES
 from tillvoice.operators.shaping import union_all
 from tillvoice.schemas import FEEDBACK
 from tillvoice.sources.datasets import Datasets
 from tillvoice.sources.scratch import scratch_location
 from tillvoice.sources.warehouse import feedback_table
 
-STANDARD_SUITES = {"sales_curated": SALES_SUITE, "feedback_curated": FEEDBACK_SUITE}
 DATE_COLUMNS = {"sales_curated": "sale_date", "feedback_curated": "feedback_date"}
 PRIMARY_KEYS = {"sales_curated": "id", "feedback_curated": "id", "campaign_product_mapping": "campaign_id"}
 

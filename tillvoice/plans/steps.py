@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tillvoice.functions import casts, language, text, times
 from tillvoice.operators import audits, expectations, messages, requests, sales_typing
 from tillvoice.operators.duplicates import key_violations
-from tillvoice.operators.expectations import Suite
+from tillvoice.operators.expectations import STANDARD_SUITES, Suite
 from tillvoice.operators.json_records import read_leniently
 from tillvoice.operators.mapping import submission_fault
 from tillvoice.operators.sentiment import relabel
 from tillvoice.operators.shaping import union_all
-from tillvoice.plans.quality import PRIMARY_KEYS, STANDARD_SUITES, daily_quality_checks
+from tillvoice.plans.quality import PRIMARY_KEYS, daily_quality_checks
 from tillvoice.schemas import EVENT_FIELDS, OPINION, REQUEST_FIELDS, SALE_COLUMNS
 from tillvoice.sources.database import configured_database
 from tillvoice.sources.datasets import Datasets
@@ -116,7 +116,7 @@ def topic_scan(spark: SparkSession, folder: str) -> DataFrame:
     stream = FolderTopic(spark, Datasets(spark, folder).location("feedback_topic")).stream()
     sized = stream.withColumn("bytes", F.octet_length("value")).drop("value")
     table = Table(spark, scratch_location(spark, "positions"), sized.schema)
-    StreamRun(scratch_location(spark, "progress")).for_each_batch(sized, table.append)
+    StreamRun(scratch_location(spark, "progress")).for_each_batch(sized, table.append_and_fold)
     return table.read()
 
 

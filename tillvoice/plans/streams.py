@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillvoice.operators.enrichment import DERIVED_COLUMNS
 from tillvoice.plans.enrichment import build_enricher
-from tillvoice.schemas import MESSAGE_POSITION, OPINION, record
+from tillvoice.schemas import OPINION
 from tillvoice.sources.datasets import Datasets
 from tillvoice.sources.objects import ARCHIVE_BUCKET, stream_objects
-from tillvoice.sources.sales_files import stream_sales_lines
+from tillvoice.sources.sales_files import stream_sales_files
 from tillvoice.sources.scratch import scratch_location
-from tillvoice.sources.tables import Table
 from tillvoice.sources.topics import FolderTopic
 from tillvoice.sources.warehouse import streamed_feedback_table
 from tillvoice.streaming import alerts, feedback, reconciliation, totals
@@ -20,8 +19,8 @@ from tillvoice.streaming.sessions import UserSessions
 def feedback_landing_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Append every message, unscored, to the feedback table, with a JSON copy as the second sink."""
     location = scratch_location(spark, "landed")
-    copy = Table(spark, scratch_location(spark, "landed-copy"), record(MESSAGE_POSITION, OPINION), file_format="json")
-    feedback.land_feedback(_messages(spark, folder), location, _new_run(spark), copy.append)
+    copy = feedback.json_copy(spark, scratch_location(spark, "landed-copy"))
+    feedback.land_feedback(_messages(spark, folder), location, _new_run(spark), copy.append_and_fold)
     return streamed_feedback_table(spark, location).read().select("message_id", *OPINION.names)
 
 
@@ -62,8 +61,8 @@ def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Daily totals per country from sales files as they arrive."""
-    lines = stream_sales_lines(spark, Datasets(spark, folder).location("sales_raw"))
-    return totals.track_sales_totals(lines, scratch_location(spark, "sales-totals"), _new_run(spark))
+    files = stream_sales_files(spark, Datasets(spark, folder).location("sales_raw"))
+    return totals.track_sales_totals(files, scratch_location(spark, "sales-totals"), _new_run(spark))
 
 
 def stream_product_sentiment(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,30 +1,28 @@
-"""Making stored tables known to Spark's catalog, for SQL clients and dashboards."""
+"""Entries of Spark's catalog that point at stored tables, for SQL clients and dashboards.
 
-from tillvoice.sources.tables import Table
+An entry is external, so nothing done to it touches the files. Its comment says which stored table it shows.
+"""
 
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
-def register_table(table: Table, name: str) -> None:
-    """Declare a table in the catalog if it is absent, and list the batches that it holds now.
 
-    The entry is external: it only points at the files, and renewing it never touches them. Call this again after
-    the table has been written to.
-    """
-    spark, current = table.spark, table.create()
-    if spark.catalog.tableExists(name):
-        entry = spark.catalog.getTable(name)
-        if entry.tableType != "EXTERNAL" or _parent(entry.description or "") != _parent(current):
-            raise ValueError(f"{name} already names another table than {table.location}")
-        if entry.description != current:
-            spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-
-    folders = ", ".join(f"{column} STRING" for column in ("batch", *table.partitions))
+def declare(spark: SparkSession, name: str, table: str, schema: StructType, file_format: str, folders: str) -> None:
+    """Create the entry for the stored table at ``table`` if it is absent. The name must not stand for another."""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.schema.toDDL()}) USING {table.file_format} "
-        f"PARTITIONED BY ({folders}) LOCATION :current COMMENT :current",
-        {"name": name, "current": current},
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) USING {file_format} "
+        "OPTIONS (recursiveFileLookup 'true') LOCATION :folders COMMENT :table",
+        {"name": name, "folders": folders, "table": table},
     )
-    spark.catalog.recoverPartitions(name)
+    if not _shows(spark, name, table):
+        raise ValueError(f"{name} already names another table than {table}")
+
+
+def repoint(spark: SparkSession, name: str, table: str, folders: str) -> None:
+    """Switch the entry, in one step, to a glob of folders. A catalog that does not list the table is left alone."""
+    if _shows(spark, name, table):
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folders", {"name": name, "folders": folders})
 
 
-def _parent(location: str) -> str:
-    return location.rpartition("/")[0]
+def _shows(spark: SparkSession, name: str, table: str) -> bool:
+    return spark.catalog.tableExists(name) and spark.catalog.getTable(name).description == table

@@ -1,11 +1,16 @@
 """Tables and named queries of an SQL database, over JDBC."""
 
 import os
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, IntegralType
 
 from tillvoice.session import runs_locally
 from tillvoice.sources.scratch import scratch_location
@@ -24,18 +29,22 @@ def credentials_from_environment() -> dict[str, str]:
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection. ``connections`` is the most that Spark opens at once, to spare the server."""
+    """A JDBC connection. ``connections`` is the most that Spark opens at once, to spare the server.
+
+    ``table_prefix``, such as a schema and a dot, goes before the names of the tables that the library creates.
+    """
 
     spark: SparkSession
     url: str
     connections: int = 8
     options: Mapping[str, str] = field(default_factory=credentials_from_environment, repr=False)
+    table_prefix: str = ""
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows in batches, creating the table if it is absent.
 
-        Each task commits on its own, so a job that is run again after a failure can insert rows twice. Leave out
-        ``id`` where the database numbers rows itself.
+        Each task commits on its own, so a job that is run again after a failure can insert rows twice.
+        ``DatabaseTable.append`` cannot.
         """
         writer = rows.write.format("jdbc").options(url=self.url, dbtable=table, **self.options)
         writer.options(batchsize=ROWS_PER_TRIP, numPartitions=self.connections).mode("append").save()
@@ -56,16 +65,62 @@ class Database:
         self.query(sql, split_by).createOrReplaceTempView(name)
         return self.spark.table(name)
 
+    def read_whole(self, sql: str) -> DataFrame:
+        """A query's result with column names in lower case, read in parallel if it has a whole-number ``id``."""
+        columns = self.query(sql).schema
+        ids = [each.name for each in columns if each.name.lower() == "id" and isinstance(each.dataType, IntegralType)]
+        return self.query(sql, next(iter(ids), None)).toDF(*map(str.lower, columns.names))
+
+    def execute(self, *statements: str) -> list[int]:
+        """Run statements as one transaction, and return how many rows each changed."""
+        with self._transaction() as runner:
+            return [runner.executeUpdate(statement) for statement in statements]
+
+    def number(self, sql: str) -> int:
+        """The one whole number that a query gives."""
+        with self._transaction() as runner:
+            result = runner.executeQuery(sql)
+            result.next()
+            return result.getLong(1)
+
+    def create_if_absent(self, table: str, definitions: Sequence[str]) -> None:
+        """Create a table. If that fails, the table must be there already."""
+        try:
+            self.execute(f"CREATE TABLE {table} ({', '.join(definitions)})")
+        except Py4JJavaError:
+            self.number(f"SELECT COUNT(*) FROM {table} WHERE 1 = 0")
+
+    def type_name(self, kind: DataType) -> str:
+        """What this database calls a Spark type."""
+        sql = self.spark._jvm.org.apache.spark.sql
+        java_type = self.spark._jsparkSession.parseDataType(kind.json())
+        mapped = sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(java_type, sql.jdbc.JdbcDialects.get(self.url))
+        return mapped.databaseTypeDefinition()
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        """A JDBC statement whose work is committed if the block ends well, and otherwise undone."""
+        settings = self.spark._jvm.java.util.Properties()
+        settings.putAll(dict(self.options))
+        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url, settings)
+        try:
+            connection.setAutoCommit(False)
+            yield connection.createStatement()
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
 
 def configured_database(spark: SparkSession) -> Database:
-    """The database at the JDBC URL in the session's ``URL_SETTING``.
+    """The database at the JDBC URL in the session's ``URL_SETTING``, with a new prefix for the tables of one query.
 
     Without the setting it is a new embedded Derby database. That needs no server, but only this process can open it,
     so it serves in local mode only.
     """
     url = spark.conf.get(URL_SETTING, None)
     if url:
-        return Database(spark, url)
+        return Database(spark, url, table_prefix=f"run_{uuid.uuid4().hex[:12]}_")
     if not runs_locally(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
     home = urlparse(scratch_location(spark, "database"))

@@ -1,58 +1,69 @@
 """The few file operations that DataFrames lack, on any Hadoop file system. Nothing here deletes."""
 
-from pyspark.sql import Column, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The characters that Spark writes as %XX in the name of a partition folder.
+_ESCAPED_IN_FOLDERS = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+
 
 class Folder:
     """A location on the cluster's file system or object store."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, parent: "Folder | None" = None):
         self.spark = spark
         self.location = str(location).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._to_path = parent._to_path if parent else getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._to_path(self.location)
+        self._files = parent._files if parent else self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.location}/{name}")
+        return Folder(self.spark, f"{self.location}/{name}", self)
+
+    def uri(self) -> str:
+        """The location in its one full spelling."""
+        return self._files.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        """Whether the location is a file or folder."""
+        return self._files.exists(self._path)
 
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""
         self._files.mkdirs(self._path)
 
-    def write_bytes(self, content: bytes) -> None:
-        """Make the location a new file. This fails if it exists."""
-        stream = self._files.create(self._path, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+    def size(self) -> int:
+        """The bytes of all files at or under the location."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def folder_names(self) -> list[str]:
+        """The names of the folders directly inside."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path) if entry.isDirectory()]
 
     def count_matches(self) -> int:
         """The number of paths that the location matches as a glob."""
-        return len(self._matches())
-
-    def matches(self) -> list[str]:
-        """The paths that the location matches as a glob."""
-        return [match.getPath().toString() for match in self._matches()]
+        return len(self._files.globStatus(self._path) or [])
 
-    def matching_bytes(self) -> int:
-        """The size of all files at or under the paths that the location matches as a glob."""
-        return sum(self._files.getContentSummary(match.getPath()).getLength() for match in self._matches())
-
-    def last_match(self) -> str | None:
-        """The last path in name order that the location matches as a glob."""
-        matches = self._matches()
-        return matches[len(matches) - 1].getPath().toString() if len(matches) else None
-
-    def rename(self, target: "Folder") -> None:
-        """Give the folder a name that is still free."""
-        self._files.mkdirs(target._path.getParent())
-        if self._files.exists(target._path) or not self._files.rename(self._path, target._path):
-            raise OSError(f"cannot rename {self.location} to {target.location}")
+    def read_bytes(self) -> bytes:
+        """The content of the small file at the location."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
 
-    def _matches(self):
-        return self._files.globStatus(self._path) or []
+    def write_bytes(self, content: bytes) -> None:
+        """Make the location a new file, which appears whole or not at all. This fails if it exists."""
+        draft = self._to_path(f"{self.location}.draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        if self.exists() or not self._files.rename(draft, self._path):
+            raise FileExistsError(self.location)
 
 
 def require_source(spark: SparkSession, location: str) -> None:
@@ -65,3 +76,22 @@ def path_of(uri: Column | str = "_metadata.file_path") -> Column:
     """A file's URI, by default that of the file being scanned, as a path that readers accept."""
     without_empty_host = F.regexp_replace(uri, r"\A(\w+):///", "$1:/")
     return F.url_decode(F.replace(without_empty_host, F.lit("+"), F.lit("%2B")))
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file in a scan's own listing, empty ones included. The names never leave the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+
+
+def folder_name(value: Column) -> Column:
+    """A partition value as Spark spells it in a folder name."""
+
+    def escaped(character: Column) -> Column:
+        code = F.format_string("%%%02X", F.ascii(character))
+        return F.when(character.rlike(_ESCAPED_IN_FOLDERS), code).otherwise(character)
+
+    spelled = F.array_join(F.transform(F.regexp_extract_all(value, F.lit("(?s)."), 0), escaped), "")
+    return F.when(value.rlike(_ESCAPED_IN_FOLDERS), spelled).otherwise(value)

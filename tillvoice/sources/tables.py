@@ -1,32 +1,36 @@
 """Folders of Parquet or JSON files that take each named batch of rows exactly once.
 
-A batch is written aside and then renamed to ``<location>/generation=G/batch=N-<name>``, so readers see all of it
-or none, and a retry finds it by name. The table is its newest generation; replacing the contents starts a new one.
-Older generations stay for running readers. Nothing else depends on them, so operators may delete them later.
+A batch is written to a new folder under ``<location>/data``, and counts once the table's list of folders names it
+(see ``versions``). So readers see all of a batch or none, also on an object store that cannot rename folders, and a
+retry finds it by name. A rewrite puts new folders in the place of old ones, which stay for running readers.
 
-Like Spark's own checkpoints, this needs a file system that renames folders atomically, and one writer per table.
+One job at a time appends to a table. Another may rewrite or compact it meanwhile.
 """
 
 import re
+import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, field
-from itertools import takewhile
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillvoice.schemas import record, strings
-from tillvoice.sources.files import Folder
+from tillvoice.sources import catalog
+from tillvoice.sources.files import Folder, listed_files
+from tillvoice.sources.versions import Part, Version
 
 # Numbers that tasks hand out without talking to each other keep their low bits for the task.
 TASK_BITS = 20
-MIN_GROWTH = 0.25
-_DIGITS = 9
-# Marks the ids that earlier generations used, so that those of removed rows are not given out again.
-_LAST_ID = "_last_id."
+# A stream merges this many folders of about one size, so a row is copied once each time the table grows as many fold.
+FOLD_COUNT = 8
+# A folder of this size is large enough to be left alone.
+SETTLED_BYTES = 8 << 30
+_NOTHING = "write=none"
+_COMMITS = threading.Lock()
 
 
 def new_batch_name() -> str:
@@ -34,6 +38,13 @@ def new_batch_name() -> str:
     return uuid.uuid4().hex
 
 
+def checked_batch_name(batch: str) -> str:
+    """The name, if it is safe in a path and in SQL."""
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch):
+        raise ValueError(f"a batch name takes only letters, digits, '_', '.' and '-': {batch!r}")
+    return batch
+
+
 def interleaved_number() -> Column:
     """A number from 0 up that differs on every row of a write: the row's place in its task, then the task.
 
@@ -72,59 +83,74 @@ class Table:
     file_format: str = "parquet"
     gather: bool = False
 
+    def version(self, number: int | None = None) -> Version:
+        """The table's list of folders, by default the newest."""
+        return Version.load(self._root(), number)
+
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows stored now. ``where`` may also name partition columns, which skips their folders."""
-        rows = self._scan(self._batches().matches())
+        rows = self._scan(self.version().parts)
         return (rows if where is None else rows.where(where)).drop(*self.partitions)
 
-    def read_before(self, batch: str) -> DataFrame:
-        """The rows that the table held when a batch was appended; all rows if it is not a current batch."""
-        own = self._batches(name=batch).matches()
-        earlier = takewhile(lambda folder: folder not in own, self._batches().matches())
-        return self._scan(list(earlier)).drop(*self.partitions)
+    def read_around(self, batch: str) -> tuple[DataFrame, DataFrame]:
+        """The rows stored before a batch, which are all if it is not a current batch, and the other rows."""
+        parts = self.version().parts
+        cut = next((place for place, part in enumerate(parts) if part.batch == batch), len(parts))
+        return self._scan(parts[:cut]).drop(*self.partitions), self._scan(parts[cut:]).drop(*self.partitions)
 
     def read_batch(self, batch: str) -> DataFrame:
-        """The rows of one of the current batches, with the partition columns and file metadata still available."""
-        return self._scan(self._batches(name=batch).matches())
+        """The rows of one of the current batches, with the partition columns still available."""
+        return self._scan(self._parts_of(batch))
+
+    def difference(self, earlier: int, later: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the folders that only the earlier of two versions has, and of those that only the later has."""
+        old, new = (set(self.version(number).parts) for number in (earlier, later))
+        before, after = ({piece for part in own for piece in self._pieces(part)} for own in (old - new, new - old))
+        return self._scan(before - after).drop(*self.partitions), self._scan(after - before).drop(*self.partitions)
 
     def holds(self, batch: str) -> bool:
-        """Whether a batch of this name was ever written, even to an earlier generation."""
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch):
-            raise ValueError(f"a batch name takes only letters, digits, '_', '.' and '-': {batch!r}")
-        return bool(self._batches(name=batch).count_matches() or self._superseded(batch).count_matches())
+        """Whether a batch of this name was ever written, even if it has been rewritten since."""
+        return bool(self._parts_of(checked_batch_name(batch))) or self._superseded(batch).exists()
 
     def batch_count(self) -> int:
         """The number of batches that make up the table."""
-        return self._batches().count_matches()
+        return len({part.batch for part in self.version().parts})
 
-    def growth(self) -> float:
-        """The bytes of all later batches as a multiple of those of the first."""
-        first = self._batches(number=0).matching_bytes()
-        return (self._batches().matching_bytes() - first) / max(first, 1)
+    def batch_location(self, batch: str) -> str:
+        """The folder that one of the current batches was written to."""
+        return self._data(self._parts_of(batch)[0].path.partition("/")[0]).uri()
 
     def last_id(self) -> int:
-        """The greatest identity ever stored, or 0. Ids rise with each batch, so only one batch is scanned."""
-        ids = [int(mark.rpartition(_LAST_ID)[2]) for mark in (self._generation() / f"{_LAST_ID}*").matches()]
-        for number in reversed(range(self.batch_count())):
-            greatest = self._scan(self._batches(number).matches()).agg(F.max(self.identity)).first()[0]
-            if greatest is not None:
-                return max([greatest, *ids])
-        return max(ids, default=0)
-
-    def current_location(self) -> str | None:
-        """The folder that any Parquet or JSON reader can open as this table; None before it is created."""
-        return self._folder("generation=*").last_match()
+        """The greatest identity ever stored, or 0."""
+        return self.version().last_id or 0
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The values of the first partition expression among some rows."""
+        return [row[0] for row in rows.select(next(iter(self.partitions.values()))).distinct().collect()]
+
+    def current_location(self) -> str:
+        """A glob of the folders that any Parquet or JSON reader can open as this table."""
+        return f"{self._data('').uri()}/{{{','.join(part.path for part in self.version().parts) or _NOTHING}}}"
+
+    def exists(self) -> bool:
+        """Whether the table was ever created or written to."""
+        return self.version().number >= 0
 
     def existing(self) -> "Table":
         """This table, for a job to which an absent one is an error rather than empty."""
-        if not self.current_location():
+        if not self.exists():
             raise FileNotFoundError(f"no table at {self.location}")
         return self
 
-    def create(self) -> str:
-        """Create the empty table if it is absent, and return its current location."""
-        self._generation().create()
-        return self.current_location()
+    def list_as(self, name: str) -> None:
+        """Create the table if it is absent, and show it in Spark's catalog. Every later write updates the entry."""
+        self._data(_NOTHING).create()
+        catalog.declare(self.spark, name, self._root().uri(), self.schema, self.file_format, self.current_location())
+        with _COMMITS:
+            now = self.version()
+            if name not in now.names:
+                replace(now, number=now.number + 1, names=(*now.names, name)).save(self._root())
+        self._update_catalog()
 
     def adopt(self, rows: DataFrame) -> None:
         """Start the table with rows that exist already, ids included. A table that was ever filled stays as it is."""
@@ -133,105 +159,132 @@ class Table:
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add rows, unless this batch was written before."""
-        if self.holds(batch):
-            return
-        number = self.batch_count()
-        if number and self.identity in rows.columns:
-            raise ValueError(f"{self.location} numbers new rows itself; drop the column {self.identity}")
-        with self._staged(self._batches(number, batch)) as staging:
-            self._write(rows, staging)
+        if not self.holds(batch):
+            if self.identity in rows.columns and self.batch_count():
+                raise ValueError(f"{self.location} numbers new rows itself; drop the column {self.identity}")
+            self._store(rows, batch)
+        self._update_catalog()
+
+    def append_and_fold(self, rows: DataFrame, batch: str) -> None:
+        """``append`` for a stream, whose many small batches would otherwise slow every reader down."""
+        self.append(rows, batch)
+        self.fold()
 
     def replace(self, rows: DataFrame, batch: str) -> None:
-        """Make rows, which may be read from this table, its whole contents, unless this batch was written before."""
-        if self.holds(batch):
-            return
-        with self._staged(self._generation(ahead=1)) as staging:
-            self._write(rows, staging / _batch_folder(0, batch))
-            if self.identity:
-                (staging / f"{_LAST_ID}{self.last_id()}").create()
-            for outgoing in self._batches().matches():
-                self._superseded(outgoing.rpartition("=")[2].partition("-")[2]).create()
-
-    @contextmanager
-    def _staged(self, target: Folder) -> Iterator[Folder]:
-        """A folder to write to, which then becomes ``target`` unless the table was written to in the meantime."""
-        newest = self._batches().last_match()
-        staging = self._folder(f"_staging/{new_batch_name()}")
-        yield staging
-        if self._batches().last_match() != newest:
-            raise RuntimeError(f"another job wrote to {self.location} at the same time; run this one again")
-        staging.rename(target)
-
-    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        """Put rows in the place of those stored now, unless this batch was written before."""
+        self.rewrite(lambda _: rows, batch)
+
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], batch: str, partitions: Collection[str] | None = None
+    ) -> None:
+        """Put what ``change`` makes of the stored rows in their place, unless this batch was written before.
+
+        With ``partitions``, only the rows of those are passed and replaced, and all others keep their files. A batch
+        that is appended meanwhile stays as it is.
+        """
+        if not self.holds(batch):
+            outgoing = chosen = self.version().parts
+            untouched = []
+            if partitions is not None:
+                pieces = {part: self._pieces(part) for part in outgoing}
+                chosen = {each for own in pieces.values() for each in own if each.path.rpartition("=")[2] in partitions}
+                outgoing = [part for part in outgoing if not chosen.isdisjoint(pieces[part])]
+                untouched = [piece for part in outgoing for piece in pieces[part] if piece not in chosen]
+            self._store(change(self._scan(chosen).drop(*self.partitions)), batch, outgoing, untouched)
+        self._update_catalog()
+
+    def fold(self, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Where ``FOLD_COUNT`` folders have about one size, merge them, passing their rows through ``reduce``."""
+        tiers = defaultdict(list)
+        for part in self._unsettled():
+            tiers[part.size.bit_length() // (FOLD_COUNT.bit_length() - 1)].append(part)
+        for parts in tiers.values():
+            if len(parts) >= FOLD_COUNT:
+                self._merge(parts, reduce)
+
+    def compact(self) -> tuple[int, int]:
+        """Merge all folders but the very large ones, and return the numbers of files replaced and written."""
+        parts = self._unsettled()
+        if len(parts) < 2:
+            return 0, 0
+        merged = self._merge(parts, lambda rows: rows)
+        return listed_files(self._scan(parts)).count(), listed_files(self._scan([merged])).count()
+
+    def _merge(self, parts: Sequence[Part], reduce: Callable[[DataFrame], DataFrame]) -> Part:
+        rows = reduce(self._scan(parts).drop(*self.partitions))
+        merged = replace(self, gather=True)._store(rows, new_batch_name(), parts)
+        self._update_catalog()
+        return merged
+
+    def _store(
+        self, rows: DataFrame, batch: str, outgoing: Sequence[Part] = (), untouched: Sequence[Part] = ()
+    ) -> Part:
+        """Write a folder, then list it, and the ``untouched`` pieces, in the place of the ``outgoing`` parts."""
+        numbered_after = self.last_id() if self.identity and self.identity not in rows.columns else None
+        path = f"write=w{uuid.uuid4().hex[:15]}"
+        self._write(rows, self._data(path), numbered_after)
+        part = Part(path, batch, self._data(path).size())
+        is_rewrite = outgoing and numbered_after is None
+        greatest = self._scan([part]).agg(F.max(self.identity)).first()[0] if self.identity and not is_rewrite else None
+
+        with _COMMITS:
+            now = self.version()
+            if not set(outgoing) <= set(now.parts) or numbered_after not in (None, now.last_id or 0):
+                raise RuntimeError(f"another job wrote to {self.location} at the same time; run this one again")
+            for mark in map(self._superseded, {old.batch for old in outgoing}):
+                if not mark.exists():
+                    mark.write_bytes(b"")
+            staying = [old for old in now.parts if old not in outgoing]
+            place = min(map(now.parts.index, outgoing), default=len(staying))
+            parts = (*staying[:place], *untouched, part, *staying[place:])
+            last_id = max((known for known in (greatest, now.last_id) if known is not None), default=None)
+            Version(now.number + 1, parts, last_id, now.names).save(self._root())
+        return part
+
+    def _write(self, rows: DataFrame, folder: Folder, numbered_after: int | None) -> None:
         if self.partitions:
             rows = rows.withColumns(self.partitions)
         if self.gather:
             rows = rows.hint("rebalance", *self.partitions)
-        if self.identity and self.identity not in rows.columns:
+        if numbered_after is not None:
             # Numbered after the last shuffle, so a retried task can only replace its own ids.
-            rows = rows.withColumn(self.identity, interleaved_number() + F.lit(self.last_id() + 1))
+            rows = rows.withColumn(self.identity, interleaved_number() + F.lit(numbered_after + 1))
         rows = conform(rows, record(self.schema, strings(*self.partitions)))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partitions, *self.sort_by)
         rows.write.format(self.file_format).partitionBy(*self.partitions).save(folder.location)
 
-    def _scan(self, batches: list[str]) -> DataFrame:
+    def _scan(self, parts: Collection[Part]) -> DataFrame:
         schema = record(self.schema, strings(*self.partitions))
-        if not batches:
+        if not parts:
             return conform(self.spark.range(0), schema).where("false")
-        # Naming each batch keeps Spark from taking reads before and after an append for the same relation.
-        generation = batches[0].rpartition("/")[0]
-        return self.spark.read.load(batches, self.file_format, schema, basePath=generation).drop("batch")
+        data = f"{self.location}/data"
+        folders = sorted(f"{data}/{part.path}" for part in parts)
+        return self.spark.read.load(folders, self.file_format, schema, basePath=data).drop("write")
 
-    def _folder(self, path: str) -> Folder:
-        return Folder(self.spark, f"{self.location}/{path}")
+    def _update_catalog(self) -> None:
+        with _COMMITS:
+            for name in self.version().names:
+                catalog.repoint(self.spark, name, self._root().uri(), self.current_location())
 
-    def _generation(self, ahead: int = 0) -> Folder:
-        current = self.current_location()
-        number = int(current.rpartition("=")[2]) + ahead if current else 0
-        return self._folder(f"generation={number:0{_DIGITS}d}")
+    def _pieces(self, part: Part) -> list[Part]:
+        """A part as one part per partition."""
+        if "/" in part.path or not self.partitions:
+            return [part]
+        paths = [f"{part.path}/{name}" for name in self._data(part.path).folder_names()]
+        return [Part(path, part.batch, self._data(path).size()) for path in paths]
 
-    def _batches(self, number: int | None = None, name: str = "*") -> Folder:
-        return self._generation() / _batch_folder(number, name)
-
-    def _superseded(self, batch: str) -> Folder:
-        return self._folder(f"_superseded/batch-{batch}")
+    def _parts_of(self, batch: str) -> list[Part]:
+        return [part for part in self.version().parts if part.batch == batch]
 
+    def _unsettled(self) -> list[Part]:
+        return [part for part in self.version().parts if part.size < SETTLED_BYTES]
 
-@dataclass(frozen=True)
-class MergeTable:
-    """A table with one row per key, into which batches are upserted.
+    def _root(self) -> Folder:
+        return Folder(self.spark, self.location)
 
-    ``combine`` reduces rows with the same key to one, and must give the same result when applied in stages.
+    def _data(self, path: str) -> Folder:
+        return self._root() / f"data/{path}"
 
-    By default each batch is merged into a new copy of the table. A table that grows with a stream sets
-    ``rewrite_every`` instead. Batches are then only appended, and combined on reading. After that many, the table is
-    rewritten if it has grown by ``MIN_GROWTH``, so rewrites cost in proportion to the new rows, not to the old ones.
-    """
-
-    table: Table
-    combine: Callable[[DataFrame], DataFrame]
-    rewrite_every: int = 1
-
-    def merge(self, rows: DataFrame, batch: str) -> None:
-        """Insert new keys and update known ones, unless this batch was merged before."""
-        if self._rewrite_is_due():
-            self.table.replace(self.combine(self.table.read().union(conform(rows, self.table.schema))), batch)
-        else:
-            self.table.append(self.combine(rows), batch)
-
-    def read(self, where: Column | None = None) -> DataFrame:
-        """One row per key. ``where`` may only name key columns."""
-        rows = self.table.read(where)
-        return self.combine(rows).select(*rows.columns) if self.table.batch_count() > 1 else rows
-
-    def _rewrite_is_due(self) -> bool:
-        batches = self.table.batch_count()
-        if not batches or batches % self.rewrite_every:
-            return False
-        return self.rewrite_every == 1 or self.table.growth() >= MIN_GROWTH
-
-
-def _batch_folder(number: int | None, name: str) -> str:
-    digits = "?" * _DIGITS if number is None else f"{number:0{_DIGITS}d}"
-    return f"batch={digits}-{name}"
+    def _superseded(self, batch: str) -> Folder:
+        return self._root() / f"_superseded/batch-{batch}"

@@ -75,12 +75,20 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """All messages published so far."""
+        if self._table().exists():
+            return self._positioned(self._table().read())
         return self._positioned(self.spark.read.schema(MESSAGES).parquet(self.location, recursiveFileLookup=True))
 
     def publish(self, messages: DataFrame, batch: str) -> None:
-        """Add each ``value``, unless this batch was published before."""
+        """Add each ``value``, unless this batch was published before.
+
+        A stream follows the files themselves, so, as with Kafka, it may get a message twice if a crash cut this short.
+        """
         stamped = messages.select("value", F.current_timestamp().alias("published_at"))
-        Table(self.spark, self.location, MESSAGES, identity="message_id").append(stamped, batch)
+        self._table().append(stamped, batch)
+
+    def _table(self) -> Table:
+        return Table(self.spark, self.location, MESSAGES, identity="message_id")
 
     @staticmethod
     def _positioned(messages: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillvoice import schemas
 from tillvoice.schemas import LONG, STRING, record
+from tillvoice.sources.files import folder_name
 from tillvoice.sources.tables import Table
 
 # Optional columns that tell where a stored row came from.
@@ -15,8 +16,8 @@ LINE_ORIGIN = record(line_id=LONG)
 MESSAGE_ORIGIN = record(schemas.MESSAGE_POSITION, feedback_id=STRING)
 
 UNDATED = "undated"
-# Escaping can triple a folder name, and most file systems stop at 255 bytes.
-MAX_DATE_FOLDER_BYTES = 84
+# The longest name that most file systems allow.
+MAX_NAME_BYTES = 255
 UNNAMEABLE_DATE = "unnameable"
 
 
@@ -58,7 +59,20 @@ def archive_table(spark: SparkSession, location: str, extra: StructType = record
 
     The date is whatever text the author sent. Text that cannot name a folder goes under ``dt=unnameable``.
     """
+    schema = record(schemas.EVENTS, extra)
+    return Table(spark, location, schema, {"dt": _archive_date()}, file_format="json", gather=True)
+
+
+def archive_folder() -> Column:
+    """The name of the folder that holds an event within a batch of the archive."""
+    name = F.when(_is_nameable(), folder_name(F.col("feedback_date"))).otherwise(UNNAMEABLE_DATE)
+    return F.concat(F.lit("dt="), name)
+
+
+def _archive_date() -> Column:
+    return F.when(_is_nameable(), F.col("feedback_date")).otherwise(UNNAMEABLE_DATE)
+
+
+def _is_nameable() -> Column:
     day = F.col("feedback_date")
-    nameable = (F.octet_length(day) <= MAX_DATE_FOLDER_BYTES) & ~day.contains("\0")
-    folders = {"dt": F.when(nameable, day).otherwise(UNNAMEABLE_DATE)}
-    return Table(spark, location, record(schemas.EVENTS, extra), folders, file_format="json", gather=True)
+    return (F.octet_length(folder_name(day)) <= MAX_NAME_BYTES - len("dt=")) & ~day.contains("\0")

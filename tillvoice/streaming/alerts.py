@@ -5,16 +5,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillvoice.functions.measures import count_sums, label_count
+from tillvoice.functions.measures import label_count
 from tillvoice.operators.enrichment import Enricher
 from tillvoice.operators.messages import kept_messages, screen_messages
 from tillvoice.operators.shaping import union_all
 from tillvoice.schemas import LONG, STRING, TIMESTAMP, record
+from tillvoice.sources.merging import RunningTable
 from tillvoice.sources.scratch import cached
 from tillvoice.sources.tables import Table
-from tillvoice.streaming.runner import StreamRun, growing_table, spanned_by
+from tillvoice.streaming.runner import StreamRun, spanned_by
 
 WINDOW_COUNTS = record(campaign_id=STRING, window_start=TIMESTAMP, feedback_count=LONG, negative_count=LONG)
+WINDOW_TOTALS_SQL = """
+    SELECT campaign_id, window_start, sum(feedback_count) AS feedback_count, sum(negative_count) AS negative_count
+    FROM {rows} GROUP BY campaign_id, window_start
+"""
 
 
 @dataclass(frozen=True)
@@ -44,16 +49,13 @@ def watch_negative_feedback(
     spark = messages.sparkSession
     enricher = enricher.for_reuse()
     alerts = alert_table(spark, location)
-    windows = growing_table(
-        Table(spark, f"{location}/windows", WINDOW_COUNTS, sort_by=["window_start"]),
-        lambda rows: rows.groupBy("campaign_id", "window_start").agg(*count_sums("feedback_count", "negative_count")),
-    )
+    counted = Table(spark, f"{location}/windows", WINDOW_COUNTS, sort_by=["window_start"])
+    windows = RunningTable(counted, WINDOW_TOTALS_SQL)
 
     def write(kept: DataFrame, batch: str) -> None:
-        with cached(kept):
+        with cached(kept), enricher.enriching(kept) as enriched:
             counts = (
-                enricher.enrich(kept)
-                .groupBy("campaign_id", F.window("published_at", rule.length, rule.slide))
+                enriched.groupBy("campaign_id", F.window("published_at", rule.length, rule.slide))
                 .agg(F.count("*").alias("feedback_count"), label_count("negative"))
                 .withColumn("window_start", F.col("window.start"))
             )

@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillvoice.functions.measures import count_sums
 from tillvoice.operators.enrichment import Enricher
 from tillvoice.operators.messages import (
     IDENTIFIED_FIELDS,
@@ -17,15 +16,23 @@ from tillvoice.operators.messages import (
     rejected_messages,
     screen_messages,
 )
-from tillvoice.operators.shaping import first_per_key
-from tillvoice.schemas import LONG, OPINION, STRING, record
+from tillvoice.schemas import LONG, MESSAGE_POSITION, OPINION, STRING, record
+from tillvoice.sources.merging import RunningTable
 from tillvoice.sources.scratch import cached
-from tillvoice.sources.tables import MergeTable, Table
+from tillvoice.sources.tables import Table
 from tillvoice.sources.warehouse import MESSAGE_ORIGIN, streamed_feedback_table
-from tillvoice.streaming.runner import StreamRun, growing_table
+from tillvoice.streaming.runner import StreamRun
 
 REJECTED_MESSAGES = record(MESSAGE_ORIGIN, reason=STRING, excerpt=STRING)
 UNIQUE_EVENTS = record(record(message_id=LONG, feedback_id=STRING), OPINION, deliveries=LONG)
+# A message without a feedback_id is an event of its own.
+FIRST_DELIVERIES_SQL = """
+    SELECT earliest.*, deliveries FROM (
+        SELECT min(struct(message_id, feedback_id, username, feedback_date, campaign_id, comment)) AS earliest,
+               sum(deliveries) AS deliveries
+        FROM {rows} GROUP BY feedback_id, CASE WHEN feedback_id IS NULL THEN message_id END
+    )
+"""
 
 
 def quarantine_table(spark: SparkSession, location: str) -> Table:
@@ -33,14 +40,14 @@ def quarantine_table(spark: SparkSession, location: str) -> Table:
     return Table(spark, location, REJECTED_MESSAGES)
 
 
-def event_table(spark: SparkSession, location: str) -> MergeTable:
+def event_table(spark: SparkSession, location: str) -> RunningTable:
     """One row per event, from its lowest-numbered message, with its number of ``deliveries``."""
+    return RunningTable(Table(spark, location, UNIQUE_EVENTS), FIRST_DELIVERIES_SQL)
 
-    def combine(rows: DataFrame) -> DataFrame:
-        keyed = rows.withColumn("unnamed", F.when(F.col("feedback_id").isNull(), F.col("message_id")))
-        return first_per_key(keyed, ["feedback_id", "unnamed"], ["message_id"], *count_sums("deliveries"))
 
-    return growing_table(Table(spark, location, UNIQUE_EVENTS), combine)
+def json_copy(spark: SparkSession, location: str) -> Table:
+    """A second sink for landing that keeps every parsed message, whole, as JSON lines."""
+    return Table(spark, location, record(MESSAGE_POSITION, OPINION), file_format="json")
 
 
 def print_batch(rows: DataFrame, batch: str) -> None:
@@ -58,7 +65,7 @@ def land_feedback(
     def write(rows: DataFrame, batch: str) -> None:
         with cached(rows):
             if not rows.isEmpty():
-                table.append(rows, batch)
+                table.append_and_fold(rows, batch)
                 second_sink(rows, batch)
 
     run.for_each_batch(parse_messages(messages), write)
@@ -71,9 +78,9 @@ def enrich_feedback(messages: DataFrame, enricher: Enricher, location: str, quar
     enricher = enricher.for_reuse()
 
     def write(screened: DataFrame, batch: str) -> None:
-        with cached(screened):
-            rejects.append(rejected_messages(screened), batch)
-            table.append(enricher.enrich(kept_messages(screened)), batch)
+        with cached(screened), enricher.enriching(kept_messages(screened)) as enriched:
+            rejects.append_and_fold(rejected_messages(screened), batch)
+            table.append_and_fold(enriched, batch)
 
     run.for_each_batch(screen_messages(messages), write)
 
@@ -81,7 +88,7 @@ def enrich_feedback(messages: DataFrame, enricher: Enricher, location: str, quar
 def quarantine_messages(messages: DataFrame, quarantine: str, run: StreamRun) -> None:
     """Keep only the messages that enrichment would skip, for a deployment that lands feedback without enriching."""
     rejects = quarantine_table(messages.sparkSession, quarantine)
-    run.for_each_batch(rejected_messages(screen_messages(messages)), rejects.append)
+    run.for_each_batch(rejected_messages(screen_messages(messages)), rejects.append_and_fold)
 
 
 def deduplicate_events(messages: DataFrame, location: str, run: StreamRun) -> None:

@@ -5,36 +5,38 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillvoice.functions.measures import count_sums
 from tillvoice.functions.times import microseconds
 from tillvoice.operators.messages import parse_archive, parse_messages
 from tillvoice.operators.shaping import union_all
 from tillvoice.schemas import LONG, STRING, TIMESTAMP, record
-from tillvoice.sources.tables import MergeTable, Table
-from tillvoice.streaming.runner import StreamRun, growing_table
-
-STATUSES = record(feedback_id=STRING, archived_at=TIMESTAMP, published_at=TIMESTAMP, deliveries=LONG, status=STRING)
+from tillvoice.sources.merging import RunningTable
+from tillvoice.sources.tables import Table
+from tillvoice.streaming.runner import StreamRun
+
+SIGHTINGS = record(feedback_id=STRING, archived_at=TIMESTAMP, published_at=TIMESTAMP, deliveries=LONG)
+FIRST_SIGHTINGS_SQL = """
+    SELECT feedback_id, min(archived_at) AS archived_at, min(published_at) AS published_at,
+           zeroifnull(sum(deliveries)) AS deliveries
+    FROM {rows} GROUP BY feedback_id
+"""
+STATUSES_SQL = """
+    SELECT *, CASE WHEN published_at IS NULL THEN 'unpublished'
+                   WHEN archived_at IS NULL THEN 'unarchived'
+                   WHEN unix_micros(published_at) - unix_micros(archived_at) > {deadline} THEN 'late'
+                   ELSE 'ok' END AS status
+    FROM {{rows}}
+"""
 # How long intake waits for the broker.
 PUBLISH_DEADLINE = timedelta(seconds=5)
 
 
-def status_table(spark: SparkSession, location: str, deadline: timedelta = PUBLISH_DEADLINE) -> MergeTable:
+def status_table(spark: SparkSession, location: str, deadline: timedelta = PUBLISH_DEADLINE) -> RunningTable:
     """Each event's first sighting on both sides, and its status: unpublished, unarchived, late or ok."""
-
-    def combine(sightings: DataFrame) -> DataFrame:
-        status = (
-            F.when(F.col("published_at").isNull(), "unpublished")
-            .when(F.col("archived_at").isNull(), "unarchived")
-            .when(F.unix_micros("published_at") - F.unix_micros("archived_at") > microseconds(deadline), "late")
-            .otherwise("ok")
-        )
-        earliest = [F.min(name).alias(name) for name in ("archived_at", "published_at")]
-        return sightings.groupBy("feedback_id").agg(*earliest, *count_sums("deliveries")).withColumn("status", status)
-
-    return growing_table(Table(spark, location, STATUSES), combine)
+    statuses = STATUSES_SQL.format(deadline=microseconds(deadline))
+    return RunningTable(Table(spark, location, SIGHTINGS), FIRST_SIGHTINGS_SQL, statuses)
 
 
-def reconcile_publishing(files: DataFrame, messages: DataFrame, statuses: MergeTable, run: StreamRun) -> None:
+def reconcile_publishing(files: DataFrame, messages: DataFrame, statuses: RunningTable, run: StreamRun) -> None:
     """Keep a ``status_table`` up to date from streams of archive files and of messages.
 
     The streams are united and merged by id. A stream-to-stream join would need a limit on how far apart the two

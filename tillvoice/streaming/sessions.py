@@ -1,8 +1,9 @@
 """Each author's messages grouped into sessions.
 
-``session_window`` would drop messages behind its watermark and put all of one author's messages into one task. Here
-the stream keeps counts per time slot instead. A slot is as long as the gap that ends a session, so no session ends
-inside one, and even the busiest author has only a few dozen slots a day to be chained together.
+``session_window`` would drop messages behind its watermark and put all of one author's messages into one task. Here a
+batch is first reduced to counts per time slot. A slot is as long as the gap that ends a session, so no session ends
+inside one. The slots are then chained with the stored sessions that they can reach: those of the batch's own authors,
+around the batch's own time. Replaced sessions are taken back by facts with negative counts.
 """
 
 from datetime import timedelta
@@ -14,12 +15,21 @@ from tillvoice.functions.times import floor_time, microseconds
 from tillvoice.operators.messages import parse_messages
 from tillvoice.operators.skew import lookup
 from tillvoice.schemas import LONG, STRING, TIMESTAMP, record
+from tillvoice.sources.merging import RunningTable
+from tillvoice.sources.scratch import cached
 from tillvoice.sources.tables import Table
-from tillvoice.streaming.runner import StreamRun, growing_table
+from tillvoice.streaming.runner import StreamRun
 
-ACTIVITY = record(
-    username=STRING, slot=TIMESTAMP, campaign_id=STRING, first_at=TIMESTAMP, last_at=TIMESTAMP, messages=LONG
-)
+SPAN = record(username=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP)
+ACTIVITY = record(SPAN, campaign_id=STRING, messages=LONG)
+STANDING_ACTIVITY_SQL = """
+    SELECT username, session_start, session_end, campaign_id, sum(facts.messages) AS messages
+    FROM {rows} AS facts GROUP BY username, session_start, session_end, campaign_id HAVING sum(facts.messages) != 0
+"""
+SESSIONS_SQL = """
+    SELECT username, session_start, session_end, sum(messages) AS messages, count(campaign_id) AS campaigns
+    FROM {rows} GROUP BY username, session_start, session_end
+"""
 
 
 class UserSessions:
@@ -27,39 +37,47 @@ class UserSessions:
 
     def __init__(self, spark: SparkSession, location: str, gap: timedelta = timedelta(minutes=30)):
         self._gap = gap
-        self._activity = growing_table(
-            Table(spark, location, ACTIVITY), lambda rows: _spans(rows, "username", "slot", "campaign_id")
+        self.table = RunningTable(
+            Table(spark, location, ACTIVITY, sort_by=["session_end"]), STANDING_ACTIVITY_SQL, SESSIONS_SQL
         )
 
     def follow(self, messages: DataFrame, run: StreamRun) -> None:
-        """Record the activity of each message that names an author."""
+        """Add each message that names an author to its session."""
         authored = parse_messages(messages, ["username", "campaign_id"]).where(F.col("username").isNotNull())
-        instant = F.col("published_at")
-        activity = authored.withColumns(
-            {"slot": floor_time(instant, self._gap), "first_at": instant, "last_at": instant, "messages": F.lit(1)}
-        )
-        run.for_each_batch(activity.select(*ACTIVITY.names), self._activity.merge)
+        run.for_each_batch(authored.select("username", "campaign_id", "published_at"), self._add)
 
     def read(self) -> DataFrame:
         """The sessions of all messages so far, open ones included, with their messages and different campaigns."""
-        activity = self._activity.read()
-        in_time = Window.partitionBy("username").orderBy("slot")
-        pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_time))
-        opens = F.coalesce(pause > microseconds(self._gap), F.lit(True))
-        starts = (
-            _spans(activity, "username", "slot")
-            .withColumn("opened_at", F.when(opens, F.col("first_at")))
-            .select("username", "slot", F.max("opened_at").over(in_time).alias("session_start"))
-        )
-        sessions = lookup(activity, starts, ["username", "slot"]).groupBy("username", "session_start")
-        return sessions.agg(
-            F.max("last_at").alias("session_end"),
-            F.sum("messages").alias("messages"),
-            F.count_distinct("campaign_id").alias("campaigns"),
+        return self.table.read()
+
+    def _add(self, messages: DataFrame, batch: str) -> None:
+        slots = messages.groupBy("username", "campaign_id", floor_time("published_at", self._gap)).agg(
+            F.min("published_at").alias("session_start"),
+            F.max("published_at").alias("session_end"),
+            F.count("*").alias("messages"),
         )
+        with cached(slots.select(*ACTIVITY.names)) as new, cached(self._within_reach(new)) as replaced:
+            taken_back = replaced.withColumn("messages", -F.col("messages"))
+            self.table.merge(self._chained(new.unionByName(replaced)).unionByName(taken_back), batch)
 
+    def _within_reach(self, new: DataFrame) -> DataFrame:
+        first, last = new.agg(F.min(F.unix_micros("session_start")), F.max(F.unix_micros("session_end"))).first()
+        gap = microseconds(self._gap)
+        earliest, latest = (F.timestamp_micros(F.lit(micros)) for micros in ((first or 0) - gap, (last or 0) + gap))
+        nearby = self.table.combined((F.col("session_end") >= earliest) & (F.col("session_start") <= latest))
+        return nearby.join(new.select("username").distinct(), "username", "left_semi")
 
-def _spans(activity: DataFrame, *keys: str) -> DataFrame:
-    return activity.groupBy(*keys).agg(
-        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("messages").alias("messages")
-    )
+    def _chained(self, activity: DataFrame) -> DataFrame:
+        """Give each row the start and end of the session that its span belongs to."""
+        in_time = Window.partitionBy("username").orderBy("session_start", "session_end")
+        reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        continues = F.unix_micros("session_start") - F.unix_micros(reached) <= microseconds(self._gap)
+        sessions = (
+            activity.select(*SPAN.names)
+            .distinct()
+            .withColumn("opens", F.when(~continues.eqNullSafe(True), F.col("session_start")))
+            .withColumn("opened", F.max("opens").over(in_time))
+            .withColumn("closed", F.max("session_end").over(Window.partitionBy("username", "opened")))
+        )
+        placed = lookup(activity, sessions, SPAN.names)
+        return placed.select("username", "opened", "closed", "campaign_id", "messages").toDF(*ACTIVITY.names)

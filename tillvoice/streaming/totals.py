@@ -13,14 +13,21 @@ from tillvoice.operators.mapping import with_product
 from tillvoice.operators.messages import kept_messages, parse_messages, screen_messages
 from tillvoice.operators.sales_typing import clean_sales
 from tillvoice.operators.skew import lookup
-from tillvoice.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
+from tillvoice.schemas import DATE, DOUBLE, LONG, MONEY_SUM, STRING, TIMESTAMP, record
+from tillvoice.sources.merging import MergeTable, RunningTable
+from tillvoice.sources.sales_files import arrived_lines
 from tillvoice.sources.scratch import cached
-from tillvoice.sources.tables import MergeTable, Table
-from tillvoice.streaming.runner import StreamRun, growing_table, spanned_by
+from tillvoice.sources.tables import Table
+from tillvoice.streaming.runner import StreamRun, spanned_by
 
+SALES_TOTALS = record(sale_date=DATE, country=STRING, sale_count=LONG, units=LONG, revenue=MONEY_SUM)
 CAMPAIGN_HOUR = record(campaign_id=STRING, hour_start=TIMESTAMP)
 HOURLY_COUNTS = record(CAMPAIGN_HOUR, messages=LONG, authors=LONG)
 HOURLY_AUTHORS = record(CAMPAIGN_HOUR, username=STRING)
+HOURLY_TOTALS_SQL = """
+    SELECT campaign_id, hour_start, sum(messages) AS messages, sum(authors) AS authors
+    FROM {rows} GROUP BY campaign_id, hour_start
+"""
 PRODUCT_SENTIMENT = record(
     product=STRING,
     feedback_count=LONG,
@@ -32,10 +39,19 @@ PRODUCT_SENTIMENT = record(
 )
 
 
-def track_sales_totals(lines: DataFrame, location: str, run: StreamRun) -> DataFrame:
-    """Keep sales, units and revenue by day and country. The state is one row for each, so it needs no watermark."""
+def track_sales_totals(files: DataFrame, location: str, run: StreamRun) -> DataFrame:
+    """Keep sales, units and revenue by day and country from ``stream_sales_files``, and return them when it ends."""
     keys = ["sale_date", "country"]
-    return run.keep_aggregate(clean_sales(lines).groupBy(*keys).agg(*measures.sales_totals()), keys, location)
+    totals = MergeTable(
+        Table(files.sparkSession, location, SALES_TOTALS),
+        lambda rows: rows.groupBy(*keys).agg(*measures.count_sums("sale_count", "units", "revenue")),
+    )
+
+    def write(arrived: DataFrame, batch: str) -> None:
+        totals.merge(clean_sales(arrived_lines(arrived)).groupBy(*keys).agg(*measures.sales_totals()), batch)
+
+    run.for_each_batch(files, write)
+    return totals.read()
 
 
 def monitor_quality(messages: DataFrame, location: str, run: StreamRun) -> DataFrame:
@@ -51,20 +67,16 @@ def monitor_quality(messages: DataFrame, location: str, run: StreamRun) -> DataF
     return run.keep_aggregate(verdicts, ["hour_start"], location)
 
 
-def hourly_counts_table(spark: SparkSession, location: str) -> MergeTable:
+def hourly_counts_table(spark: SparkSession, location: str) -> RunningTable:
     """Messages and different authors by campaign and UTC hour."""
-    return growing_table(
-        Table(spark, f"{location}/counts", HOURLY_COUNTS, sort_by=["hour_start"]),
-        lambda rows: rows.groupBy(*CAMPAIGN_HOUR.names).agg(*measures.count_sums("messages", "authors")),
-    )
+    return RunningTable(Table(spark, f"{location}/counts", HOURLY_COUNTS, sort_by=["hour_start"]), HOURLY_TOTALS_SQL)
 
 
 def count_campaigns_hourly(messages: DataFrame, location: str, run: StreamRun) -> None:
     """Keep ``hourly_counts_table`` up to date. A side table of each hour's authors keeps their number exact."""
     spark = messages.sparkSession
     counts = hourly_counts_table(spark, location)
-    author_files = Table(spark, f"{location}/authors", HOURLY_AUTHORS, sort_by=["hour_start"])
-    authors = growing_table(author_files, combine=lambda already_distinct: already_distinct)
+    authors = Table(spark, f"{location}/authors", HOURLY_AUTHORS, sort_by=["hour_start"])
 
     def write(parsed: DataFrame, batch: str) -> None:
         with cached(parsed.groupBy(*HOURLY_AUTHORS.names).agg(F.count("*").alias("messages"))) as activity:
@@ -73,7 +85,7 @@ def count_campaigns_hourly(messages: DataFrame, location: str, run: StreamRun) -
             is_new = F.col("username").isNotNull() & F.col("known").isNull()
             # Counts go first: once the authors are stored, a replay could no longer tell which were new.
             counts.merge(compared.withColumn("authors", is_new.cast("long")), batch)
-            authors.merge(compared.where(is_new), batch)
+            authors.append_and_fold(compared.where(is_new), batch)
 
     hour = floor_time("published_at", timedelta(hours=1))
     run.for_each_batch(parse_messages(messages, ["username", "campaign_id"]).withColumn("hour_start", hour), write)
@@ -102,8 +114,8 @@ def track_product_sentiment(
         table.merge(with_product(totals, mapping), batch)
 
     def write(kept: DataFrame, batch: str) -> None:
-        with cached(kept):
-            add(enricher.enrich(kept), batch, is_new=True)
+        with cached(kept), enricher.enriching(kept) as enriched:
+            add(enriched, batch, is_new=True)
 
     add(stored, "stored-feedback", is_new=False)
     run.for_each_batch(kept_messages(screen_messages(messages)).select("message_id", "campaign_id", "comment"), write)
