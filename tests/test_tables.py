@@ -100,6 +100,17 @@ def test_a_compaction_and_a_batch_that_comes_meanwhile_both_succeed(spark, table
     verify_ids(table)
 
 
+def test_a_compaction_and_a_streams_own_folding_give_way_to_each_other(spark, table, monkeypatch):
+    monkeypatch.setattr("tillvoice.sources.tables.FOLD_COUNT", 2)
+    for batch, count in {"large": 100_000, "medium": 10_000, "a": 3, "b": 3}.items():
+        table.append(amounts(spark, count), batch)
+    assert overtaken(table, table.fold).compact()[0] == 6
+    for batch in "cd":
+        table.append(amounts(spark, 3), batch)
+    overtaken(table, table.compact).fold()
+    assert (table.batch_count(), table.read().count()) == (1, 110_012)
+
+
 def test_of_two_rewrites_or_two_numbered_appends_the_slower_fails(spark, table):
     table.append(amounts(spark, 4), "a")
     with pytest.raises(RuntimeError, match="at the same time"):

@@ -63,7 +63,7 @@ class Folder:
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(self.location)
+            raise (FileExistsError if self.exists() else OSError)(f"cannot create {self.location}")
 
 
 def require_source(spark: SparkSession, location: str) -> None:

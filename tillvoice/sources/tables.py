@@ -12,6 +12,7 @@ import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,10 @@ _NOTHING = "write=none"
 _COMMITS = threading.Lock()
 
 
+class OvertakenError(RuntimeError):
+    """Another job changed what this one's write was based on. Nothing of the write counts."""
+
+
 def new_batch_name() -> str:
     """A name for a batch that is not a retry of an earlier one."""
     return uuid.uuid4().hex
@@ -146,10 +151,8 @@ class Table:
         """Create the table if it is absent, and show it in Spark's catalog. Every later write updates the entry."""
         self._data(_NOTHING).create()
         catalog.declare(self.spark, name, self._root().uri(), self.schema, self.file_format, self.current_location())
-        with _COMMITS:
-            now = self.version()
-            if name not in now.names:
-                replace(now, number=now.number + 1, names=(*now.names, name)).save(self._root())
+        if name not in self.version().names:
+            self._commit(lambda now: replace(now, names=(*now.names, name)))
         self._update_catalog()
 
     def adopt(self, rows: DataFrame) -> None:
@@ -200,15 +203,21 @@ class Table:
             tiers[part.size.bit_length() // (FOLD_COUNT.bit_length() - 1)].append(part)
         for parts in tiers.values():
             if len(parts) >= FOLD_COUNT:
-                self._merge(parts, reduce)
+                with suppress(OvertakenError):
+                    self._merge(parts, reduce)
 
     def compact(self) -> tuple[int, int]:
-        """Merge all folders but the very large ones, and return the numbers of files replaced and written."""
+        """Merge all folders but the very large ones, and return the numbers of files replaced and written.
+
+        If a stream folds some of them first, the others are merged without those.
+        """
         parts = self._unsettled()
-        if len(parts) < 2:
-            return 0, 0
-        merged = self._merge(parts, lambda rows: rows)
-        return listed_files(self._scan(parts)).count(), listed_files(self._scan([merged])).count()
+        while len(parts) > 1:
+            with suppress(OvertakenError):
+                merged = self._merge(parts, lambda rows: rows)
+                return listed_files(self._scan(parts)).count(), listed_files(self._scan([merged])).count()
+            parts = [part for part in self._unsettled() if part in parts]
+        return 0, 0
 
     def _merge(self, parts: Sequence[Part], reduce: Callable[[DataFrame], DataFrame]) -> Part:
         rows = reduce(self._scan(parts).drop(*self.partitions))
@@ -224,23 +233,30 @@ class Table:
         path = f"write=w{uuid.uuid4().hex[:15]}"
         self._write(rows, self._data(path), numbered_after)
         part = Part(path, batch, self._data(path).size())
-        is_rewrite = outgoing and numbered_after is None
-        greatest = self._scan([part]).agg(F.max(self.identity)).first()[0] if self.identity and not is_rewrite else None
+        brings_ids = self.identity and (numbered_after is not None or not outgoing)
+        greatest = self._scan([part]).agg(F.max(self.identity)).first()[0] if brings_ids else None
 
-        with _COMMITS:
-            now = self.version()
+        def listed(now: Version) -> Version:
             if not set(outgoing) <= set(now.parts) or numbered_after not in (None, now.last_id or 0):
-                raise RuntimeError(f"another job wrote to {self.location} at the same time; run this one again")
+                raise OvertakenError(f"another job wrote to {self.location} at the same time; run this one again")
             for mark in map(self._superseded, {old.batch for old in outgoing}):
                 if not mark.exists():
                     mark.write_bytes(b"")
             staying = [old for old in now.parts if old not in outgoing]
             place = min(map(now.parts.index, outgoing), default=len(staying))
-            parts = (*staying[:place], *untouched, part, *staying[place:])
             last_id = max((known for known in (greatest, now.last_id) if known is not None), default=None)
-            Version(now.number + 1, parts, last_id, now.names).save(self._root())
+            return replace(now, parts=(*staying[:place], *untouched, part, *staying[place:]), last_id=last_id)
+
+        self._commit(listed)
         return part
 
+    def _commit(self, change: Callable[[Version], Version]) -> None:
+        """Save the changed version under the next number, starting again if another job takes that number first."""
+        while True:
+            with _COMMITS, suppress(FileExistsError):
+                now = self.version()
+                return replace(change(now), number=now.number + 1).save(self._root())
+
     def _write(self, rows: DataFrame, folder: Folder, numbered_after: int | None) -> None:
         if self.partitions:
             rows = rows.withColumns(self.partitions)
