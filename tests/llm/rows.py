@@ -25,7 +25,8 @@ def table(spark, rows, schema):
 
 
 def documents(spark, texts, ids=None):
-    return table(spark, [(doc_id, text, "en", "web") for doc_id, text in zip(ids or range(len(texts)), texts)], DOCUMENT)
+    numbered = zip(ids or range(len(texts)), texts)
+    return table(spark, [(doc_id, text, "en", "web") for doc_id, text in numbered], DOCUMENT)
 
 
 def with_clashing_columns(rows):

@@ -39,7 +39,8 @@ def brute_force(text: str) -> list[tuple]:
         (start, end, label)
         for priority, end, start, label in leaders
         if label != "-"
-        and not any(p > priority and s < end and start < e or p == priority and s < start and end <= e for p, e, s, _ in leaders)
+        and not any(p > priority and s < end and start < e for p, e, s, _ in leaders)
+        and not any(p == priority and s < start and end <= e for p, e, s, _ in leaders)
     ]
 
 
@@ -65,7 +66,7 @@ def test_the_report_counts_every_place_of_the_base_phrases(spark, sample_folder,
 
     def expected(doc_id, text):
         words = words_of(text)
-        phrases = ((at, " ".join(words[at : at + length])) for length in (2, 4) for at in range(len(words) - length + 1))
+        phrases = ((at, " ".join(words[at : at + size])) for size in (2, 4) for at in range(len(words) - size + 1))
         places = {at: BASE[phrase] for at, phrase in phrases if phrase in BASE}
         labels = ",".join(sorted(set(places.values())))
         return doc_id, len(words), len(places), min(places, default=None), max(places, default=None), labels

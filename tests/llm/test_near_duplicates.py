@@ -51,7 +51,8 @@ def test_split_buckets_chains_and_odd_texts_lose_no_link(spark, like_a_cluster,
 
 def test_one_row_stays_of_repeated_rows_and_rows_without_an_id_all_stay(spark):
     first, second = " ".join(prose(1, 40)), " ".join(prose(2, 40))
-    rows = with_clashing_columns(documents(spark, [first, first, first, second, second, None], [5, 5, 9, None, None, 7]))
+    texts, ids = [first, first, first, second, second, None], [5, 5, 9, None, None, 7]
+    rows = with_clashing_columns(documents(spark, texts, ids))
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
     assert Counter(row.doc_id for row in kept.collect()) == {5: 1, None: 2, 7: 1}

@@ -15,7 +15,8 @@ from tillvoice.sources.scratch import materialize
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_folder):
     good = {row["doc_id"] for row in stored(sample_folder, "labels") if row["quality"]}
     items = [row["text"] for row in stored(sample_folder, "benchmark")]
-    clean = [row["text"] for row in stored(sample_folder, "documents") if row["doc_id"] in good and row["n_chars"] > 3000]
+    long = [row for row in stored(sample_folder, "documents") if row["n_chars"] > 3000]
+    clean = [row["text"] for row in long if row["doc_id"] in good]
     first, second, third = (" ".join(reversed(text.split(" "))) for text in clean[:3])
     secret = sha1(b"5").hexdigest()
     planted = {

@@ -4,7 +4,13 @@ import numpy as np
 
 from tests.llm.rows import ODD_TEXTS, documents, prose, stored, table, with_clashing_columns
 from tillvoice.llm import queries
-from tillvoice.llm.quality_classifier import Training, drop_low_quality, fit_quality_model, score_quality, training_sample
+from tillvoice.llm.quality_classifier import (
+    Training,
+    drop_low_quality,
+    fit_quality_model,
+    score_quality,
+    training_sample,
+)
 from tillvoice.llm.subword_model import Subwords
 
 LABEL = "doc_id long, label int"
@@ -22,7 +28,8 @@ def test_held_out_documents_are_classified_well(spark, sample_folder):
         assert row.held_out == (crc32(str(doc_id).encode()) % 3 == 1) and row.predicted == (row.score >= 0.5)
     held_out = [label for label in stored(sample_folder, "labels") if scores[label["doc_id"]].held_out]
     for quality in (0, 1):
-        assert np.mean([scores[row["doc_id"]].predicted == quality for row in held_out if row["quality"] == quality]) > 0.85
+        predicted = [scores[row["doc_id"]].predicted for row in held_out if row["quality"] == quality]
+        assert predicted.count(quality) > 0.85 * len(predicted)
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):

@@ -57,7 +57,7 @@ def test_fences_follow_the_source_and_small_groups_borrow_their_languages(spark,
 
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = [*np.random.default_rng(0).lognormal(0, 3, 2000).tolist(), *[0.0] * 300]
-    rows = table(spark, [("all", number % 7, value) for number, value in enumerate(values)], "k string, part int, v double")
+    rows = table(spark, [("all", n % 7, value) for n, value in enumerate(values)], "k string, part int, v double")
     merged = quantile_sketch.merge(quantile_sketch.sketch(rows, ["k", "part"], "v"), ["k"])
     shares = {"low": 0.1, "middle": 0.5, "high": 0.99}
     found = quantile_sketch.quantiles(merged, ["k"], shares).first()

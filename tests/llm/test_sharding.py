@@ -57,7 +57,8 @@ def test_crowds_of_equal_rows_and_odd_rows_all_get_a_place(spark, tmp_path, monk
     monkeypatch.setattr("tillvoice.llm.sharding.ROWS_PER_BUCKET", 100)
     texts = [*ODD_TEXTS, "long " * 200_000, *["same"] * 450, *map(str, range(300))]
     corpus = with_clashing_columns(documents(spark, texts, [None] * len(texts)))
-    rows = write_shards(corpus.selectExpr("*", "map(1, 2) AS tags", "'old' AS shard"), str(tmp_path / "out"), 5).collect()
+    corpus = corpus.selectExpr("*", "map(1, 2) AS tags", "'old' AS shard")
+    rows = write_shards(corpus, str(tmp_path / "out"), 5).collect()
     assert_even_and_gapless(rows, 5)
     assert Counter((row.text, row.bucket) for row in rows) == Counter((text, "extra") for text in texts)
 

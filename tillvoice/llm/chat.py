@@ -74,7 +74,8 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
 
     SHA-256 cannot be computed in parts, so this audit, unlike formatting, holds a whole conversation in one row.
     """
-    turns = F.transform(parse_turns(F.col("formatted")), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    parsed = parse_turns(F.col("formatted"))
+    turns = F.transform(parsed, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     read = F.struct("segment", turns.alias("turns"), masked_text(F.col("formatted"), F.col("loss_spans")).alias("loss"))
     conversations = segments.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(read)).alias("read"), F.sum(F.length("formatted")).alias("formatted_chars")

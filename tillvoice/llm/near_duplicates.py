@@ -36,8 +36,8 @@ BLOCK_LOAD = 1024
 SHINGLES_PER_LOAD = 4096
 TILE = ["bucket", "left_block", "right_block"]
 
-LONG, LONGS = pa.int64(), pa.list_(pa.int64())
-SKETCHES = pa.schema({"doc_id": LONG, "n_shingles": LONG, "digest": pa.binary(), "signature": pa.binary(), "keys": LONGS})
+BYTES, LONG, LONGS = pa.binary(), pa.int64(), pa.list_(pa.int64())
+SKETCHES = pa.schema({"doc_id": LONG, "n_shingles": LONG, "digest": BYTES, "signature": BYTES, "keys": LONGS})
 CANDIDATES = pa.schema({**dict.fromkeys([*TILE, "node", "label"], LONG), "partners": LONGS})
 LINKS = pa.schema({"node": LONG, "neighbour": LONG})
 
@@ -108,21 +108,23 @@ def _hub_tiles(members: DataFrame, centralities: DataFrame) -> DataFrame:
     """Tiles of one hub, in block -1, and one block of the nodes that chose it."""
     offer = F.struct("centrality", F.col("node").alias("hub"), "bucket_load", "bucket")
     hubs = members.join(centralities, "node").groupBy("bucket").agg(F.max(offer).alias("offer"))
-    choices = lookup(members.select("node", "bucket"), hubs, ["bucket"]).groupBy("node").agg(F.max("offer").alias("best"))
+    offers = lookup(members.select("node", "bucket"), hubs, ["bucket"])
+    choices = offers.groupBy("node").agg(F.max("offer").alias("best"))
     followers = choices.select("node", "best.*").where(F.col("node") != F.col("hub"))
 
     left, right = F.lit(-1).cast("long"), F.pmod(F.xxhash64("node"), _blocks("bucket_load"))
     ends = (F.struct(F.col(end).alias("node"), block.alias("block")) for end, block in (("hub", left), ("node", right)))
-    paired = followers.select("bucket", left.alias("left_block"), right.alias("right_block"), F.array(*ends).alias("ends"))
+    paired = followers.withColumns({"left_block": left, "right_block": right, "ends": F.array(*ends)})
     return paired.select(*TILE, F.inline("ends")).distinct().withColumn("label", F.col("node"))
 
 
 def _unsettled_tiles(members: DataFrame, hub_links: DataFrame) -> DataFrame:
-    """Tiles that cover all pairs of a bucket but those inside its largest set of nodes with one ``label``, their hub."""
+    """Tiles that cover all pairs of a bucket but those inside its largest set of nodes with one hub as ``label``."""
     with_hubs = members.join(hub_links, "node", "left")
     labelled = with_hubs.select("bucket", "node", "load", F.coalesce("neighbour", "node").alias("label"))
     label_loads = labelled.groupBy("bucket", "label").agg(F.sum("load").alias("load"))
-    totals = label_loads.groupBy("bucket").agg(F.max(F.struct("load", "label")).alias("main"), F.sum("load").alias("all"))
+    main = F.max(F.struct("load", "label")).alias("main")
+    totals = label_loads.groupBy("bucket").agg(main, F.sum("load").alias("all"))
     unsettled = totals.where(F.col("all") > F.col("main.load")).select(
         "bucket",
         F.col("main.label").alias("main_label"),
@@ -138,7 +140,7 @@ def _unsettled_tiles(members: DataFrame, hub_links: DataFrame) -> DataFrame:
     return met.withColumns({"left_block": F.least("block", "other"), "right_block": F.greatest("block", "other")})
 
 
-def _per_tile(rows: DataFrame, work: Callable[[tuple, Iterable[tuple]], Iterable[tuple]], schema: pa.Schema) -> DataFrame:
+def _per_tile(rows: DataFrame, work: Callable[[tuple, Iterable], Iterable[tuple]], schema: pa.Schema) -> DataFrame:
     """Apply ``work`` to each tile and its rows. Most tiles have a few rows, so many are streamed in each batch."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -74,7 +74,8 @@ def measure(documents: DataFrame) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_capitals": F.col("n_capitals"),
     }
-    return split.select("doc_id", *GROUP, "row_key", *(count.cast("long").alias(name) for name, count in counts.items()))
+    named = [count.cast("long").alias(name) for name, count in counts.items()]
+    return split.select("doc_id", *GROUP, "row_key", *named)
 
 
 def sketch_measures(measures: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's counts of words, symbols and repeats, and its verdict under its language's and source's fences."""
+    """Each document's counts of words, symbols and repeats, and its verdict within its language and source."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = quality_rules.judge(read_table(spark, folder, "documents"))
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
@@ -89,7 +89,7 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     scanned = secret_scan.scan_secrets(documents, secret_scan.fit_secret_scanner(documents))
     secrets = F.filter("findings", lambda finding: finding.is_secret)
-    spans = F.transform(secrets, lambda secret: F.format_string("%s:%d-%d", secret.kind, secret["start"], secret["end"]))
+    spans = F.transform(secrets, lambda each: F.format_string("%s:%d-%d", each.kind, each["start"], each["end"]))
     return scanned.select(
         "doc_id",
         F.size("findings").cast("long").alias("n_candidates"),

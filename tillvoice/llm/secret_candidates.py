@@ -30,7 +30,9 @@ IDENTIFIER_WORDS = frozenset(
     "build checksum commit digest etag file fingerprint hash id integrity md name order path public revision sha "
     "trace url uuid version".split()
 )
-PLACEHOLDER_WORDS = frozenset("changeme dummy example fake here insert placeholder redacted replace sample your".split())
+PLACEHOLDER_WORDS = frozenset(
+    "changeme dummy example fake here insert placeholder redacted replace sample your".split()
+)
 # Words of paths that hold settings, examples and generated files.
 PATH_WORDS = (
     frozenset("conf config credentials deploy env ini prod production properties secrets settings".split()),
@@ -73,7 +75,8 @@ def dictionary_coverage(value: str, dictionary: Set[str]) -> float:
     for letters in re.findall(r"[a-z]{4,}", value.lower()):
         at = 0
         while at < len(letters):
-            word = next((word for length in DICTIONARY_LENGTHS if (word := letters[at : at + length]) in dictionary), "")
+            beginnings = (letters[at : at + length] for length in DICTIONARY_LENGTHS)
+            word = next((beginning for beginning in beginnings if beginning in dictionary), "")
             covered += len(word)
             at += len(word) or 1
     return covered / max(len(value), 1)

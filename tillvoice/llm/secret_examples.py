@@ -19,8 +19,12 @@ CODE_WORDS = (
     "password payment provider request resource response secret server service session settings storage stream string "
     "token update user value window your"
 ).split()
-CREDENTIAL_NAMES = "token password secret api_key apiKey access_token client_secret DB_PASSWORD auth_token SECRET_KEY".split()
-IDENTIFIER_NAMES = "commit sha256 md5 checksum digest etag request_id trace_id uuid revision integrity cache_hash".split()
+CREDENTIAL_NAMES = (
+    "token password secret api_key apiKey access_token client_secret DB_PASSWORD auth_token SECRET_KEY"
+).split()
+IDENTIFIER_NAMES = (
+    "commit sha256 md5 checksum digest etag request_id trace_id uuid revision integrity cache_hash"
+).split()
 PLAIN_NAMES = "title author status color region category description host created type".split()
 ASSIGNMENTS = ('{} = "|"', "{}=|", "{}: |", '"{}": "|",', "{} = '|'", "export {}=|")
 SETTINGS_PATHS = ("config/settings.py", ".env", "deploy/prod.yaml", "app.properties")
@@ -59,7 +63,7 @@ def _secrets(dice: random.Random) -> list[tuple[str, str]]:
         [
             "AKIA" + _drawn(dice, string.ascii_uppercase + "234567", 16),
             "AIza" + _drawn(dice, BASE64_URL, 35),
-            dice.choice(["ghp_", "gho_", "hf_", "npm_", "sk_live_", "sk-", "glpat-"]) + _drawn(dice, BASE62, 24, 36, 48),
+            dice.choice("ghp_ gho_ hf_ npm_ sk_live_ sk- glpat-".split()) + _drawn(dice, BASE62, 24, 36, 48),
             f"xoxb-{_drawn(dice, string.digits, 12)}-{_drawn(dice, BASE62, 24)}",
             f"eyJ{_drawn(dice, BASE62, 33)}.eyJ{_drawn(dice, BASE62, 40, 90)}.{_drawn(dice, BASE64_URL, 43)}",
         ]
@@ -83,7 +87,8 @@ def _look_alikes(dice: random.Random, words: Sequence[str]) -> list[tuple[str, s
     digest = _drawn(dice, HEX, 32, 40, 64)
     opaque = dice.choice([digest, str(uuid.UUID(int=dice.getrandbits(128))), _drawn(dice, BASE64, 27, 43, 86) + "="])
     name = dice.choice(["_".join(parts), "".join(map(str.title, parts)), ".".join(parts), "/".join(parts)])
-    numbered = f"{parts[0]}{dice.randint(0, 99)}.{dice.choice(['example', parts[1]])}.{dice.choice(['com', 'org', 'txt'])}"
+    numbered = f"{parts[0]}{dice.randint(0, 99)}.{dice.choice(['example', parts[1]])}"
+    numbered += dice.choice([".com", ".org", ".txt"])
     moment = f"20{dice.randint(10, 30)}-0{dice.randint(1, 9)}-{dice.randint(10, 28)}T{dice.randint(10, 23)}:00:00Z"
     word = dice.choice(CODE_WORDS)
     placeholder = dice.choice(

@@ -127,6 +127,7 @@ def _features(spark: SparkSession, dictionary: Set[str]) -> Column:
     @F.arrow_udf("array<double>")
     def describe(texts: pa.Array, starts: pa.Array, ends: pa.Array, paths: pa.Array) -> pa.Array:
         findings = zip(map(_decoded, texts), starts.to_pylist(), ends.to_pylist(), paths.to_pylist())
-        return pa.array([list(map(float, features(*finding, dictionary))) for finding in findings], pa.list_(pa.float64()))
+        described = [list(map(float, features(*finding, dictionary))) for finding in findings]
+        return pa.array(described, pa.list_(pa.float64()))
 
     return describe(whole_text().cast("binary"), "start", "end", F.coalesce("path", F.lit("")))

@@ -106,7 +106,7 @@ def _scatter(records: DataFrame, buckets: int, seed: int) -> tuple[DataFrame, Da
 
 
 def _identify_copies(records: DataFrame) -> DataFrame:
-    """Where many rows share an id and would crowd one bucket, tell them apart by content and by numbering equal ones."""
+    """Where rows that share an id would crowd one bucket, tell them apart by content and by numbering equal ones."""
     counted = records.groupBy("record").count()
     firsts = F.explode(F.sequence(F.lit(1), F.col("count"), F.lit(ROWS_PER_BUCKET)))
     runs = counted.withColumn("first", firsts).repartition(_content_hash(), "first")

@@ -1,6 +1,5 @@
 """A text classifier of averaged subword vectors (Joulin et al., EACL 2017), small enough to send to every task."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -32,7 +31,8 @@ class Subwords:
         characters = np.frombuffer(text.decode(errors="replace").encode("utf-32-le"), "<u4")
         for start in range(0, len(characters), CHARACTERS_AT_ONCE):
             for length in self.character_ngrams:
-                found.append(self._rows(run_hashes(characters[start : start + CHARACTERS_AT_ONCE + length - 1], length)))
+                stretch = characters[start : start + CHARACTERS_AT_ONCE + length - 1]
+                found.append(self._rows(run_hashes(stretch, length)))
         trigrams = np.sort(run_hashes(words, 3))
         repeats = np.count_nonzero(trigrams[1:] == trigrams[:-1])
         # A word brings many character n-grams. These two rows count as often, so as to weigh like a word.
@@ -65,7 +65,7 @@ class SubwordModel:
 
 
 def descend(
-    texts: Sequence[bytes], labels: Sequence[int], subwords: Subwords, dimensions: int, steps: int, rate: float, seed: int
+    texts: list[bytes], labels: list[int], subwords: Subwords, dimensions: int, steps: int, rate: float, seed: int
 ) -> SubwordModel:
     """Minimize the softmax loss by stochastic gradient descent, one text at a step, at a rate that falls to 0.
 
