@@ -10,6 +10,8 @@ from tillvoice.llm.workers import run_hashes, word_hashes
 # Rows of the embedding table that no n-gram is hashed to: the end of a text, and a word trigram that it has had before.
 END_ROW, REPEAT_ROW, RESERVED_ROWS = 0, 1, 2
 CHARACTERS_AT_ONCE = 1 << 18
+# Repeats alone give much junk away. Hiding them at some steps makes the model learn that junk's n-grams as well.
+REPEAT_DROPOUT = 0.1
 
 
 @dataclass(frozen=True)
@@ -82,6 +84,9 @@ def descend(
     order = random.permutation(np.arange(steps) % len(examples)) if examples else []
     for step, number in enumerate(order):
         rows, shares = examples[number]
+        if random.random() < REPEAT_DROPOUT:
+            shares = shares * (rows != REPEAT_ROW)
+            shares /= shares.sum()
         vectors = embeddings.take(rows, axis=0)
         average = shares @ vectors
         logits = average @ output
