@@ -75,6 +75,7 @@ def _secrets(dice: random.Random) -> list[tuple[str, str]]:
         (issued, _assigned(dice, PLAIN_NAMES)),
         (_drawn(dice, HEX, 32, 40, 64), named),
         (_drawn(dice, BASE64, 20, 32, 40, 44), named),
+        (_drawn(dice, dice.choice([HEX, string.ascii_lowercase + string.digits]), *range(10, 32)), named),
         (dice.choice([_drawn(dice, BASE62 + "!#$%*", 8, 10, 12, 16), chosen_by_hand]), named),
         (_drawn(dice, dice.choice([BASE62, HEX]), 32, 40, 64), "Authorization: Bearer |"),
         (_drawn(dice, BASE62, 8, 12, 20), f"postgres://{dice.choice(CODE_WORDS)}:|@{dice.choice(CODE_WORDS)}/main"),
