@@ -26,9 +26,9 @@ from tillvoice.sources.versions import Part, Version
 
 # Numbers that tasks hand out without talking to each other keep their low bits for the task.
 TASK_BITS = 20
-# A stream merges this many folders of about one size, so a row is copied once each time the table grows as many fold.
+# A stream merges this many batches of about one size, so a row is copied once each time the table grows as many fold.
 FOLD_COUNT = 8
-# A folder of this size is large enough to be left alone.
+# A batch of this size is large enough to be left alone.
 SETTLED_BYTES = 8 << 30
 _NOTHING = "write=none"
 _COMMITS = threading.Lock()
@@ -197,26 +197,26 @@ class Table:
         self._update_catalog()
 
     def fold(self, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Where ``FOLD_COUNT`` folders have about one size, merge them, passing their rows through ``reduce``."""
+        """Where ``FOLD_COUNT`` batches have about one size, merge them, passing their rows through ``reduce``."""
         tiers = defaultdict(list)
-        for part in self._unsettled():
-            tiers[part.size.bit_length() // (FOLD_COUNT.bit_length() - 1)].append(part)
-        for parts in tiers.values():
-            if len(parts) >= FOLD_COUNT:
+        for parts, size in self._unsettled():
+            tiers[size.bit_length() // (FOLD_COUNT.bit_length() - 1)].append(parts)
+        for batches in tiers.values():
+            if len(batches) >= FOLD_COUNT:
                 with suppress(OvertakenError):
-                    self._merge(parts, reduce)
+                    self._merge([part for parts in batches for part in parts], reduce)
 
     def compact(self) -> tuple[int, int]:
-        """Merge all folders but the very large ones, and return the numbers of files replaced and written.
+        """Merge all batches but the very large ones, and return the numbers of files replaced and written.
 
         If a stream folds some of them first, the others are merged without those.
         """
-        parts = self._unsettled()
-        while len(parts) > 1:
+        parts = [part for own, _ in self._unsettled() for part in own]
+        while len({part.batch for part in parts}) > 1:
             with suppress(OvertakenError):
                 merged = self._merge(parts, lambda rows: rows)
                 return listed_files(self._scan(parts)).count(), listed_files(self._scan([merged])).count()
-            parts = [part for part in self._unsettled() if part in parts]
+            parts = [part for part in self.version().parts if part in parts]
         return 0, 0
 
     def _merge(self, parts: Sequence[Part], reduce: Callable[[DataFrame], DataFrame]) -> Part:
@@ -237,7 +237,8 @@ class Table:
         greatest = self._scan([part]).agg(F.max(self.identity)).first()[0] if brings_ids else None
 
         def listed(now: Version) -> Version:
-            if not set(outgoing) <= set(now.parts) or numbered_after not in (None, now.last_id or 0):
+            ids_are_taken = numbered_after not in (None, now.last_id or 0)
+            if ids_are_taken or not set(outgoing) <= set(now.parts) or any(old.batch == batch for old in now.parts):
                 raise OvertakenError(f"another job wrote to {self.location} at the same time; run this one again")
             for mark in map(self._superseded, {old.batch for old in outgoing}):
                 if not mark.exists():
@@ -293,8 +294,13 @@ class Table:
     def _parts_of(self, batch: str) -> list[Part]:
         return [part for part in self.version().parts if part.batch == batch]
 
-    def _unsettled(self) -> list[Part]:
-        return [part for part in self.version().parts if part.size < SETTLED_BYTES]
+    def _unsettled(self) -> list[tuple[list[Part], int]]:
+        """The parts and the size of each batch that is still worth merging."""
+        batches = defaultdict(list)
+        for part in self.version().parts:
+            batches[part.batch].append(part)
+        sized = ((parts, sum(part.size for part in parts)) for parts in batches.values())
+        return [(parts, size) for parts, size in sized if size < SETTLED_BYTES]
 
     def _root(self) -> Folder:
         return Folder(self.spark, self.location)
