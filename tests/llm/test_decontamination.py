@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD_TEXTS, documents, edited, prose, stored, table, with_clashing_columns
 from tillvoice.llm import queries, simhash
-from tillvoice.llm.decontamination import STRIDES, drop_contaminated, find_contamination, within_radius
+from tillvoice.llm.decontamination import STRIDE_BY_WIDTH, drop_contaminated, find_contamination, within_radius
 
+SIZES = "array<struct<width:int,stride:int>>"
 ITEM = "item_id long, text string"
 
 
@@ -34,14 +35,15 @@ def brute_force(texts: dict, items: dict) -> dict:
 def test_fingerprints_are_the_majority_vote_of_each_bit(spark):
     dice = random.Random(0)
     hashes = [*(dice.getrandbits(64) - (1 << 63) for _ in range(100)), *[-1] * 70]
-    rows = table(spark, [(stride, hashes) for stride in STRIDES], "stride int, words array<long>")
+    rows = table(spark, [(hashes, list(STRIDE_BY_WIDTH.items()))], f"words array<long>, sizes {SIZES}")
 
     def vote(window):
         return sum(1 << bit for bit in range(60) if 2 * sum(word >> bit & 1 for word in window) > len(window))
 
-    expected = {(s, at): vote(hashes[at : at + 4 * s]) for s in STRIDES for at in range(0, len(hashes) - 4 * s + 1, s)}
-    found = simhash.window_fingerprints(rows, "words").collect()
-    assert {(row.stride, row.start): row.fingerprint for row in found} == expected
+    starts = ((width, at) for width, stride in STRIDE_BY_WIDTH.items() for at in range(0, 171 - width, stride))
+    expected = {(width, at): vote(hashes[at : at + width]) for width, at in starts}
+    found = simhash.window_fingerprints(rows, "words", rows.sizes).collect()
+    assert {(row.width, row.start): row.fingerprint for row in found} == expected
 
 
 @pytest.mark.parametrize("radius", [0, 3, 7, 9])
@@ -50,8 +52,8 @@ def test_the_block_index_finds_exactly_the_fingerprints_within_the_radius(spark,
     indexed = [dice.getrandbits(60) for _ in range(20)]
     probes = [one ^ sum(1 << bit for bit in dice.sample(range(60), n % 12)) for one in indexed for n in range(120)]
     found = within_radius(
-        table(spark, [(3, probe) for probe in probes], "stride int, fingerprint long"),
-        table(spark, [(3, one) for one in indexed], "stride int, item_fingerprint long"),
+        table(spark, [(3, probe) for probe in probes], "width int, fingerprint long"),
+        table(spark, [(3, one) for one in indexed], "width int, item_fingerprint long"),
         radius,
     )
     expected = {(probe, one) for probe in probes for one in indexed if (probe ^ one).bit_count() <= radius}

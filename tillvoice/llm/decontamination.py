@@ -4,9 +4,9 @@ Items are put into size classes, and every document is cut into sliding windows
 SimHash lies within a Hamming radius of one of an item's windows is a candidate, and an index of fingerprint blocks
 finds every such pair. The item-sized passage around a candidate is then compared with the item exactly.
 
-An item is indexed at every offset and is at least a stride longer than its windows, so a copy always lines up with a
-document window and is always found. Whether an edited copy is a candidate is a matter of chance, which grows with the
-radius. The corpus is only scanned: no more than the candidate passages are shuffled.
+An item is indexed at every offset, and is long enough to hold a whole window wherever it starts. So a copy lines up
+with a document window and is always found. Whether an edited copy is a candidate is a matter of chance, which grows
+with the radius. The corpus is only scanned: no more than the candidate passages are shuffled.
 """
 
 import math
@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from tillvoice.llm import simhash
 from tillvoice.llm.corpus import filter_by_keys, positions, whole_text
-from tillvoice.operators.skew import lookup
+from tillvoice.operators.skew import lookup, salted_lookup
 from tillvoice.sources.scratch import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
-# The size classes: windows of 4 to 48 words. Longer items are indexed by all their 48-word windows.
-STRIDES = (1, 2, 3, 4, 6, 8, 12)
+# The size classes, as the width of their windows and the stride between them. Longer items have more windows.
+STRIDE_BY_WIDTH = {3: 3, 6: 3, 9: 3, 12: 3, 15: 6, 24: 6, 33: 9, 48: 12}
 MAX_INDEX_ROWS = 4_000_000
 WEIGHT_UNITS = 1000
 
@@ -45,12 +45,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Over
     """One row per document and item in it: ``doc_id, row_key, item_id, similarity`` and the passage's ``first_word``.
 
     Words are runs of letters and digits in lower case, so case, punctuation and layout hide nothing. Of equally good
-    passages the first counts. Null and empty texts match nothing, and nor do items shorter than a shingle or than four
+    passages the first counts. Null and empty texts match nothing, and nor do items shorter than a shingle or than five
     words. Null ids are reported as null, repeated rows once, and other columns are ignored.
     """
     items = materialize(_items(benchmark, overlap))
     passages = candidate_passages(documents, materialize(item_windows(items)), overlap.radius)
-    compared = lookup(passages, _weighted_shingles(items, overlap), ["item"], "inner").select(
+    popularity = passages.groupBy("item").agg(F.count("*").alias("copies"))
+    compared = salted_lookup(passages, _weighted_shingles(items, overlap), ["item"], popularity).select(
         "doc_id",
         "row_key",
         "item_id",
@@ -85,14 +86,13 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overl
 
 
 def item_windows(items: DataFrame) -> DataFrame:
-    """The ``item_fingerprint`` at every ``offset`` of each ``item``, given its ``words`` and ``stride``."""
-    shifted = items.withColumn("shift", F.explode(positions(F.col("stride"))))
-    windows = simhash.window_fingerprints(
-        shifted.withColumn("rest", F.slice("words", F.col("shift") + 1, F.size("words"))), "rest"
-    )
+    """The ``item_fingerprint`` at every ``offset`` of each ``item``, given its ``words`` and its ``size`` class."""
+    shifted = items.withColumn("shift", F.explode(positions(F.col("size.stride"))))
+    rest = F.slice("words", F.col("shift") + 1, F.size("words"))
+    windows = simhash.window_fingerprints(shifted.withColumn("rest", rest), "rest", F.array("size"))
     return windows.select(
         "item",
-        "stride",
+        "width",
         F.size("words").alias("item_words"),
         (F.col("shift") + F.col("start")).alias("offset"),
         F.col("fingerprint").alias("item_fingerprint"),
@@ -101,10 +101,10 @@ def item_windows(items: DataFrame) -> DataFrame:
 
 def within_radius(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
     """Join document windows to all item windows of their size within ``radius`` bits, once per block that agrees."""
-    blocks = indexed.withColumn("key", F.explode(simhash.block_keys(F.col("item_fingerprint"), F.col("stride"))))
+    blocks = indexed.withColumn("key", F.explode(simhash.block_keys(F.col("item_fingerprint"), F.col("width"))))
     flipped = blocks.withColumn("flip", F.explode(F.lit(simhash.block_flips(radius))))
-    index = flipped.withColumn("key", F.col("key").bitwiseXOR(F.col("flip"))).drop("flip", "stride")
-    probes = windows.withColumn("key", F.explode(simhash.block_keys(F.col("fingerprint"), F.col("stride"))))
+    index = flipped.withColumn("key", F.col("key").bitwiseXOR(F.col("flip"))).drop("flip", "width")
+    probes = windows.withColumn("key", F.explode(simhash.block_keys(F.col("fingerprint"), F.col("width"))))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     return probes.join(F.broadcast(index), "key").where(distance <= radius)
 
@@ -114,13 +114,13 @@ def candidate_passages(documents: DataFrame, indexed: DataFrame, radius: int) ->
 
     The index is broadcast. If it would exceed ``MAX_INDEX_ROWS``, the corpus is scanned once for each portion of it.
     """
-    classes = dict(indexed.groupBy("stride").count().collect())
+    classes = dict(indexed.groupBy("width").count().collect())
     index_rows = sum(classes.values()) * simhash.BLOCKS * len(simhash.block_flips(radius))
     portions = max(1, math.ceil(index_rows / MAX_INDEX_ROWS))
 
     texts = documents.select("doc_id", _row_key().alias("row_key"), _word_hashes().alias("words"))
-    in_classes = texts.withColumn("stride", F.explode(F.lit(sorted(classes)).cast("array<int>")))
-    windows = simhash.window_fingerprints(in_classes, "words")
+    sizes = F.array(*map(_size_class, sorted(classes))).cast("array<struct<width:int,stride:int>>")
+    windows = simhash.window_fingerprints(texts, "words", sizes)
 
     # The margin leaves room for words that were inserted into a copy.
     aligned, margin = F.col("start") - F.col("offset"), F.ceil(F.col("item_words") / 10).cast("int")
@@ -142,13 +142,17 @@ def _word_hashes() -> Column:
     return F.transform(F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0), lambda word: F.xxhash64(word))
 
 
+def _size_class(width: int) -> Column:
+    return F.struct(F.lit(width).alias("width"), F.lit(STRIDE_BY_WIDTH[width]).alias("stride"))
+
+
 def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each different item with the greatest ``stride`` at which any copy of it covers a whole window."""
+    """Each different item with the greatest ``size`` class of which any copy of it covers a whole window."""
     items = benchmark.select("item_id", _word_hashes().alias("words")).distinct()
     length = F.size("words")
-    stride = F.greatest(*(F.when(length >= (simhash.STRIDES_PER_WINDOW + 1) * each - 1, each) for each in STRIDES))
-    sized = items.withColumns({"item": F.xxhash64("item_id", "words"), "stride": stride})
-    return sized.where(length >= max(overlap.shingle_words, simhash.STRIDES_PER_WINDOW))
+    fitting = (F.when(length >= width + stride - 1, _size_class(width)) for width, stride in STRIDE_BY_WIDTH.items())
+    sized = items.withColumns({"item": F.xxhash64("item_id", "words"), "size": F.greatest(*fitting)})
+    return sized.where(length >= max(overlap.shingle_words, min(map(sum, STRIDE_BY_WIDTH.items())) - 1))
 
 
 def _shingles(words: Column, overlap: Overlap) -> Column:

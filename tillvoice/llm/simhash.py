@@ -1,9 +1,9 @@
 """SimHash of sliding word windows (Charikar, STOC 2002) and multi-index keys for Hamming search (Norouzi et al., CVPR
 2012), as Spark expressions.
 
-A fingerprint has 60 bits, each the majority vote of that bit in the hashes of the window's words. A window is four
-strides long and moves by one stride, so the votes of a stride are counted once and serve four windows. The counters
-are packed into longs, and one addition counts 15 bits of a word at a time.
+A fingerprint has 60 bits, each the majority vote of that bit in the hashes of the window's words. The votes of every
+three words are tallied once, and a window of any size adds up its tallies. The counters are packed into longs and
+widened as they fill, from 2 to 4 to 8 bits, so that one addition counts many bits at a time.
 """
 
 from functools import reduce
@@ -15,32 +15,36 @@ from pyspark.sql import functions as F
 
 from tillvoice.llm.corpus import positions
 
-STRIDES_PER_WINDOW = 4
+TALLY_WORDS = 3
+MAX_WIDTH = 48
 BLOCKS, BLOCK_BITS = 4, 15
-# Lane k counts the bits k, k + 4, k + 8, ... in 4-bit counters, so a stride has at most 15 words.
-LANES = 4
-NIBBLE_ONES, BYTE_ONES = 0x0111111111111111, 0x0101010101010101
+# The lowest bit of each counter of 2, 4 and 8 bits. The top four bits stay clear, so that no sum overflows.
+PAIR_ONES, NIBBLE_ONES, BYTE_ONES = 0x0555555555555555, 0x0111111111111111, 0x0101010101010101
+TALLIES_PER_NIBBLE = 4
 
 
-def window_fingerprints(rows: DataFrame, words: str) -> DataFrame:
-    """Repeat each row for every window of its word hashes, with the window's ``start`` and ``fingerprint``.
+def window_fingerprints(rows: DataFrame, words: str, sizes: Column) -> DataFrame:
+    """Repeat each row for every window of its word hashes, with its ``width``, ``start`` and ``fingerprint``.
 
-    Windows start at each multiple of the row's ``stride``. A row that is shorter than a window has none.
+    ``sizes`` lists a ``width``, up to ``MAX_WIDTH``, and a ``stride`` for each kind of window. Both are multiples of
+    ``TALLY_WORDS``. A row that is shorter than a window has none.
     """
-    stride = F.col("stride")
-    strides = F.transform(positions(F.floor(F.size(words) / stride)), lambda n: F.slice(words, n * stride + 1, stride))
-    tallied = rows.withColumn("tallies", F.flatten(F.transform(strides, _tally)))
-    windows = tallied.withColumn("window", F.explode(positions(F.size("tallies") / LANES - STRIDES_PER_WINDOW + 1)))
-    fingerprint = _majority(F.col("tallies"), F.col("window") * LANES, stride * STRIDES_PER_WINDOW)
-    return windows.select(*rows.columns, (F.col("window") * stride).alias("start"), fingerprint.alias("fingerprint"))
+    tallies = F.transform(positions(F.floor(F.size(words) / TALLY_WORDS)), lambda n: _tally(F.col(words), n))
+    sized = rows.withColumn("tallies", F.flatten(tallies)).select("*", F.inline(sizes))
+    last_start = F.size(words) - F.col("width")
+    windows = sized.withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start, "stride"))))
+    first, count = ((F.col(name) / TALLY_WORDS).cast("int") for name in ("start", "width"))
+    covering = windows.withColumn("covered", F.slice("tallies", 2 * first + 1, 2 * count))
+    fingerprint = _majority(F.col("covered"), F.col("width"))
+    return covering.select(*rows.columns, "width", "start", fingerprint.alias("fingerprint"))
 
 
-def block_keys(fingerprint: Column, stride: Column) -> Column:
+def block_keys(fingerprint: Column, width: Column) -> Column:
     """One join key for each block of a fingerprint. Keys of different blocks or window sizes never meet."""
 
     def key(block: int) -> Column:
         bits = F.shiftright(fingerprint, block * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1)
-        return bits.bitwiseOR(F.shiftleft(stride * BLOCKS + block, BLOCK_BITS).cast("long"))
+        return bits.bitwiseOR(F.shiftleft(width * BLOCKS + block, BLOCK_BITS).cast("long"))
 
     return F.array(*map(key, range(BLOCKS)))
 
@@ -54,21 +58,30 @@ def block_flips(radius: int) -> list[int]:
     return [sum(1 << bit for bit in bits) for count in counts for bits in combinations(range(BLOCK_BITS), count)]
 
 
-def _tally(hashes: Column) -> Column:
-    def count(lane: int) -> Column:
-        zero = F.lit(0).cast("long")
-        return F.aggregate(hashes, zero, lambda votes, word: votes + F.shiftright(word, lane).bitwiseAND(NIBBLE_ONES))
+def _counted(values: list[Column], shift: int, mask: int) -> Column:
+    return reduce(add, (F.shiftright(value, shift).bitwiseAND(mask) for value in values))
 
-    return F.array(*map(count, range(LANES)))
 
+def _tally(words: Column, number: Column) -> Column:
+    """The votes of three words on the even bits, and on the odd bits."""
+    hashes = [F.get(words, number * TALLY_WORDS + offset) for offset in range(TALLY_WORDS)]
+    return F.array(_counted(hashes, 0, PAIR_ONES), _counted(hashes, 1, PAIR_ONES))
 
-def _majority(tallies: Column, first: Column, words: Column) -> Column:
-    """Sum a window's tallies in 8-bit counters, which start so that more than half the votes carry into bit 6."""
-    head_start = (63 - F.shiftright(words, 1)).cast("long") * BYTE_ONES
+
+def _majority(tallies: Column, width: Column) -> Column:
+    """Add up a window's tallies. The 8-bit counters start so that more than half the votes carry into bit 6.
+
+    The result cannot be null. Otherwise a join would add a filter that spells it out again, and the stage's code would
+    be too long for the JVM's compiler.
+    """
+    head_start = (63 - F.shiftright(F.zeroifnull(width), 1)).cast("long") * BYTE_ONES
     bits = []
-    for lane in range(LANES):
-        counters = [F.zeroifnull(F.get(tallies, first + (n * LANES + lane))) for n in range(STRIDES_PER_WINDOW)]
-        for nibble in (0, 4):
-            votes = reduce(add, (F.shiftright(each, nibble).bitwiseAND(15 * BYTE_ONES) for each in counters))
-            bits.append(F.shiftleft(F.shiftright(votes + head_start, 6).bitwiseAND(BYTE_ONES), nibble + lane))
+    for odd in (0, 1):
+        pairs = [F.zeroifnull(F.get(tallies, 2 * number + odd)) for number in range(MAX_WIDTH // TALLY_WORDS)]
+        groups = [pairs[first : first + TALLIES_PER_NIBBLE] for first in range(0, len(pairs), TALLIES_PER_NIBBLE)]
+        for pair in (0, 2):
+            nibbles = [_counted(group, pair, 3 * NIBBLE_ONES) for group in groups]
+            for nibble in (0, 4):
+                votes = _counted(nibbles, nibble, 15 * BYTE_ONES) + head_start
+                bits.append(F.shiftleft(F.shiftright(votes, 6).bitwiseAND(BYTE_ONES), odd + pair + nibble))
     return reduce(lambda found, more: found.bitwiseOR(more), bits)
