@@ -58,6 +58,7 @@ def test_runs_of_equal_symbols_and_the_whole_vocabulary_merge_in_the_right_order
     library, codec, _ = coders
     texts = ["".join(letters) for length in range(1, 8) for letters in product("aho", repeat=length)]
     texts += [symbol * length for symbol in "a!.*-é" for length in (*range(1, 70), 20_000)]
+    texts += [f"a{chr(code)} {chr(code)}s\n{chr(code)}\u0338 " for code in range(0x180)]
     texts += [token.removesuffix("</w>") for token in library.get_vocab()]
     assert codec.encode([text.encode() for text in texts]) == [packed(library_ids(library, text)) for text in texts]
 

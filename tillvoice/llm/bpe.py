@@ -1,13 +1,12 @@
 """Byte-pair encoding and decoding of documents, equal to the ``tokenizers`` library's for byte-level models.
 
 Each task puts the words that its worker has not met yet into a trie and encodes them in one walk (``merge_trie``).
-The library only normalizes and splits new chunks, because its Unicode tables decide where words end. Nothing is
-shuffled.
+The library only normalizes and splits chunks that are not plain words, because its Unicode tables decide where
+words end. Nothing is shuffled.
 """
 
 import json
 import re
-import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 
@@ -18,14 +17,10 @@ from pyspark.sql import functions as F
 
 from tillvoice.llm.corpus import whole_text
 from tillvoice.llm.merge_trie import MergeTable
-from tillvoice.llm.tokenizing import ID_TYPE, ChunkEncoder, id_lists, read_definition, steps_of
+from tillvoice.llm.tokenizing import ID_TYPE, SYMBOL_OF_BYTE, ChunkEncoder, id_lists, pack, read_definition, steps_of
 from tillvoice.llm.workers import ship_library, text_slices
 
-# The byte-level alphabet: a printable byte stands for itself, and the others take the code points from 256 on.
-PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-BYTE_OF_SYMBOL = {chr(byte): byte for byte in PRINTABLE_BYTES} | {
-    chr(256 + number): byte for number, byte in enumerate(sorted(set(range(256)) - set(PRINTABLE_BYTES)))
-}
+BYTE_OF_SYMBOL = {symbol: byte for byte, symbol in SYMBOL_OF_BYTE.items()}
 
 
 def encode(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -95,7 +90,7 @@ class TrieCodec(ChunkEncoder):
         split = [self._split(chunk) for chunk in chunks]
         tokens = self._merges.encode_words({part for parts in split for part in parts if isinstance(part, str)})
         tokens |= {token: [token] for token in self._special.values()}
-        packed = {part: struct.pack(f"<{len(ids)}i", *ids) for part, ids in tokens.items()}
+        packed = {part: pack(ids) for part, ids in tokens.items()}
         return [b"".join(map(packed.__getitem__, parts)) for parts in split]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -105,6 +100,8 @@ class TrieCodec(ChunkEncoder):
 
     def _split(self, chunk: str) -> list[str | int]:
         """A chunk's words in the byte-level alphabet, and the ids of the special tokens between them."""
+        if word := self.plain_word(chunk):
+            return [word]
         normalize, pre_tokenize = self._preparation
         parts = []
         for stretch in self._special_pattern.split(chunk):

@@ -2,14 +2,16 @@
 
 import json
 import os
-import re
+import string
+import struct
 from abc import ABC, abstractmethod
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -24,8 +26,11 @@ BYTES_ONLY = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": Tr
 SPACE_FOLDING = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 LOCAL_NORMALIZERS = [{"type": "NFC"}, {"type": "Lowercase"}, SPACE_FOLDING]
 
-STOP_AFTER_LETTER, COMMA_AFTER_LETTER = re.compile(rb"\.(?<=[a-z]\.)"), re.compile(rb",(?<=[a-z],)")
-BEFORE_SPACE = re.compile(rb"(?<=[!-~])(?= )")
+# The byte-level alphabet: a printable byte stands for itself, and the others take the code points from 256 on.
+PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+SYMBOL_OF_BYTE = {byte: chr(byte) for byte in PRINTABLE_BYTES} | {
+    byte: chr(256 + number) for number, byte in enumerate(sorted(set(range(256)) - set(PRINTABLE_BYTES)))
+}
 
 
 def read_definition(tokenizer_file: str | None) -> str:
@@ -42,6 +47,11 @@ def steps_of(settings: dict, stage: str) -> list[dict]:
     return step.get("normalizers") or step.get("pretokenizers") or [step] if step else []
 
 
+def pack(ids: list[int]) -> bytes:
+    """Ids as little-endian 32-bit integers."""
+    return struct.pack(f"<{len(ids)}i", *ids)
+
+
 def id_lists(packed: list[bytes]) -> pa.ListArray:
     """Packed ids as a column of integer lists."""
     offsets = np.cumsum([0, *map(len, packed)]) // ID_TYPE.itemsize
@@ -56,7 +66,10 @@ class ChunkEncoder(ABC):
 
     def __init__(self, definition: str):
         self.definition = definition
-        self._cutting = _cutting(json.loads(definition))
+        settings = json.loads(definition)
+        self._cuts = _cut_table(settings)
+        self._has_bare_words = _splitting(settings) == "words"
+        self._lowers = {"type": "Lowercase"} in steps_of(settings, "normalizer")
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -70,29 +83,50 @@ class ChunkEncoder(ABC):
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, packed as little-endian 32-bit integers. Invalid bytes count as U+FFFD."""
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        chunked = [self._cut(text) for text in texts]
-        new = list(set(chain.from_iterable(chunked)).difference(self._known))
-        encoded = self.encode_chunks([chunk.decode(errors="replace") for chunk in new])
-        self._known.update(zip(new, encoded, strict=True))
-        self._known_bytes += ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-        return [b"".join(map(self._known.__getitem__, chunks)) for chunks in chunked]
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        text_starts = np.cumsum([0, *map(len, texts)])
+        is_start = np.zeros(len(data) + 1, bool)
+        is_start[1:-1] = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_start[text_starts] = True
+        starts = np.flatnonzero(is_start)
+
+        buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
+        chunks = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).dictionary_encode()
+        ids = pa.array(self._recall(chunks.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        by_text = pa.LargeListArray.from_arrays(starts.searchsorted(text_starts), ids.take(chunks.indices))
+        return pc.binary_join(by_text, b"").to_pylist()
 
     @abstractmethod
     def encode_chunks(self, chunks: list[str]) -> list[bytes]:
         """The packed ids of each of some different chunks."""
 
-    def _cut(self, text: bytes) -> list[bytes]:
-        if self._cutting == "words":
-            return COMMA_AFTER_LETTER.sub(b" ,", STOP_AFTER_LETTER.sub(b" .", text)).split()
-        return BEFORE_SPACE.split(text) if self._cutting == "spaces" else [text]
+    def plain_word(self, chunk: str) -> str | None:
+        """The chunk in the byte-level alphabet, if it is one word of Latin-1 letters, which needs no normalizing."""
+        word = chunk.lstrip(" \n")
+        if not (self._has_bare_words and word.isalpha() and (word.isascii() or max(word) <= "\xff")):
+            return None
+        word = word.lower() if self._lowers else word
+        return word if word.isascii() else word.encode().decode("latin-1").translate(SYMBOL_OF_BYTE)
+
+    def _recall(self, chunks: list[bytes]) -> list[bytes]:
+        if self._known_bytes > CACHE_BYTES:
+            self._known, self._known_bytes = {}, 0
+        new = [chunk for chunk in chunks if chunk not in self._known]
+        encoded = self.encode_chunks([chunk.decode(errors="replace") for chunk in new])
+        self._known.update(zip(new, encoded, strict=True))
+        self._known_bytes += ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
+        return list(map(self._known.__getitem__, chunks))
 
 
 class LibraryEncoder(ChunkEncoder):
     """Encodes with the ``tokenizers`` library, adding no special tokens."""
 
     def encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        words, tokenize = list(map(self.plain_word, chunks)), self.tokenizer.model.tokenize
+        others = iter(self._encode_in_full([chunk for chunk, word in zip(chunks, words) if not word]))
+        return [pack([token.id for token in tokenize(word)]) if word else next(others) for word in words]
+
+    def _encode_in_full(self, chunks: list[str]) -> list[bytes]:
         encoded = []
         for start in range(0, len(chunks), CHUNKS_PER_CALL):
             some = chunks[start : start + CHUNKS_PER_CALL]
@@ -103,12 +137,25 @@ class LibraryEncoder(ChunkEncoder):
         return encoded
 
 
-def _cutting(settings: dict) -> str | None:
-    """Whether texts can be cut into bare ``words``, or before ``spaces``. Other tokenizers get whole texts."""
+def _splitting(settings: dict) -> str | None:
+    """Whether a tokenizer is known to split texts into bare ``words``, or before ``spaces``."""
     for token in settings.get("added_tokens", []):
-        if re.search(r"[\s.,]", token["content"]) or token["lstrip"] or token["rstrip"] or token["single_word"]:
+        is_bracketed = token["content"].startswith(("<", "[")) and len(token["content"].split()) == 1
+        if not is_bracketed or token["lstrip"] or token["rstrip"] or token["single_word"]:
             return None
     normalizers, splitters = steps_of(settings, "normalizer"), steps_of(settings, "pre_tokenizer")
     if splitters == [WORD_SPLIT, BYTES_ONLY] and all(step in LOCAL_NORMALIZERS for step in normalizers):
         return "words"
     return "spaces" if splitters == [{**BYTES_ONLY, "use_regex": True}] and not normalizers else None
+
+
+def _cut_table(settings: dict) -> np.ndarray:
+    """For every two bytes, whether no token can span the gap between them. An unknown tokenizer gets whole texts."""
+    cuts = np.zeros((256, 256), bool)
+    if splitting := _splitting(settings):
+        in_special_tokens = "".join(token["content"] for token in settings.get("added_tokens", []))
+        marks = list(set(string.punctuation.encode()) - set(in_special_tokens.encode()))
+        cuts[np.ix_(list(string.ascii_letters.encode()), marks)] = True
+        # Where white space is kept, a run of it must stay whole, and a byte beyond ASCII may be the end of some.
+        cuts[0x21 : 0x100 if splitting == "words" else 0x7F, list(b" \n")] = True
+    return cuts
