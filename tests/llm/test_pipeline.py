@@ -5,9 +5,11 @@ from hashlib import sha1
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.rows import DOCUMENT, ODD_TEXTS, documents, stored, table
-from tillvoice.llm import chat, decontamination, licenses, quality_rules, sharding
+from tests.llm.rows import DOCUMENT, ODD_TEXTS, documents, edited, prose, stored, table
+from tests.support import losing_each_task_once
+from tillvoice.llm import chat, decontamination, licenses, near_duplicates, quality_rules, sharding
 from tillvoice.llm.corpus import read_table
+from tillvoice.llm.token_store import TokenStore
 from tillvoice.llm.tokenizing import read_definition
 from tillvoice.sources.scratch import materialize
 
@@ -50,6 +52,20 @@ def test_empty_tables_pass_through_all_stages(spark, sample_folder, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_lost_tasks_and_unbroadcast_lists_change_no_result(spark, tmp_path, monkeypatch):
+    corpus = documents(spark, [" ".join(edited(prose(number % 40, 100), 1, number)) for number in range(100)])
+
+    def results(rows, folder):
+        store = TokenStore(spark, f"{folder}/tokens")
+        store.write(rows, 1)
+        shards = sharding.write_shards(rows, f"{folder}/shards", 3)
+        return [sorted(each.collect()) for each in (store.read(), shards, near_duplicates.drop_near_duplicates(rows))]
+
+    undisturbed = results(corpus, tmp_path / "calm")
+    monkeypatch.setattr("tillvoice.llm.corpus.MAX_BROADCAST_KEYS", 0)
+    assert results(losing_each_task_once(corpus.coalesce(2)), tmp_path / "rough") == undisturbed
+
+
 def test_expression_only_operators_start_no_python(spark):
     corpus = documents(spark, ["a b c d e f"])
     results = [
