@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, JavaPackage
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, IntegralType
@@ -92,17 +92,20 @@ class Database:
 
     def type_name(self, kind: DataType) -> str:
         """What this database calls a Spark type."""
-        sql = self.spark._jvm.org.apache.spark.sql
         java_type = self.spark._jsparkSession.parseDataType(kind.json())
-        mapped = sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(java_type, sql.jdbc.JdbcDialects.get(self.url))
-        return mapped.databaseTypeDefinition()
+        return self._jdbc().JdbcUtils.getJdbcType(java_type, self._dialect()).databaseTypeDefinition()
+
+    def _dialect(self) -> JavaObject:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _jdbc(self) -> JavaPackage:
+        return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
         """A JDBC statement whose work is committed if the block ends well, and otherwise undone."""
-        settings = self.spark._jvm.java.util.Properties()
-        settings.putAll(dict(self.options))
-        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url, settings)
+        options = self.spark._jvm.PythonUtils.toScalaMap({"url": self.url, "dbtable": "unused", **self.options})
+        connection = self._dialect().createConnectionFactory(self._jdbc().JDBCOptions(options)).apply(-1)
         try:
             connection.setAutoCommit(False)
             yield connection.createStatement()
