@@ -5,12 +5,15 @@ tables. All stages but the last return the columns that they were given. Null an
 and empty tables are handled as each stage's operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.llm import bpe, decontamination, near_duplicates, quality_classifier, secret_scan
 from tillvoice.llm.corpus import read_table
 from tillvoice.llm.queries import quality_model, round_trip_digests
+from tillvoice.session import build_session
 from tillvoice.sources.scratch import materialize
 
 
@@ -55,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline as a Spark application."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("folder", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.folder).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
