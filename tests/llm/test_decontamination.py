@@ -71,8 +71,9 @@ def test_sample_verdicts_equal_brute_force(spark, sample_folder):
 def test_copies_of_every_length_are_found_at_every_offset_with_a_split_index(spark, like_a_cluster, monkeypatch):
     monkeypatch.setattr("tillvoice.llm.decontamination.MAX_INDEX_ROWS", 30_000)
     items = {length: prose(length, length) for length in (*range(5, 64), 300)}
+    items |= {1000 + length: [*prose(1000 + length, length - 1), "of", "it"] for length in (5, 8, 14, 20, 59)}
     places = [(length, offset) for length in items for offset in range(12)]
-    texts = [" ".join([*prose(-1, at), "!! ".join(items[n]).upper(), *prose(-2, at % 2 * 9)]) for n, at in places]
+    texts = [" ".join([*prose(2000, at), "!! ".join(items[n]).upper(), *prose(2001, at % 2 * 9)]) for n, at in places]
     benchmark = table(spark, [(length, " ".join(words)) for length, words in items.items()], ITEM)
     found = find_contamination(documents(spark, texts), benchmark).orderBy("doc_id").collect()
     assert [(row.item_id, row.similarity) for row in found] == [(length, 1.0) for length, _ in places]

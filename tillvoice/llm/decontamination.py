@@ -22,6 +22,9 @@ from tillvoice.operators.skew import lookup, salted_lookup
 from tillvoice.sources.scratch import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
+# Words of up to this many bytes, such as "the", are so common that their votes would make all windows look alike. They
+# vote together with the word after them.
+SHORT_WORD_BYTES = 3
 # The size classes, as the width of their windows and the stride between them. Longer items have more windows.
 STRIDE_BY_WIDTH = {3: 3, 6: 3, 9: 3, 12: 3, 15: 6, 24: 6, 33: 9, 48: 12}
 MAX_INDEX_ROWS = 4_000_000
@@ -46,7 +49,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Over
 
     Words are runs of letters and digits in lower case, so case, punctuation and layout hide nothing. Of equally good
     passages the first counts. Null and empty texts match nothing, and nor do items shorter than a shingle or than five
-    words. Null ids are reported as null, repeated rows once, and other columns are ignored.
+    words, not counting a short last one. Null ids are reported as null, repeated rows once, and other columns are
+    ignored.
     """
     items = materialize(_items(benchmark, overlap))
     passages = candidate_passages(documents, materialize(item_windows(items)), overlap.radius)
@@ -86,9 +90,9 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overl
 
 
 def item_windows(items: DataFrame) -> DataFrame:
-    """The ``item_fingerprint`` at every ``offset`` of each ``item``, given its ``words`` and its ``size`` class."""
+    """The ``item_fingerprint`` at every ``offset`` of each ``item``, given its ``words``, ``voters`` and ``size``."""
     shifted = items.withColumn("shift", F.explode(positions(F.col("size.stride"))))
-    rest = F.slice("words", F.col("shift") + 1, F.size("words"))
+    rest = F.slice("voters", F.col("shift") + 1, F.size("voters"))
     windows = simhash.window_fingerprints(shifted.withColumn("rest", rest), "rest", F.array("size"))
     return windows.select(
         "item",
@@ -118,9 +122,9 @@ def candidate_passages(documents: DataFrame, indexed: DataFrame, radius: int) ->
     index_rows = sum(classes.values()) * simhash.BLOCKS * len(simhash.block_flips(radius))
     portions = max(1, math.ceil(index_rows / MAX_INDEX_ROWS))
 
-    texts = documents.select("doc_id", _row_key().alias("row_key"), _word_hashes().alias("words"))
+    texts = documents.select("doc_id", _row_key().alias("row_key"), _words().alias("words"))
     sizes = F.array(*map(_size_class, sorted(classes))).cast("array<struct<width:int,stride:int>>")
-    windows = simhash.window_fingerprints(texts, "words", sizes)
+    windows = simhash.window_fingerprints(texts.withColumn("voters", _voters()), "voters", sizes)
 
     # The margin leaves room for words that were inserted into a copy.
     aligned, margin = F.col("start") - F.col("offset"), F.ceil(F.col("item_words") / 10).cast("int")
@@ -138,8 +142,17 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _word_hashes() -> Column:
-    return F.transform(F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0), lambda word: F.xxhash64(word))
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0)
+
+
+def _is_short(word: Column) -> Column:
+    return F.octet_length(word) <= SHORT_WORD_BYTES
+
+
+def _voters() -> Column:
+    """The hash with which each of the ``words`` votes."""
+    return F.transform("words", lambda word, at: F.xxhash64(word, F.when(_is_short(word), F.get("words", at + 1))))
 
 
 def _size_class(width: int) -> Column:
@@ -148,11 +161,14 @@ def _size_class(width: int) -> Column:
 
 def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """Each different item with the greatest ``size`` class of which any copy of it covers a whole window."""
-    items = benchmark.select("item_id", _word_hashes().alias("words")).distinct()
-    length = F.size("words")
+    items = benchmark.select("item_id", _words().alias("words")).distinct()
+    # In a document, a short last word would vote together with whatever follows the copy.
+    length = F.size("words") - F.when(_is_short(F.try_element_at("words", F.lit(-1))), 1).otherwise(0)
     fitting = (F.when(length >= width + stride - 1, _size_class(width)) for width, stride in STRIDE_BY_WIDTH.items())
-    sized = items.withColumns({"item": F.xxhash64("item_id", "words"), "size": F.greatest(*fitting)})
-    return sized.where(length >= max(overlap.shingle_words, min(map(sum, STRIDE_BY_WIDTH.items())) - 1))
+    sized = items.withColumns(
+        {"item": F.xxhash64("item_id", "words"), "voters": F.slice(_voters(), 1, length), "size": F.greatest(*fitting)}
+    )
+    return sized.where(F.col("size").isNotNull() & (F.size("words") >= overlap.shingle_words))
 
 
 def _shingles(words: Column, overlap: Overlap) -> Column:
