@@ -19,6 +19,7 @@ from tillvoice.llm.forest import Forest, fit_forest
 from tillvoice.llm.secret_candidates import features, find_candidates
 from tillvoice.llm.secret_examples import CODE_WORDS, starter_findings
 from tillvoice.llm.workers import ship_library
+from tillvoice.operators.skew import running_total
 from tillvoice.sources.scratch import literal_rows, materialize
 
 MASK = "[REDACTED]"
@@ -65,7 +66,11 @@ def corpus_dictionary(documents: DataFrame, size: int) -> frozenset[str]:
     """The ``size`` words of 4 to 16 ASCII letters that the most documents use, and common words of program code."""
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit("[a-z]{4,}+"), 0)
     used = documents.select(F.explode(F.array_distinct(words)).alias("word")).where(F.length("word") <= 16)
-    commonest = used.groupBy("word").count().where(F.col("count") > 1).orderBy(F.desc("count"), "word").limit(size)
+    uses = materialize(used.groupBy("word").agg(F.count("*").alias("uses")).where(F.col("uses") > 1))
+    # A plain top-k would collect ``size`` words from every partition. The cutoff comes from the few different counts.
+    ranked = running_total(uses.groupBy("uses").count(), [], F.desc("uses"), "count")
+    cutoff = ranked.where(F.col("running_total") >= size).agg(F.zeroifnull(F.max("uses"))).first()[0]
+    commonest = uses.where(F.col("uses") >= cutoff).orderBy(F.desc("uses"), "word").limit(size)
     return frozenset([*CODE_WORDS, *(row.word for row in commonest.collect())])
 
 
