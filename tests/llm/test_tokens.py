@@ -72,9 +72,8 @@ def test_the_trie_holds_each_shared_prefix_once():
     assert symbols_below(build_trie(words)) == len({word[:end] for word in words for end in range(1, len(word) + 1)})
 
 
-def test_forgetting_chunks_changes_nothing(tokenizer, monkeypatch):
-    monkeypatch.setattr("tillvoice.llm.tokenizing.CACHE_BYTES", 1000)
-    encoder = LibraryEncoder(read_definition(None))
+def test_forgetting_chunks_changes_nothing(tokenizer):
+    encoder = LibraryEncoder(read_definition(None), cache_bytes=1000)
     for text in (" ".join(prose(seed % 2, 50)) for seed in range(4)):
         assert encoder.encode([text.encode()]) == [packed(library_ids(tokenizer, text))]
 

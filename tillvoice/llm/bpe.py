@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillvoice.llm.corpus import whole_text
 from tillvoice.llm.merge_trie import MergeTable
 from tillvoice.llm.tokenizing import ID_TYPE, SYMBOL_OF_BYTE, ChunkEncoder, id_lists, pack, read_definition, steps_of
-from tillvoice.llm.workers import ship_library, text_slices
+from tillvoice.llm.workers import prepare_workers, text_slices
 
 BYTE_OF_SYMBOL = {symbol: byte for byte, symbol in SYMBOL_OF_BYTE.items()}
 
@@ -68,8 +68,8 @@ def round_trip(documents: DataFrame, tokenizer_file: str | None = None) -> DataF
 class TrieCodec(ChunkEncoder):
     """Encodes and decodes inside a task. It refuses tokenizers that are not plain byte-level BPE."""
 
-    def __init__(self, definition: str):
-        super().__init__(definition)
+    def __init__(self, definition: str, cache_bytes: int = 40 << 20):
+        super().__init__(definition, cache_bytes)
         settings = json.loads(definition)
         model, added = settings["model"], settings.get("added_tokens", [])
         self._decoder = (settings.get("decoder") or {}).get("type")
@@ -137,7 +137,7 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 def _with_codec(rows: DataFrame, tokenizer_file: str | None, run: Callable, **columns: str) -> DataFrame:
     """Map batches to ``doc_id`` and the given typed columns with ``run(codec, batches)``."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     codec = rows.sparkSession.sparkContext.broadcast(TrieCodec(read_definition(tokenizer_file)))
     columns = {"doc_id": "long", **columns}
     schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())

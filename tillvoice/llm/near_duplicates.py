@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 
 from tillvoice.llm.corpus import filter_by_keys, positions, whole_text
 from tillvoice.llm.minhash import MinHash
-from tillvoice.llm.workers import batches_of, rows_of, ship_library
+from tillvoice.llm.workers import batches_of, prepare_workers, rows_of
 from tillvoice.operators.components import connected_components
 from tillvoice.operators.skew import lookup, salted_lookup, top_per_group
 from tillvoice.sources.scratch import materialize
@@ -49,7 +49,7 @@ def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash()) ->
     linked with nothing; nor is a row without an id, which is kept with a null component. Rows that share an id are
     one document that has all their links, and each gets a result row. Other columns are ignored.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("node"), whole_text().cast("binary").alias("text"))
     sketches = materialize(texts.mapInArrow(partial(_sketch, minhash), from_arrow_schema(SKETCHES)))
     same_sets = sketches.where(F.col("digest").isNotNull()).groupBy("digest", "n_shingles", "signature", "keys")

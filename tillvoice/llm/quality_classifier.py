@@ -1,18 +1,20 @@
 """Scoring documents for quality with subword embeddings learned from labelled ones.
 
-Spark draws a bounded sample of the labelled documents, the model is fitted on it, and tasks then score every whole
-text without a shuffle. A score depends on the text alone.
+Spark draws a bounded sample of the labelled documents, one task fits the model on it, and all tasks then score every
+whole text without a shuffle. A score depends on the text alone.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.llm.corpus import whole_text
 from tillvoice.llm.subword_model import SubwordModel, Subwords, descend
-from tillvoice.llm.workers import ship_library
+from tillvoice.llm.workers import prepare_workers
 from tillvoice.operators.skew import running_total, top_per_group
 from tillvoice.sources.scratch import materialize
 
@@ -50,9 +52,21 @@ def training_sample(documents: DataFrame, labels: DataFrame, training: Training
 
 def fit_quality_model(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> SubwordModel:
     """Fit the classifier on ``training_sample``. The same rows give the same model, however they are partitioned."""
-    sample = training_sample(documents, labels, training).toArrow().sort_by("draw")
-    texts, marks = sample["text"].to_pylist(), sample["label"].to_pylist()
-    return descend(texts, marks, training.subwords, training.dimensions, training.steps, training.rate, training.seed)
+    prepare_workers(documents.sparkSession)
+    settings = training.subwords, training.dimensions, training.steps, training.rate, training.seed
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = list(batches)
+        texts = (text.as_py() for rows in sample for text in rows["text"])
+        model = descend(texts, [label for rows in sample for label in rows["label"].to_pylist()], *settings)
+        yield pa.record_batch({"embeddings": [model.embeddings.tobytes()], "output": [model.output.tobytes()]})
+
+    in_order = training_sample(documents, labels, training).repartition(1).sortWithinPartitions("draw")
+    fitted = in_order.mapInArrow(fit, "embeddings binary, output binary").collect()
+    if not fitted:
+        return descend([], [], *settings)
+    embeddings, output = (np.frombuffer(weights, np.float32) for weights in fitted[0])
+    return SubwordModel(training.subwords, embeddings.reshape(-1, training.dimensions), output.reshape(-1, 2))
 
 
 def score_quality(documents: DataFrame, model: SubwordModel) -> DataFrame:
@@ -69,7 +83,7 @@ def drop_low_quality(documents: DataFrame, model: SubwordModel, pass_mark: float
 
 
 def _score(spark: SparkSession, model: SubwordModel) -> Column:
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

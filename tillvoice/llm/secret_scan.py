@@ -18,7 +18,7 @@ from tillvoice.llm.corpus import whole_text
 from tillvoice.llm.forest import Forest, fit_forest
 from tillvoice.llm.secret_candidates import features, find_candidates
 from tillvoice.llm.secret_examples import CODE_WORDS, starter_findings
-from tillvoice.llm.workers import ship_library
+from tillvoice.llm.workers import prepare_workers
 from tillvoice.operators.skew import running_total
 from tillvoice.sources.scratch import literal_rows, materialize
 
@@ -104,7 +104,7 @@ def scan_secrets(documents: DataFrame, scanner: SecretScanner, path: Column | st
     ``is_secret``; it never holds the value. ``path`` tells where a document came from, and is empty if null. A null or
     empty text has no findings and stays as it is. Repeated rows are each scanned.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(scanner)
 
     @F.arrow_udf(from_arrow_type(OUTCOME))
@@ -127,7 +127,7 @@ def _decoded(text: pa.Scalar) -> str:
 
 
 def _features(spark: SparkSession, dictionary: Set[str]) -> Column:
-    ship_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf("array<double>")
     def describe(texts: pa.Array, starts: pa.Array, ends: pa.Array, paths: pa.Array) -> pa.Array:

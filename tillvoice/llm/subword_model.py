@@ -1,5 +1,6 @@
 """A text classifier of averaged subword vectors (Joulin et al., EACL 2017), small enough to send to every task."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -67,7 +68,7 @@ class SubwordModel:
 
 
 def descend(
-    texts: list[bytes], labels: list[int], subwords: Subwords, dimensions: int, steps: int, rate: float, seed: int
+    texts: Iterable[bytes], labels: list[int], subwords: Subwords, dimensions: int, steps: int, rate: float, seed: int
 ) -> SubwordModel:
     """Minimize the softmax loss by stochastic gradient descent, one text at a step, at a rate that falls to 0.
 

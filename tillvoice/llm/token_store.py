@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillvoice.llm.corpus import broadcast_if_short, whole_text
 from tillvoice.llm.tokenizing import ID_TYPE, LibraryEncoder, id_lists, read_definition
-from tillvoice.llm.workers import ship_library, text_slices
+from tillvoice.llm.workers import prepare_workers, text_slices
 from tillvoice.operators.skew import lookup, running_total
 
 DOCUMENT_COLUMNS = "doc_id long, start_in_part long, n_tokens long, token_ids array<int>"
@@ -60,7 +60,7 @@ class TokenStore:
         A null or empty text is stored as the end id alone. Null ids come first, rows with one id are ordered by text,
         and repeated rows are all stored. Other columns are ignored.
         """
-        ship_library(self.spark)
+        prepare_workers(self.spark)
         encoder = self.spark.sparkContext.broadcast(LibraryEncoder(read_definition(tokenizer_file)))
         end = np.array([end_id], ID_TYPE).tobytes()
 

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<i4")
-CACHE_BYTES, ENTRY_BYTES = 96 << 20, 130
+ENTRY_BYTES = 130
 CHUNKS_PER_CALL = 512
 
 # Settings of tokenizer files under which a text is known to fall apart at white space.
@@ -59,13 +59,14 @@ def id_lists(packed: list[bytes]) -> pa.ListArray:
 
 
 class ChunkEncoder(ABC):
-    """Cuts texts where no token can span the cut, and remembers the ids of up to ``CACHE_BYTES`` of chunks.
+    """Cuts texts where no token can span the cut, and remembers the ids of up to ``cache_bytes`` of chunks.
 
     Broadcast an instance, so that a worker keeps its tables and its memory from one task to the next.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cache_bytes: int = 96 << 20):
         self.definition = definition
+        self._cache_bytes = cache_bytes
         settings = json.loads(definition)
         self._cuts = _cut_table(settings)
         self._has_bare_words = _splitting(settings) == "words"
@@ -109,8 +110,9 @@ class ChunkEncoder(ABC):
         return word if word.isascii() else word.encode().decode("latin-1").translate(SYMBOL_OF_BYTE)
 
     def _recall(self, chunks: list[bytes]) -> list[bytes]:
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
+        # Common chunks are met early, so the latest ones are forgotten.
+        while self._known_bytes > self._cache_bytes:
+            self._known_bytes -= ENTRY_BYTES + sum(map(len, self._known.popitem()))
         new = [chunk for chunk in chunks if chunk not in self._known]
         encoded = self.encode_chunks([chunk.decode(errors="replace") for chunk in new])
         self._known.update(zip(new, encoded, strict=True))

@@ -18,10 +18,16 @@ from tillvoice.sources.scratch import scratch_location
 
 ARCHIVE = "tillvoice-tasks.zip"
 SLICE_BYTES = 1 << 20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable on executors that do not have it installed. Later calls do nothing."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable on executors that lack it, and have texts sent to Python in small batches.
+
+    A batch is held several times over, outside the JVM's heap. A size that the session has set itself is kept.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     if any(name.endswith(ARCHIVE) for name in spark.sparkContext.listFiles):
         return
     package = Path(tillvoice.__file__).parent
