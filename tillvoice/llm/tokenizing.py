@@ -17,6 +17,8 @@ from tokenizers import Tokenizer
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<i4")
 ENTRY_BYTES = 130
+# After this many times its size in new chunks the memory starts afresh, in case the corpus has changed its language.
+TURNOVERS = 16
 CHUNKS_PER_CALL = 512
 
 # Settings of tokenizer files under which a text is known to fall apart at white space.
@@ -72,7 +74,7 @@ class ChunkEncoder(ABC):
         self._has_bare_words = _splitting(settings) == "words"
         self._lowers = {"type": "Lowercase"} in steps_of(settings, "normalizer")
         self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known_bytes = self._learned_bytes = 0
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -110,13 +112,16 @@ class ChunkEncoder(ABC):
         return word if word.isascii() else word.encode().decode("latin-1").translate(SYMBOL_OF_BYTE)
 
     def _recall(self, chunks: list[bytes]) -> list[bytes]:
+        if self._learned_bytes > TURNOVERS * self._cache_bytes:
+            self._known, self._known_bytes, self._learned_bytes = {}, 0, 0
         # Common chunks are met early, so the latest ones are forgotten.
         while self._known_bytes > self._cache_bytes:
             self._known_bytes -= ENTRY_BYTES + sum(map(len, self._known.popitem()))
         new = [chunk for chunk in chunks if chunk not in self._known]
         encoded = self.encode_chunks([chunk.decode(errors="replace") for chunk in new])
         self._known.update(zip(new, encoded, strict=True))
-        self._known_bytes += ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
+        added = ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
+        self._known_bytes, self._learned_bytes = self._known_bytes + added, self._learned_bytes + added
         return list(map(self._known.__getitem__, chunks))
 
 
