@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tillvoice.llm.corpus import whole_text
 from tillvoice.llm.merge_trie import MergeTable
@@ -113,8 +114,10 @@ class TrieCodec(ChunkEncoder):
 
     @cached_property
     def _preparation(self) -> tuple[Callable, Callable]:
-        normalizer = self.tokenizer.normalizer
-        return (str if normalizer is None else normalizer.normalize_str), self.tokenizer.pre_tokenizer.pre_tokenize_str
+        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        bare = Tokenizer.from_str(json.dumps(json.loads(self.definition) | no_model))
+        normalize = str if bare.normalizer is None else bare.normalizer.normalize_str
+        return normalize, bare.pre_tokenizer.pre_tokenize_str
 
     @cached_property
     def _merges(self) -> MergeTable:
@@ -123,7 +126,7 @@ class TrieCodec(ChunkEncoder):
     @cached_property
     def _pieces(self) -> np.ndarray:
         """The bytes that each id decodes to."""
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        vocabulary = json.loads(self.definition)["model"]["vocab"] | self._special
         pieces = np.full(max(vocabulary.values()) + 1, None, object)
         for token, number in vocabulary.items():
             spells_bytes = self._decoder and all(symbol in BYTE_OF_SYMBOL for symbol in token)

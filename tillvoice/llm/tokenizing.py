@@ -76,14 +76,6 @@ class ChunkEncoder(ABC):
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = self._learned_bytes = 0
 
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        """The library's tokenizer, set to neither truncate nor pad."""
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, packed as little-endian 32-bit integers. Invalid bytes count as U+FFFD."""
         data = np.frombuffer(b"".join(texts), np.uint8)
@@ -128,6 +120,14 @@ class ChunkEncoder(ABC):
 class LibraryEncoder(ChunkEncoder):
     """Encodes with the ``tokenizers`` library, adding no special tokens."""
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The library's tokenizer, set to neither truncate nor pad."""
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode_chunks(self, chunks: list[str]) -> list[bytes]:
         words, tokenize = list(map(self.plain_word, chunks)), self.tokenizer.model.tokenize
         others = iter(self._encode_in_full([chunk for chunk, word in zip(chunks, words) if not word]))
