@@ -5,9 +5,10 @@ from collections import defaultdict
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import stored, table, with_clashing_columns
-from tillvoice.llm.chat import conversation_digests, format_conversations
+from tillvoice.llm.chat import conversation_digests, format_conversations, parse_turns
 
 TURN = "conv_id long, turn long, role string, text string"
 
@@ -65,5 +66,15 @@ def test_an_endless_conversation_is_formatted_in_bounded_segments(spark):
     assert sorted(len(row.loss_spans) for row in format_conversations(turns).collect()) == [136, *[256] * 19]
 
 
+def test_shared_and_missing_turn_numbers_do_not_overfill_a_row(spark, like_a_cluster):
+    rows = [(None, number % 2, ("user", "assistant")[number % 2], f"text {number}") for number in range(300)]
+    rows += [(1, None, "assistant", "again")] * 200 + [(1, None, "assistant", "a"), (1, 0, "user", "last")]
+    rows += [(2, 0, "user", "alone")]
+    turns = table(spark, rows, TURN)
+    held = format_conversations(turns, segment_turns=64).select(F.size(parse_turns(F.col("formatted"))))
+    assert sorted(size for (size,) in held.collect()) == [1, 1, 9, 44, *[64] * 7]
+    assert read_back(turns, segment_turns=64) == expected_digests(rows)
+
+
 def test_no_turns_give_no_conversations(spark):
     assert read_back(table(spark, [], TURN)) == {}

@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.llm.corpus import whole_text
+from tillvoice.operators.skew import lookup, running_total
+from tillvoice.sources.scratch import materialize
 
 START, TEXT, MORE, END = "<|start|>", "<|text|>", "<|more|>", "<|end|>\n"
 # What follows the opening bracket in this template's markers, and in <s>, </s>, [INST], [/INST] and <<SYS>>.
 CONTROL_TAIL = r"(?=\\*+(?:\||/?s>|/?INST\]|/?SYS>>))"
+SEGMENT = ["conv_id", "segment"]
 
 
 def escape(text: Column) -> Column:
@@ -30,23 +33,24 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(turns: DataFrame, trained_role: str = "assistant", segment_turns: int = 256) -> DataFrame:
-    """From rows of ``conv_id, turn, role, text``, one row of ``conv_id, segment, formatted, loss_spans`` per segment.
+    """Turn rows of ``conv_id, turn, role, text`` into rows of ``conv_id, segment, part, formatted, loss_spans``.
 
-    A segment is a range of ``segment_turns`` turn numbers, so an ordinary conversation is one row and an endless one
-    is spread over tasks; its segments, joined in order, are its whole text. ``loss_spans`` holds the ``start`` (from
-    0) and ``length``, in code points, of each text by ``trained_role``.
+    No row holds more than ``segment_turns`` turns. A segment is a range of that many turn numbers, and has parts
+    beyond 0 only if shared or missing numbers overfill it. So an ordinary conversation is one row and an endless one
+    is spread over tasks; its rows, joined in order, are its whole text. ``loss_spans`` holds the ``start`` (from 0)
+    and ``length``, in code points, of each text by ``trained_role``.
 
     A null text or role is empty. Null turn numbers come first, equal ones are ordered by role and text, and repeated
     rows all stay. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
     segment = F.floor(F.col("turn") / segment_turns).alias("segment")
-    placed = turns.select("conv_id", segment, turn.alias("turn"))
-    gathered = placed.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    placed = _with_parts(turns.select("conv_id", segment, turn.alias("turn")), segment_turns)
+    gathered = placed.groupBy(*SEGMENT, "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     pieces = F.transform(_messages(F.col("turns")), lambda message: _pieces(message, trained_role))
     return gathered.withColumn("pieces", F.flatten(pieces)).select(
-        "conv_id",
-        "segment",
+        *SEGMENT,
+        "part",
         F.array_join("pieces.text", "").alias("formatted"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
     )
@@ -76,7 +80,8 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
     """
     parsed = parse_turns(F.col("formatted"))
     turns = F.transform(parsed, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    read = F.struct("segment", turns.alias("turns"), masked_text(F.col("formatted"), F.col("loss_spans")).alias("loss"))
+    masked = masked_text(F.col("formatted"), F.col("loss_spans"))
+    read = F.struct("segment", "part", turns.alias("turns"), masked.alias("loss"))
     conversations = segments.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(read)).alias("read"), F.sum(F.length("formatted")).alias("formatted_chars")
     )
@@ -91,6 +96,23 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
     )
 
 
+def _with_parts(placed: DataFrame, size: int) -> DataFrame:
+    """Add each ``turn``'s ``part``: its rank in its segment, divided by ``size``. Only overfull segments are ranked."""
+    overfull = materialize(placed.groupBy(*SEGMENT).count().where(F.col("count") > size).drop("count"))
+    unsplit = placed.withColumn("part", F.lit(0).cast("long"))
+    if overfull.isEmpty():
+        return unsplit
+
+    # Equal turns are ranked as one row, and are written out again by the tasks of the parts that they fall into.
+    different = lookup(placed, overfull, SEGMENT, "semi").groupBy(*SEGMENT, "turn").count()
+    first, end = F.col("running_total") - F.col("count"), F.col("running_total")
+    parts = F.explode(F.sequence(F.floor(first / size), F.floor((end - 1) / size)))
+    spread = running_total(different, SEGMENT, "turn", "count").withColumn("part", parts).repartition(*SEGMENT, "part")
+    copies = F.least(end, (F.col("part") + 1) * size) - F.greatest(first, F.col("part") * size)
+    split = spread.select(*SEGMENT, "part", F.explode(F.array_repeat("turn", copies.cast("int"))).alias("turn"))
+    return lookup(unsplit, overfull, SEGMENT, "anti").unionByName(split)
+
+
 def _messages(turns: Column) -> Column:
     """Merge adjacent turns of one role into a ``role`` with its ``texts``."""
 
