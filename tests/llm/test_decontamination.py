@@ -91,6 +91,16 @@ def test_edited_copies_get_their_exact_similarity_and_shared_wording_is_harmless
     assert len(found) >= 0.9 * len(expected) == 36
 
 
+def test_a_long_item_with_shingles_of_several_weights_gets_its_exact_similarity(spark):
+    words = prose(7, 4000)
+    items = {0: " ".join(words), 1: " ".join([*words[:900], *prose(8, 900)]), 2: " ".join([*words[:90], *prose(9, 90)])}
+    texts = {0: " ".join([*prose(10, 50), *edited(words, 100, 0)]), 1: " ".join(edited(words, 400, 1))}
+    found = find_contamination(documents(spark, list(texts.values())), table(spark, items.items(), ITEM)).collect()
+    expected = brute_force(texts, items)
+    assert list(expected) == [(0, 0)]
+    assert {(row.doc_id, row.item_id): row.similarity for row in found} == pytest.approx(expected, abs=1e-3)
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     item = " ".join(prose(1, 30))
     texts = [*ODD_TEXTS, item, "clean", item, item, " ".join([*prose(2, 100_000), item]), "a " * 3000]

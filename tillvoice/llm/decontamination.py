@@ -10,6 +10,7 @@ with the radius. The corpus is only scanned: no more than the candidate passages
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -177,19 +178,21 @@ def _shingles(words: Column, overlap: Overlap) -> Column:
 
 
 def _weighted_shingles(items: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each item's shingles with their inverse item frequency, in whole units so that sums are exact."""
+    """Each item's shingles, listed by their inverse item frequency, in whole units so that sums are exact."""
     shingles = items.select("item", "item_id", F.explode(_shingles(F.col("words"), overlap)).alias("shingle"))
     weight = F.ceil(WEIGHT_UNITS * F.log1p(items.count() / F.count("*")))
     weighted = lookup(shingles, shingles.groupBy("shingle").agg(weight.alias("weight")), ["shingle"])
-    return weighted.groupBy("item", "item_id").agg(F.collect_list(F.struct("shingle", "weight")).alias("weights"))
+    by_weight = weighted.groupBy("item", "item_id", "weight").agg(F.collect_list("shingle").alias("shingles"))
+    return by_weight.groupBy("item", "item_id").agg(F.collect_list(F.struct("weight", "shingles")).alias("weights"))
 
 
 def _similarity(shingles: Column, weights: Column) -> Column:
-    def total(entries: Column) -> Column:
-        return F.aggregate(entries, F.lit(0).cast("long"), lambda so_far, entry: so_far + entry.weight)
+    def total(count: Callable[[Column], Column]) -> Column:
+        nothing = F.lit(0).cast("long")
+        return F.aggregate(weights, nothing, lambda so_far, entry: so_far + entry.weight * count(entry.shingles))
 
     def found_in(held: Column) -> Column:
-        return total(F.filter(weights, lambda entry: F.array_contains(held, entry.shingle)))
+        return total(lambda listed: F.size(F.array_intersect(held, listed)))
 
-    # Passing the shingles through a lambda has them computed once, and not again for each of the item's.
-    return F.transform(F.array(shingles), found_in)[0] / total(weights)
+    # Passing the shingles through a lambda has them computed once, and not again for each weight.
+    return F.transform(F.array(shingles), found_in)[0] / total(F.size)
