@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm.rows import DOCUMENT, ODD_TEXTS, documents, edited, prose, stored, table
 from tests.support import losing_each_task_once
-from tillvoice.llm import chat, decontamination, licenses, near_duplicates, quality_rules, sharding
+from tillvoice.llm import chat, decontamination, licenses, near_duplicates, quality_rules, secret_scan, sharding
 from tillvoice.llm.corpus import read_table
 from tillvoice.llm.token_store import TokenStore
 from tillvoice.llm.tokenizing import read_definition
@@ -52,6 +52,14 @@ def test_empty_tables_pass_through_all_stages(spark, sample_folder, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_an_id_and_a_text_are_all_that_the_filters_need(spark):
+    text, secret = " ".join(prose(1, 60)), sha1(b"5").hexdigest()
+    bare = documents(spark, [text, f'{text} token = "{secret}"', "too short"]).select("doc_id", "text")
+    kept = quality_rules.drop_rule_breakers(bare)
+    masked = secret_scan.redact_secrets(kept, secret_scan.fit_secret_scanner(kept))
+    assert sorted(masked.collect()) == [(0, text), (1, f'{text} token = "{secret_scan.MASK}"')]
+
+
 def test_lost_tasks_and_unbroadcast_lists_change_no_result(spark, tmp_path, monkeypatch):
     corpus = documents(spark, [" ".join(edited(prose(number % 40, 100), 1, number)) for number in range(100)])
 

@@ -16,6 +16,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def optional_column(documents: DataFrame, name: str) -> Column:
+    """A text column that describes the documents, such as ``source``. It is null where they have none."""
+    return F.col(name) if name in documents.columns else F.lit(None).cast("string")
+
+
 def positions(count: Column) -> Column:
     """The array 0, 1, ..., ``count`` - 1, which is empty for a count of 0 or less."""
     return F.when(count > 0, F.sequence(F.lit(0), count.cast("int") - 1)).otherwise(F.array().cast("array<int>"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.llm import quantile_sketch
-from tillvoice.llm.corpus import filter_by_keys, positions, whole_text
+from tillvoice.llm.corpus import filter_by_keys, optional_column, positions, whole_text
 from tillvoice.operators.skew import lookup, salted_lookup
 from tillvoice.sources.scratch import materialize
 
@@ -58,8 +58,8 @@ def measure(documents: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     split = documents.select(
         "doc_id",
-        *GROUP,
-        _row_key().alias("row_key"),
+        *(optional_column(documents, name).alias(name) for name in GROUP),
+        _row_key(documents).alias("row_key"),
         F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
         lines.alias("lines"),
         F.regexp_count(text, F.lit(SYMBOL)).alias("n_symbols"),
@@ -115,8 +115,8 @@ def judge(documents: DataFrame, reach: float = 3.0, min_documents: int = 100) ->
     """One row per document: its ``measure`` columns, ``base_failed``, the ``failed_rules`` and whether it is ``kept``.
 
     A null or blank text has no words, fails the base rule and leaves the fences alone. A null language or source is
-    a group like any other. Repeated rows each count and each get the same verdict, and a ratio that equals its fence
-    passes. Other columns are ignored.
+    a group like any other, and a missing column of either is null. Repeated rows each count and each get the same
+    verdict, and a ratio that equals its fence passes. Other columns are ignored.
     """
     measures = materialize(measure(documents))
     fences = materialize(fit_fences(materialize(sketch_measures(measures)), reach, min_documents))
@@ -133,12 +133,13 @@ def judge(documents: DataFrame, reach: float = 3.0, min_documents: int = 100) ->
 def drop_rule_breakers(documents: DataFrame, reach: float = 3.0, min_documents: int = 100) -> DataFrame:
     """The documents that ``judge`` keeps, with all their columns."""
     failed = materialize(judge(documents, reach, min_documents).where(~F.col("kept")).select("row_key"))
-    return filter_by_keys(documents, _row_key(), failed, keep=False)
+    return filter_by_keys(documents, _row_key(documents), failed, keep=False)
 
 
-def _row_key() -> Column:
+def _row_key(documents: DataFrame) -> Column:
+    lang, source = (optional_column(documents, name) for name in GROUP)
     # Hashing skips nulls, so without the flag a language alone would hash like an equal source alone.
-    return F.xxhash64("doc_id", F.isnull("lang"), *GROUP, whole_text())
+    return F.xxhash64("doc_id", F.isnull(lang), lang, source, whole_text())
 
 
 def _outside_fences(rule: Rule) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from tillvoice.llm.corpus import whole_text
+from tillvoice.llm.corpus import optional_column, whole_text
 from tillvoice.llm.forest import Forest, fit_forest
 from tillvoice.llm.secret_candidates import features, find_candidates
 from tillvoice.llm.secret_examples import CODE_WORDS, starter_findings
@@ -97,12 +97,13 @@ def fit_secret_scanner(
     return SecretScanner(dictionary, fit_forest(sample, training.trees, training.depth, training.seed))
 
 
-def scan_secrets(documents: DataFrame, scanner: SecretScanner, path: Column | str = "source") -> DataFrame:
+def scan_secrets(documents: DataFrame, scanner: SecretScanner, path: Column | str | None = None) -> DataFrame:
     """Add each document's ``findings`` and its ``redacted`` text, in place of any columns of those names.
 
     A finding has a ``start`` (in code points, from 0), an ``end`` (excluded), its ``kind``, the forest's ``score`` and
-    ``is_secret``; it never holds the value. ``path`` tells where a document came from, and is empty if null. A null or
-    empty text has no findings and stays as it is. Repeated rows are each scanned.
+    ``is_secret``; it never holds the value. ``path`` tells where a document came from: by default its ``source``, if
+    there is such a column. A null path is empty. A null or empty text has no findings and stays as it is. Repeated
+    rows are each scanned.
     """
     prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(scanner)
@@ -111,17 +112,21 @@ def scan_secrets(documents: DataFrame, scanner: SecretScanner, path: Column | st
     def scan(texts: pa.Array, paths: pa.Array) -> pa.Array:
         return pa.array([shared.value.scan(_decoded(text), _decoded(at)) for text, at in zip(texts, paths)], OUTCOME)
 
-    outcome = scan(whole_text().cast("binary"), F.coalesce(path, F.lit("")).cast("binary"))
+    outcome = scan(whole_text().cast("binary"), _path(documents, path).cast("binary"))
     return documents.withColumns({"findings": outcome.findings, "redacted": F.coalesce(outcome.redacted, "text")})
 
 
-def redact_secrets(documents: DataFrame, scanner: SecretScanner, path: Column | str = "source") -> DataFrame:
+def redact_secrets(documents: DataFrame, scanner: SecretScanner, path: Column | str | None = None) -> DataFrame:
     """All documents and columns, with each secret in ``text`` replaced by ``MASK``."""
-    wrapped = documents.select("text", F.coalesce(path).alias("path"), F.struct("*").alias("document"))
+    wrapped = documents.select("text", _path(documents, path).alias("path"), F.struct("*").alias("document"))
     scanned = scan_secrets(wrapped, scanner, "path")
     return scanned.select(F.col("document").withField("text", F.col("redacted")).alias("document")).select("document.*")
 
 
+def _path(documents: DataFrame, path: Column | str | None) -> Column:
+    return F.coalesce(optional_column(documents, "source") if path is None else path, F.lit(""))
+
+
 def _decoded(text: pa.Scalar) -> str:
     return text.as_py().decode(errors="replace")
 
