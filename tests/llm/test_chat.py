@@ -63,7 +63,9 @@ def test_sample_conversations_are_read_back_exactly(spark, sample_folder):
 
 def test_an_endless_conversation_is_formatted_in_bounded_segments(spark):
     turns = spark.range(5000).selectExpr("1L AS conv_id", "id AS turn", "'assistant' AS role", "'ok' AS text")
-    assert sorted(len(row.loss_spans) for row in format_conversations(turns).collect()) == [136, *[256] * 19]
+    segments = format_conversations(turns).collect()
+    assert sorted(len(row.loss_spans) for row in segments) == [136, *[256] * 19]
+    assert {row.n_rows for row in segments} == {20}
 
 
 def test_shared_and_missing_turn_numbers_do_not_overfill_a_row(spark, like_a_cluster):

@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.llm.corpus import whole_text
+from tillvoice.llm.corpus import broadcast_if_short, whole_text
 from tillvoice.operators.skew import lookup, running_total
 from tillvoice.sources.scratch import materialize
 
@@ -33,24 +33,30 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(turns: DataFrame, trained_role: str = "assistant", segment_turns: int = 256) -> DataFrame:
-    """Turn rows of ``conv_id, turn, role, text`` into rows of ``conv_id, segment, part, formatted, loss_spans``.
+    """From rows of ``conv_id, turn, role, text``, rows of ``conv_id, segment, part, n_rows, formatted, loss_spans``.
 
     No row holds more than ``segment_turns`` turns. A segment is a range of that many turn numbers, and has parts
     beyond 0 only if shared or missing numbers overfill it. So an ordinary conversation is one row and an endless one
-    is spread over tasks; its rows, joined in order, are its whole text. ``loss_spans`` holds the ``start`` (from 0)
-    and ``length``, in code points, of each text by ``trained_role``.
+    is spread over tasks; its ``n_rows`` rows, joined in order, are its whole text. ``loss_spans`` holds the ``start``
+    (from 0) and ``length``, in code points, of each text by ``trained_role``.
 
     A null text or role is empty. Null turn numbers come first, equal ones are ordered by role and text, and repeated
     rows all stay. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
     segment = F.floor(F.col("turn") / segment_turns).alias("segment")
-    placed = _with_parts(turns.select("conv_id", segment, turn.alias("turn")), segment_turns)
-    gathered = placed.groupBy(*SEGMENT, "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    placed = turns.select("conv_id", segment, turn.alias("turn"))
+    sizes = materialize(placed.groupBy(*SEGMENT).agg(F.ceil(F.count("*") / segment_turns).alias("parts")))
+    several_rows = materialize(sizes.groupBy("conv_id").agg(F.sum("parts").alias("n_rows")).where(F.col("n_rows") > 1))
+
+    parts = _with_parts(placed, sizes, segment_turns).groupBy(*SEGMENT, "part")
+    gathered = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    counted = lookup(gathered, broadcast_if_short(several_rows), ["conv_id"])
     pieces = F.transform(_messages(F.col("turns")), lambda message: _pieces(message, trained_role))
-    return gathered.withColumn("pieces", F.flatten(pieces)).select(
+    return counted.withColumn("pieces", F.flatten(pieces)).select(
         *SEGMENT,
         "part",
+        F.coalesce("n_rows", F.lit(1)).alias("n_rows"),
         F.array_join("pieces.text", "").alias("formatted"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
     )
@@ -76,29 +82,39 @@ def masked_text(formatted: Column, loss_spans: Column) -> Column:
 def conversation_digests(segments: DataFrame) -> DataFrame:
     """Read formatted segments back, and give each conversation's counts and the digests of its turns and masked text.
 
-    SHA-256 cannot be computed in parts, so this audit, unlike formatting, holds a whole conversation in one row.
+    SHA-256 cannot be computed in parts, so this audit, unlike formatting, holds a whole conversation in one row. One
+    that is a single row already is digested where it lies, so only the texts of the others are shuffled.
     """
     parsed = parse_turns(F.col("formatted"))
     turns = F.transform(parsed, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     masked = masked_text(F.col("formatted"), F.col("loss_spans"))
     read = F.struct("segment", "part", turns.alias("turns"), masked.alias("loss"))
-    conversations = segments.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read)).alias("read"), F.sum(F.length("formatted")).alias("formatted_chars")
-    )
-    all_turns, loss = F.flatten("read.turns"), F.array_join("read.loss", "")
-    return conversations.select(
+    alone = F.col("n_rows") == 1
+    rows = segments.withColumn("read", read).select(
         "conv_id",
-        F.size(all_turns).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(all_turns, ""), 256).alias("turns_sha256"),
+        F.when(alone, _digest(F.array("read"))).alias("digest"),
+        F.when(~alone, F.col("read")).alias("read"),
+        F.length("formatted").alias("chars"),
+    )
+    digest = F.coalesce(F.first("digest"), _digest(F.sort_array(F.collect_list("read"))))
+    conversations = rows.groupBy("conv_id").agg(digest.alias("digest"), F.sum("chars").alias("formatted_chars"))
+    return conversations.select("conv_id", "digest.*", "formatted_chars")
+
+
+def _digest(read: Column) -> Column:
+    """A conversation's counts and digests, from the ``turns`` and ``loss`` text of each of its rows in order."""
+    turns, loss = F.flatten(read["turns"]), F.array_join(read["loss"], "")
+    return F.struct(
+        F.size(turns).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"),
         F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
     )
 
 
-def _with_parts(placed: DataFrame, size: int) -> DataFrame:
+def _with_parts(placed: DataFrame, sizes: DataFrame, size: int) -> DataFrame:
     """Add each ``turn``'s ``part``: its rank in its segment, divided by ``size``. Only overfull segments are ranked."""
-    overfull = materialize(placed.groupBy(*SEGMENT).count().where(F.col("count") > size).drop("count"))
+    overfull = materialize(sizes.where(F.col("parts") > 1).drop("parts"))
     unsplit = placed.withColumn("part", F.lit(0).cast("long"))
     if overfull.isEmpty():
         return unsplit
