@@ -79,6 +79,13 @@ def test_retried_tasks_neither_lose_rows_nor_share_ids(spark, table):
     assert table.read().select(F.count("*"), F.count_distinct("amount")).first() == (50_000, 50_000)
 
 
+def test_more_partitions_than_ids_can_tell_apart_share_tasks(spark, table, monkeypatch):
+    monkeypatch.setattr("tillvoice.sources.tables.TASK_BITS", 1)
+    table.append(amounts(spark, 100), "a")
+    verify_ids(table)
+    assert table.read().count() == 100
+
+
 def overtaken(table, other_job):
     """The table for a job during whose every write another job runs."""
 

@@ -50,15 +50,15 @@ def checked_batch_name(batch: str) -> str:
     return batch
 
 
-def interleaved_number() -> Column:
-    """A number from 0 up that differs on every row of a write: the row's place in its task, then the task.
+def _numbered(rows: DataFrame, name: str, first: int) -> DataFrame:
+    """Add a number from ``first`` up that differs on every row of a write: the row's place in its task, then the task.
 
-    ``monotonically_increasing_id`` alone would use up 2**33 numbers per task and overflow in a long stream.
+    ``monotonically_increasing_id`` alone would use up 2**33 numbers per task and overflow in a long stream. Where
+    there are more partitions than ``TASK_BITS`` can tell apart, a task takes several.
     """
     place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    task = F.spark_partition_id()
-    too_many = F.raise_error(F.lit(f"a numbered write takes at most {1 << TASK_BITS} tasks"))
-    return F.when(task < (1 << TASK_BITS), F.shiftleft(place, TASK_BITS) + task).otherwise(too_many)
+    number = F.shiftleft(place, TASK_BITS) + F.spark_partition_id() + first
+    return rows.coalesce(1 << TASK_BITS).withColumn(name, number)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -265,7 +265,7 @@ class Table:
             rows = rows.hint("rebalance", *self.partitions)
         if numbered_after is not None:
             # Numbered after the last shuffle, so a retried task can only replace its own ids.
-            rows = rows.withColumn(self.identity, interleaved_number() + F.lit(numbered_after + 1))
+            rows = _numbered(rows, self.identity, numbered_after + 1)
         rows = conform(rows, record(self.schema, strings(*self.partitions)))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partitions, *self.sort_by)
