@@ -15,6 +15,7 @@ from tillvoice.operators.skew import lookup, salted_lookup
 from tillvoice.reports.sales import daily_revenue
 
 MIN_WEEKS = 3
+STRETCH_DAYS = 256
 
 
 def last_purchase(feedback: DataFrame, sales: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -43,13 +44,18 @@ def purchases_after_feedback(feedback: DataFrame, sales: DataFrame, days: int =
     opinions = dated_feedback.groupBy(*keys, "campaign_id", "sentiment_label").count()
     dated_sales = sales.withColumnRenamed("sale_date", "day").dropna(subset=keys)
     visits = dated_sales.groupBy(*keys).agg(money_sum("total_amount").alias("spent"))
-    timeline = union_all([visits, opinions.select(*keys).distinct()])
 
-    following = Window.partitionBy("username").orderBy(F.unix_date("day")).rangeBetween(1, days)
+    # An author's days are cut into stretches, and a visit also appears in the earlier ones from which it is in reach.
+    day = F.unix_date("day")
+    earliest, own = (F.floor(number / STRETCH_DAYS) for number in (day - days, day))
+    reachable = visits.withColumn("stretch", F.explode(F.sequence(earliest, own)))
+    timeline = union_all([reachable, opinions.select(*keys).distinct().withColumn("stretch", own)])
+
+    following = Window.partitionBy("username", "stretch").orderBy(day).rangeBetween(1, days)
     returns = (
         timeline.withColumn("spent_after", F.sum("spent").over(following))
         .where(F.col("spent").isNull() & F.col("spent_after").isNotNull())
-        .drop("spent")
+        .drop("spent", "stretch")
     )
     groups = lookup(opinions, returns, keys).groupBy("campaign_id", "sentiment_label")
     return groups.agg(
