@@ -29,7 +29,7 @@ def brute_force(texts: dict, items: dict) -> dict:
 
     held = {doc_id: shingle_set(text) for doc_id, text in texts.items()}
     shares = {(d, i): weight(item & text) / weight(item) for d, text in held.items() for i, item in sets.items()}
-    return {pair: share for pair, share in shares.items() if share >= 0.75}
+    return {pair: share for pair, share in shares.items() if round(share, 12) >= 0.75}
 
 
 def test_fingerprints_are_the_majority_vote_of_each_bit(spark):
@@ -91,6 +91,24 @@ def test_edited_copies_get_their_exact_similarity_and_shared_wording_is_harmless
     assert len(found) >= 0.9 * len(expected) == 36
 
 
+def test_every_edited_copy_that_is_similar_enough_is_found(spark):
+    # The items and their corrupted copies are made up for the test.
+    dice = random.Random(0)
+    items, texts = {}, {}
+    for length in range(15, 60):
+        words = [dice.choice(["the", "of", "a"]) if dice.random() < 0.35 else word for word in prose(length, length)]
+        words[: length % 3 * 5] = prose(999, length % 3 * 5)
+        items[length] = " ".join(words)
+        for removed, added in [(1, 1), (1, 0), (0, 1), (2, 2), (0, length // 5)] * 4:
+            at = dice.randrange(length)
+            copy = [*words[:at], *prose(1000 + at, added), *words[at + removed :]]
+            texts[len(texts)] = " ".join([*prose(500, dice.randrange(99)), *copy, *prose(501, 99)])
+    found = find_contamination(documents(spark, list(texts.values())), table(spark, items.items(), ITEM)).collect()
+    expected = brute_force(texts, items)
+    assert 600 < len(expected) < len(texts)
+    assert {(row.doc_id, row.item_id): row.similarity for row in found} == pytest.approx(expected, abs=1e-3)
+
+
 def test_a_long_item_with_shingles_of_several_weights_gets_its_exact_similarity(spark):
     words = prose(7, 4000)
     items = {0: " ".join(words), 1: " ".join([*words[:900], *prose(8, 900)]), 2: " ".join([*words[:90], *prose(9, 90)])}

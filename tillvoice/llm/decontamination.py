@@ -5,8 +5,9 @@ SimHash lies within a Hamming radius of one of an item's windows is a candidate,
 finds every such pair. The item-sized passage around a candidate is then compared with the item exactly.
 
 An item is indexed at every offset, and is long enough to hold a whole window wherever it starts. So a copy lines up
-with a document window and is always found. Whether an edited copy is a candidate is a matter of chance, which grows
-with the radius. The corpus is only scanned: no more than the candidate passages are shuffled.
+with a document window and is always found. An edit can move all of a copy's windows out of the radius, so each item is
+also indexed by anchors: enough of its rarest shingles that no passage is similar enough without one. Anchors are
+looked up exactly, at every word. The corpus is only scanned: no more than the candidate passages are shuffled.
 """
 
 import math
@@ -14,7 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillvoice.llm import simhash
@@ -49,21 +50,24 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Over
     """One row per document and item in it: ``doc_id, row_key, item_id, similarity`` and the passage's ``first_word``.
 
     Words are runs of letters and digits in lower case, so case, punctuation and layout hide nothing. Of equally good
-    passages the first counts. Null and empty texts match nothing, and nor do items shorter than a shingle or than five
-    words, not counting a short last one. Null ids are reported as null, repeated rows once, and other columns are
-    ignored.
+    passages the narrowest counts, and then the first. Null and empty texts match nothing, and nor do items shorter than
+    a shingle or than five words, not counting a short last one. Null ids are reported as null, repeated rows once, and
+    other columns are ignored.
     """
     items = materialize(_items(benchmark, overlap))
-    passages = candidate_passages(documents, materialize(item_windows(items)), overlap.radius)
+    shingles = materialize(_weighted_shingles(items, overlap))
+    near = candidate_passages(documents, materialize(item_windows(items)), overlap.radius)
+    passages = near.union(anchored_passages(documents, materialize(_anchors(shingles, overlap))))
     popularity = passages.groupBy("item").agg(F.count("*").alias("copies"))
-    compared = salted_lookup(passages, _weighted_shingles(items, overlap), ["item"], popularity).select(
+    compared = salted_lookup(passages, _listed_by_weight(shingles), ["item"], popularity).select(
         "doc_id",
         "row_key",
         "item_id",
+        "margin",
         "first_word",
-        _similarity(_shingles(F.col("passage"), overlap), F.col("weights")).alias("similarity"),
+        _similarity(_shingles(F.col("passage"), F.col("width")), F.col("weights")).alias("similarity"),
     )
-    best = F.min(F.struct((-F.col("similarity")).alias("rank"), "first_word", "similarity")).alias("best")
+    best = F.min(F.struct((-F.col("similarity")).alias("rank"), "margin", "first_word", "similarity")).alias("best")
     found = compared.groupBy("doc_id", "row_key", "item_id").agg(best)
     found = found.select("doc_id", "row_key", "item_id", "best.similarity", "best.first_word")
     return found.where(F.col("similarity") >= overlap.min_similarity)
@@ -123,22 +127,56 @@ def candidate_passages(documents: DataFrame, indexed: DataFrame, radius: int) ->
     index_rows = sum(classes.values()) * simhash.BLOCKS * len(simhash.block_flips(radius))
     portions = max(1, math.ceil(index_rows / MAX_INDEX_ROWS))
 
-    texts = documents.select("doc_id", _row_key().alias("row_key"), _words().alias("words"))
     sizes = F.array(*map(_size_class, sorted(classes))).cast("array<struct<width:int,stride:int>>")
-    windows = simhash.window_fingerprints(texts.withColumn("voters", _voters()), "voters", sizes)
+    windows = simhash.window_fingerprints(_texts(documents).withColumn("voters", _voters()), "voters", sizes)
 
-    # The margin leaves room for words that were inserted into a copy.
-    aligned, margin = F.col("start") - F.col("offset"), F.ceil(F.col("item_words") / 10).cast("int")
-    passage = F.slice("words", F.greatest(aligned - margin, F.lit(0)) + 1, F.col("item_words") + 2 * margin)
+    def search(portion: int) -> DataFrame:
+        return _passages(within_radius(windows, _portion(indexed, portion, portions), radius), _margin())
+
+    return reduce(lambda found, more: found.union(more), map(search, range(portions)))
+
+
+def anchored_passages(documents: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Each different ``passage`` of a document around an anchor of an ``item``, with its ``first_word``.
+
+    An anchor does not tell where a copy was edited, so its passage spans all item-sized passages that hold it. Anchors
+    are broadcast in portions of about ``MAX_INDEX_ROWS``, and the corpus is scanned once for each.
+    """
+    widths = dict(anchors.groupBy("width").count().collect())
+    portions = max(1, math.ceil(sum(widths.values()) / MAX_INDEX_ROWS))
+
+    sized = _texts(documents).withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
+    windows = sized.withColumn("start", F.explode(positions(F.size("words") - F.col("width") + 1)))
+    probes = windows.withColumn("shingle", _shingle(F.col("words"), F.col("start"), F.col("width"))).drop("width")
 
     def search(portion: int) -> DataFrame:
-        part = indexed.where(F.pmod(F.xxhash64("item", "offset"), F.lit(portions)) == portion)
-        near = within_radius(windows, part, radius).groupBy("doc_id", "row_key", "item", passage.alias("passage"))
-        return materialize(near.agg(F.min(F.greatest(aligned, F.lit(0))).alias("first_word")))
+        matches = probes.join(F.broadcast(_portion(anchors, portion, portions)), "shingle")
+        return _passages(matches, F.col("item_words") + 2 * _margin())
 
     return reduce(lambda found, more: found.union(more), map(search, range(portions)))
 
 
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select("doc_id", _row_key().alias("row_key"), _words().alias("words"))
+
+
+def _portion(indexed: DataFrame, portion: int, portions: int) -> DataFrame:
+    return indexed.where(F.pmod(F.xxhash64("item", "offset"), F.lit(portions)) == portion)
+
+
+def _margin() -> Column:
+    """The room that an item-sized passage leaves on each side for words that were inserted into a copy."""
+    return F.ceil(F.col("item_words") / 10).cast("int")
+
+
+def _passages(matches: DataFrame, margin: Column) -> DataFrame:
+    """Line each item's ``offset`` up with its document's ``start``, and store the words within ``margin`` of it."""
+    aligned = F.col("start") - F.col("offset")
+    passage = F.slice("words", F.greatest(aligned - margin, F.lit(0)) + 1, F.col("item_words") + 2 * margin)
+    different = matches.groupBy("doc_id", "row_key", "item", margin.alias("margin"), passage.alias("passage"))
+    return materialize(different.agg(F.min(F.greatest(aligned, F.lit(0))).alias("first_word")))
+
+
 def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
@@ -172,18 +210,39 @@ def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     return sized.where(F.col("size").isNotNull() & (F.size("words") >= overlap.shingle_words))
 
 
-def _shingles(words: Column, overlap: Overlap) -> Column:
-    starts = positions(F.size(words) - overlap.shingle_words + 1)
-    return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at + 1, overlap.shingle_words))))
+def _shingle(words: Column, start: Column, width: Column) -> Column:
+    return F.xxhash64(F.slice(words, start + 1, width))
+
+
+def _shingles(words: Column, width: Column) -> Column:
+    return F.transform(positions(F.size(words) - width + 1), lambda start: _shingle(words, start, width))
 
 
 def _weighted_shingles(items: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each item's shingles, listed by their inverse item frequency, in whole units so that sums are exact."""
-    shingles = items.select("item", "item_id", F.explode(_shingles(F.col("words"), overlap)).alias("shingle"))
+    """Each item's different shingles, with their ``width`` and first ``offset``.
+
+    The ``weight`` is the inverse item frequency, in whole units so that sums are exact.
+    """
+    sized = items.withColumns({"item_words": F.size("words"), "width": F.lit(overlap.shingle_words)})
+    keys = ["item", "item_id", "item_words", "width"]
+    placed = sized.select(*keys, F.posexplode(_shingles(F.col("words"), F.col("width"))).alias("offset", "shingle"))
+    shingles = placed.groupBy(*keys, "shingle").agg(F.min("offset").alias("offset"))
     weight = F.ceil(WEIGHT_UNITS * F.log1p(items.count() / F.count("*")))
-    weighted = lookup(shingles, shingles.groupBy("shingle").agg(weight.alias("weight")), ["shingle"])
-    by_weight = weighted.groupBy("item", "item_id", "weight").agg(F.collect_list("shingle").alias("shingles"))
-    return by_weight.groupBy("item", "item_id").agg(F.collect_list(F.struct("weight", "shingles")).alias("weights"))
+    return lookup(shingles, shingles.groupBy("shingle").agg(weight.alias("weight")), ["shingle"])
+
+
+def _anchors(shingles: DataFrame, overlap: Overlap) -> DataFrame:
+    """All of an item's shingles but the lightest, which together fall short of ``min_similarity``."""
+    item = Window.partitionBy("item")
+    share = F.sum("weight").over(item.orderBy("weight", "shingle")) / F.sum("weight").over(item)
+    needed = shingles.withColumn("share", share).where(F.col("share") >= overlap.min_similarity)
+    return needed.select("item", "item_words", "width", "offset", "shingle")
+
+
+def _listed_by_weight(shingles: DataFrame) -> DataFrame:
+    keys = ["item", "item_id", "width"]
+    by_weight = shingles.groupBy(*keys, "weight").agg(F.collect_list("shingle").alias("shingles"))
+    return by_weight.groupBy(*keys).agg(F.collect_list(F.struct("weight", "shingles")).alias("weights"))
 
 
 def _similarity(shingles: Column, weights: Column) -> Column:
