@@ -119,6 +119,15 @@ def test_a_long_item_with_shingles_of_several_weights_gets_its_exact_similarity(
     assert {(row.doc_id, row.item_id): row.similarity for row in found} == pytest.approx(expected, abs=1e-3)
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    # The items and their copies are made up for the test.
+    items = ["What is 17 times 23", "Name the largest planet", "Define entropy", "太阳系中最大的行星是哪一颗？", "?!"]
+    texts = ["So WHAT is 17 times 23, then?", "name the largest planet", "Now define: entropy", "请问太阳系中最大的行星是哪一颗呢"]
+    texts += ["What is 17 times 24", "name the largest moon", "entropy define", "太阳系中最小的卫星", "?!"]
+    found = find_contamination(documents(spark, texts), table(spark, enumerate(items), ITEM)).orderBy("doc_id")
+    assert [(row.doc_id, row.item_id, row.similarity) for row in found.collect()] == [(n, n, 1.0) for n in range(4)]
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     item = " ".join(prose(1, 30))
     texts = [*ODD_TEXTS, item, "clean", item, item, " ".join([*prose(2, 100_000), item]), "a " * 3000]
@@ -127,7 +136,7 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
     items = [(None, item), (None, item), (1, None), (2, ""), (3, "one"), (4, "a " * 20)]
     kept = drop_contaminated(corpus, with_clashing_columns(table(spark, items, ITEM)))
     assert kept.columns == corpus.columns
-    assert Counter(row.text for row in kept.collect()) == Counter([*ODD_TEXTS, "clean"])
+    assert Counter(row.text for row in kept.collect()) == Counter([*ODD_TEXTS, "clean"]) - Counter(["one"])
 
 
 def test_empty_tables_have_no_findings(spark):

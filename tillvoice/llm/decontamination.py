@@ -7,7 +7,8 @@ finds every such pair. The item-sized passage around a candidate is then compare
 An item is indexed at every offset, and is long enough to hold a whole window wherever it starts. So a copy lines up
 with a document window and is always found. An edit can move all of a copy's windows out of the radius, so each item is
 also indexed by anchors: enough of its rarest shingles that no passage is similar enough without one. Anchors are
-looked up exactly, at every word. The corpus is only scanned: no more than the candidate passages are shuffled.
+looked up exactly, at every word, and so also find the items that fit no size class. The corpus is only scanned: no more
+than the candidate passages are shuffled.
 """
 
 import math
@@ -23,7 +24,9 @@ from tillvoice.llm.corpus import filter_by_keys, positions, whole_text
 from tillvoice.operators.skew import lookup, salted_lookup
 from tillvoice.sources.scratch import materialize
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+# Kana and Han characters. No spaces mark where their words end, so each counts as one.
+UNSPACED = r"぀-ヿ㐀-鿿豈-﫿ｦ-ﾟ\x{20000}-\x{3FFFF}"
+WORD = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]]+|[\p{{L}}\p{{M}}\p{{N}}]"
 # Words of up to this many bytes, such as "the", are so common that their votes would make all windows look alike. They
 # vote together with the word after them.
 SHORT_WORD_BYTES = 3
@@ -49,9 +52,9 @@ class Overlap:
 def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """One row per document and item in it: ``doc_id, row_key, item_id, similarity`` and the passage's ``first_word``.
 
-    Words are runs of letters and digits in lower case, so case, punctuation and layout hide nothing. Of equally good
-    passages the narrowest counts, and then the first. Null and empty texts match nothing, and nor do items shorter than
-    a shingle or than five words, not counting a short last one. Null ids are reported as null, repeated rows once, and
+    Words are runs of letters and digits in lower case, or single Chinese and Japanese characters, so case, punctuation
+    and layout hide nothing. Of equally good passages the narrowest counts, and then the first. An item shorter than a
+    shingle must occur whole. Texts without words match nothing. Null ids are reported as null, repeated rows once, and
     other columns are ignored.
     """
     items = materialize(_items(benchmark, overlap))
@@ -199,7 +202,7 @@ def _size_class(width: int) -> Column:
 
 
 def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each different item with the greatest ``size`` class of which any copy of it covers a whole window."""
+    """Each different item with the greatest ``size`` class of which any copy of it covers a whole window, or null."""
     items = benchmark.select("item_id", _words().alias("words")).distinct()
     # In a document, a short last word would vote together with whatever follows the copy.
     length = F.size("words") - F.when(_is_short(F.try_element_at("words", F.lit(-1))), 1).otherwise(0)
@@ -207,7 +210,7 @@ def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     sized = items.withColumns(
         {"item": F.xxhash64("item_id", "words"), "voters": F.slice(_voters(), 1, length), "size": F.greatest(*fitting)}
     )
-    return sized.where(F.col("size").isNotNull() & (F.size("words") >= overlap.shingle_words))
+    return sized.where(F.size("words") > 0)
 
 
 def _shingle(words: Column, start: Column, width: Column) -> Column:
@@ -219,11 +222,12 @@ def _shingles(words: Column, width: Column) -> Column:
 
 
 def _weighted_shingles(items: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each item's different shingles, with their ``width`` and first ``offset``.
+    """Each item's different shingles, with their ``width`` and first ``offset``. A short item is one shingle.
 
     The ``weight`` is the inverse item frequency, in whole units so that sums are exact.
     """
-    sized = items.withColumns({"item_words": F.size("words"), "width": F.lit(overlap.shingle_words)})
+    width = F.least(F.size("words"), F.lit(overlap.shingle_words))
+    sized = items.withColumns({"item_words": F.size("words"), "width": width})
     keys = ["item", "item_id", "item_words", "width"]
     placed = sized.select(*keys, F.posexplode(_shingles(F.col("words"), F.col("width"))).alias("offset", "shingle"))
     shingles = placed.groupBy(*keys, "shingle").agg(F.min("offset").alias("offset"))
