@@ -55,6 +55,17 @@ def test_fences_follow_the_source_and_small_groups_borrow_their_languages(spark,
     assert {row.doc_id for row in kept.collect()} == {*range(130), 202}
 
 
+def test_a_narrow_group_gets_fences_from_its_own_spread(spark):
+    def text(seed, marked, mark):
+        return " ".join(mark(word) if at < marked else word for at, word in enumerate(prose(seed, 100)))
+
+    # The shouting text and the one of long words are made up for the test.
+    texts = [*(text(n, 8 + n % 9, str.title) for n in range(100)), text(0, 25, str.upper)]
+    texts.append(" ".join(f"{word}ba" for word in prose(1, 100)))
+    failed = judge(documents(spark, texts)).where("NOT kept").select("doc_id", "failed_rules")
+    assert dict(failed.collect()) == {100: "capitals", 101: "word_length"}
+
+
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = [*np.random.default_rng(0).lognormal(0, 3, 2000).tolist(), *[0.0] * 300]
     rows = table(spark, [("all", n % 7, value) for n, value in enumerate(values)], "k string, part int, v double")

@@ -29,13 +29,13 @@ SCOPE = ["level", *GROUP]
 class Rule:
     """Fences on the ratio of two measures.
 
-    ``least_spread`` stands in for the interquartile range where nearly all documents have the same ratio, such as 0.
+    ``fallback_spread`` stands in for an interquartile range of 0, at which a single symbol would fail a text.
     """
 
     name: str
     numerator: str
     denominator: str
-    least_spread: float
+    fallback_spread: float
     two_sided: bool = False
 
     def ratio(self) -> Column:
@@ -98,8 +98,9 @@ def fit_fences(sketches: DataFrame, reach: float = 3.0, min_documents: int = 100
     merged = quantile_sketch.merge(sketches.select(in_scopes, "rule", "bin", "count"), [*SCOPE, "rule"])
     quartiles = quantile_sketch.quantiles(merged, [*SCOPE, "rule"], {"lower": 0.25, "upper": 0.75})
 
-    least_spreads = F.create_map(*(F.lit(value) for rule in RULES for value in (rule.name, rule.least_spread)))
-    margin = reach * F.greatest(F.col("upper") - F.col("lower"), least_spreads[F.col("rule")])
+    fallbacks = F.create_map(*(F.lit(value) for rule in RULES for value in (rule.name, rule.fallback_spread)))
+    spread = F.col("upper") - F.col("lower")
+    margin = reach * F.when(spread > 0, spread).otherwise(fallbacks[F.col("rule")])
     fence = F.struct((F.col("lower") - margin).alias("low"), (F.col("upper") + margin).alias("high"))
     by_scope = quartiles.groupBy(*SCOPE).agg(
         F.max("count").alias("measured"), F.map_from_entries(F.collect_list(F.struct("rule", fence))).alias("fences")
