@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter
-from collections.abc import Set
+from collections.abc import Iterator, Set
 from itertools import pairwise
 
 # Publicly documented prefixes of issued keys and of web tokens.
@@ -16,6 +16,10 @@ CANDIDATE_PATTERNS = {
     "assigned_value": re.compile(r"""[=:][ \t]*+["']?+((?!//)[^\s"',;]{8,}+)"""),
     "token": re.compile(r"([A-Za-z0-9_][A-Za-z0-9+/_.\-]{14,}[A-Za-z0-9+/_\-]={0,2})"),
 }
+ASSIGNMENT = re.compile(r"[=:][=>]*+[ \t]*+")
+QUOTED_VALUE = re.compile(r"""("{3}|'{3}|["'`])((?:\\.|\1\1|(?!\1).)*+)\1""")
+# Commas and semicolons belong to a bare value, unless they end it or the next setting follows them.
+BARE_VALUE = re.compile(r"""["']?+((?:[^\s,;]|[,;]++(?!\s|$|["']?[A-Za-z_]++["']?[=:]))++)""")
 UNLIKE_A_WORD = re.compile(rf"\d|[a-z][A-Z]|^(?:{ISSUER_PREFIX.pattern})")
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 NEIGHBOURHOOD = 60
@@ -42,7 +46,10 @@ PATH_WORDS = (
 
 
 def find_candidates(text: str) -> list[tuple[int, int, str]]:
-    """The ``start, end, kind`` of every candidate in a whole text, in order and without overlaps."""
+    """The ``start, end, kind`` of every candidate in a whole text, in order and the longer first.
+
+    Only a ``credential_value`` overlaps others, so a secret inside a harmless value is still judged by itself.
+    """
     found, taken = [], None
     for kind, pattern in CANDIDATE_PATTERNS.items():
         for match in pattern.finditer(text):
@@ -53,7 +60,9 @@ def find_candidates(text: str) -> list[tuple[int, int, str]]:
             if taken.find(1, start, end) < 0:
                 taken[start:end] = b"\x01" * (end - start)
                 found.append((start, end, kind))
-    return sorted(found)
+    spans = {(start, end) for start, end, _ in found}
+    found += [(*span, "credential_value") for span in _credential_values(text) if span not in spans]
+    return sorted(found, key=lambda candidate: (candidate[0], -candidate[1]))
 
 
 def features(text: str, start: int, end: int, path: str, dictionary: Set[str]) -> list[float]:
@@ -82,6 +91,21 @@ def dictionary_coverage(value: str, dictionary: Set[str]) -> float:
     return covered / max(len(value), 1)
 
 
+def _credential_values(text: str) -> Iterator[tuple[int, int]]:
+    """The span of each whole value, of any length, that is assigned to a name with a credential word in it."""
+    bare_end = 0
+    for sign in ASSIGNMENT.finditer(text):
+        name = "".join(text[max(sign.start() - NEIGHBOURHOOD, 0) : sign.start()].split()[-1:])
+        if CREDENTIAL_WORDS.isdisjoint(_words(ASSIGNMENT.split(name)[-1])):
+            continue
+        if quoted := QUOTED_VALUE.match(text, sign.end()):
+            if quoted[2]:
+                yield quoted.span(2)
+        elif sign.end() >= bare_end and (bare := BARE_VALUE.match(text, sign.end())):
+            bare_end = bare.end()
+            yield bare.span(1)
+
+
 def _words(text: str) -> list[str]:
     return [word.lower() for word in WORD.findall(text)]
 

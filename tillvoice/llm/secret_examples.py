@@ -69,7 +69,11 @@ def _secrets(dice: random.Random) -> list[tuple[str, str]]:
         ]
     )
     chosen_by_hand = dice.choice(CODE_WORDS).title() + _drawn(dice, string.digits, 3, 4) + dice.choice("!#$*")
+    short = _drawn(dice, string.ascii_lowercase, 3, 4, 5, 6) + _drawn(dice, string.digits, 1, 2)
+    separated = _drawn(dice, BASE62, 3, 5, 8) + dice.choice(",; ") + _drawn(dice, BASE62, 4, 6, 8)
     return [
+        (dice.choice([short, short, _drawn(dice, BASE62, 5, 6, 7)]), named),
+        (separated, f'{dice.choice(CREDENTIAL_NAMES)} = "|"' if " " in separated else named),
         (issued, named),
         (issued, "|"),
         (issued, _assigned(dice, PLAIN_NAMES)),
@@ -102,7 +106,9 @@ def _look_alikes(dice: random.Random, words: Sequence[str]) -> list[tuple[str, s
         ]
     )
     anywhere = dice.choice(["|", _assigned(dice, PLAIN_NAMES + IDENTIFIER_NAMES)])
+    plain = dice.choice([parts[0], parts[0].title(), dice.choice("null None true false str 0 1 *** ...".split())])
     return [
+        (plain, _assigned(dice, CREDENTIAL_NAMES)),
         (opaque, _assigned(dice, IDENTIFIER_NAMES)),
         (opaque, dice.choice([f"{dice.choice(IDENTIFIER_NAMES)} |", "|"])),
         (_drawn(dice, string.digits, 10, 16, 19), anywhere),

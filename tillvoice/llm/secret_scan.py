@@ -56,10 +56,18 @@ class SecretScanner:
             return [], None
         described = np.array([features(text, start, end, path, self.dictionary) for start, end, _ in candidates], float)
         scores = self.forest.predict(described).tolist()
-        findings = [(*candidate, score, score >= self.min_score) for candidate, score in zip(candidates, scores)]
-        cuts = [0, *(cut for start, end, *_, is_secret in findings if is_secret for cut in (start, end)), len(text)]
-        kept = [text[start:end] for start, end in zip(cuts[::2], cuts[1::2])]
-        return findings, MASK.join(kept) if len(kept) > 1 else None
+        findings, kept, masked_to = [], [], 0
+        for (start, end, kind), score in zip(candidates, scores):
+            # A piece of a secret is no finding of its own, and secrets that overlap share one mask.
+            if end <= masked_to:
+                continue
+            is_secret = score >= self.min_score
+            findings.append((start, end, kind, score, is_secret))
+            if is_secret:
+                if start >= masked_to:
+                    kept.append(text[masked_to:start])
+                masked_to = end
+        return findings, MASK.join([*kept, text[masked_to:]]) if kept else None
 
 
 def corpus_dictionary(documents: DataFrame, size: int) -> frozenset[str]:
