@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from hashlib import sha256
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,5 +79,17 @@ def test_shared_and_missing_turn_numbers_do_not_overfill_a_row(spark, like_a_clu
     assert read_back(turns, segment_turns=64) == expected_digests(rows)
 
 
+def test_a_run_of_one_role_is_one_message_across_rows(spark):
+    roles = ["user", "user", "user", "assistant", "user", "assistant", "assistant"]
+    numbers = {1: range(7), 2: range(0, 7000, 1000), None: [None, None, None, 4, 4, 5, 5]}
+    rows = [(conv_id, turn, roles[at], str(at)) for conv_id, own in numbers.items() for at, turn in enumerate(own)]
+    texts = defaultdict(str)
+    for row in format_conversations(table(spark, rows, TURN), segment_turns=2).orderBy("segment", "part").collect():
+        texts[row.conv_id] += row.formatted
+    runs = groupby(range(7), roles.__getitem__)
+    whole = "".join(f"<|start|>{role}<|text|>{'<|more|>'.join(map(str, run))}<|end|>\n" for role, run in runs)
+    assert texts == dict.fromkeys(numbers, whole)
+
+
 def test_no_turns_give_no_conversations(spark):
     assert read_back(table(spark, [], TURN)) == {}

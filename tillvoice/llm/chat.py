@@ -20,6 +20,7 @@ START, TEXT, MORE, END = "<|start|>", "<|text|>", "<|more|>", "<|end|>\n"
 # What follows the opening bracket in this template's markers, and in <s>, </s>, [INST], [/INST] and <<SYS>>.
 CONTROL_TAIL = r"(?=\\*+(?:\||/?s>|/?INST\]|/?SYS>>))"
 SEGMENT = ["conv_id", "segment"]
+ROW = [*SEGMENT, "part"]
 
 
 def escape(text: Column) -> Column:
@@ -38,7 +39,8 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant", segm
     No row holds more than ``segment_turns`` turns. A segment is a range of that many turn numbers, and has parts
     beyond 0 only if shared or missing numbers overfill it. So an ordinary conversation is one row and an endless one
     is spread over tasks; its ``n_rows`` rows, joined in order, are its whole text. ``loss_spans`` holds the ``start``
-    (from 0) and ``length``, in code points, of each text by ``trained_role``.
+    (from 0) and ``length``, in code points, of each text by ``trained_role``. A message that goes on in the next
+    row has no end marker yet, and that row starts with ``MORE``.
 
     A null text or role is empty. Null turn numbers come first, equal ones are ordered by role and text, and repeated
     rows all stay. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
@@ -49,11 +51,17 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant", segm
     sizes = materialize(placed.groupBy(*SEGMENT).agg(F.ceil(F.count("*") / segment_turns).alias("parts")))
     several_rows = materialize(sizes.groupBy("conv_id").agg(F.sum("parts").alias("n_rows")).where(F.col("n_rows") > 1))
 
-    parts = _with_parts(placed, sizes, segment_turns).groupBy(*SEGMENT, "part")
-    gathered = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    counted = lookup(gathered, broadcast_if_short(several_rows), ["conv_id"])
-    pieces = F.transform(_messages(F.col("turns")), lambda message: _pieces(message, trained_role))
-    return counted.withColumn("pieces", F.flatten(pieces)).select(
+    parts = _with_parts(placed, sizes, segment_turns)
+    gathered = parts.groupBy(*ROW).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    counted = _with_neighbours(lookup(gathered, broadcast_if_short(several_rows), ["conv_id"]), parts, several_rows)
+
+    def written(message: Column, number: Column) -> Column:
+        resumed = (number == 0) & message.role.eqNullSafe(F.col("role_before"))
+        unfinished = (number == F.size("messages") - 1) & message.role.eqNullSafe(F.col("role_after"))
+        return _pieces(message, trained_role, resumed, unfinished)
+
+    merged = counted.withColumn("messages", _messages(F.col("turns")))
+    return merged.withColumn("pieces", F.flatten(F.transform("messages", written))).select(
         *SEGMENT,
         "part",
         F.coalesce("n_rows", F.lit(1)).alias("n_rows"),
@@ -63,11 +71,13 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant", segm
 
 
 def parse_turns(formatted: Column) -> Column:
-    """The ``role`` and ``text`` of each original turn of a formatted text."""
+    """The ``role`` and ``text`` of each original turn of a formatted text. A role named in an earlier row is null."""
 
     def turns_of(message: Column) -> Column:
-        role = unescape(F.substr(F.substring_index(message, TEXT, 1), F.lit(len(START) + 1)))
-        texts = F.split(F.substring_index(message, TEXT, -1), re.escape(MORE))
+        resumed = message.startswith(MORE)
+        role = F.when(~resumed, unescape(F.substr(F.substring_index(message, TEXT, 1), F.lit(len(START) + 1))))
+        body = F.when(resumed, F.substr(message, F.lit(len(MORE) + 1))).otherwise(F.substring_index(message, TEXT, -1))
+        texts = F.split(body, re.escape(MORE))
         return F.transform(texts, lambda text: F.struct(role.alias("role"), unescape(text).alias("text")))
 
     return F.flatten(F.transform(F.array_remove(F.split(formatted, re.escape(END)), ""), turns_of))
@@ -85,10 +95,8 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
     SHA-256 cannot be computed in parts, so this audit, unlike formatting, holds a whole conversation in one row. One
     that is a single row already is digested where it lies, so only the texts of the others are shuffled.
     """
-    parsed = parse_turns(F.col("formatted"))
-    turns = F.transform(parsed, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     masked = masked_text(F.col("formatted"), F.col("loss_spans"))
-    read = F.struct("segment", "part", turns.alias("turns"), masked.alias("loss"))
+    read = F.struct("segment", "part", "formatted", masked.alias("loss"))
     alone = F.col("n_rows") == 1
     rows = segments.withColumn("read", read).select(
         "conv_id",
@@ -102,8 +110,10 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
 
 
 def _digest(read: Column) -> Column:
-    """A conversation's counts and digests, from the ``turns`` and ``loss`` text of each of its rows in order."""
-    turns, loss = F.flatten(read["turns"]), F.array_join(read["loss"], "")
+    """A conversation's counts and digests, from the ``formatted`` and ``loss`` text of each of its rows in order."""
+    parsed = parse_turns(F.array_join(read["formatted"], ""))
+    turns = F.transform(parsed, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    loss = F.array_join(read["loss"], "")
     return F.struct(
         F.size(turns).cast("long").alias("n_turns"),
         F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
@@ -129,6 +139,24 @@ def _with_parts(placed: DataFrame, sizes: DataFrame, size: int) -> DataFrame:
     return lookup(unsplit, overfull, SEGMENT, "anti").unionByName(split)
 
 
+def _with_neighbours(rows: DataFrame, parts: DataFrame, several_rows: DataFrame) -> DataFrame:
+    """Add the ``role_before`` each row's first turn and the ``role_after`` its last, or null where there is none."""
+    if several_rows.isEmpty():
+        return rows.withColumns(dict.fromkeys(["role_before", "role_after"], F.lit(None).cast("string")))
+
+    speakers = parts.select(*ROW, F.struct("turn.turn", "turn.role").alias("speaker"))
+    spread = lookup(speakers, broadcast_if_short(several_rows), ["conv_id"], "semi").groupBy(*ROW)
+    edges = spread.agg(F.min("speaker").role.alias("opening"), F.max("speaker").role.alias("closing"))
+    ordered = edges.withColumns({"place": F.struct("segment", "part"), "one": F.lit(1)})
+    numbered = materialize(running_total(ordered, ["conv_id"], "place", "one"))
+
+    keys, number = ["conv_id", "running_total"], F.col("running_total")
+    before = numbered.select("conv_id", number + 1, "closing").toDF(*keys, "role_before")
+    after = numbered.select("conv_id", number - 1, "opening").toDF(*keys, "role_after")
+    neighbours = lookup(lookup(numbered, before, keys), after, keys).select(*ROW, "role_before", "role_after")
+    return lookup(rows, materialize(neighbours), ROW)
+
+
 def _messages(turns: Column) -> Column:
     """Merge adjacent turns of one role into a ``role`` with its ``texts``."""
 
@@ -142,17 +170,19 @@ def _messages(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role:string,texts:array<string>>>"), add)
 
 
-def _pieces(message: Column, trained_role: str) -> Column:
+def _pieces(message: Column, trained_role: str, resumed: Column, unfinished: Column) -> Column:
     """A message's markers and texts in order, each with whether the model is ``trained`` on it."""
 
     def piece(text: Column, trained: Column) -> Column:
         return F.struct(text.alias("text"), trained.alias("trained"))
 
     def marked(text: Column, number: Column) -> Column:
-        marker = F.when(number == 0, F.concat(F.lit(START), escape(message.role), F.lit(TEXT))).otherwise(MORE)
+        heading = F.concat(F.lit(START), escape(message.role), F.lit(TEXT))
+        marker = F.when((number == 0) & ~resumed, heading).otherwise(MORE)
         return F.array(piece(marker, F.lit(False)), piece(escape(text), message.role == trained_role))
 
-    return F.concat(F.flatten(F.transform(message.texts, marked)), F.array(piece(F.lit(END), F.lit(False))))
+    ending = piece(F.when(unfinished, "").otherwise(END), F.lit(False))
+    return F.concat(F.flatten(F.transform(message.texts, marked)), F.array(ending))
 
 
 def _loss_spans(pieces: Column) -> Column:
