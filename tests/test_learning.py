@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests import plain
-from tests.support import assert_same_rows, pick, read_rows, rows_of, run_sql
+from tests.support import assert_same_rows, pick, read_rows, rows_of, run_sql, shuffled_bytes
 from tillvoice.learning import churn, classifiers, forecast, recommendations, topics
 from tillvoice.learning.language_model import LanguageModel
 from tillvoice.learning.ridge import fit_ridge
@@ -42,6 +42,30 @@ def test_ridge_finds_the_exact_minimum(spark):
     assert [weights[name] for name in features] == pytest.approx(best, abs=1e-5)
 
 
+def test_ridge_is_exact_over_many_blocks(spark, like_a_cluster, settings, monkeypatch):
+    monkeypatch.setattr("tillvoice.learning.ridge.MENTIONS_PER_BLOCK", 40)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    names = ["a", "b", "ç", "unknown", None]
+    rows = [([name for bit, name in enumerate(names) if n >> bit & 1], math.sin(n), 1 + n % 3) for n in range(90)]
+    examples = spark.createDataFrame([*rows, (None, 1.0, 1)], "features array<string>, target double, copies long")
+    vocabulary = spark.createDataFrame([(name,) for name in names[:3]], "feature string")
+
+    weights = dict(fit_ridge(examples.coalesce(2), vocabulary, 2.0, 1e-13).collect())
+
+    repeated = [row for row in rows for _ in range(row[2])]
+    best = exact_ridge(design_matrix([row[0] for row in repeated], names[:3]), [row[1] for row in repeated], 2.0)
+    assert weights == pytest.approx(dict(zip(names, best)), abs=1e-8)
+
+
+def test_all_passes_of_ridge_together_shuffle_the_examples_only_once(spark, like_a_cluster):
+    words = F.array_distinct(F.array(*(F.pmod(F.hash("id", F.lit(n)), F.lit(n)).cast("string") for n in range(2, 10))))
+    target = (F.size(words) / 8).alias("target")
+    examples = spark.range(50_000, numPartitions=2).select(words.alias("features"), target, F.lit(1).alias("copies"))
+    vocabulary = spark.range(9).select(F.col("id").cast("string").alias("feature"))
+    once = shuffled_bytes(spark, examples.repartition("features").write.format("noop").mode("append").save)
+    assert shuffled_bytes(spark, lambda: fit_ridge(examples, vocabulary, 2.0, 1e-9)) < 2 * once
+
+
 def test_learned_lexicon_is_near_the_least_loss(spark, folder):
     scored = [row for row in read_rows(folder, "feedback_curated") if row["sentiment_score"] is not None]
     words = [set(plain.tokens(row["comment"])) for row in scored]

@@ -1,12 +1,20 @@
 """Ridge regression on sets of named features, such as the words of a comment."""
 
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.operators.skew import lookup
-from tillvoice.sources.scratch import materialize
+from tillvoice.sources.scratch import cached, materialize
 
 MAX_PASSES = 1000
+# A block is closed once its examples name this many features, repeats included.
+MENTIONS_PER_BLOCK = 1_000_000
 
 
 def fit_ridge(examples: DataFrame, vocabulary: DataFrame, penalty: float, tolerance: float) -> DataFrame:
@@ -17,12 +25,24 @@ def fit_ridge(examples: DataFrame, vocabulary: DataFrame, penalty: float, tolera
     squares; the search stops when a pass improves that by a smaller share than ``tolerance``.
 
     The search is by conjugate gradients with a diagonal preconditioner. Every vector is a column keyed by feature, so
-    no weight is ever collected.
+    no weight is ever collected. ``examples`` is scanned three times, and so is best stored. The passes work on cached
+    blocks of it, and each moves one number per block and different feature to the blocks and back.
     """
     vocabulary = vocabulary.select("feature")
-    numbered = materialize(examples.withColumn("example", F.monotonically_increasing_id()))
-    exploded = numbered.select("example", "target", "copies", F.explode("features").alias("feature"))
-    entries = materialize(lookup(exploded, vocabulary, ["feature"], "inner"))
+    blocks = materialize(_blocks(examples))
+    named = blocks.select("block", F.posexplode("features").alias("slot", "feature"))
+    places = materialize(lookup(named, vocabulary, ["feature"], "inner"))
+    # Spark does not count a single partition as partitioned by block, and would shuffle it in every pass.
+    tasks = max(2, math.ceil(_totals(blocks, F.size("slots"))[0] / MENTIONS_PER_BLOCK))
+    with cached(blocks.drop("features").repartition(tasks, "block")) as held:
+        return _descend(examples, vocabulary, partial(_normal_product, held, places, tasks), penalty, tolerance)
+
+
+def _descend(
+    examples: DataFrame, vocabulary: DataFrame, multiply: Callable, penalty: float, tolerance: float
+) -> DataFrame:
+    """The search itself, given a function that does the ``_normal_product`` of its state."""
+    entries = examples.select("target", "copies", F.explode("features").alias("feature"))
     sums = entries.groupBy("feature").agg(
         F.sum("copies").alias("diagonal"), F.sum(F.col("copies") * F.col("target")).alias("residual")
     )
@@ -33,13 +53,13 @@ def fit_ridge(examples: DataFrame, vocabulary: DataFrame, penalty: float, tolera
         .fillna(0)
         .withColumns({"weight": F.lit(0.0), "direction": scaled_residual})
     )
-    (loss,) = _totals(numbered, F.col("copies") * F.col("target") ** 2)
+    (loss,) = _totals(examples, F.col("copies") * F.col("target") ** 2)
     (remaining,) = _totals(state, residual * scaled_residual)
 
     for _ in range(MAX_PASSES):
         if remaining <= tolerance * loss:
             return state.select("feature", "weight")
-        state = materialize(_with_curvature(state, entries, penalty))
+        state = materialize(_with_curvature(state, multiply(state), penalty))
         # One scan gives the step and, by expanding the square, what will remain after it.
         scaled_curvature = curvature / (F.col("diagonal") + penalty)
         products = (residual * scaled_residual, curvature * scaled_residual, curvature * scaled_curvature)
@@ -51,11 +71,59 @@ def fit_ridge(examples: DataFrame, vocabulary: DataFrame, penalty: float, tolera
     raise RuntimeError(f"the regression did not settle in {MAX_PASSES} passes")
 
 
-def _with_curvature(state: DataFrame, entries: DataFrame, penalty: float) -> DataFrame:
+def _blocks(examples: DataFrame) -> DataFrame:
+    """Pack examples where they lie into one row per ``block``, which lists its different ``features`` once.
+
+    ``slots`` holds the positions in that list of one example's features after another's, and ``sizes`` how many each
+    example has. The tasks' functions are local, so that executors do not need this package.
+    """
+
+    def block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        features, sizes, copies = (column.combine_chunks() for column in pa.Table.from_batches(batches).columns)
+        coded = features.flatten().dictionary_encode(null_encoding="encode")
+        lists = {"features": coded.dictionary, "slots": coded.indices, "sizes": sizes, "copies": copies}
+        return pa.record_batch({name: pa.ListArray.from_arrays([0, len(held)], held) for name, held in lists.items()})
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, mentions = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            mentions += batch["size"].sum(min_count=0).as_py()
+            if mentions >= MENTIONS_PER_BLOCK:
+                yield block(waiting)
+                waiting, mentions = [], 0
+        if mentions:
+            yield block(waiting)
+
+    sized = examples.select("features", F.size("features").alias("size"), F.zeroifnull("copies").cast("double"))
+    schema = "features array<string>, slots array<int>, sizes array<int>, copies array<double>"
+    return sized.where(F.col("size") > 0).mapInArrow(pack, schema).withColumn("block", F.monotonically_increasing_id())
+
+
+def _normal_product(blocks: DataFrame, places: DataFrame, tasks: int, state: DataFrame) -> DataFrame:
+    """With ``direction`` as the weights, the fitted values of each ``feature``'s examples summed as ``returned``."""
+
+    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sent, *lists in (row for batch in batches for row in zip(*batch.columns)):
+            slots, sizes, copies = (held.values.to_numpy() for held in lists)
+            features, known, directions = sent.values.flatten()
+            weights = np.zeros(slots.max() + 1)
+            weights[known.to_numpy()] = directions.to_numpy()
+            fitted = copies * np.add.reduceat(weights[slots], np.cumsum(sizes) - sizes)
+            returned = np.bincount(slots, np.repeat(fitted, sizes))
+            yield pa.record_batch({"feature": features, "returned": returned[known.to_numpy()]})
+
+    directed = lookup(places, state.select("feature", "direction"), ["feature"], "inner")
+    listed = F.collect_list(F.struct("feature", "slot", "direction")).alias("sent")
+    # With equal partitions on both sides, this join leaves the blocks where they are cached.
+    sent = directed.repartition(tasks, "block").groupBy("block").agg(listed)
+    met = blocks.join(sent.hint("shuffle_hash"), "block").select("sent", "slots", "sizes", "copies")
+    by_block = met.mapInArrow(multiply, "feature string, returned double")
+    return by_block.groupBy("feature").agg(F.sum("returned").alias("returned"))
+
+
+def _with_curvature(state: DataFrame, returned: DataFrame, penalty: float) -> DataFrame:
     """Multiply ``direction`` by the matrix of the normal equations, without forming that matrix."""
-    directed = lookup(entries, state.select("feature", "direction"), ["feature"], "inner")
-    fitted = directed.groupBy("example").agg(F.sum(F.col("copies") * F.col("direction")).alias("fitted"))
-    returned = entries.join(fitted, "example").groupBy("feature").agg(F.sum("fitted").alias("returned"))
     curvature = F.zeroifnull("returned") + penalty * F.col("direction")
     return state.join(returned, "feature", "left").withColumn("curvature", curvature).drop("returned")
 

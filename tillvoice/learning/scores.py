@@ -42,10 +42,13 @@ def adjust_for_raters(feedback: DataFrame, penalty: float = 5.0) -> DataFrame:
     )
     overall = cells.agg(pooled_mean_score()).first()[0] or 0.0
     campaign = F.concat(F.lit("campaign "), "campaign_id")
-    examples = cells.select(
-        F.array(F.concat(F.lit("author "), "username"), campaign).alias("features"),
-        (F.col("score_sum") / F.col("scored_count") - overall).alias("target"),
-        F.col("scored_count").alias("copies"),
+    # An author whose cells lie together costs each pass of the regression one number, and not one for every block.
+    examples = materialize(
+        cells.orderBy("username", "campaign_id").select(
+            F.array(F.concat(F.lit("author "), "username"), campaign).alias("features"),
+            (F.col("score_sum") / F.col("scored_count") - overall).alias("target"),
+            F.col("scored_count").alias("copies"),
+        )
     )
     parties = materialize(examples.select(F.explode("features").alias("feature")).distinct())
     effects = fit_ridge(examples, parties, penalty, tolerance=1e-13)
