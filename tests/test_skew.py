@@ -1,6 +1,7 @@
 """The building blocks for hot keys are exact, and the plans have the shape that large data needs."""
 
 import random
+import re
 from datetime import date
 
 import pytest
@@ -14,6 +15,7 @@ from tillvoice.operators.skew import SLICE, lookup, running_total, salted_lookup
 from tillvoice.operators.texts import distinct_texts
 from tillvoice.plans import enrichment, intake, loading, quality, reports
 from tillvoice.reports.baskets import product_affinity
+from tillvoice.reports.sales import rollup
 from tillvoice.sources.datasets import Datasets
 
 
@@ -77,6 +79,29 @@ def test_an_outsized_basket_is_counted_without_listing_its_pairs(spark):
     assert pairs.collect() == [("p00001", "p29999", 2, 3, 2, 1.0)]
 
 
+@pytest.mark.parametrize("tasks_per_core", [2, 4])
+def test_more_sales_make_more_rollup_tasks_and_the_shared_account_is_spread(spark, monkeypatch, tasks_per_core):
+    monkeypatch.setattr("tillvoice.reports.sales.SALES_PER_TASK", 100)
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    sales = spark.range(100 * tasks).selectExpr(
+        "if(id % 2 = 0, 'guest', string(nullif(id % 37, 0))) AS username",
+        "date_add(DATE '2025-01-01', int(nullif(id % 11, 0)) * 30) AS sale_date",
+        "string(nullif(id % 3, 0)) AS country",
+        "string(nullif(id % 13, 0)) AS product",
+        "CAST(nullif(id % 7, 0) / 4 AS DECIMAL(10, 2)) AS total_amount",
+    )
+    cube = sales.withColumn("quarter", F.trunc("sale_date", "quarter")).cube("quarter", "country", "product")
+    expected = cube.agg(
+        F.lit(["qcp", "qc", "qp", "q", "cp", "c", "p", "all"])[F.grouping_id()].alias("level"),
+        F.count("*").alias("sale_count"),
+        F.zeroifnull(F.sum("total_amount")).alias("revenue"),
+        F.count_distinct("username").alias("buyers"),
+    )
+    totals = rollup(sales)
+    assert re.search(rf"hashpartitioning\(username#\d+, product#\d+, {tasks}\)", final_plan(totals))
+    assert_same_rows(totals, expected)
+
+
 @pytest.mark.parametrize(
     "query",
     [

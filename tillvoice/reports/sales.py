@@ -1,5 +1,6 @@
 """Sales by period, country and product. Text is compared exactly, and repeated rows count."""
 
+import math
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,9 @@ from tillvoice.functions.measures import as_money_sum, count_sums, money_sum, sa
 from tillvoice.functions.times import period_start
 from tillvoice.operators.skew import lookup, top_per_group
 
+# A task of the rollup tells apart the buyers of about this many sales at most.
+SALES_PER_TASK = 400_000
+
 
 def summary(sales: DataFrame, period: str = "month") -> DataFrame:
     """Sales, units and revenue by period, country and product. Null is a group of its own, so totals are kept."""
@@ -21,28 +25,37 @@ def rollup(sales: DataFrame) -> DataFrame:
     ``level`` names the subset by its initials, which tells a subtotal from a null in the data.
 
     A cube with a distinct count would shuffle every sale eight times. Here sales are first summed per customer and
-    cell, which bounds even the shared account. With each customer in one task, the eight levels are then formed and
-    reduced before the last shuffle.
+    cell, and the levels are formed and reduced where a customer's cells meet. The sales are counted beforehand, so
+    that more of them make more tasks and not larger ones.
+    """
+    tasks = max(sales.sparkSession.sparkContext.defaultParallelism, math.ceil(sales.count() / SALES_PER_TASK))
+    dated = sales.withColumn("quarter", period_start("sale_date", "quarter"))
+    return _levels(dated, ("product",), tasks).unionByName(_levels(dated, (), tasks), allowMissingColumns=True)
+
+
+def _levels(sales: DataFrame, fixed: tuple[str, ...], tasks: int) -> DataFrame:
+    """The four levels of the rollup that have the ``fixed`` dimensions and any subset of quarter and country.
+
+    Only cells that differ in quarter or country must meet, so even the shared account is spread by product.
     """
-    dimensions = ("quarter", "country", "product")
+    free = ("quarter", "country")
 
     def cell(subset: tuple[str, ...]) -> Column:
         level = F.lit("".join(name[0] for name in subset) or "all").alias("level")
-        return F.struct(level, *(F.when(F.lit(name in subset), F.col(name)).alias(name) for name in dimensions))
+        return F.struct(level, *(F.when(F.lit(name in subset), F.col(name)).alias(name) for name in free))
 
-    subsets = [subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
+    subsets = [subset + fixed for size in range(len(free) + 1) for subset in combinations(free, size)]
     # Whole cents add up several times faster than wide decimals.
     cents = (F.sum("total_amount") * 100).cast("long")
     revenue = as_money_sum(F.sum("cents").cast("decimal(20,0)") / 100)
     return (
-        sales.withColumn("quarter", period_start("sale_date", "quarter"))
-        .groupBy("username", *dimensions)
+        sales.groupBy("username", *free, *fixed)
         .agg(F.count("*").alias("sale_count"), cents.alias("cents"))
-        .repartition("username")
-        .select("username", "sale_count", "cents", F.inline(F.array(*map(cell, subsets))))
-        .groupBy("username", "level", *dimensions)
+        .repartition(tasks, "username", *fixed)
+        .select("username", *fixed, "sale_count", "cents", F.inline(F.array(*map(cell, subsets))))
+        .groupBy("username", "level", *free, *fixed)
         .agg(*count_sums("sale_count", "cents"))
-        .groupBy("level", *dimensions)
+        .groupBy("level", *free, *fixed)
         .agg(*count_sums("sale_count"), revenue.alias("revenue"), F.count("username").alias("buyers"))
     )
 
