@@ -1,5 +1,6 @@
 """Database jobs, on embedded Derby."""
 
+from contextlib import contextmanager
 from dataclasses import replace
 
 import pytest
@@ -16,7 +17,7 @@ from tillvoice.plans import loading
 from tillvoice.plans.enrichment import build_enricher
 from tillvoice.schemas import LONG, SALE_COLUMNS, record
 from tillvoice.sources.database import Database, configured_database
-from tillvoice.sources.database_tables import DatabaseTable
+from tillvoice.sources.database_tables import ROW_KEY, DatabaseTable, row_changes
 from tillvoice.sources.datasets import Datasets
 from tillvoice.sources.objects import SALES_BUCKET, read_objects
 from tillvoice.sources.topics import FolderTopic
@@ -107,6 +108,24 @@ def test_a_mirror_keeps_its_ids_and_tells_padded_keys_apart(spark, database, odd
     assert dict(mirror.select("row_key", "id").collect()).items() < ids.items()
 
 
+def test_many_changes_are_applied_without_comparing_every_pair_of_rows(spark, database):
+    class Impatient(Database):
+        @contextmanager
+        def _transaction(self):
+            with super()._transaction() as runner:
+                runner.setQueryTimeout(40)
+                yield runner
+
+    def amounts(start, end):
+        return spark.range(start, end).select(F.col("id").cast("string").alias(ROW_KEY), F.col("id").alias("amount"))
+
+    before, after = amounts(0, 200_000), amounts(1_000, 200_010).replace(5_000, -1, "amount")
+    table = DatabaseTable(Impatient(**vars(database)), "amounts", before.schema).create()
+    assert table.apply(row_changes(before.limit(0), before), -1, 0) == [200_000, 0, 0]
+    assert table.apply(row_changes(before, after), 0, 1) == [10, 1, 1_000]
+    assert table.row_count() == after.count() and after.exceptAll(table.read().drop("id")).isEmpty()
+
+
 def test_a_query_that_cannot_be_read_fails_the_check(spark, database, tmp_path):
     with pytest.raises(Exception, match="ABSENT"):
         check_database(database, {"sales_curated": "SELECT * FROM absent"}, ValidationStore(spark, str(tmp_path)))
