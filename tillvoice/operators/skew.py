sales_rollup: shuffle an ordinary customer's sales once

Symptom: The rollup shuffled 238 MB to total 25 MB of sales.
Evidence: Summing per customer and cell cut 2,448,640 sales only to 2,131,088 rows (99 MB), which were then shuffled again by customer and product (87 MB). The levels without product moved 32 MB more.
Fix: Shuffle sales once by customer and form all eight levels there, in twice as many tasks. The pass that counts the sales now also finds busy accounts, which are still summed first and spread by product so that none crowds a task.
Effect: at 1 GB of input CPU 539 -> 422 s, shuffle 2.35 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.43 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 504 -> 303 MB; at 6 GB of input CPU 2142 -> 1784 s, shuffle 14.35 -> 5.96 GB, spill 1.22 -> 0.00 GB, read 1.79 -> 2.60 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 940 -> 638 MB; with hot keys, at 1 GB of input CPU 514 -> 480 s, shuffle 2.06 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.43 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 404 -> 286 MB.

@@ -1,5 +1,6 @@
 """Joins, running totals and rankings that stay parallel when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,8 @@ SLICE = "slice"
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
 ROWS_PER_SALT = 1000
+# A key with more than this share of one task's rows is reduced before it is shuffled.
+HOT_TASK_SHARE = 0.1
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -41,6 +44,19 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], sizes:
     return lookup(spread.drop("salts"), repeated.drop("salts"), [*keys, "salt"]).drop("salt")
 
 
+def tasks_and_hot_keys(rows: DataFrame, key: str, rows_per_task: int) -> tuple[int, Column]:
+    """The number of tasks that the rows need, and a filter for the keys that would crowd one of them.
+
+    The filter matches null and at most ``MAX_HOT_KEYS`` values, and is itself never null. The values come from a
+    sketch of fixed size, so use it only to choose between two ways to the same result.
+    """
+    sketch = F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS))
+    total, commonest = rows.agg(F.count("*"), sketch).first()
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / rows_per_task))
+    hot = [value for value, copies in commonest if value is not None and copies > HOT_TASK_SHARE * total / tasks]
+    return tasks, F.col(key).isNull() | F.col(key).isin(hot)
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
 

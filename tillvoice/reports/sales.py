@@ -1,6 +1,5 @@
 """Sales by period, country and product. Text is compared exactly, and repeated rows count."""
 
-import math
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillvoice.functions.measures import as_money_sum, count_sums, money_sum, sales_totals
 from tillvoice.functions.times import period_start
-from tillvoice.operators.skew import lookup, top_per_group
+from tillvoice.operators.shaping import union_all
+from tillvoice.operators.skew import lookup, tasks_and_hot_keys, top_per_group
 
 # A task of the rollup tells apart the buyers of about this many sales at most.
 SALES_PER_TASK = 400_000
@@ -24,39 +24,52 @@ def rollup(sales: DataFrame) -> DataFrame:
 
     ``level`` names the subset by its initials, which tells a subtotal from a null in the data.
 
-    A cube with a distinct count would shuffle every sale eight times. Here sales are first summed per customer and
-    cell, and the levels are formed and reduced where a customer's cells meet. The sales are counted beforehand, so
-    that more of them make more tasks and not larger ones.
+    A cube with a distinct count would shuffle every sale eight times. Here a sale is shuffled once, to where its
+    customer's sales meet, and all levels are formed and reduced there. Only the sales of busy accounts, such as the
+    shared one, are first summed per cell and then spread by product. The sales are counted beforehand, so that more of
+    them make more tasks and not larger ones.
     """
-    tasks = max(sales.sparkSession.sparkContext.defaultParallelism, math.ceil(sales.count() / SALES_PER_TASK))
+    tasks, is_busy = tasks_and_hot_keys(sales, "username", SALES_PER_TASK)
     dated = sales.withColumn("quarter", period_start("sale_date", "quarter"))
-    return _levels(dated, ("product",), tasks).unionByName(_levels(dated, (), tasks), allowMissingColumns=True)
+    dimensions = ("quarter", "country", "product")
+    # Whole cents add up several times faster than wide decimals.
+    amounts = dated.select("username", *dimensions, (F.col("total_amount") * 100).cast("long").alias("cents"))
+    revenue = as_money_sum(F.sum("cents").cast("decimal(20,0)") / 100)
+
+    # A task that forms eight levels takes half as many sales as one that forms four.
+    ordinary = amounts.where(~is_busy).repartition(2 * tasks, "username").withColumn("sale_count", F.lit(1))
+    busy = (
+        amounts.where(is_busy)
+        .groupBy("username", *dimensions)
+        .agg(F.count("*").alias("sale_count"), *count_sums("cents"))
+    )
+    by_customer = [
+        _levels(ordinary, free=dimensions),
+        _levels(busy.repartition(tasks, "username", "product"), free=("quarter", "country"), fixed=("product",)),
+        _levels(busy, free=("quarter", "country")),
+    ]
+    return (
+        union_all(by_customer)
+        .groupBy("level", *dimensions)
+        .agg(*count_sums("sale_count"), revenue.alias("revenue"), F.count("username").alias("buyers"))
+    )
 
 
-def _levels(sales: DataFrame, fixed: tuple[str, ...], tasks: int) -> DataFrame:
-    """The four levels of the rollup that have the ``fixed`` dimensions and any subset of quarter and country.
+def _levels(sales: DataFrame, free: tuple[str, ...], fixed: tuple[str, ...] = ()) -> DataFrame:
+    """Each customer's totals at the levels that have the ``fixed`` dimensions and any subset of the ``free`` ones.
 
-    Only cells that differ in quarter or country must meet, so even the shared account is spread by product.
+    This needs no shuffle if the sales are partitioned by customer and the fixed dimensions.
     """
-    free = ("quarter", "country")
 
     def cell(subset: tuple[str, ...]) -> Column:
         level = F.lit("".join(name[0] for name in subset) or "all").alias("level")
         return F.struct(level, *(F.when(F.lit(name in subset), F.col(name)).alias(name) for name in free))
 
     subsets = [subset + fixed for size in range(len(free) + 1) for subset in combinations(free, size)]
-    # Whole cents add up several times faster than wide decimals.
-    cents = (F.sum("total_amount") * 100).cast("long")
-    revenue = as_money_sum(F.sum("cents").cast("decimal(20,0)") / 100)
     return (
-        sales.groupBy("username", *free, *fixed)
-        .agg(F.count("*").alias("sale_count"), cents.alias("cents"))
-        .repartition(tasks, "username", *fixed)
-        .select("username", *fixed, "sale_count", "cents", F.inline(F.array(*map(cell, subsets))))
+        sales.select("username", *fixed, "sale_count", "cents", F.inline(F.array(*map(cell, subsets))))
         .groupBy("username", "level", *free, *fixed)
         .agg(*count_sums("sale_count", "cents"))
-        .groupBy("level", *free, *fixed)
-        .agg(*count_sums("sale_count"), revenue.alias("revenue"), F.count("username").alias("buyers"))
     )
 
 
