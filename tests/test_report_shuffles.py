@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, run_sql, shuffled_bytes, write_datas
 from tillvoice.operators.skew import tasks_and_hot_keys
 from tillvoice.plans import reports
 from tillvoice.plans.sql import equivalent_sql
+from tillvoice.reports.attribution import last_purchase
 from tillvoice.reports.sales import rollup
 from tillvoice.sources.datasets import Datasets
 
@@ -38,19 +39,35 @@ def standing_order(sales):
 def mixed_folder(tmp_path_factory):
     """Rows made up for the test: the same nulls, blanks and repeated ids for busy and for ordinary customers."""
     names = ["guest"] * 300 + [None, "", "ana", "Ana"]
-    days, products = [None, date(2025, 3, 31), date(2025, 4, 2)], [None, "", "tea"]
+    days, products = [None, date(2025, 3, 31), date(2025, 4, 2)], [None, "", "tea", "Tea"]
     places = [(None, None), ("north", Decimal("-1.05")), ("north", Decimal("99999999.99"))]
     sold = [
         (-number, name, day, country, item, 1, amount, amount)
         for number, (name, day, item, (country, amount)) in enumerate(product(names, days, products, places))
     ]
-    return write_datasets(tmp_path_factory.mktemp("mixed"), sales_curated=sold + sold[::2])
+    mapping = [("TEA1", "tea"), ("TEA2", "tea"), ("BLANK", ""), ("NONE", None), ("UNSOLD", "pie")]
+    dates = [*days, date(2025, 3, 30), date(2025, 4, 1), date(2052, 1, 1)]
+    opinions = product([*names[-6:], "stranger"], dates, [*dict(mapping), "UNKNOWN", None])
+    return write_datasets(
+        tmp_path_factory.mktemp("mixed"),
+        sales_curated=sold + sold[::2],
+        feedback_curated=[(number, *opinion, None, None, None) for number, opinion in enumerate(opinions)],
+        campaign_product_mapping=mapping,
+    )
 
 
 def shuffled_by(spark, report):
     return shuffled_bytes(spark, lambda: report().write.format("noop").mode("append").save())
 
 
+def last_purchase_of_some(sales, promoted):
+    """The report for feedback on every tenth sale, if the first ``promoted`` products each have a campaign."""
+    feedback = sales.where("id % 10 = 0").withColumnsRenamed({"sale_date": "feedback_date", "product": "campaign_id"})
+    name = F.concat(F.lit("product"), "id")
+    mapping = sales.sparkSession.range(promoted).select(name.alias("campaign_id"), name.alias("product"))
+    return last_purchase(feedback, sales, mapping)
+
+
 def test_tasks_grow_with_the_rows_and_only_null_and_crowding_keys_are_hot(sales):
     name = F.when(F.col("id") % 5 == 0, "caterer").when(F.col("id") % 5 > 1, F.col("username"))
     rows = sales.withColumn("username", name)
@@ -69,7 +86,18 @@ def test_the_rollup_sums_a_busy_accounts_sales_before_the_shuffle(spark, standin
     assert shuffled_by(spark, lambda: rollup(standing_order)) < once / 20
 
 
-@pytest.mark.parametrize("query", [reports.sales_rollup])
+@pytest.mark.parametrize(("promoted", "share"), [(10, 1.2), (1, 0.4)])
+def test_last_purchases_shuffle_a_sale_once_and_only_if_its_product_is_promoted(spark, sales, promoted, share):
+    once = shuffled_by(spark, lambda: sales.repartition("username"))
+    assert shuffled_by(spark, lambda: last_purchase_of_some(sales, promoted)) < share * once
+
+
+def test_last_purchases_reduce_a_busy_accounts_sales_before_the_shuffle(spark, standing_order):
+    once = shuffled_by(spark, lambda: standing_order.repartition("username"))
+    assert shuffled_by(spark, lambda: last_purchase_of_some(standing_order, 10)) < once / 5
+
+
+@pytest.mark.parametrize("query", [reports.sales_rollup, reports.feedback_last_purchase])
 def test_odd_rows_count_alike_for_busy_and_ordinary_customers(spark, mixed_folder, like_a_cluster, monkeypatch, query):
     monkeypatch.setattr("tillvoice.operators.skew.MAX_HOT_KEYS", 1)
     sold = Datasets(spark, mixed_folder)["sales_curated"]
@@ -78,6 +106,13 @@ def test_odd_rows_count_alike_for_busy_and_ordinary_customers(spark, mixed_folde
     assert_same_rows(query(spark, mixed_folder), run_sql(mixed_folder, equivalent_sql(query.__name__)))
 
 
-@pytest.mark.parametrize("query", [reports.sales_rollup])
+def test_feedback_that_is_stored_twice_gets_its_last_purchase_twice(spark, mixed_folder):
+    data = Datasets(spark, mixed_folder)
+    twice = data["feedback_curated"].union(data["feedback_curated"])
+    expected = run_sql(mixed_folder, equivalent_sql("feedback_last_purchase"))
+    assert_same_rows(last_purchase(twice, data["sales_curated"], data["campaign_product_mapping"]), expected * 2)
+
+
+@pytest.mark.parametrize("query", [reports.sales_rollup, reports.feedback_last_purchase])
 def test_empty_tables_give_no_rows(spark, empty_folder, query):
     assert query(spark, empty_folder).collect() == []

feedback_last_purchase: meet purchases in one shuffle

Symptom: Linking feedback to purchases shuffled 209 MB for 40 MB of input.
Evidence: The daily maximum cut 2,448,640 sales only to 2,197,114 rows (70 MB), promoted or not, and the window shuffled them again (100 MB). Counting the feedback and joining the answers back to it moved 39 MB more.
Fix: Send an ordinary customer's feedback and purchases of promoted products straight to the window, in one shuffle whose task count grows with the rows. Busy accounts keep the daily reduction and the salted lookup, so that none crowds a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 462 -> 317 s, shuffle 2.16 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.61 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 336 -> 69 MB; at 6 GB of input CPU 1406 -> 955 s, shuffle 13.05 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 3.65 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 373 -> 316 s, shuffle 1.84 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.59 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 69 MB.

@@ -1,7 +1,7 @@
 """Linking feedback to sales in time.
 
-Sales are summed per day before they meet feedback. A window thus holds at most two rows per calendar day, even for
-the shared account, and no feedback row is ever paired with each of its author's sales.
+A busy account's sales are always summed per day before they meet feedback. Its windows thus hold at most two rows per
+calendar day, and no feedback row is ever paired with each of its author's sales.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,30 +11,54 @@ from tillvoice.functions.measures import as_money_sum, best_by, count_sum, money
 from tillvoice.functions.times import period_start
 from tillvoice.operators.mapping import with_product
 from tillvoice.operators.shaping import union_all
-from tillvoice.operators.skew import lookup, salted_lookup
+from tillvoice.operators.skew import lookup, salted_lookup, tasks_and_hot_keys
 from tillvoice.reports.sales import daily_revenue
 
 MIN_WEEKS = 3
 STRETCH_DAYS = 256
+# A task that finds last purchases sorts about this many sales and feedback rows at most.
+ROWS_PER_TASK = 200_000
 
 
 def last_purchase(feedback: DataFrame, sales: DataFrame, mapping: DataFrame) -> DataFrame:
-    """For each feedback row, its author's latest purchase of the promoted product on or before its date."""
+    """For each feedback row, its author's latest purchase of the promoted product on or before its date.
+
+    An ordinary customer's feedback and purchases of promoted products meet in one shuffle. Only the rows of busy
+    accounts, such as the shared one, are first reduced to one per product and day.
+    """
     keys = ["username", "product", "day"]
     opinions = with_product(feedback, mapping).select("id", "username", "product", F.col("feedback_date").alias("day"))
     dated_sales = sales.withColumnRenamed("sale_date", "day").dropna(subset=keys)
-    purchases = dated_sales.groupBy(*keys).agg(F.max("id").alias("sale_id"))
+    # This list is no longer than the menu, however many campaigns and sales there are.
+    promoted = F.broadcast(mapping.select("product").distinct())
+    purchases = dated_sales.join(promoted, "product", "left_semi").select(*keys, F.col("id").alias("sale_id")).dropna()
+
+    usernames = union_all(rows.select("username") for rows in (sales, feedback))
+    tasks, is_busy = tasks_and_hot_keys(usernames, "username", ROWS_PER_TASK)
+    ordinary = _with_last_purchase(union_all([purchases, opinions]).where(~is_busy).repartition(tasks, "username"))
+    busy = _last_purchase_by_day(opinions.where(is_busy), purchases.where(is_busy))
+    return union_all([ordinary, busy]).select("id", "product", "sale_id", "days_since")
+
+
+def _last_purchase_by_day(opinions: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Find the last purchase once per customer, product and day, and hand it to each opinion of that day."""
+    keys = ["username", "product", "day"]
+    daily = purchases.groupBy(*keys).agg(F.max("sale_id").alias("sale_id"))
     questions = opinions.groupBy(*keys).agg(F.count("*").alias("copies"))
-    timeline = union_all([purchases, questions.drop("copies").dropna()])
+    answers = _with_last_purchase(union_all([daily, questions.drop("copies").dropna()]))
+    return salted_lookup(opinions, answers.dropna(subset="sale_id"), keys, questions)
+
 
+def _with_last_purchase(timeline: DataFrame) -> DataFrame:
+    """The rows that have no ``sale_id``, with that of the latest purchase up to their day and the ``days_since`` it."""
     purchase = F.when(F.col("sale_id").isNotNull(), F.struct("day", "sale_id"))
     latest = F.max(purchase).over(Window.partitionBy("username", "product").orderBy("day"))
-    answers = (
+    return (
         timeline.withColumn("latest", latest)
-        .where(F.col("sale_id").isNull() & F.col("latest").isNotNull())
-        .select(*keys, "latest.sale_id", F.date_diff("day", "latest.day").alias("days_since"))
+        .where(F.col("sale_id").isNull())
+        .withColumns({"sale_id": F.col("latest.sale_id"), "days_since": F.date_diff("day", "latest.day")})
+        .drop("latest")
     )
-    return salted_lookup(opinions, answers, keys, questions).select("id", "product", "sale_id", "days_since")
 
 
 def purchases_after_feedback(feedback: DataFrame, sales: DataFrame, days: int = 30) -> DataFrame:
